@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from markroute.operators.lookup import Lookup, lookup_enrich, lookup_view
 
 Conditions = Mapping[str, Column] | Iterable[tuple[str, Column]]
 
+# Every route is a table and a write per batch, so a rule set with more than this is a mistake.
+MOST_ROUTES = 10_000
+
 
 def route(rows: DataFrame, conditions: Conditions, *, unmatched: str | None = None) -> DataFrame:
     """Send each row down the first branch whose condition is true; a null condition is not.
@@ -35,6 +39,14 @@ def rule_view(rules: DataFrame, rule_set: str) -> Lookup:
     return lookup_view(winners.select("mark", "winner.route", "winner.rule_id"), "mark")
 
 
+def rule_routes(rules: DataFrame, rule_set: str) -> list[str]:
+    """The routes that one set of rules names, whether or not any mark can reach them."""
+    routes = rules.where(F.col("rule_set") == rule_set).select("route").distinct().take(MOST_ROUTES + 1)
+    if len(routes) > MOST_ROUTES:
+        raise ValueError(f"The rule set {rule_set!r} names more than {MOST_ROUTES} routes.")
+    return sorted(row.route for row in routes)
+
+
 def route_by_rules(rows: DataFrame, rules: Lookup, on: str = "mark", *, unmatched: str | None = None) -> DataFrame:
     """Add the ``route`` and ``rule_id`` that a :func:`rule_view` gives each row. ``unmatched`` is as in :func:`route`."""
     return _settle_unmatched(lookup_enrich(rows, rules, on), unmatched)
@@ -49,3 +61,9 @@ def _settle_unmatched(rows: DataFrame, unmatched: str | None) -> DataFrame:
 def branch(routed: DataFrame, name: str) -> DataFrame:
     """The rows of one branch, without the column ``route``."""
     return routed.where(F.col("route") == name).drop("route")
+
+
+def merge_branches(branches: Mapping[str, DataFrame]) -> DataFrame:
+    """The opposite of :func:`branch`: the rows of all the named branches, with the name in a column ``route``."""
+    named = (rows.select(F.lit(name).alias("route"), "*") for name, rows in branches.items())
+    return reduce(DataFrame.unionByName, named)

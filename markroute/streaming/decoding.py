@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,6 +41,12 @@ def start_label_decoding(
     return _start_decoding(feed, labels, "satisfaction", checkpoint, output, strict, every)
 
 
+def read_decoded(spark: SparkSession, output: str) -> DataFrame:
+    """What a decoding stream has kept in its output folder. Of ``word`` and ``satisfaction`` it fills one."""
+    schema = "message_id bigint, payload string, problem string, word string, satisfaction string, line string"
+    return spark.read.schema(f"{schema}, route string").parquet(output)
+
+
 def _start_decoding(
     feed: DataFrame, lookup: Lookup, label: str, checkpoint: str, output: str | None, strict: bool, every: str | None
 ) -> StreamingQuery:
