@@ -14,14 +14,15 @@ DECIMAL_DIGITS = "".join(char for char in map(chr, range(0x10000)) if char.isdec
 ASCII_EQUIVALENTS = "".join(str(int(digit)) for digit in DECIMAL_DIGITS)
 
 # \z rather than $, which would let a final line break through.
-_ASCII_INTEGER = r"\A[+-]?[0-9]++\z"
 _INTEGER = r"\A[+-]?[\p{Nd}&&[\x{0}-\x{FFFF}]]++\z"
 
 
 def parse_int(text: Column) -> Column:
     """The integer that the text spells, or null if it spells none that fits 32 bits."""
+    # Nine bodies in ten are one ASCII digit, and those need no regular expression.
+    is_plain_digit = (F.octet_length(text) == 1) & text.between("0", "9")
     in_ascii = F.translate(text, DECIMAL_DIGITS, ASCII_EQUIVALENTS)
-    return F.when(text.rlike(_ASCII_INTEGER), text).when(text.rlike(_INTEGER), in_ascii).try_cast("int")
+    return F.when(is_plain_digit, text).when(text.rlike(_INTEGER), in_ascii).try_cast("int")
 
 
 def parse_problem(text: Column, parsed: Column) -> Column:

@@ -13,31 +13,41 @@ _MOST_VERSIONS_TO_SCAN = 128
 
 
 def as_of_join(
-    rows: DataFrame, versions: DataFrame, key: str, at: str, valid_from: str = "edited_at", tiebreak: str = "edit_id"
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    at: str,
+    *,
+    valid_from: str = "edited_at",
+    tiebreak: str = "edit_id",
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """Add to each row the columns of the version of its key that was in force at the time ``at``.
+    """Add to each row the values of the version of its key that was in force at the time ``at``.
 
     That is the version with the latest ``valid_from`` up to that time, then the highest ``tiebreak``,
     an integer. A null ``valid_from`` means "from the beginning", and repeated versions count once.
     Each row gives exactly one row, with nulls if its key or time is null or no version is in force.
 
     A small history is broadcast. A large one is sorted together with the rows, hot keys in slices.
+    Those are sought in ``traffic``, a cheaper input with the same columns as ``rows``, if one is given.
     """
-    values = [name for name in versions.columns if name != key]
     versions = versions.where(F.col(key).isNotNull())
     per_key = versions.groupBy(key).agg(F.count("*").alias("_versions"), total_bytes(versions.schema).alias("_size"))
     longest, size = per_key.agg(F.max("_versions"), F.sum("_size")).first()
 
-    history = versions.distinct().select(
+    history = versions.select(
         F.col(key).alias("_key"),
         F.col(valid_from).alias("_time"),
         F.col(tiebreak).cast("bigint").alias("_tiebreak"),
-        F.struct(*values).alias("_version"),
+        F.struct(*(name for name in versions.columns if name not in (key, valid_from))).alias("_version"),
     )
-    if (longest or 0) <= _MOST_VERSIONS_TO_SCAN and fits_broadcast(versions, size or 0):
+    if (longest or 0) <= _MOST_VERSIONS_TO_SCAN and fits_broadcast(rows.sparkSession, size or 0):
         joined = _join_intervals(rows, history, key, at)
     else:
-        joined = _carry_versions_forward(rows, history, key, at)
+        names = {key: "_key", at: "_time"}
+        traffic = (rows if traffic is None else traffic).select(rows.columns)
+        timeline = _carry_versions_forward(rows.withColumnsRenamed(names), history, traffic.withColumnsRenamed(names))
+        joined = timeline.withColumns({key: F.col("_key").cast(rows.schema[key].dataType), at: F.col("_time")})
     return joined.select(*rows.columns, "_version.*")
 
 
@@ -51,22 +61,22 @@ def _join_intervals(rows: DataFrame, history: DataFrame, key: str, at: str) -> D
     return rows.join(F.broadcast(intervals), (F.col(key) == F.col("_key")) & has_begun & has_not_ended, "left")
 
 
-def _carry_versions_forward(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
+def _carry_versions_forward(rows: DataFrame, history: DataFrame, traffic: DataFrame) -> DataFrame:
     # Rows follow the versions of the same instant. Their hash lets a burst at one instant be sliced too.
-    order = ["_time", "_is_row", "_tiebreak"]
-    placed = rows.withColumns(
-        {"_key": F.col(key), "_time": F.col(at), "_is_row": F.lit(True), "_tiebreak": F.xxhash64(*rows.columns)}
-    )
-    timeline = placed.unionByName(history.withColumn("_is_row", F.lit(False)), allowMissingColumns=True)
+    order = ["_time", "_is_row", "_spread"]
+    as_rows = {"_is_row": F.lit(True), "_spread": F.xxhash64(*rows.columns)}
+    history = history.withColumns({"_is_row": F.lit(False), "_spread": F.col("_tiebreak")})
+    slicing = plan_slices(_union(traffic.withColumns(as_rows), history), ["_key"], order)
 
-    slicing = plan_slices(timeline, ["_key"], order)
-    sliced = slicing.assign(timeline)
     if slicing.splits_any:
-        sliced = sliced.unionByName(_opening_versions(timeline.where("NOT _is_row"), slicing), allowMissingColumns=True)
-
-    so_far = Window.partitionBy("_key", SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        # Copies of a version cannot be cut apart, so they are collapsed.
+        timeline = slicing.assign(_union(rows.withColumns(as_rows), history.distinct()))
+        timeline = _union(timeline, _opening_versions(history, slicing))
+    else:
+        timeline = _union(rows.withColumns(as_rows), history)
+    so_far = slicing.window.orderBy("_time", "_is_row", "_tiebreak").rowsBetween(Window.unboundedPreceding, 0)
     in_force = F.when(F.col("_time").isNotNull(), F.last("_version", ignorenulls=True).over(so_far))
-    return sliced.withColumn("_version", in_force).where("_is_row")
+    return timeline.withColumn("_version", in_force).where("_is_row")
 
 
 def _opening_versions(history: DataFrame, slicing: Slicing) -> DataFrame:
@@ -82,3 +92,7 @@ def _opening_versions(history: DataFrame, slicing: Slicing) -> DataFrame:
     return closing.withColumn("_reaches", reaches).select(
         "_key", "_version", F.lit(False).alias("_is_row"), opened.alias(SLICE)
     )
+
+
+def _union(some: DataFrame, others: DataFrame) -> DataFrame:
+    return some.unionByName(others, allowMissingColumns=True)

@@ -47,6 +47,6 @@ def _advance(pointers: DataFrame, key: str, size: int) -> DataFrame:
         F.coalesce("_next.is_open", F.lit(False)).alias("is_open"),
     ]
     moving = pointers.where("is_open")
-    for _ in range(_BROADCAST_JUMPS if fits_broadcast(pointers, size) else 1):
+    for _ in range(_BROADCAST_JUMPS if fits_broadcast(pointers.sparkSession, size) else 1):
         moving = join_unique(moving, onward, ["end_id"], size=size).select(after_jump)
     return pointers.where("NOT is_open").unionByName(moving)

@@ -4,42 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
-from markroute.session import broadcast_limit, rows_per_group
-from markroute.storage import materialize
+from markroute.session import broadcast_limit, rows_per_group, shuffle_partitions
 
-# In a broadcast hash table a row costs a header and an index slot, a word per column, and its text.
+# In a hash table a row costs a header and an index slot, a word per column, and its text.
 _ROW_BYTES = 24
 _COLUMN_BYTES = 8
 
-_PROBES_PER_SALT = 32
-# Any further key holds under a ten-thousandth of the rows and is joined without salt.
-_MOST_SALTED_KEYS = 10_000
+# The sample is just dense enough to meet a hot key this many times.
+_PROBES_PER_HOT_KEY = 32
+# With more salts than partitions, the parts of a hot key fall evenly.
+_SALTS_PER_PARTITION = 8
 
 
 def total_bytes(schema: StructType) -> Column:
-    """An aggregate: the memory that rows of this schema would take in a broadcast."""
+    """An aggregate: the memory that rows of this schema would take in a hash table."""
     size = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(schema)).cast("bigint")
     for field in schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.zeroifnull(F.octet_length(field.name))
         elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
             size += _COLUMN_BYTES * F.zeroifnull(F.octet_length(F.to_json(field.name))).cast("bigint")
-    return F.coalesce(F.sum(size), F.lit(0))
+    return F.zeroifnull(F.sum(size))
 
 
-def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
-    """Whether rows are small enough to broadcast. They are measured unless their ``size`` is known.
+def measure(rows: DataFrame) -> int:
+    """The bytes that rows take in memory. File sizes are no guide, as a column may compress a thousandfold."""
+    return rows.agg(total_bytes(rows.schema)).first()[0]
 
-    File sizes are no guide: a well-compressed column can be a thousand times larger in memory.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if size is None and limit >= 0:
-        size = rows.agg(total_bytes(rows.schema)).first()[0]
-    return limit >= 0 and size <= limit
+
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= broadcast_limit(spark)
 
 
 def join_unique(
@@ -53,44 +51,53 @@ def join_unique(
 ) -> DataFrame:
     """Join rows to entries that hold each key once. ``how`` is left, inner, left_semi or left_anti.
 
-    Entries that fit are broadcast, and the rows are not shuffled. Otherwise both sides are shuffled
-    and hot keys are salted. Those are found in ``traffic``, a cheaper input with the same keys as
-    ``rows``, if one is given. A stream cannot be examined ahead, so there Spark's adaptive skew
-    handling takes over; inside ``foreachBatch`` the keys are salted as for any batch.
+    The entries are measured, unless ``size`` bounds their bytes. If they fit they are broadcast, and the
+    rows are not shuffled. Otherwise both sides are shuffled and hot keys are salted. Those are sought in
+    ``traffic``, a cheaper input with the same keys as ``rows``, if one is given. A stream cannot be
+    sampled ahead, so join a stream to large entries inside ``foreachBatch``.
     """
-    on = list(on)
-    if fits_broadcast(entries, size):
+    spark, on = rows.sparkSession, list(on)
+    size = measure(entries) if size is None else size
+    if fits_broadcast(spark, size):
         return rows.join(F.broadcast(entries), on, how)
     if rows.isStreaming:
         return rows.join(entries.hint("merge"), on, how)
 
-    hot_keys = F.broadcast(_salts_per_hot_key(rows if traffic is None else traffic, on))
-    salts = F.coalesce("_salts", F.lit(1))
-    # Unlike a random number, a row's partition is the same when a lost task runs again.
-    origin = F.spark_partition_id()
-    matches_nothing = F.greatest(F.lit(False), *(F.col(name).isNull() for name in on))
-    salt = F.when(matches_nothing, origin).otherwise(origin % salts)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    salted = rows.join(hot_keys, on, "left").withColumn("_salt", salt).drop("_salts")
-    copied = entries.join(hot_keys, on, "left").withColumn("_salt", every_salt).drop("_salts")
-    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
-def _salts_per_hot_key(traffic: DataFrame, on: list[str]) -> DataFrame:
-    """Into how many parts to split each hot key. The estimate steers the shuffle and never the result."""
-    fraction = min(1.0, _PROBES_PER_SALT / rows_per_group(traffic.sparkSession))
-    probes = traffic.select(on).dropna().sample(fraction, seed=0)
-    salts = probes.groupBy(on).agg((F.count("*") / _PROBES_PER_SALT).cast("int").alias("_salts"))
-    return materialize(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MOST_SALTED_KEYS), "hot-keys")
+    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    # Keys are hashed as the rows' types, so that a narrower or wider key column gives the same hash.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    is_hot = key_hash.isin(_hot_values((rows if traffic is None else traffic).select(key_hash)))
+    # Numbers tell rows apart and the partition tells copies apart. Unlike a random salt, both are the same
+    # when a lost task runs again.
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), F.lit(n_salts))
+    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
+    # Hashing spares the rows a sort, but cannot spill, so each partition of the entries must fit in memory.
+    strategy = "shuffle_hash" if fits_broadcast(spark, size // shuffle_partitions(spark)) else "merge"
+    return salted.join(copied.hint(strategy), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_values(values: DataFrame) -> list[int]:
+    """The values of a single column that would overfill a partition. This steers a shuffle, never a result.
+
+    Each holds over a quarter of an even share, so there are at most four for every partition.
+    """
+    spark = values.sparkSession
+    most = 4 * shuffle_partitions(spark)
+    probes = values.toDF("value").sample(min(1.0, _PROBES_PER_HOT_KEY / rows_per_group(spark)), seed=0)
+    counts = dict(probes.rollup("value").count().orderBy(F.desc("count")).take(most + 1))
+    enough = max(_PROBES_PER_HOT_KEY, counts.pop(None, 0) / most)
+    return [value for value, count in counts.items() if count >= enough]
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One copy of each row whose key is not stored. Rows with equal keys must be equal throughout.
 
     When the rows are few, their keys are sent to the stored table, which is then scanned but not shuffled.
+    Each task collapses its own copies first, and the join reuses the partitioning that this leaves.
     """
-    keys = rows.select(key)
-    known = stored.select(key)
-    if fits_broadcast(keys):
+    keys, known = rows.select(key), stored.select(key)
+    if fits_broadcast(rows.sparkSession, measure(keys)):
         known = known.join(F.broadcast(keys), key, "left_semi")
-    return rows.distinct().join(known, key, "left_anti").select(rows.columns)
+    return rows.dropDuplicates([key]).join(known.hint("merge"), key, "left_anti").select(rows.columns)

@@ -6,24 +6,27 @@ was lost. A lookup therefore keeps its entries in the plan itself or in a copy o
 
 from __future__ import annotations
 
-import uuid
+import json
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegralType, StringType, StructType
 
-from markroute.operators.joins import join_unique, total_bytes
-from markroute.storage import materialize_with_totals, scratch_path
+from markroute.operators.joins import fits_broadcast, join_unique, measure, total_bytes
+from markroute.session import shuffle_partitions
+from markroute.storage import materialize, materialize_in_buckets
 
 # A literal map is searched entry by entry, which beats a join only while it is short.
 MOST_INLINE_ENTRIES = 64
 
 _INLINE_TYPES = (BooleanType, IntegralType, StringType)
+_BYTES_PER_BUCKET = 512 * 2**20
 _MATCHED = "_matched"
+_PROBLEM = "_problem"
 _KEY = "_key"
 
 
@@ -47,50 +50,39 @@ class InlineLookup(Lookup):
     schema: StructType
 
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
-        key_field, *value_fields = self.schema
-        keys = F.lit(list(self.entries)).cast(f"array<{key_field.dataType.simpleString()}>")
-        added = {_MATCHED: F.when(F.array_contains(keys, F.col(on)), True)}
-        for index, field in enumerate(value_fields):
-            values = F.lit([entry[index] for entry in self.entries.values()])
-            added[field.name] = F.get(values, F.array_position(keys, F.col(on)).cast("int") - 1).cast(field.dataType)
-        return rows.select("*", *(value.alias(name) for name, value in added.items()))
+        key, values = self.schema[0], self.schema[1:]
+        pairs = [{"key": k, "values": dict(zip(values.names, entry))} for k, entry in self.entries.items()]
+        pair_type = StructType().add("key", key.dataType).add("values", values)
+        # The optimizer folds this into a constant. It reaches the JVM in one call instead of several per value.
+        constant = F.map_from_entries(F.from_json(F.lit(json.dumps(pairs)), ArrayType(pair_type), {"mode": "FAILFAST"}))
+        found = F.try_element_at(constant, F.col(on))
+        return rows.select("*", found.alias(_MATCHED), *(found[name].alias(name) for name in values.names))
 
 
 @dataclass(frozen=True)
-class TableLookup(Lookup):
-    """Entries on shared storage: broadcast if their measured size allows it, else joined by a salted shuffle."""
+class StoredLookup(Lookup):
+    """Entries on shared storage, which take ``size`` bytes in memory. They are broadcast only if that allows it.
 
-    entries: DataFrame
-    key: str
-    size: int | None = None
-
-    def attach(self, rows: DataFrame, on: str) -> DataFrame:
-        entries = self.entries.withColumnRenamed(self.key, _KEY).withColumn(_MATCHED, F.lit(True))
-        return join_unique(rows.withColumn(_KEY, F.col(on)), entries, [_KEY], size=self.size).drop(_KEY)
-
-
-@dataclass(frozen=True)
-class BucketedLookup(Lookup):
-    """Entries stored in buckets by key, for a large lookup that many micro-batches consult.
-
-    A batch sends its distinct keys to the buckets, so the lookup itself is shuffled only once per run.
+    Larger ones lie in buckets. A batch sends its distinct keys to the buckets and is joined to the entries
+    that come back, so the lookup is shuffled once per run and not once per micro-batch.
     """
 
     entries: DataFrame
     key: str
+    size: int
 
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("A bucketed lookup is applied to each micro-batch, inside foreachBatch.")
-        wanted = rows.select(F.col(on).alias(self.key)).distinct()
-        needed = self.entries.join(wanted.hint("shuffle_hash"), self.key, "left_semi")
-        return TableLookup(needed, self.key).attach(rows, on)
+        keyed = rows.withColumn(_KEY, F.col(on))
+        entries = self.entries.withColumnRenamed(self.key, _KEY).withColumn(_MATCHED, F.lit(True))
+        if not (rows.isStreaming or fits_broadcast(rows.sparkSession, self.size)):
+            entries = entries.join(keyed.select(_KEY).distinct(), _KEY, "left_semi")
+        return join_unique(keyed, entries, [_KEY], size=self.size).drop(_KEY)
 
 
 def inline_lookup(mapping: Mapping, schema: str) -> Lookup:
     """A lookup from a literal map. The schema declares key and value, as in ``"mark int, word string"``."""
     if None in mapping:
-        raise InvalidLookupError("The lookup has an unusable entry: null_key.")
+        _refuse(None, "null_key")
     return InlineLookup({key: (value,) for key, value in mapping.items()}, StructType.fromDDL(schema))
 
 
@@ -115,58 +107,46 @@ def lookup_entries(table: DataFrame, key: str, value: str, *, strict: bool = Fal
 
 
 def lookup_view(table: DataFrame, key: str, *, problem: str | None = None) -> Lookup:
-    """Fix a table's present content as a lookup from ``key`` to its other columns.
+    """Fix a table's present content as a lookup from ``key`` to its other columns. The table may be of any size.
 
     Raises :class:`InvalidLookupError` on a null or repeated key, and on any row flagged in the column
     named by ``problem``.
     """
     fields = StructType([table.schema[key], *(f for f in table.schema if f.name not in (key, problem))])
-    flagged = table.select(*fields.names, _flag(key, problem).alias("_problem"))
+    null_key = F.when(F.col(key).isNull(), "null_key")
+    flagged = table.select(*fields.names, (F.coalesce(problem, null_key) if problem else null_key).alias(_PROBLEM))
 
     if all(isinstance(field.dataType, _INLINE_TYPES) for field in fields):
         first_rows = flagged.take(MOST_INLINE_ENTRIES + 1)
         if len(first_rows) <= MOST_INLINE_ENTRIES:
             occurrences = Counter(row[key] for row in first_rows)
             for row in first_rows:
-                _check_entry(row[key], occurrences[row[key]], row["_problem"])
+                if row[_PROBLEM] or occurrences[row[key]] > 1:
+                    _refuse(row[key], row[_PROBLEM])
             return InlineLookup({row[key]: row[1:-1] for row in first_rows}, fields)
-
-    snapshot, totals = materialize_with_totals(flagged, "lookup", size=total_bytes(fields))
-    _check_entries(snapshot, key, F.col("_problem"))
-    return TableLookup(snapshot.select(fields.names), key, totals["size"])
-
-
-def bucketed_lookup_view(table: DataFrame, key: str, *, buckets: int | None = None) -> Lookup:
-    """Like :func:`lookup_view`, for a table too large to broadcast. By default, one bucket per shuffle partition."""
-    spark = table.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = f"markroute_lookup_{uuid.uuid4().hex}"
-    writer = table.repartition(buckets, key).write.bucketBy(buckets, key)
-    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, "lookup"))
-    snapshot = spark.table(name)
-    # Only the catalog can declare buckets. The resolved plan keeps them, so the name need not stay behind.
-    spark.sql(f"DROP TABLE {name}")
-    _check_entries(snapshot, key, _flag(key, None))
-    return BucketedLookup(snapshot, key)
-
-
-def _flag(key: str, problem: str | None) -> Column:
-    null_key = F.when(F.col(key).isNull(), "null_key")
-    return F.coalesce(problem, null_key) if problem else null_key
-
-
-def _check_entries(entries: DataFrame, key: str, problem: Column) -> None:
-    counted = entries.groupBy(key, problem.alias("_flag")).agg(F.count("*").alias("_rows"))
-    offender = counted.where("_rows > 1 OR _flag IS NOT NULL").first()
-    if offender:
-        _check_entry(offender[key], offender["_rows"], offender["_flag"])
+    return _store(flagged, key, fields)
+
+
+def _store(flagged: DataFrame, key: str, fields: StructType) -> Lookup:
+    """Copy the entries, then validate and measure the copy, which unlike the table cannot change."""
+    spark, expected_size = flagged.sparkSession, measure(flagged)
+    if fits_broadcast(spark, expected_size):
+        copy = materialize(flagged, "lookup")
+    else:
+        buckets = max(shuffle_partitions(spark), expected_size // _BYTES_PER_BUCKET)
+        copy = materialize_in_buckets(flagged, "lookup", key, buckets)
+    per_key = copy.groupBy(F.col(key).alias(_KEY)).agg(
+        F.count("*").alias("rows"), F.max(_PROBLEM).alias(_PROBLEM), total_bytes(fields).alias("size")
+    )
+    is_unusable = (F.col("rows") > 1) | F.col(_PROBLEM).isNotNull()
+    size, unusable = per_key.agg(F.sum("size"), F.max(F.when(is_unusable, F.struct(_KEY, _PROBLEM)))).first()
+    if unusable:
+        _refuse(*unusable)
+    return StoredLookup(copy.drop(_PROBLEM), key, size or 0)
 
 
-def _check_entry(key: object, occurrences: int, problem: str | None) -> None:
-    if problem:
-        raise InvalidLookupError(f"The lookup has an unusable entry: {problem}.")
-    if occurrences > 1:
-        raise InvalidLookupError(f"The lookup has a repeated key: {key!r} occurs {occurrences} times.")
+def _refuse(key: object, problem: str | None) -> None:
+    raise InvalidLookupError(f"The lookup has an unusable entry: {problem or 'repeated_key'}, at the key {key!r}.")
 
 
 def lookup_enrich(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markroute.operators.lookup import Lookup, lookup_enrich, lookup_view
@@ -28,15 +28,23 @@ def route(rows: DataFrame, conditions: Conditions, *, unmatched: str | None = No
     return _settle_unmatched(rows.withColumn("route", chosen), unmatched)
 
 
+def rule_claims(rules: DataFrame) -> DataFrame:
+    """One row per rule and ``mark`` in its list ``marks``, saying whether the rule ``wins`` the mark.
+
+    Within a rule set the lowest ``priority`` wins, then the lowest ``rule_id``.
+    """
+    claims = rules.withColumn("mark", F.explode(F.array_distinct("marks"))).dropna(subset="mark").drop("marks")
+    contest = Window.partitionBy("rule_set", "mark").orderBy("priority", "rule_id")
+    return claims.withColumn("wins", F.row_number().over(contest) == 1)
+
+
 def rule_view(rules: DataFrame, rule_set: str) -> Lookup:
     """Resolve one set of overlapping membership rules into a lookup from mark to ``route`` and ``rule_id``.
 
-    A rule takes the marks in its list ``marks``; the lowest ``priority``, then ``rule_id``, wins. Settling
-    this on the rules leaves one lookup per routed row, however many rules overlap.
+    Settling the overlaps on the rules leaves one lookup per routed row, however many rules there are.
     """
-    claims = rules.where(F.col("rule_set") == rule_set).withColumn("mark", F.explode("marks")).dropna(subset="mark")
-    winners = claims.groupBy("mark").agg(F.min(F.struct("priority", "rule_id", "route")).alias("winner"))
-    return lookup_view(winners.select("mark", "winner.route", "winner.rule_id"), "mark")
+    winners = rule_claims(rules.where(F.col("rule_set") == rule_set)).where("wins")
+    return lookup_view(winners.select("mark", "route", "rule_id"), "mark")
 
 
 def rule_routes(rules: DataFrame, rule_set: str) -> list[str]:
@@ -48,7 +56,7 @@ def rule_routes(rules: DataFrame, rule_set: str) -> list[str]:
 
 
 def route_by_rules(rows: DataFrame, rules: Lookup, on: str = "mark", *, unmatched: str | None = None) -> DataFrame:
-    """Add the ``route`` and ``rule_id`` that a :func:`rule_view` gives each row. ``unmatched`` is as in :func:`route`."""
+    """Add the ``route`` and ``rule_id`` that a :func:`rule_view` gives each row; for the rest see :func:`route`."""
     return _settle_unmatched(lookup_enrich(rows, rules, on), unmatched)
 
 

@@ -1,8 +1,8 @@
 """Splitting the ordered rows of hot groups into consecutive slices.
 
 A window sends each group to one task. Salting would destroy the order, so a hot group is instead cut
-at sampled positions into slices of about equal size, however its rows are spread over time. The caller
-runs its window per slice and joins up the slices' ends. The sample decides only where the cuts fall.
+at sampled positions into slices of about equal size, however its rows are spread over time. A window
+then runs per slice, and the slices' ends are joined up. The sample decides only where the cuts fall.
 """
 
 from __future__ import annotations
@@ -10,18 +10,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from markroute.session import rows_per_group
+from markroute.session import rows_per_group, shuffle_partitions
 from markroute.storage import cached, materialize_with_totals
 
 SLICE = "_slice"
 LAST_SLICE = "_last_slice"
 
 _PROBES_PER_SLICE = 16
-# Bounds the broadcast of the cuts. On larger inputs the slices grow instead of becoming more.
-_MOST_CUTS = 16_384
+# These two bound the broadcasts of the slices' limits. On larger inputs slices grow instead of becoming more.
+_CUTS_PER_PARTITION = 8
+_MOST_CUTS = 65_536
+# A row finds its slice among every 4096th, then every 256th and so on, so each step compares it with 16.
+_STRIDES = (4096, 256, 16, 1)
 
 
 @dataclass(frozen=True)
@@ -30,38 +33,100 @@ class Slicing:
 
     group: Sequence[str]
     order: Sequence[str]
-    cuts: DataFrame | None = None
+    limits: DataFrame | None = None
     most_cuts_per_group: int = 0
 
     @property
     def splits_any(self) -> bool:
         return self.most_cuts_per_group > 0
 
+    @property
+    def window(self) -> WindowSpec:
+        """The rows of one slice, in order."""
+        return Window.partitionBy(*self.group, *([SLICE] if self.splits_any else [])).orderBy(*self.order)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's slice number, which never falls along the order, and its group's highest one."""
-        if not self.splits_any:
-            return rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
-        rows = rows.join(F.broadcast(self.cuts), F.struct(*self.group) == F.col("_group"), "left")
-        rows = rows.withColumns({SLICE: F.lit(0), "_position": F.struct(*self.order)})
-        # A binary search in the sorted cuts, unrolled so that it stays in generated code.
-        for bit in reversed(range(self.most_cuts_per_group.bit_length())):
-            further = F.col(SLICE) + 2**bit
-            is_past_cut = F.get("_cuts", further - 1) <= F.col("_position")
-            rows = rows.withColumn(SLICE, F.when(is_past_cut, further).otherwise(F.col(SLICE)))
-        return rows.withColumn(LAST_SLICE, F.zeroifnull(F.array_size("_cuts"))).drop("_group", "_cuts", "_position")
+        sliced = rows.withColumns({SLICE: F.lit(0), LAST_SLICE: F.lit(0)})
+        for stride in _STRIDES:
+            if stride <= self.most_cuts_per_group:
+                sliced = self._narrow(sliced, stride)
+        return sliced
+
+    def _narrow(self, sliced: DataFrame, stride: int) -> DataFrame:
+        position, start, end = F.struct(*self.order), F.col("_from"), F.col(f"_until_{stride}")
+        spans = self.limits.where(f"_number % {stride} = 0").select("_group", "_number", "_last", start, end)
+        lies_in_span = [
+            *(F.col(name).eqNullSafe(F.col("_group")[name]) for name in self.group),
+            F.expr(f"{SLICE} = _number - _number % {16 * stride}" if stride < _STRIDES[0] else "true"),
+            start.isNull() | (start <= position),
+            end.isNull() | (position < end),
+        ]
+        found = {SLICE: F.coalesce("_number", SLICE), LAST_SLICE: F.coalesce("_last", LAST_SLICE)}
+        return sliced.join(F.broadcast(spans), lies_in_span, "left").withColumns(found).select(sliced.columns)
 
 
 def plan_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Slicing:
     """Find the hot groups of ``rows`` and choose their cuts, in one pass over the rows."""
-    fraction = min(1.0, _PROBES_PER_SLICE / rows_per_group(rows.sparkSession))
-    positions = rows.select(F.struct(*group).alias("_group"), F.struct(*order).alias("_position"))
-    with cached(positions.sample(fraction, seed=0)) as probes:
+    spark = rows.sparkSession
+    most_probes = _PROBES_PER_SLICE * min(_MOST_CUTS, _CUTS_PER_PARTITION * shuffle_partitions(spark))
+    sample = rows.select(*group, *order).sample(min(1.0, _PROBES_PER_SLICE / rows_per_group(spark)), seed=0)
+    with cached(sample.select(F.struct(*group).alias("_group"), F.struct(*order).alias("_position"))) as probes:
         n_probes, largest = probes.groupBy("_group").count().agg(F.sum("count"), F.max("count")).first()
-        if (largest or 0) < 2 * _PROBES_PER_SLICE:
+        kept = min(1.0, most_probes / (n_probes or 1))
+        if kept * (largest or 0) < 2 * _PROBES_PER_SLICE:
             return Slicing(group, order)
-        thinned = probes.sample(min(1.0, _MOST_CUTS * _PROBES_PER_SLICE / n_probes), seed=1)
-        rank = F.row_number().over(Window.partitionBy("_group").orderBy("_position"))
-        cut_points = thinned.withColumn("_rank", rank).where(F.col("_rank") % _PROBES_PER_SLICE == 0)
-        cuts = cut_points.groupBy("_group").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        cuts, totals = materialize_with_totals(cuts, "cuts", most=F.max(F.array_size("_cuts")))
-    return Slicing(group, order, cuts, totals["most"])
+        limits, totals = materialize_with_totals(_limits(probes.sample(kept, seed=1)), "slices", most=F.max("_last"))
+    return Slicing(group, order, limits, totals["most"])
+
+
+def _limits(probes: DataFrame) -> DataFrame:
+    """Per slice of a hot group: its number, where it begins, and where the slice one stride further begins."""
+    in_order = Window.partitionBy("_group").orderBy("_position")
+    ranked = probes.withColumn("_rank", F.row_number().over(in_order) - 1)
+    starts = ranked.where(f"_rank % {_PROBES_PER_SLICE} = 0").select(
+        "_group",
+        (F.row_number().over(in_order) - 1).alias("_number"),
+        (F.count("*").over(Window.partitionBy("_group")) - 1).cast("int").alias("_last"),
+        F.when(F.col("_rank") > 0, F.col("_position")).alias("_from"),
+        *(F.lead("_position", stride).over(in_order).alias(f"_until_{stride}") for stride in _STRIDES),
+    )
+    return starts.where("_last > 0")
+
+
+def count_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **conditions: Column) -> DataFrame:
+    """Add, under each condition's name, how many earlier rows of the group meet it. No group key may be null.
+
+    A hot group is counted slice by slice, and each slice then adds the totals of the slices before it.
+    """
+    slicing = plan_slices(rows, group, order)
+    sliced = slicing.assign(rows)
+    earlier_rows = slicing.window.rowsBetween(Window.unboundedPreceding, -1)
+    counted = sliced.withColumns({name: F.count_if(holds).over(earlier_rows) for name, holds in conditions.items()})
+    if slicing.splits_any:
+        hot_slices = sliced.where(F.col(LAST_SLICE) > 0).groupBy(*group, SLICE)
+        totals = hot_slices.agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
+        earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offset = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in conditions))
+        # There are as many offsets as hot slices, which the bound on the cuts limits.
+        offsets = F.broadcast(totals.select(*group, SLICE, offset.alias("_offset")))
+        counted = counted.join(offsets, [*group, SLICE], "left").withColumns(
+            {name: F.col(name) + F.zeroifnull(F.col("_offset")[name]) for name in conditions}
+        )
+    return counted.select(*rows.columns, *conditions)
+
+
+def with_next(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add, as ``name``, the next higher value of the column ``order`` in the row's group, where it is unique.
+
+    The last row of a slice is followed by the first row of the next slice that has any.
+    """
+    slicing = plan_slices(rows, group, [order])
+    sliced = slicing.assign(rows)
+    followed = sliced.withColumn(name, F.lead(order).over(slicing.window))
+    if slicing.splits_any:
+        firsts = sliced.where(F.col(LAST_SLICE) > 0).groupBy(*group, SLICE).agg(F.min(order).alias("_first"))
+        next_first = F.lead("_first").over(Window.partitionBy(*group).orderBy(SLICE))
+        followed = followed.join(F.broadcast(firsts.withColumn("_first", next_first)), [*group, SLICE], "left")
+        followed = followed.withColumn(name, F.coalesce(name, "_first"))
+    return followed.select(*rows.columns, name)

@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markroute.operators.as_of import as_of_join
 from markroute.operators.columns import parse_keys
 from markroute.operators.joins import join_unique
 from markroute.operators.lookup import lookup_entries
 from markroute.operators.ranking import top_per_group
-from markroute.operators.routing import route_by_rules, rule_view
+from markroute.operators.routing import merge_branches, route_by_rules, rule_claims, rule_view
 from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED, once_per_message, publish_day, route_marks
 from markroute.plans.upkeep import marks_by_label
 
@@ -89,7 +90,7 @@ def rule_change_impact(messages: DataFrame, rules: DataFrame, live: str = "live"
 
     Deliveries are counted per mark first, so both rule sets are applied to the counts and not to the feed.
     """
-    counts = parse_keys(messages).where("mark IS NOT NULL").groupBy("mark").count()
+    counts = _deliveries_per_mark(messages)
     for column, rule_set in {"live_route": live, "draft_route": draft}.items():
         routed = route_by_rules(counts, rule_view(rules, rule_set), unmatched=UNMATCHED)
         counts = routed.withColumnRenamed("route", column).drop("rule_id")
@@ -98,10 +99,42 @@ def rule_change_impact(messages: DataFrame, rules: DataFrame, live: str = "live"
     )
 
 
+def rule_coverage(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule, the deliveries that it lists and those that it wins within its rule set, to weed out dead rules.
+
+    The ``verdict`` is ``active`` if it wins a delivery, ``idle`` if it only wins marks that nobody sends,
+    ``shadowed`` if earlier rules take all its marks, and ``empty`` if it lists none.
+    """
+    claims = rule_claims(rules).join(_deliveries_per_mark(messages), "mark", "left")
+    per_rule = claims.groupBy("rule_id").agg(
+        F.sum("count").alias("n_listed"),
+        F.sum(F.when(F.col("wins"), F.col("count"))).alias("n_won"),
+        F.bool_or("wins").alias("wins_any"),
+    )
+    wins_any = F.col("wins_any")
+    verdict = F.when(F.col("n_won") > 0, "active").when(wins_any, "idle").when(~wins_any, "shadowed").otherwise("empty")
+    counts = (F.zeroifnull(name).alias(name) for name in ("n_listed", "n_won"))
+    return rules.join(per_rule, "rule_id", "left").select(
+        "rule_id", "rule_set", "route", *counts, verdict.alias("verdict")
+    )
+
+
+def _deliveries_per_mark(messages: DataFrame) -> DataFrame:
+    return parse_keys(messages).where("mark IS NOT NULL").groupBy("mark").count()
+
+
+def scale_edit_reach(messages: DataFrame, edits: DataFrame) -> DataFrame:
+    """Each edit of the scale with the number of messages that were published while it was in force for their mark."""
+    valid = parse_keys(messages).where("mark IS NOT NULL")
+    labelled = as_of_join(once_per_message(valid, "mark", "publish_time"), edits, "mark", "publish_time", traffic=valid)
+    counts = labelled.groupBy("edit_id").agg(F.count("*").alias("n_messages"))
+    return edits.join(counts, "edit_id", "left").withColumn("n_messages", F.zeroifnull("n_messages"))
+
+
 def count_stored_labels(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per ``route`` and stored label ``mark``, the number of rows in that route's table."""
-    stored = (table.select(F.lit(name).alias("route"), "mark") for name, table in tables.items())
-    return reduce(DataFrame.unionByName, stored).groupBy("route", "mark").agg(F.count("*").alias("n_rows"))
+    stored = merge_branches({name: table.select("mark") for name, table in tables.items()})
+    return stored.groupBy("route", "mark").agg(F.count("*").alias("n_rows"))
 
 
 def audit_stored_labels(tables: Mapping[str, DataFrame], scale: DataFrame) -> DataFrame:

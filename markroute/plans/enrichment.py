@@ -10,6 +10,7 @@ from markroute.operators.columns import parse_keys
 from markroute.operators.joins import join_unique
 from markroute.operators.lookup import lookup_enrich, lookup_entries
 from markroute.plans.grades import Scale, load_scale, once_per_message
+from markroute.plans.upkeep import segment_versions
 
 
 def enrich_messages(messages: DataFrame, scale: Scale, outlets: DataFrame, respondents: DataFrame) -> DataFrame:
@@ -60,9 +61,17 @@ def segment_when_published(messages: DataFrame, respondents: DataFrame, edits: D
 
     Before a respondent's first edit the register holds; after a removal there is no segment.
     """
-    edited = edits.select(
-        "respondent_id", "edited_at", "edit_id", F.when(~F.col("is_removal"), F.col("segment")).alias("segment")
-    )
-    versions = edited.unionByName(respondents.select("respondent_id", "segment"), allowMissingColumns=True)
+    versions = segment_versions(respondents, edits).drop("is_removal")
     rows = once_per_message(messages, "respondent_id", "publish_time")
-    return as_of_join(rows, versions, "respondent_id", "publish_time").select("message_id", "segment", "edit_id")
+    in_force = as_of_join(rows, versions, "respondent_id", "publish_time", traffic=messages)
+    return in_force.select("message_id", "segment", "edit_id")
+
+
+def credit_surviving_accounts(messages: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Each delivery with the account that its sender's was merged into, and that account's segment.
+
+    ``resolved`` comes from ``resolve_merges``. Both columns are null if the sender is unknown or has no survivor.
+    """
+    survivors = resolved.where("outcome = 'resolved'").select("respondent_id", "final_id", "segment")
+    credited = join_unique(messages.select("message_id", "respondent_id"), survivors, ["respondent_id"])
+    return credited.select("message_id", "respondent_id", "final_id", "segment")

@@ -12,8 +12,8 @@ from markroute.plans.grades import grades, once_per_message, publish_day
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _HLL_PRECISION = 15
-# A KLL sketch of this size is within 0.02% of the true rank, 99 times in 100.
-_KLL_SIZE = 16_384
+# A KLL sketch of this size is within 0.07% of the true rank, 99 times in 100.
+_KLL_SIZE = 4096
 
 
 def respondents_reached(messages: DataFrame) -> DataFrame:

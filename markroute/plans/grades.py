@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from markroute.operators.columns import parse_keys
 from markroute.operators.lookup import Lookup, inline_lookup, lookup_entries, lookup_view
 from markroute.operators.routing import route
-from markroute.sinks.append import Destination, DistinctDestination
+from markroute.sinks.destinations import Destination, DistinctDestination
 from markroute.sources.tables import table_scan
 
 # The branches, and the marks that belong to the two on the scale.
@@ -35,18 +35,15 @@ def word_lookup() -> Lookup:
     return inline_lookup(WORDS, "mark int, word string")
 
 
-def load_scale(spark: SparkSession, scale: Scale, *, skip_wide_marks: bool = False) -> Lookup:
+def load_scale(spark: SparkSession, scale: Scale) -> Lookup:
     """Read a scale table once, as a lookup from ``mark`` to ``satisfaction``. A lookup is returned as it is.
 
-    Raises ``InvalidLookupError`` on a null label, and on a mark that is null, repeated or wider than
-    32 bits. No message can carry a wide mark, so ``skip_wide_marks`` may leave those out instead.
+    Raises ``InvalidLookupError`` on a null label, and on a mark that is null, repeated or wider than 32 bits.
     """
     if isinstance(scale, Lookup):
         return scale
     table = table_scan(spark, scale) if isinstance(scale, str) else scale
     entries = lookup_entries(table, "mark", "satisfaction")
-    if skip_wide_marks:
-        entries = entries.where("problem IS DISTINCT FROM 'key_overflow'")
     labels = entries.selectExpr("entry_key AS mark", "entry_value AS satisfaction", "problem")
     return lookup_view(labels, "mark", problem="problem")
 

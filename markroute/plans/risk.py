@@ -1,10 +1,10 @@
 """How likely a message is low, judged without its body, so that unreadable grades can still be prioritised.
 
-The model adds up log-odds: a base, an effect of the setting (channel, kind of outlet and customer
-segment), one of the outlet and one of the respondent. Each effect is fitted to what the earlier ones leave
-unexplained, by one Newton step with a ridge penalty, so rare keys shrink to nothing and unknown ones count
-as nothing. There is an effect per respondent, far more than a coefficient vector could hold, so effects
-are tables: fitting one is an aggregation, and applying one is a lookup.
+The model adds up log-odds: a base and an effect each of the channel, the outlet and the respondent. Each
+effect is fitted to what the earlier ones leave unexplained, by one Newton step with a ridge penalty, so a
+key with little history stays close to its peers: outlets of the same kind, or respondents of the same
+segment. There is an effect per respondent, far more than a coefficient vector could hold, so effects are
+tables: fitting one is an aggregation, and applying one is a lookup.
 """
 
 from __future__ import annotations
@@ -17,14 +17,10 @@ from pyspark.sql import functions as F
 
 from markroute.operators.joins import join_unique
 from markroute.plans.grades import grades, once_per_message
-from markroute.storage import materialize_with_totals
+from markroute.storage import cached, materialize_with_totals
 
-# The key columns of each effect, in the order of fitting.
-EFFECTS = {
-    "setting": ["channel", "outlet_kind", "segment"],
-    "outlet": ["outlet_id"],
-    "respondent": ["respondent_id"],
-}
+# The message columns that have an effect, in the order of fitting.
+FEATURES = ("channel", "outlet_id", "respondent_id")
 
 # Keeps probabilities strictly between 0 and 1.
 _LARGEST_LOG_ODDS = 12.0
@@ -32,7 +28,7 @@ _LARGEST_LOG_ODDS = 12.0
 
 @dataclass(frozen=True)
 class LowMarkModel:
-    """A model saved in a folder: one Parquet table per effect, and the base, which is written last."""
+    """A model saved in a folder: one Parquet table of effects per feature, and the base, which is written last."""
 
     base: float
     effects: dict[str, DataFrame]
@@ -42,54 +38,67 @@ class LowMarkModel:
         cls, messages: DataFrame, outlets: DataFrame, respondents: DataFrame, path: str, *, ridge: float = 3.0
     ) -> LowMarkModel:
         """Fit the model to the messages that are low or high, and save it in the new folder ``path``."""
-        spark = messages.sparkSession
-        labelled = once_per_message(grades(messages), "channel", "outlet_id", "respondent_id", "is_low")
+        labelled = _with_tidy_channel(once_per_message(grades(messages), *FEATURES, "is_low")).drop("message_id")
         examples, totals = materialize_with_totals(
-            _with_setting(labelled.drop("message_id"), messages, outlets, respondents),
-            "examples",
-            low=F.count_if("is_low"),
-            high=F.count_if(~F.col("is_low")),
+            labelled, "examples", low=F.count_if("is_low"), high=F.count_if(~F.col("is_low"))
         )
-        base = math.log((totals["low"] + 1) / (totals["high"] + 1))
-
-        fitted, effects = examples.withColumn("log_odds", F.lit(base)), {}
-        p_low = _probability(F.col("log_odds"))
-        step = F.sum(F.col("is_low").cast("double") - p_low) / (F.sum(p_low * (1 - p_low)) + ridge)
-        for name, key in EFFECTS.items():
-            effect = fitted.dropna(subset=key).groupBy(key).agg(step.alias("effect"))
-            effect.write.parquet(f"{path}/{name}")
-            effects[name] = spark.read.schema(effect.schema).parquet(f"{path}/{name}")
-            if len(effects) < len(EFFECTS):
-                fitted = _add_effect(fitted, effects[name], key, traffic=examples)
-        spark.range(1, numPartitions=1).select(F.lit(base).alias("log_odds")).write.parquet(f"{path}/base")
-        return cls(base, effects)
+        model = cls(math.log((totals["low"] + 1) / (totals["high"] + 1)), {})
+        peer_groups = {
+            "outlet_id": outlets.select("outlet_id", _tidy("outlet_kind").alias("peers")),
+            "respondent_id": respondents.select("respondent_id", _tidy("segment").alias("peers")),
+        }
+        for key in FEATURES:
+            evidence = _unexplained(model._with_probability(examples, examples), key)
+            model.effects[key] = _fit(evidence, key, peer_groups.get(key), ridge, f"{path}/{key}")
+        _save(messages.sparkSession.range(0, 1, 1, 1).select(F.lit(model.base).alias("log_odds")), f"{path}/base")
+        return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LowMarkModel:
-        base = spark.read.schema("log_odds double").parquet(f"{path}/base").first().log_odds
-        return cls(base, {name: spark.read.parquet(f"{path}/{name}") for name in EFFECTS})
+        base = spark.read.parquet(f"{path}/base").first().log_odds
+        return cls(base, {key: spark.read.parquet(f"{path}/{key}") for key in FEATURES})
 
-    def score(self, messages: DataFrame, outlets: DataFrame, respondents: DataFrame) -> DataFrame:
-        """One row per ``message_id`` with its probability ``p_low``. Bodies are not read."""
-        rows = once_per_message(messages, "channel", "outlet_id", "respondent_id")
-        rows = _with_setting(rows, messages, outlets, respondents).withColumn("log_odds", F.lit(self.base))
-        for name, key in EFFECTS.items():
-            traffic = messages if set(key) <= set(messages.columns) else rows
-            rows = _add_effect(rows, self.effects[name], key, traffic)
-        return rows.select("message_id", _probability(F.col("log_odds")).alias("p_low"))
+    def score(self, messages: DataFrame) -> DataFrame:
+        """One row per ``message_id`` with its probability ``p_low``. Null and unknown keys have no effect."""
+        rows = _with_tidy_channel(once_per_message(messages, *FEATURES))
+        return self._with_probability(rows, _with_tidy_channel(messages)).select("message_id", "p_low")
 
+    def _with_probability(self, rows: DataFrame, traffic: DataFrame) -> DataFrame:
+        log_odds = F.lit(self.base)
+        for key, effects in self.effects.items():
+            rows = join_unique(rows, effects.withColumnRenamed("effect", f"{key}_effect"), [key], traffic=traffic)
+            log_odds += F.zeroifnull(f"{key}_effect")
+        bounded = F.least(F.greatest(log_odds, F.lit(-_LARGEST_LOG_ODDS)), F.lit(_LARGEST_LOG_ODDS))
+        return rows.withColumn("p_low", 1 / (1 + F.exp(-bounded)))
 
-def _with_setting(rows: DataFrame, traffic: DataFrame, outlets: DataFrame, respondents: DataFrame) -> DataFrame:
-    rows = join_unique(rows, outlets.select("outlet_id", "outlet_kind"), ["outlet_id"], traffic=traffic)
-    rows = join_unique(rows, respondents.select("respondent_id", "segment"), ["respondent_id"], traffic=traffic)
-    return rows.withColumns({name: F.lower(F.trim(F.coalesce(name, F.lit("")))) for name in EFFECTS["setting"]})
 
+def _unexplained(scored: DataFrame, key: str) -> DataFrame:
+    """Per key, the ``surplus`` of low grades over the predicted number, and the ``weight`` of that evidence."""
+    p_low = F.col("p_low")
+    surplus = F.sum(F.col("is_low").cast("double") - p_low).alias("surplus")
+    return scored.dropna(subset=key).groupBy(key).agg(surplus, F.sum(p_low * (1 - p_low)).alias("weight"))
 
-def _add_effect(rows: DataFrame, effect: DataFrame, key: list[str], traffic: DataFrame) -> DataFrame:
-    joined = join_unique(rows, effect, key, traffic=traffic)
-    return joined.withColumn("log_odds", F.col("log_odds") + F.zeroifnull("effect")).drop("effect")
 
+def _fit(evidence: DataFrame, key: str, peer_groups: DataFrame | None, ridge: float, path: str) -> DataFrame:
+    """Save each key's effect. The registers are joined to the evidence per key, and never to the messages."""
+    surplus, weight = F.zeroifnull("surplus"), F.zeroifnull("weight")
+    if peer_groups is None:
+        return _save(evidence.select(key, (surplus / (weight + ridge)).alias("effect")), path)
+    with cached(evidence.join(peer_groups, key, "full")) as members:
+        shared = members.groupBy("peers").agg((F.sum(surplus) / (F.sum(weight) + ridge)).alias("shared"))
+        start = F.zeroifnull("shared")
+        effect = start + (surplus - weight * start) / (weight + ridge)
+        return _save(join_unique(members, shared, ["peers"]).select(key, effect.alias("effect")), path)
 
-def _probability(log_odds: Column) -> Column:
-    bounded = F.least(F.greatest(log_odds, F.lit(-_LARGEST_LOG_ODDS)), F.lit(_LARGEST_LOG_ODDS))
-    return 1 / (1 + F.exp(-bounded))
+
+def _save(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _tidy(name: str) -> Column:
+    return F.lower(F.trim(name))
+
+
+def _with_tidy_channel(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("channel", _tidy("channel"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,12 @@ from markroute.plans.grades import (
     grade_destinations,
     grades,
     load_scale,
-    once_per_message,
     publish_day,
     route_marks,
 )
-from markroute.sinks.append import DistinctDestination, Load, append_existing
+from markroute.session import run_together
+from markroute.sinks.append import append_existing
+from markroute.sinks.destinations import DistinctDestination, Load
 from markroute.sinks.fan_out import check_destinations, routed_append
 
 REPLAYED_SCHEMA = "message_id bigint, payload string, mark int, satisfaction string"
@@ -68,8 +70,8 @@ def backfill(marks: DataFrame, scale: Scale, low_table: str, high_table: str) ->
     routed = route(lookup_enrich(marks.select("mark"), labels, "mark"), conditions)
     destinations = grade_destinations({LOW: low_table, HIGH: high_table}, marks)
     check_destinations(routed, destinations)
-    for name, destination in destinations.items():
-        destination.write(routed.where(conditions[name]), Load())
+    writes = [partial(destinations[name].write, routed.where(conditions[name]), Load()) for name in destinations]
+    run_together(marks.sparkSession, writes)
 
 
 def merge_time_range(
@@ -102,7 +104,7 @@ def replay_dead_letters(messages: DataFrame, scale: Scale, tables: Mapping[str,
     ``tables`` names an existing table of ``REPLAYED_SCHEMA`` for each branch: low, high, unmatched, and
     invalid for what is beyond repair. Rows keep their original body, and a second replay adds none.
     """
-    dead = once_per_message(parse_keys(messages).where(F.col("mark").isNull()), "payload")
+    dead = parse_keys(messages).where("mark IS NULL").select("message_id", "payload")
     repaired = parse_keys(dead.withColumn("repaired", repair_int_text(F.col("payload"))), "repaired")
     labelled = lookup_enrich(route_marks(repaired), load_scale(messages.sparkSession, scale), "mark")
     stored = ["message_id", "payload", "mark", "satisfaction"]

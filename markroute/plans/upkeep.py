@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from markroute.operators.chains import follow_links
 from markroute.operators.joins import join_unique
 from markroute.operators.lookup import lookup_enrich, lookup_view
 from markroute.operators.ranking import latest_per_key
+from markroute.operators.slices import with_next
+from markroute.session import run_together
 from markroute.sinks.merge import MergeTable
 from markroute.sinks.rewrite import check_replaceable, replace_rows
 from markroute.sources.tables import table_scan
@@ -45,8 +48,8 @@ def relabel_tables(tables: Sequence[str], scale: DataFrame, edits: DataFrame, *,
         rows = lookup_enrich(table_scan(scale.sparkSession, table), changes, "mark")
         restated[table] = rows.withColumn("mark", F.coalesce("new_label", "mark")).drop("new_label")
         check_replaceable(restated[table], table)
-    for table, rows in restated.items():
-        replace_rows(rows, table, revision=revision)
+    rewrites = [partial(replace_rows, rows, table, revision=revision) for table, rows in restated.items()]
+    run_together(scale.sparkSession, rewrites)
 
 
 class SegmentLookup:
@@ -78,6 +81,25 @@ class SegmentLookup:
         return present.select("respondent_id", "segment", F.col("edit_id").alias("last_edit_id"))
 
 
+def segment_versions(respondents: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every state that an account has had: its register row, which has no time or edit id, and then its edits."""
+    segment = F.when(~F.col("is_removal"), F.col("segment")).alias("segment")
+    edited = edits.select("respondent_id", *EDIT_ORDER, "is_removal", segment)
+    registered = respondents.select("respondent_id", "segment", F.lit(False).alias("is_removal"))
+    return edited.unionByName(registered, allowMissingColumns=True)
+
+
+def segment_history(respondents: DataFrame, edits: DataFrame) -> DataFrame:
+    """The periods in which each account existed with one ``segment``, for tools that join on a time range.
+
+    A period runs from ``valid_from`` up to ``valid_to``, and a null bound is open. A removal ends a period
+    without beginning one, and of the edits at one instant only the last counts.
+    """
+    states = latest_per_key(segment_versions(respondents, edits), ["respondent_id", "edited_at"], ["edit_id"])
+    periods = with_next(states, ["respondent_id"], "edited_at", "valid_to").where("NOT is_removal")
+    return periods.selectExpr("respondent_id", "edited_at AS valid_from", "valid_to", "segment", "edit_id")
+
+
 def resolve_merges(respondents: DataFrame) -> DataFrame:
     """Map each account to the one that survives its merges, so that messages are enriched in one step.
 

@@ -37,4 +37,4 @@ def low_mark_risk_model(spark: SparkSession, data_dir: str, score_from: datetime
     messages, outlets, respondents = read_tables(spark, data_dir, "grade_messages", "outlets", "respondents")
     is_history = F.col("publish_time") < utc_literal(score_from)
     model = LowMarkModel.train(messages.where(is_history), outlets, respondents, scratch_path(spark, "model"))
-    return model.score(messages.where(~is_history), outlets, respondents)
+    return model.score(messages.where(~is_history))

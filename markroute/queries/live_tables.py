@@ -17,8 +17,9 @@ from markroute.streaming.streaks import LowStreaks
 
 def stream_route_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries sent down each branch per hour and mark, for watching the traffic as it comes."""
-    counts = HourlyRouteCounts(spark, scratch_path(spark, "counts"), read_table(spark, data_dir, "mark_scale"))
-    counts.start(stream_table(spark, data_dir, "grade_messages")).awaitTermination()
+    counts = HourlyRouteCounts(spark, scratch_path(spark, "counts"))
+    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
+    counts.start(feed, scale).awaitTermination()
     return counts.read()
 
 
@@ -29,8 +30,9 @@ FROM routed GROUP BY ALL"""
 
 def stream_latest_mark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current grade and its label. A late or repeated message never replaces a newer one."""
-    marks = LatestMarks(spark, scratch_path(spark, "marks"), read_table(spark, data_dir, "mark_scale"))
-    marks.start(stream_table(spark, data_dir, "grade_messages")).awaitTermination()
+    marks = LatestMarks(spark, scratch_path(spark, "marks"))
+    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
+    marks.start(feed, scale).awaitTermination()
     return marks.read()
 
 
@@ -41,9 +43,9 @@ QUALIFY row_number() OVER (PARTITION BY respondent_id ORDER BY publish_time DESC
 
 def stream_lookup_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message with the label in force when it was published, while the scale's edits stream in too."""
-    labels = LabelsInForce(spark, scratch_path(spark, "labels"), read_table(spark, data_dir, "mark_scale"))
+    labels = LabelsInForce(spark, scratch_path(spark, "labels"))
     feed, edits = stream_table(spark, data_dir, "grade_messages"), stream_table(spark, data_dir, "scale_edits")
-    labels.start(feed, edits).awaitTermination()
+    labels.start(feed, read_table(spark, data_dir, "mark_scale"), edits).awaitTermination()
     return labels.read()
 
 

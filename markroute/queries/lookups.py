@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markroute.functions.times import utc_literal
-from markroute.plans.enrichment import enrich_messages, label_in_outlet_wording, segment_when_published
-from markroute.plans.upkeep import SegmentLookup, resolve_merges
+from markroute.plans.enrichment import (
+    credit_surviving_accounts,
+    enrich_messages,
+    label_in_outlet_wording,
+    segment_when_published,
+)
+from markroute.plans.upkeep import SegmentLookup, resolve_merges, segment_history
 from markroute.queries.dataset import read_table, read_tables
 from markroute.queries.shared_sql import WITH_MESSAGES
 from markroute.storage import scratch_path
@@ -61,6 +66,21 @@ ASOF LEFT JOIN edits e ON m.respondent_id = e.respondent_id AND m.publish_time >
 LEFT JOIN respondents r ON m.respondent_id = r.respondent_id"""
 
 
+def lookup_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the register and its edits into periods of validity, so any tool can ask what held at a given time."""
+    return segment_history(*read_tables(spark, data_dir, "respondents", "respondent_edits"))
+
+
+SEGMENT_PERIODS_SQL = """
+WITH states AS (
+    SELECT * FROM respondent_edits
+    QUALIFY row_number() OVER (PARTITION BY respondent_id, edited_at ORDER BY edit_id DESC) = 1
+    UNION ALL BY NAME SELECT respondent_id, segment, false AS is_removal FROM respondents)
+SELECT respondent_id, edited_at AS valid_from,
+    lead(edited_at) OVER (PARTITION BY respondent_id ORDER BY edited_at NULLS FIRST) AS valid_to, segment, edit_id
+FROM states QUALIFY NOT is_removal"""
+
+
 def lookup_upsert(spark: SparkSession, data_dir: str, late_before: datetime = datetime(2025, 3, 17)) -> DataFrame:
     """Merge the edits into a stored copy of the register. Those from before ``late_before`` are merged last."""
     respondents, edits = read_tables(spark, data_dir, "respondents", "respondent_edits")
@@ -100,3 +120,14 @@ WITH RECURSIVE reached AS (
     FROM respondents r JOIN reached ON r.merged_into = reached.respondent_id)
 SELECT respondent_id, coalesce(outcome, 'loop') AS outcome, final_id, n_links, reached.segment
 FROM respondents LEFT JOIN reached USING (respondent_id)"""
+
+
+def lookup_through_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each delivery to the account that survives its sender's, so a merged customer counts as one."""
+    messages, respondents = read_tables(spark, data_dir, "grade_messages", "respondents")
+    return credit_surviving_accounts(messages, resolve_merges(respondents))
+
+
+DELIVERIES_BY_SURVIVING_ACCOUNT_SQL = f"""
+SELECT message_id, respondent_id, final_id, segment
+FROM grade_messages LEFT JOIN ({SURVIVING_ACCOUNTS_SQL}) USING (respondent_id)"""

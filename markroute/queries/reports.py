@@ -88,6 +88,36 @@ LEFT JOIN winning_rules draft ON m.mark = draft.mark AND draft.rule_set = 'draft
 WHERE m.mark IS NOT NULL GROUP BY ALL"""
 
 
+def route_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much traffic each rule lists and wins, which shows the rules that are shadowed, idle or empty."""
+    return audits.rule_coverage(*read_tables(spark, data_dir, "grade_messages", "route_rules"))
+
+
+TRAFFIC_PER_RULE_SQL = f"""{WITH_MESSAGES}, {WINNING_RULES},
+traffic AS (SELECT mark, count(*) AS n FROM parsed GROUP BY mark)
+SELECT rule_id, rule_set, route,
+    (SELECT coalesce(sum(n), 0) FROM traffic WHERE list_contains(r.marks, mark))::BIGINT AS n_listed,
+    (SELECT coalesce(sum(n), 0) FROM traffic JOIN winning_rules w USING (mark) WHERE w.rule_id = r.rule_id)::BIGINT
+        AS n_won,
+    CASE WHEN rule_id IN (SELECT rule_id FROM winning_rules JOIN traffic USING (mark)) THEN 'active'
+        WHEN rule_id IN (SELECT rule_id FROM winning_rules WHERE mark IS NOT NULL) THEN 'idle'
+        WHEN list_count(marks) > 0 THEN 'shadowed' ELSE 'empty' END AS verdict
+FROM route_rules r"""
+
+
+def scale_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each pending edit of the scale would label, to weigh the edits before applying them."""
+    return audits.scale_edit_reach(*read_tables(spark, data_dir, "grade_messages", "scale_edits"))
+
+
+MESSAGES_PER_SCALE_EDIT_SQL = f"""{WITH_MESSAGES},
+in_force AS (
+    SELECT message_id, edit_id FROM messages m JOIN scale_edits e ON m.mark = e.mark AND edited_at <= publish_time
+    QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY edited_at DESC, edit_id DESC) = 1)
+SELECT edit_id, edited_at, mark, satisfaction, count(message_id) AS n_messages
+FROM scale_edits LEFT JOIN in_force USING (edit_id) GROUP BY ALL"""
+
+
 def sink_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the labels in both destinations back to marks, exposing null, unknown and misrouted rows."""
     tables = {name: read_table(spark, data_dir, name) for name in (LOW, HIGH)}

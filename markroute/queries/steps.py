@@ -29,7 +29,7 @@ from markroute.queries.shared_sql import (
     WORD_OF_MARK,
     is_integer_sql,
 )
-from markroute.sinks.append import Destination
+from markroute.sinks.destinations import Destination
 from markroute.sinks.fan_out import routed_append
 from markroute.sources.feeds import message_stream
 from markroute.sources.tables import table_scan

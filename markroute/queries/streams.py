@@ -9,7 +9,7 @@ from markroute.operators.routing import branch, rule_routes
 from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED
 from markroute.queries.dataset import Sandbox, drain, read_table, read_tables, stream_table, table_path
 from markroute.queries.shared_sql import STORED_LABELS, WINNING_RULES, WITH_MESSAGES, WORD_OF_MARK
-from markroute.sinks.append import Destination
+from markroute.sinks.destinations import Destination
 from markroute.sources.inline import no_rows
 from markroute.storage import scratch_path
 from markroute.streaming.decoding import DECODED, read_decoded, start_label_decoding, start_word_decoding

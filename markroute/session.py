@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.markroute.broadcastBytes"
 ROWS_PER_GROUP = "spark.markroute.rowsPerGroup"
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column expression makes planning a micro-batch several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_MOST_CONCURRENT_JOBS = 8
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("markroute").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("markroute").config(map={**_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -27,10 +35,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def rows_per_group(spark: SparkSession) -> int:
-    """The size of the parts into which the rows of a hot key are split."""
+    """How many rows a key may hold before it counts as hot and is split over tasks."""
     return int(spark.conf.get(ROWS_PER_GROUP, "100000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle writes, before adaptive execution merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block and then put the earlier ones back."""
@@ -45,3 +59,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run independent Spark actions side by side, so that one's last tasks and commit leave no core idle.
+
+    All have ended when this returns or raises. They join the caller's job group, so stopping a stream stops them.
+    """
+    with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -6,19 +6,19 @@ position and casts them silently.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import secrets
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markroute.operators.columns import format_rows
-from markroute.operators.joins import unseen
-from markroute.sinks.days import list_days
-from markroute.sources.tables import is_path, table_layout, table_scan
-from markroute.storage import list_names
+from markroute.sources.tables import is_path
+from markroute.storage import list_names, qualified
+
+# Hadoop's committer publishes every finished task that it finds under its attempt number, those left by a
+# crashed writer included. A number of its own keeps a write from adopting them.
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class DestinationError(ValueError):
@@ -26,161 +26,93 @@ class DestinationError(ValueError):
 
 
 @dataclass(frozen=True)
-class ExistingTable:
-    """A catalog table or Parquet folder that has been found to exist."""
+class CatalogTable:
+    """A table of the catalog that has been found to exist."""
 
     name: str
     schema: StructType
-    folder_partitions: Sequence[str] = ()
+    location: str
+    format: str
+    is_partitioned: bool
+    is_bucketed: bool
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str) -> ExistingTable:
-        if is_path(name):
-            return cls._open_folder(spark, name)
+    def open(cls, spark: SparkSession, name: str) -> CatalogTable:
         if not spark.catalog.tableExists(name):
             raise DestinationError(f"The table {name} does not exist.")
-        if spark.catalog.getTable(name).tableType in ("VIEW", "TEMPORARY"):
+        description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": name})
+        facts = {line.col_name: line.data_type for line in description.collect()}
+        if facts.get("Type", "VIEW") == "VIEW":
             raise DestinationError(f"{name} is a view, not a table.")
-        return cls(name, spark.table(name).schema)
+        return cls(
+            name,
+            spark.table(name).schema,
+            location=facts.get("Location", name),
+            format=facts.get("Provider", "").lower(),
+            is_partitioned="# Partition Information" in facts,
+            is_bucketed="Num Buckets" in facts,
+        )
+
+    def append(self, rows: DataFrame) -> None:
+        spark = rows.sparkSession
+        insert = f"INSERT INTO IDENTIFIER(:table) WITH ('{_ATTEMPT}' = '{secrets.randbits(31)}') BY NAME"
+        spark.sql(insert + " SELECT * FROM {rows}", {"table": self.name}, rows=rows)
+        spark.catalog.refreshTable(self.name)
+
+    def recover(self, spark: SparkSession) -> None:
+        """A writer that died after committing its files may have left a new partition unknown to the catalog."""
+        if self.is_partitioned and self.format in ("parquet", "orc", "avro", "json", "csv"):
+            spark.catalog.recoverPartitions(self.name)
+
+
+@dataclass(frozen=True)
+class FolderTable:
+    """A folder of Parquet files that has been found to exist. Its files declare its columns."""
+
+    name: str
+    schema: StructType
+    location: str
+    partitioned_by: tuple[str, ...]
 
     @classmethod
-    def _open_folder(cls, spark: SparkSession, path: str) -> ExistingTable:
-        if "_spark_metadata" in list_names(spark, path):
+    def open(cls, spark: SparkSession, path: str) -> FolderTable:
+        names = list_names(spark, path)
+        if "_spark_metadata" in names:
             raise DestinationError(f"{path} belongs to a streaming file sink, whose readers would miss appended rows.")
         try:
             schema = spark.read.parquet(path).schema
         except AnalysisException as error:
             raise DestinationError(f"The table {path} does not exist.") from error
-        partitions, folder = [], path
-        while level := [name for name in list_names(spark, folder) if "=" in name]:
-            partitions.append(level[0].partition("=")[0])
+        partitioned_by, folder = [], path
+        while level := [name for name in names if "=" in name]:
+            partitioned_by.append(level[0].partition("=")[0])
             folder = f"{folder}/{level[0]}"
-        return cls(path, schema, partitions)
-
-    def check(self, offered: StructType) -> None:
-        """Refuse rows whose column names or types differ from the table's. Their order is free."""
-
-        def signature(schema: StructType) -> list[str]:
-            return sorted(f"{field.name.lower()} {field.dataType.simpleString()}" for field in schema)
-
-        if signature(offered) != signature(self.schema):
-            raise DestinationError(f"{self.name} has the columns {signature(self.schema)}, not {signature(offered)}.")
+            names = list_names(spark, folder)
+        return cls(path, schema, qualified(spark, path), tuple(partitioned_by))
 
     def append(self, rows: DataFrame) -> None:
-        self.check(rows.schema)
-        writer = rows.select(self.schema.names).write
-        if is_path(self.name):
-            writer.parquet(self.name, mode="append", partitionBy=list(self.folder_partitions))
-        else:
-            writer.insertInto(self.name)
-
-
-def append_existing(rows: DataFrame, table: str) -> None:
-    """Append rows to an existing table, matching columns by name. Raises :class:`DestinationError` if it cannot."""
-    ExistingTable.open(rows.sparkSession, table).append(rows)
-
-
-@dataclass(frozen=True)
-class Load:
-    """One delivery of rows to the destinations: a micro-batch, or a whole batch run."""
-
-    writer_id: str = ""
-    batch_id: int = 0
-    may_be_retry: bool = True
-
-
-class Destination:
-    """An existing table that receives one branch, at least once: a load that is retried is appended again.
-
-    ``columns`` lists the columns to store, or maps each stored column to the one that it receives.
-    """
-
-    def __init__(self, table: str, columns: Mapping[str, str] | Sequence[str]):
-        self.table = table
-        self.columns = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-
-    def check(self, rows: DataFrame) -> None:
-        """Raise :class:`DestinationError` unless rows like these can be written."""
-        ExistingTable.open(rows.sparkSession, self.table).check(self._shape(rows, Load()).schema)
-
-    def write(self, rows: DataFrame, load: Load) -> None:
-        append_existing(self._still_missing(self._shape(rows, load), load), self.table)
-
-    def _shape(self, rows: DataFrame, load: Load) -> DataFrame:
-        return format_rows(rows, self.columns)
-
-    def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
-        return rows
+        writer = rows.select(self.schema.names).write.option(_ATTEMPT, secrets.randbits(31))
+        writer.parquet(self.name, mode="append", partitionBy=list(self.partitioned_by))
 
-    def _stored(self, spark: SparkSession, load: Load) -> DataFrame:
-        if load.may_be_retry and not is_path(self.table):
-            _register_stray_partitions(spark, self.table)
-        return table_scan(spark, self.table)
+    def recover(self, spark: SparkSession) -> None:
+        """A folder has no catalog entry that could lag behind its files."""
 
 
-class ExactlyOnceDestination(Destination):
-    """Stores every row of a stream once, also when a micro-batch is replayed. Repeats in the input are kept.
+ExistingTable = CatalogTable | FolderTable
 
-    The table has two more columns, ``writer_id string`` and ``batch_id bigint``, from which a replay learns
-    what the failed attempt stored. ``key`` is a stored column, never null, that is equal only in copies.
-    """
 
-    def __init__(self, table: str, columns: Mapping[str, str] | Sequence[str], key: str = "message_id"):
-        super().__init__(table, columns)
-        self.key = key
+def open_table(spark: SparkSession, table: str, offered: StructType) -> ExistingTable:
+    """Find a table whose column names and types are those ``offered``, in any order, or raise ``DestinationError``."""
 
-    def _shape(self, rows: DataFrame, load: Load) -> DataFrame:
-        stamp = {"writer_id": F.lit(load.writer_id), "batch_id": F.lit(load.batch_id).cast("bigint")}
-        return format_rows(rows, {**self.columns, **stamp})
+    def signature(schema: StructType) -> list[str]:
+        return sorted(f"{field.name.lower()} {field.dataType.simpleString()}" for field in schema)
 
-    def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
-        if not load.may_be_retry:
-            return rows
-        same_load = (F.col("writer_id") == load.writer_id) & (F.col("batch_id") == load.batch_id)
-        stored = self._stored(rows.sparkSession, load).where(same_load)
-        if stored.isEmpty():
-            return rows
-        # Rows are compared by key alone, as the restart may have read new labels.
-        n_stored = stored.groupBy(self.key).agg(F.count("*").alias("_stored"))
-        copies = rows.groupBy(rows.columns).agg(F.count("*").alias("_due")).join(n_stored, self.key, "left")
-        return _repeat(copies.withColumn("_copies", F.col("_due") - F.zeroifnull("_stored"))).select(rows.columns)
+    found = (FolderTable if is_path(table) else CatalogTable).open(spark, table)
+    if signature(found.schema) != signature(offered):
+        raise DestinationError(f"{table} has the columns {signature(found.schema)}, not {signature(offered)}.")
+    return found
 
 
-class DistinctDestination(Destination):
-    """Stores each ``key`` once, however often and however late it comes, so any load can be repeated.
-
-    Rows with equal keys must be equal throughout, and the table must have one writer at a time. If ``day``
-    names the table's partition column, a load is compared only with the days that it holds.
-    """
-
-    def __init__(
-        self, table: str, columns: Mapping[str, str] | Sequence[str], key: str = "message_id", day: str | None = None
-    ):
-        super().__init__(table, columns)
-        self.key = key
-        self.day = day
-
-    def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
-        stored = self._stored(rows.sparkSession, load)
-        if self.day is None:
-            return unseen(rows, stored, self.key)
-        days = list_days(rows.select(self.day))
-        if days is not None:
-            stored = stored.where(F.col(self.day).cast("string").isin(days) | F.col(self.day).isNull())
-        return unseen(rows, stored, self.key).hint("rebalance", self.day)
-
-
-def _repeat(rows: DataFrame, block: int = 10_000) -> DataFrame:
-    """Each row as many times as its column ``_copies`` says. Many copies of one row are spread over tasks."""
-    starts = F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(block))
-    blocks = rows.where("_copies > 0").withColumn("_start", F.explode(starts))
-    in_block = F.sequence(F.lit(1), F.least(F.col("_copies") - F.col("_start"), F.lit(block)))
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return blocks.repartition(shuffle_partitions, *blocks.columns).withColumn("_copy", F.explode(in_block))
-
-
-def _register_stray_partitions(spark: SparkSession, table: str) -> None:
-    """A writer that died after committing its files may have left a new partition unknown to the catalog."""
-    layout = table_layout(spark, table)
-    if layout.is_partitioned and layout.is_plain_files:
-        spark.catalog.recoverPartitions(table)
+def append_existing(rows: DataFrame, table: str) -> None:
+    """Append rows to an existing table, matching columns by name. Raises :class:`DestinationError` if it cannot."""
+    open_table(rows.sparkSession, table, rows.schema).append(rows)

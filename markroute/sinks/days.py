@@ -1,4 +1,4 @@
-"""Finding the day partitions that a load concerns, so that the others need not be read."""
+"""Finding the day partitions that a load concerns, so that the others need not be read. Days are given as text."""
 
 from __future__ import annotations
 
@@ -9,6 +9,16 @@ _MOST_LISTED_DAYS = 2000
 
 
 def list_days(days: DataFrame) -> list[str | None] | None:
-    """The distinct values of a single date column as text, or None if they are so many that all days should be read."""
+    """The distinct values of a single date column, or None if they are so many that all days should be read."""
     listed = days.toDF("day").distinct().select(F.col("day").cast("string")).take(_MOST_LISTED_DAYS + 1)
     return [row[0] for row in listed] if len(listed) <= _MOST_LISTED_DAYS else None
+
+
+def earliest_day(rows: DataFrame, column: str) -> str | None:
+    """The day of the earliest date or time in a column, or None if it holds none."""
+    return rows.agg(F.min(column).cast("date").cast("string")).first()[0]
+
+
+def in_calendar_order(day: str) -> tuple[int, ...]:
+    """A sort key for days. Text order fails for the years before 0 and after 9999 that a broken clock can show."""
+    return tuple(map(int, day.rsplit("-", 2)))

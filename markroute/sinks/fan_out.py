@@ -4,21 +4,26 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markroute.operators.routing import branch
-from markroute.sinks.append import Destination, Load
+from markroute.session import run_together
+from markroute.sinks.append import DestinationError
+from markroute.sinks.destinations import Destination, Load
 from markroute.storage import cached
 
 Destinations = Mapping[str, Destination]
 
 
 def check_destinations(routed: DataFrame, destinations: Destinations) -> None:
-    """Raise ``DestinationError`` if any destination is missing or does not fit."""
-    for destination in destinations.values():
-        destination.check(routed)
+    """Raise ``DestinationError`` if any destination is missing, does not fit, or shares its table with another."""
+    owners: dict[str, str] = {}
+    for name, destination in destinations.items():
+        owner = owners.setdefault(destination.open(routed).location, name)
+        if owner != name:
+            raise DestinationError(f"The branches {owner} and {name} both name the table {destination.table}.")
 
 
 def source_columns(destinations: Destinations) -> list[str]:
@@ -30,16 +35,15 @@ def source_columns(destinations: Destinations) -> list[str]:
 def write_branches(routed: DataFrame, destinations: Destinations, load: Load) -> dict[str, int]:
     """Write to destinations that have been checked, and return the size of each branch.
 
-    The rows are computed once, and before the first write: taps log once, and a strict step that
-    fails leaves every table untouched. The tables are then committed one by one, not atomically.
+    The rows are computed once, and before the first write: taps log once, and a strict step that fails
+    leaves every table untouched. The tables are then written side by side, and each commits on its own.
     """
     route = F.col("route")
     with cached(routed.where(route.isin(*destinations)).select(source_columns(destinations))) as rows:
-        sizes = dict(zip(destinations, rows.agg(*(F.count_if(route == name) for name in destinations)).first()))
-        for name, destination in destinations.items():
-            if sizes[name]:
-                destination.write(branch(rows, name).withColumn("route", F.lit(name)), load)
-    return sizes
+        sizes = dict(rows.groupBy("route").count().collect())
+        writes = [partial(destinations[name].write, rows.where(route == name), load) for name in sizes]
+        run_together(rows.sparkSession, writes)
+    return {name: sizes.get(name, 0) for name in destinations}
 
 
 def routed_append(routed: DataFrame, destinations: Destinations) -> dict[str, int]:

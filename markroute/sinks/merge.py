@@ -1,4 +1,4 @@
-"""Tables that a job keeps current, in plain Parquet.
+"""Upserts into plain Parquet.
 
 Parquet has no MERGE, and rewriting a table for each load would cost as much as the table. So each load
 writes only its changed rows, to a folder of its own that counts once Spark has marked it ``_SUCCESS``,
@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,25 +19,25 @@ from pyspark.sql.types import StructType
 
 from markroute.operators.joins import join_unique
 from markroute.operators.ranking import latest_per_key
-from markroute.sinks.days import list_days
+from markroute.sinks.days import in_calendar_order, list_days
 from markroute.sources.inline import no_rows
 from markroute.storage import exists, list_names
 
-# This many folders of like size are folded into one, so a reader opens a number logarithmic in the loads.
-_FOLD_WIDTH = 8
-_FOLDER_NAME = re.compile(r"loads=(\d+)-(\d+)-\w+")
+# This many folders of one tier are compacted into one of the next, so a reader opens only a few.
+_COMPACT_EVERY = 8
+_FOLDER_NAME = re.compile(r"loads=(\d+)-(\d+)-tier(\d+)-\w+")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Folder(NamedTuple):
-    """Holds the changes of the loads numbered ``first`` to ``last``."""
+    """Holds the changes of the loads numbered ``first`` to ``last``, compacted ``tier`` times."""
 
     first: int
     last: int
+    tier: int
     path: str
 
 
-@dataclass(frozen=True)
 class MergeTable:
     """A table in the folder ``path``, with one writer at a time.
 
@@ -46,24 +46,46 @@ class MergeTable:
     the key.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    key: Sequence[str] = ()
-    precedence: Sequence[str] = ()
-    day: str | None = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        precedence: Sequence[str] = (),
+        day: str | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.day = day
+        self._key = [*key, day] if key and day else list(key)
+        self._precedence = precedence
+        self._stored_schema = StructType.fromDDL(f"{schema}, _load bigint, _removed boolean")
+        self._columns = self._stored_schema.names[:-2]
 
     def read(
-        self, *, days: DataFrame | None = None, matching: DataFrame | None = None, before: int | None = None
+        self,
+        *,
+        days: DataFrame | None = None,
+        since: str | None = None,
+        matching: DataFrame | None = None,
+        before: int | None = None,
     ) -> DataFrame:
         """The current rows, or those that were current ``before`` the load with that number.
 
-        Only the partitions listed in the single column of ``days`` are opened. ``matching`` keeps the rows
-        that equal one of its distinct rows in its columns.
+        Only some partitions are opened if ``days`` lists them in its single column, or if ``since`` names
+        the earliest; the null day counts as latest. ``matching`` keeps the rows that equal one of its
+        distinct rows in its columns.
         """
         folders = self._folders(before)
-        rows = self._scan(folders, days)
-        if folders and matching is not None:
+        paths = [folder.path for folder in folders]
+        if since is not None:
+            first = in_calendar_order(since)
+            paths = self._partitions(paths, lambda day: day is None or in_calendar_order(day) >= first)
+        elif paths and days is not None and (listed := list_days(days)) is not None:
+            paths = self._partitions(paths, lambda day: day in listed)
+        rows = self._scan(paths)
+        if paths and matching is not None:
             rows = join_unique(rows, matching, matching.columns, "left_semi")
         if len(folders) > 1:
             rows = self._newest(rows)
@@ -77,22 +99,22 @@ class MergeTable:
         """Put the rows ``new`` in the place of the stored rows ``old``, writing only the difference."""
 
         def keyed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.select(F.struct(*self._full_key).alias("_key"), F.struct(*self._columns).alias(name))
+            return rows.select(F.struct(*self._key).alias("_key"), F.struct(*self._columns).alias(name))
 
         pairs = keyed(old, "_old").join(keyed(new, "_new"), "_key", "full").where("NOT _old <=> _new")
-        changes = pairs.select(F.coalesce("_new", "_old").alias("_row"), F.col("_new").isNull().alias("_removed"))
+        changes = pairs.selectExpr("coalesce(_new, _old) AS _row", "_new IS NULL AS _removed")
         self._add(changes.select("_row.*", "_removed"), load)
 
     def merged_in(self, load: int) -> DataFrame:
         """The rows that the latest load, which has this number, inserted or updated."""
-        rows = self._scan([folder for folder in self._folders(load + 1) if folder.last == load])
-        return rows.where((F.col("_load") == load) & ~F.col("_removed")).select(self._columns)
+        rows = self._scan([folder.path for folder in self._folders(load + 1) if folder.last == load])
+        return rows.where(f"_load = {load} AND NOT _removed").select(self._columns)
 
     def compact(self) -> None:
-        """Fold all loads into one folder, which is then read without a shuffle."""
+        """Rewrite all loads as one folder, which is then read without a shuffle."""
         folders = self._folders()
         if len(folders) > 1:
-            self._fold(folders)
+            self._compact(folders)
 
     def superseded(self) -> list[str]:
         """The folders that neither a new reader nor a repeat of the latest load needs. Nothing here deletes them."""
@@ -103,24 +125,12 @@ class MergeTable:
         needed = {*current, *self._folders(latest)}
         return [folder.path for folder in self._all_folders() if folder.last < latest and folder not in needed]
 
-    @property
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-    @property
-    def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, _load bigint, _removed boolean")
-
-    @property
-    def _full_key(self) -> list[str]:
-        return [*self.key, self.day] if self.day else list(self.key)
-
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._full_key, [*self.precedence, "_load"]) if self.key else rows
+        return latest_per_key(rows, self._key, [*self._precedence, "_load"]) if self._key else rows
 
     def _all_folders(self) -> list[_Folder]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        return [_Folder(int(name[1]), int(name[2]), f"{self.path}/{name[0]}") for name in names]
+        return [_Folder(*map(int, name.groups()), f"{self.path}/{name[0]}") for name in names]
 
     def _folders(self, before: int | None = None) -> list[_Folder]:
         """The fewest finished folders that hold each load once, oldest first."""
@@ -131,12 +141,16 @@ class MergeTable:
                 chosen.append(folder)
         return chosen
 
-    def _scan(self, folders: list[_Folder], days: DataFrame | None = None) -> DataFrame:
-        paths = [folder.path for folder in folders]
-        listed = list_days(days) if paths and days is not None else None
-        if listed is not None:
-            wanted = {f"{self.day}={day or _NULL_PARTITION}" for day in listed}
-            paths = [f"{path}/{name}" for path in paths for name in list_names(self.spark, path) if name in wanted]
+    def _partitions(self, folders: list[str], is_wanted: Callable[[str | None], bool]) -> list[str]:
+        paths = []
+        for folder in folders:
+            for name in list_names(self.spark, folder):
+                column, _, day = name.partition("=")
+                if column == self.day and is_wanted(None if day == _NULL_PARTITION else unquote(day)):
+                    paths.append(f"{folder}/{name}")
+        return paths
+
+    def _scan(self, paths: list[str]) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*paths).drop("loads")
@@ -146,19 +160,20 @@ class MergeTable:
         load = latest + 1 if load is None else load
         if load < latest:
             raise ValueError(f"{self.path} already holds load {latest} and cannot go back to load {load}.")
-        while len(recent := self._folders(load)[-_FOLD_WIDTH:]) == _FOLD_WIDTH:
-            if recent[0].last - recent[0].first > recent[-1].last - recent[-1].first:
+        while len(recent := self._folders(load)[-_COMPACT_EVERY:]) == _COMPACT_EVERY:
+            if recent[0].tier != recent[-1].tier:
                 break
-            self._fold(recent)
-        self._write(changes.withColumn("_load", F.lit(load)), load, load)
+            self._compact(recent)
+        self._write(changes.withColumn("_load", F.lit(load)), load, load, 0)
 
-    def _fold(self, folders: list[_Folder]) -> None:
-        rows = self._newest(self._scan(folders))
+    def _compact(self, folders: list[_Folder]) -> None:
+        rows = self._newest(self._scan([folder.path for folder in folders]))
         # A removal must be remembered only while an older folder might hold the row.
-        self._write(rows.where("NOT _removed") if folders[0].first == 0 else rows, folders[0].first, folders[-1].last)
+        rows = rows.where("NOT _removed") if folders[0].first == 0 else rows
+        self._write(rows, folders[0].first, folders[-1].last, folders[0].tier + 1)
 
-    def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        rows = rows.select(self._stored_schema.names).to(self._stored_schema)
+    def _write(self, rows: DataFrame, first: int, last: int, tier: int) -> None:
+        rows = rows.to(self._stored_schema)
         writer = rows.hint("rebalance", self.day).write.partitionBy(self.day) if self.day else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/loads={first:09d}-{last:09d}-{uuid.uuid4().hex[:12]}")
+        writer.parquet(f"{self.path}/loads={first:09d}-{last:09d}-tier{tier}-{uuid.uuid4().hex[:12]}")

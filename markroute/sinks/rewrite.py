@@ -7,19 +7,18 @@ import uuid
 
 from pyspark.sql import DataFrame
 
-from markroute.sinks.append import DestinationError, ExistingTable
-from markroute.sources.tables import TableLayout, is_path, table_layout
+from markroute.sinks.append import CatalogTable, DestinationError, open_table
 
 _REVISED_LOCATION = re.compile(r"(?P<origin>.*?)(\.rev-(?P<revision>\w+)-[0-9a-f]{12})?/?")
 
 
-def check_replaceable(rows: DataFrame, table: str) -> TableLayout:
+def check_replaceable(rows: DataFrame, table: str) -> CatalogTable:
     """Raise ``DestinationError`` unless :func:`replace_rows` can put these rows into the table."""
-    ExistingTable.open(rows.sparkSession, table).check(rows.schema)
-    layout = None if is_path(table) else table_layout(rows.sparkSession, table)
-    if layout is None or layout.is_partitioned or layout.format not in ("parquet", "orc"):
-        raise DestinationError(f"{table} is not an unpartitioned Parquet or ORC table of the catalog.")
-    return layout
+    found = open_table(rows.sparkSession, table, rows.schema)
+    is_plain = isinstance(found, CatalogTable) and not (found.is_partitioned or found.is_bucketed)
+    if not is_plain or found.format not in ("parquet", "orc"):
+        raise DestinationError(f"{table} is not a Parquet or ORC table of the catalog without partitions or buckets.")
+    return found
 
 
 def replace_rows(rows: DataFrame, table: str, *, revision: str | None = None) -> None:
@@ -27,15 +26,16 @@ def replace_rows(rows: DataFrame, table: str, *, revision: str | None = None) ->
 
     The rows may be derived from the table itself. Until the switch, readers see the previous rows, whose
     files also stay in place afterwards. A table that already is at the named ``revision`` is left alone.
+    Nothing else may write to the table meanwhile.
     """
     if revision is not None and not re.fullmatch(r"\w+", revision, re.ASCII):
         raise ValueError(f"The revision {revision!r} may hold only letters, digits and underscores.")
-    layout = check_replaceable(rows, table)
-    current = _REVISED_LOCATION.fullmatch(layout.location)
+    found = check_replaceable(rows, table)
+    current = _REVISED_LOCATION.fullmatch(found.location)
     if revision is not None and current["revision"] == revision:
         return
     location = f"{current['origin']}.rev-{revision or uuid.uuid4().hex[:8]}-{uuid.uuid4().hex[:12]}"
-    rows.write.save(location, format=layout.format)
+    rows.write.save(location, format=found.format)
     spark = rows.sparkSession
     spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", {"table": table, "location": location})
     spark.catalog.refreshTable(table)

@@ -18,8 +18,11 @@ def file_stream(spark: SparkSession, path: str, schema: str, *, format: str = "p
 
     Unless the options size the micro-batches, a backlog is cut into batches that suit the cluster.
     """
-    if not {"maxfilespertrigger", "maxbytespertrigger"} & {name.lower() for name in options}:
-        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    options = {name.lower(): value for name, value in options.items()}
+    if "maxfilespertrigger" not in options:
+        options.setdefault("maxbytespertrigger", str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+    # Left alone, Spark skips a file that was written over a week before the newest one, however late it arrives.
+    options.setdefault("maxfileage", "36500d")
     if is_file(spark, path):
         # The file source takes a folder or a pattern, so a file is given as a pattern that matches only itself.
         folder, slash, name = path.rpartition("/")

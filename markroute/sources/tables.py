@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,23 +19,3 @@ def table_scan(
     # A session remembers a table's files, and would miss those that other sessions have added.
     spark.catalog.refreshTable(table)
     return reader.table(table)
-
-
-@dataclass(frozen=True)
-class TableLayout:
-    """How a catalog table is stored."""
-
-    location: str | None
-    format: str
-    is_partitioned: bool
-
-    @property
-    def is_plain_files(self) -> bool:
-        return self.format in ("parquet", "orc", "avro", "json", "csv")
-
-
-def table_layout(spark: SparkSession, table: str) -> TableLayout:
-    description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table})
-    facts = {line.col_name: line.data_type for line in description.collect()}
-    is_partitioned = "# Partition Information" in facts or "# Partitioning" in facts
-    return TableLayout(facts.get("Location"), facts.get("Provider", "").lower(), is_partitioned)

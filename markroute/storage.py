@@ -13,10 +13,15 @@ _scratch_roots: dict[tuple[str, str | None], str] = {}
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -44,7 +49,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach, under the folder named by ``spark.checkpoint.dir``.
 
-    All such paths lie in one folder that is made for this application and removed when it ends.
+    All such paths lie in one folder that is made for this application and removed when it ends. Only a
+    session on a single machine may leave the setting out, and then uses that machine's temporary folder.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -76,6 +82,18 @@ def materialize_with_totals(rows: DataFrame, purpose: str, **totals: Column) ->
     return stored, {name: observed.get(name) or 0 for name in totals}
 
 
+def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, laid out so that joining or grouping the copy by ``key`` does not shuffle it."""
+    spark = rows.sparkSession
+    name = f"markroute_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, purpose))
+    stored = spark.table(name)
+    # Only the catalog can declare buckets. The resolved plan keeps them, so the name need not stay behind.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor storage for the length of a block. Lost parts are recomputed."""

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markroute.functions.times import floor_time
-from markroute.plans.grades import grades, publish_day
+from markroute.operators.joins import join_unique
+from markroute.plans.grades import grades
 from markroute.storage import cached
 from markroute.streaming.live import LiveTable, admit_new_messages
 
 WINDOW = timedelta(hours=24)
 SLIDE = timedelta(hours=6)
 
-_WINDOW_KEY = ["outlet_id", "window_start"]
-_COUNTS_SCHEMA = "outlet_id bigint, window_start timestamp_ntz, n_grades bigint, n_low bigint"
+_OUTLET_DAY = ["outlet_id", "day"]
 
 
 def count_per_window(graded: DataFrame) -> DataFrame:
@@ -29,19 +29,26 @@ def count_per_window(graded: DataFrame) -> DataFrame:
         F.count("*").alias("n_grades"), F.count_if("is_low").alias("n_low")
     )
     starts = F.array(*(F.col("slide") - F.lit(step * SLIDE) for step in range(WINDOW // SLIDE)))
-    return _add_up(per_slide.withColumn("window_start", F.explode(starts)))
+    # An outlet has one count per slide, so its counts can meet in one task before they are multiplied.
+    return (
+        per_slide.repartition("outlet_id")
+        .withColumn("window_start", F.explode(starts))
+        .groupBy("outlet_id", "window_start")
+        .agg(F.sum("n_grades").alias("n_grades"), F.sum("n_low").alias("n_low"))
+    )
 
 
-def _add_up(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy(_WINDOW_KEY).agg(F.sum("n_grades").alias("n_grades"), F.sum("n_low").alias("n_low"))
-    return totals.withColumn("day", F.col("window_start").cast("date"))
+def _shifted(outlet_days: DataFrame, *shifts: int) -> DataFrame:
+    """The distinct days that lie these many days from each outlet's given ones."""
+    days = F.array(*(F.date_add("day", shift) for shift in shifts))
+    return outlet_days.select("outlet_id", F.explode(days).alias("day")).distinct()
 
 
 class LowShareAlerts(LiveTable):
     """The windows in which an outlet has at least ``min_grades`` grades and ``min_low_percent`` are low.
 
-    A batch adds its new messages to the counts of just the windows that they fall in. Late high grades can
-    bring a window's share back down, and its alert is then withdrawn.
+    A batch judges anew just the windows that begin on the day of one of an outlet's new grades or the day
+    before. Late high grades can bring a window's share back down, and its alert is then withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_grades: int = 10, min_low_percent: int = 60):
@@ -49,27 +56,36 @@ class LowShareAlerts(LiveTable):
         self._min_grades = min_grades
         self._min_low_percent = min_low_percent
         self._seen = self._table(
-            "seen",
-            "message_id bigint, outlet_id bigint, graded_at timestamp_ntz, is_low boolean, publish_day date",
-            day="publish_day",
+            "seen", "message_id bigint, outlet_id bigint, graded_at timestamp_ntz, is_low boolean, day date", day="day"
+        )
+        self._alerts = self._table(
+            "alerts",
+            "outlet_id bigint, window_start timestamp_ntz, n_grades bigint, n_low bigint, day date",
+            key=["outlet_id", "window_start"],
+            day="day",
         )
-        self._windows = self._table("windows", f"{_COUNTS_SCHEMA}, day date", key=_WINDOW_KEY, day="day")
-        self._alerts = self._table("alerts", _COUNTS_SCHEMA, key=_WINDOW_KEY)
 
     def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
         graded = grades(feed.dropna(subset=["outlet_id", "graded_at"]))
-        return self._start(graded.select("message_id", "outlet_id", "graded_at", "is_low", publish_day()), every)
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(count_per_window(admit_new_messages(self._seen, batch, batch_id))) as added:
-            touched = added.select(_WINDOW_KEY)
-            earlier = self._windows.read(days=added.select("day"), matching=touched, before=batch_id)
-            self._windows.merge(_add_up(added.unionByName(earlier)), batch_id)
-
-            n_grades, n_low = F.col("n_grades"), F.col("n_low")
-            is_alert = (n_grades >= self._min_grades) & (100 * n_low >= self._min_low_percent * n_grades)
-            raised = self._alerts.read(matching=touched, before=batch_id)
-            self._alerts.replace(raised, self._windows.merged_in(batch_id).where(is_alert), batch_id)
+        columns = ["message_id", "outlet_id", "graded_at", "is_low", F.col("graded_at").cast("date").alias("day")]
+        return self._start(graded.select(columns), self._update, every)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = admit_new_messages(self._seen, batch, batch_id)
+        if batch_id == 0:
+            self._alerts.merge(self._alerts_among(fresh), batch_id)
+            return
+        with cached(_shifted(fresh.select(_OUTLET_DAY).distinct(), -1, 0)) as first_days:
+            covered = _shifted(first_days, 0, 1)
+            alerts = self._alerts_among(self._seen.read(days=covered.select("day"), matching=covered))
+            raised = self._alerts.read(days=first_days.select("day"), matching=first_days, before=batch_id)
+            judged_whole = join_unique(alerts, first_days, _OUTLET_DAY, "left_semi", traffic=first_days)
+            self._alerts.replace(raised, judged_whole, batch_id)
+
+    def _alerts_among(self, graded: DataFrame) -> DataFrame:
+        n_grades, n_low = F.col("n_grades"), F.col("n_low")
+        is_alert = (n_grades >= self._min_grades) & (100 * n_low >= self._min_low_percent * n_grades)
+        return count_per_window(graded).where(is_alert).withColumn("day", F.col("window_start").cast("date"))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("day")

@@ -19,22 +19,23 @@ from markroute.streaming.live import LiveTable
 class HourlyRouteCounts(LiveTable):
     """The deliveries sent down each branch, per publish hour and mark. The state is five rows per hour."""
 
-    def __init__(self, spark: SparkSession, folder: str, scale: Scale):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._labels = load_scale(spark, scale)
         self._counts = self._table(
             "counts",
             "hour_start timestamp_ntz, mark int, route string, satisfaction string, n_rows bigint",
             key=["hour_start", "mark"],
         )
 
-    def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame, scale: Scale, *, every: str | None = None) -> StreamingQuery:
+        labels = load_scale(self.spark, scale)
+
+        def update(changed: DataFrame, batch_id: int) -> None:
+            self._counts.merge(lookup_enrich(changed, labels, "mark"), batch_id)
+
         hour = floor_time(F.col("publish_time"), timedelta(hours=1)).alias("hour_start")
         counts = grades(feed).groupBy(hour, "mark", "route").agg(F.count("*").alias("n_rows"))
-        return self._start_small_aggregate(counts, every, "update")
-
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(lookup_enrich(batch, self._labels, "mark"), batch_id)
+        return self._start_small_aggregate(counts, update, every, "update")
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -64,9 +65,9 @@ class HotKeys(LiveTable):
         sketched = ids.groupBy("key_name").agg(
             F.count("*").alias("n_rows"), F.expr(f"approx_top_k(key_value, {candidates}, {counters})").alias("top")
         )
-        return self._start_small_aggregate(sketched, every, "complete")
+        return self._start_small_aggregate(sketched, self._update, every, "complete")
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         candidates = batch.select("key_name", "n_rows", F.inline("top").alias("key_value", "approx_rows"))
         hot = candidates.where(F.col("approx_rows") >= 0.75 * self._share * F.col("n_rows"))
         self._keys.replace(self._keys.read(before=batch_id), hot, batch_id)

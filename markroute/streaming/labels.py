@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,6 +12,7 @@ from markroute.operators.as_of import as_of_join
 from markroute.operators.columns import parse_keys
 from markroute.operators.joins import join_unique
 from markroute.plans.grades import publish_day
+from markroute.sinks.days import earliest_day
 from markroute.storage import cached
 from markroute.streaming.live import LiveTable
 
@@ -24,11 +27,11 @@ class LabelsInForce(LiveTable):
     that it affects, so the result does not depend on which stream is ahead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, scale: DataFrame):
-        """``scale`` holds the labels from before any edit. It is read in the very first micro-batch only."""
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._scale = scale.select("mark", "satisfaction")
-        self._versions = self._table("versions", "mark bigint, edited_at timestamp_ntz, edit_id bigint, satisfaction string")
+        self._versions = self._table(
+            "versions", "mark bigint, edited_at timestamp_ntz, edit_id bigint, satisfaction string"
+        )
         self._labels = self._table(
             "labels",
             "message_id bigint, mark int, satisfaction string, edit_id bigint, publish_time timestamp_ntz, "
@@ -37,31 +40,34 @@ class LabelsInForce(LiveTable):
             day="publish_day",
         )
 
-    def start(self, feed: DataFrame, edits: DataFrame, *, every: str | None = None) -> StreamingQuery:
-        """Both streams go into one query, so that one checkpoint records the progress of both."""
+    def start(self, feed: DataFrame, scale: DataFrame, edits: DataFrame, *, every: str | None = None) -> StreamingQuery:
+        """``scale`` holds the labels from before any edit, and is read in the very first micro-batch only.
+
+        Both streams go into one query, so that one checkpoint records the progress of both.
+        """
         valid = parse_keys(feed).where("mark IS NOT NULL").select(_MESSAGE)
         wrapped = edits.select(F.struct("mark", "edited_at", "edit_id", "satisfaction").alias("edit"))
-        return self._start(valid.unionByName(wrapped, allowMissingColumns=True), every)
+        return self._start(valid.unionByName(wrapped, allowMissingColumns=True), partial(self._update, scale), every)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, scale: DataFrame, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as rows:
             edits = rows.where("edit IS NOT NULL").select("edit.*")
             to_label = rows.where("edit IS NULL").select(_MESSAGE)
             if batch_id == 0:
-                edits = edits.unionByName(self._scale, allowMissingColumns=True)
-            else:
-                to_label = to_label.unionByName(self._affected_by(edits, batch_id))
-            self._versions.merge(edits.hint("rebalance"), batch_id)
-            labelled = as_of_join(to_label.distinct(), self._versions.read(), "mark", "publish_time")
+                versions = edits.unionByName(scale.select("mark", "satisfaction"), allowMissingColumns=True)
+                self._versions.merge(versions.hint("rebalance"), batch_id)
+            elif first_day := earliest_day(edits, "edited_at"):
+                self._versions.merge(edits.hint("rebalance"), batch_id)
+                stored = self._labels.read(since=first_day, before=batch_id)
+                to_label = to_label.unionByName(_affected(stored, edits))
+            labelled = as_of_join(to_label.distinct(), self._versions.read(), "mark", "publish_time", traffic=to_label)
             self._labels.merge(labelled.select("*", publish_day()), batch_id)
 
-    def _affected_by(self, edits: DataFrame, batch_id: int) -> DataFrame:
-        """The stored messages that carry an edited mark and were not published before its earliest new edit."""
-        since = edits.groupBy("mark").agg(F.min("edited_at").alias("since"))
-        first_day = since.agg(F.min("since").cast("date").cast("string")).first()[0]
-        stored = self._labels.read(before=batch_id if first_day else 0)
-        recent = stored.where(F.col("publish_day") >= F.lit(first_day).cast("date"))
-        return join_unique(recent, since, ["mark"], "inner").where("publish_time >= since").select(_MESSAGE)
-
     def read(self) -> DataFrame:
         return self._labels.read().drop("publish_time", "publish_day")
+
+
+def _affected(stored: DataFrame, edits: DataFrame) -> DataFrame:
+    """The stored messages that carry an edited mark and were not published before its earliest new edit."""
+    since = edits.groupBy("mark").agg(F.min("edited_at").alias("since"))
+    return join_unique(stored, since, ["mark"], "inner").where("publish_time >= since").select(_MESSAGE)

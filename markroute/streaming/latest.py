@@ -20,9 +20,8 @@ class LatestMarks(LiveTable):
     stored, and a late or repeated message can never replace a newer one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, scale: Scale):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._labels = load_scale(spark, scale)
         self._marks = self._table(
             "marks",
             "respondent_id bigint, message_id bigint, publish_time timestamp_ntz, mark int, satisfaction string",
@@ -30,13 +29,15 @@ class LatestMarks(LiveTable):
             precedence=_ORDER,
         )
 
-    def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
-        graded = grades(feed.where("respondent_id IS NOT NULL"))
-        return self._start(graded.select("respondent_id", *_ORDER, "mark"), every)
+    def start(self, feed: DataFrame, scale: Scale, *, every: str | None = None) -> StreamingQuery:
+        labels = load_scale(self.spark, scale)
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            latest = latest_per_key(batch, ["respondent_id"], _ORDER)
+            self._marks.merge(lookup_enrich(latest, labels, "mark"), batch_id)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_per_key(batch, ["respondent_id"], _ORDER)
-        self._marks.merge(lookup_enrich(latest, self._labels, "mark"), batch_id)
+        graded = grades(feed.where("respondent_id IS NOT NULL"))
+        return self._start(graded.select("respondent_id", *_ORDER, "mark"), update, every)
 
     def read(self) -> DataFrame:
         return self._marks.read()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,8 @@ from markroute.sinks.merge import MergeTable
 from markroute.storage import cached
 from markroute.streaming.writers import stream_writer
 
+Update = Callable[[DataFrame, int], None]
+
 
 class LiveTable(ABC):
     """A result that a stream keeps current. Its checkpoint and its tables share one folder, and belong together.
@@ -24,26 +27,23 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: dict[str, MergeTable] = {}
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as of the last finished micro-batch. It can be read while the stream runs."""
 
-    @abstractmethod
-    def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables up to date with one micro-batch."""
-
     def _table(self, name: str, schema: str, **layout) -> MergeTable:
-        return MergeTable(self.spark, f"{self.folder}/{name}", schema, **layout)
+        self.tables[name] = MergeTable(self.spark, f"{self.folder}/{name}", schema, **layout)
+        return self.tables[name]
 
-    def _start(self, stream: DataFrame, every: str | None, output_mode: str = "append") -> StreamingQuery:
-        writer = stream_writer(stream, f"{self.folder}/checkpoint", every)
-        return writer.outputMode(output_mode).foreachBatch(self.update).start()
+    def _start(self, stream: DataFrame, update: Update, every: str | None, mode: str = "append") -> StreamingQuery:
+        return stream_writer(stream, f"{self.folder}/checkpoint", every).outputMode(mode).foreachBatch(update).start()
 
-    def _start_small_aggregate(self, stream: DataFrame, every: str | None, output_mode: str) -> StreamingQuery:
+    def _start_small_aggregate(self, stream: DataFrame, update: Update, every: str | None, mode: str) -> StreamingQuery:
         """Start an aggregation of few groups. Each shuffle partition would get a state store, so use few."""
         with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
-            return self._start(stream, every, output_mode)
+            return self._start(stream, update, every, mode)
 
 
 def admit_new_messages(seen: MergeTable, batch: DataFrame, batch_id: int) -> DataFrame:

@@ -42,10 +42,12 @@ class RefreshingLookup(Lookup):
     def _reload(self) -> None:
         self._tried_at = self._clock()
         try:
-            self._lookup = self._load()
+            loaded = self._load()
         except Exception as error:
             self.last_error = error
             logger.warning("Keeping version %d of the lookup, as reloading it failed: %s", self.version, error)
         else:
-            self.version += 1
             self.last_error = None
+            if loaded != self._lookup:
+                self._lookup = loaded
+                self.version += 1

@@ -27,7 +27,8 @@ from markroute.plans.grades import (
     publish_day,
     route_marks,
 )
-from markroute.sinks.append import Destination, DestinationError
+from markroute.sinks.append import DestinationError
+from markroute.sinks.destinations import Destination
 from markroute.sinks.fan_out import Destinations, source_columns
 from markroute.storage import materialize
 from markroute.streaming.writers import start_routed_append

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from markroute.operators.lookup import bucketed_lookup_view, lookup_replace
-from markroute.sinks.append import Destination, Load
+from markroute.operators.lookup import lookup_replace, lookup_view
+from markroute.sinks.destinations import Destination, Load
 from markroute.sources.inline import no_rows
 from markroute.storage import cached
 from markroute.streaming.writers import start_loads
@@ -26,14 +26,14 @@ def start_segmenting(
 ) -> StreamingQuery:
     """Append each delivery's ``message_id``, its respondent's ``segment`` and ``is_match`` to an existing table.
 
-    The register is copied into buckets once per run and must hold each id once. With ``strict``, a
+    The register is copied once per run and must hold each id once. With ``strict``, a
     message whose respondent is null or unknown stops the stream.
     """
     shape = no_rows(feed.sparkSession, StructType.fromDDL(SEGMENTED_SCHEMA))
     if isinstance(destination, str):
         destination = Destination(destination, shape.columns)
-    destination.check(shape)
-    segments = bucketed_lookup_view(respondents.select("respondent_id", "segment"), "respondent_id")
+    destination.open(shape)
+    segments = lookup_view(respondents.select("respondent_id", "segment"), "respondent_id")
 
     def write(batch: DataFrame, load: Load) -> None:
         with cached(batch) as rows:

@@ -76,9 +76,10 @@ class GradingSessions(LiveTable):
 
     def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
         graded = grades(feed.dropna(subset=[*_VISITOR, "graded_at"]))
-        return self._start(graded.select("message_id", *_VISITOR, "graded_at", "mark", publish_day()), every)
+        columns = ["message_id", *_VISITOR, "graded_at", "mark", publish_day()]
+        return self._start(graded.select(columns), self._update, every)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = admit_new_messages(self._seen, batch, batch_id)
         one_day = timedelta(days=1)
         reach = fresh.select(

@@ -1,9 +1,4 @@
-"""Customers whose grades go down the low branch several times in a row.
-
-A respondent's grades are cut into cells: one per day, or more where the account is hot. Within a cell they
-collapse into runs of low and of high grades. A run in the middle of a cell is final. Only a cell's first and
-last run can go on in a neighbouring cell, so only those two are joined up across cells.
-"""
+"""Customers whose grades go down the low branch several times in a row."""
 
 from __future__ import annotations
 
@@ -11,109 +6,104 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from markroute.operators.slices import SLICE, plan_slices
+from markroute.operators.joins import join_unique, measure
+from markroute.operators.slices import count_before
 from markroute.plans.grades import grades, publish_day
+from markroute.session import run_together
+from markroute.sinks.days import earliest_day
+from markroute.sinks.merge import MergeTable
+from markroute.storage import cached
 from markroute.streaming.live import LiveTable, admit_new_messages
 
-_DAY_OF_RESPONDENT = ["respondent_id", "publish_day"]
-_RUN_ORDER = ["first_time", "first_message_id"]
-_STREAK_SCHEMA = "respondent_id bigint, first_message_id bigint, last_message_id bigint, n_messages bigint"
-
-
-def runs_per_cell(graded: DataFrame) -> DataFrame:
-    """The runs within each cell of distinct grades, flagged if they open or close their cell."""
-    cell = [*_DAY_OF_RESPONDENT, SLICE]
-    order = ["publish_time", "message_id"]
-    in_order = Window.partitionBy(cell).orderBy(order)
-    marked = (
-        plan_slices(graded, _DAY_OF_RESPONDENT, order)
-        .assign(graded)
-        .select(
-            "*",
-            F.row_number().over(in_order).alias("position"),
-            F.lag("is_low").over(in_order).alias("was_low"),
-            F.lead("is_low").over(in_order).alias("will_be_low"),
-        )
-    )
-    # Each run is reported by its last grade, to which the window carries its first.
-    opener = F.when(~F.col("is_low").eqNullSafe(F.col("was_low")), F.struct("position", *order))
-    first = F.last(opener, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    closers = marked.withColumn("first", first).where("NOT is_low <=> will_be_low")
-    return closers.selectExpr(
-        *_DAY_OF_RESPONDENT,
-        "is_low",
-        "first.publish_time AS first_time",
-        "first.message_id AS first_message_id",
-        "message_id AS last_message_id",
-        "position - first.position + 1 AS n_messages",
-        "first.position = 1 AS opens_cell",
-        "will_be_low IS NULL AS closes_cell",
+_RUN = ["respondent_id", "run"]
+_RUN_SCHEMA = "respondent_id bigint, first_message_id bigint, last_message_id bigint, n_messages bigint"
+
+
+def daily_parts_of_runs(graded: DataFrame, carried: DataFrame) -> DataFrame:
+    """Each run of low grades, cut into one part per day, with the day ``ended_on`` of the high grade that ends it.
+
+    The low grades of one run are those with equally many high grades before them. ``carried`` holds the
+    parts of the run that was still going on when a respondent's ``graded`` messages begin.
+    """
+    is_low = F.col("is_low")
+    counted = count_before(graded, ["respondent_id"], ["publish_time", "message_id"], run=~is_low, place=F.lit(True))
+    low_place = F.when(is_low, F.col("place"))
+    parts = counted.groupBy(*_RUN, "publish_day").agg(
+        F.min_by("message_id", low_place).alias("first_message_id"),
+        F.max_by("message_id", low_place).alias("last_message_id"),
+        F.count_if(is_low).alias("n_messages"),
+        F.bool_or(~is_low).alias("is_end"),
     )
+    parts = parts.unionByName(carried.withColumn("run", F.lit(0)), allowMissingColumns=True)
+    ended_on = F.max(F.when(F.col("is_end"), F.col("publish_day"))).over(Window.partitionBy(_RUN))
+    return parts.withColumn("ended_on", ended_on).where("n_messages > 0").drop("is_end")
 
 
-def join_runs(edge_runs: DataFrame) -> DataFrame:
-    """Join the runs that open or close cells into whole runs. A respondent has at most two per cell."""
-    in_order = Window.partitionBy("respondent_id").orderBy(_RUN_ORDER)
-    continues = F.col("opens_cell") & F.col("is_low").eqNullSafe(F.lag("is_low").over(in_order))
-    run = F.count_if(~F.col("continues")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        edge_runs.withColumn("continues", continues)
-        .select("*", run.alias("run"), F.row_number().over(in_order).alias("position"))
-        .groupBy("respondent_id", "run", "is_low")
-        .agg(
-            F.min_by("first_message_id", "position").alias("first_message_id"),
-            F.max_by("last_message_id", "position").alias("last_message_id"),
-            F.sum("n_messages").alias("n_messages"),
-        )
+def whole_runs(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_RUN, "ended_on").agg(
+        F.min_by("first_message_id", "publish_day").alias("first_message_id"),
+        F.max_by("last_message_id", "publish_day").alias("last_message_id"),
+        F.sum("n_messages").alias("n_messages"),
     )
 
 
 class LowStreaks(LiveTable):
     """Every longest run of at least ``min_length`` low grades of one respondent, by publish time and message id.
 
-    A late grade can lengthen, split or erase a streak. A batch works out the runs anew for just the days of
-    respondents that got new grades, and joins them to the stored first and last runs of their other days.
-    A streak is filed under its day if it lies in the middle of a cell, and otherwise under the null day.
+    A late grade can lengthen, split or erase a streak. A batch therefore replays each of its respondents
+    from the day of their earliest new grade, going on from the stored parts of the run that reached into
+    that day. Runs are filed under the day on which they ended, and open ones under the null day, so older
+    history is never read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_length: int = 3):
         super().__init__(spark, folder)
         self._min_length = min_length
-        by_first_message = {"key": ["respondent_id", "first_message_id"], "day": "publish_day"}
         self._seen = self._table(
             "seen",
             "message_id bigint, respondent_id bigint, publish_time timestamp_ntz, is_low boolean, publish_day date",
             day="publish_day",
         )
-        self._runs = self._table(
-            "runs",
-            f"{_STREAK_SCHEMA}, is_low boolean, first_time timestamp_ntz, opens_cell boolean, closes_cell boolean, "
-            "publish_day date",
-            **by_first_message,
-        )
-        self._streaks = self._table("streaks", f"{_STREAK_SCHEMA}, publish_day date", **by_first_message)
+        layout = {"key": ["respondent_id", "first_message_id"], "day": "ended_on"}
+        self._overnight = self._table("overnight", f"{_RUN_SCHEMA}, publish_day date, ended_on date", **layout)
+        self._streaks = self._table("streaks", f"{_RUN_SCHEMA}, ended_on date", **layout)
 
     def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
         graded = grades(feed.where("respondent_id IS NOT NULL"))
-        return self._start(graded.select("message_id", "respondent_id", "publish_time", "is_low", publish_day()), every)
+        columns = ["message_id", "respondent_id", "publish_time", "is_low", publish_day()]
+        return self._start(graded.select(columns), self._update, every)
 
-    def update(self, batch: DataFrame, batch_id: int) -> None:
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = admit_new_messages(self._seen, batch, batch_id)
-        respondents = fresh.select("respondent_id").distinct()
-        touched = {"days": fresh.select("publish_day"), "matching": fresh.select(_DAY_OF_RESPONDENT).distinct()}
-        is_edge = F.col("opens_cell") | F.col("closes_cell")
-        is_streak = F.col("is_low") & (F.col("n_messages") >= self._min_length)
-
-        runs = runs_per_cell(self._seen.read(**touched, before=batch_id).unionByName(fresh))
-        self._runs.replace(self._runs.read(**touched, before=batch_id), runs.where(is_edge | is_streak), batch_id)
-
-        inner = self._runs.read(**touched).where(~is_edge)
-        joined = join_runs(self._runs.read(matching=respondents).where(is_edge)).where(is_streak)
-        null_day = self.spark.range(1).select(F.lit(None).cast("date"))
-        outdated = self._streaks.read(**touched, before=batch_id).unionByName(
-            self._streaks.read(days=null_day, matching=respondents, before=batch_id)
-        )
-        self._streaks.replace(outdated, inner.unionByName(joined, allowMissingColumns=True), batch_id)
+        with cached(fresh.groupBy("respondent_id").agg(F.min("publish_day").alias("since"))) as starts:
+            seen, overnight, streaks = _reopen([self._seen, self._overnight, self._streaks], starts, batch_id)
+            graded = fresh.unionByName(seen.drop("since"))
+            with cached(daily_parts_of_runs(graded, overnight.where("publish_day < since").drop("since"))) as parts:
+                now_overnight = parts.where("NOT publish_day <=> ended_on")
+                now_streaks = whole_runs(parts).where(F.col("n_messages") >= self._min_length)
+                run_together(
+                    self.spark,
+                    [
+                        lambda: self._overnight.replace(overnight, now_overnight, batch_id),
+                        lambda: self._streaks.replace(streaks, now_streaks, batch_id),
+                    ],
+                )
 
     def read(self) -> DataFrame:
-        return self._streaks.read().drop("publish_day")
+        return self._streaks.read().drop("ended_on")
+
+
+def _reopen(tables: list[MergeTable], starts: DataFrame, batch_id: int) -> list[DataFrame]:
+    """Each table's rows that are filed under no day, or on or after their respondent's day ``since``."""
+    earliest = earliest_day(starts, "since") if batch_id > 0 else None
+    if earliest is None:
+        return [table.read(before=0).withColumn("since", F.lit(None).cast("date")) for table in tables]
+    size = measure(starts)
+
+    def reopened(table: MergeTable) -> DataFrame:
+        day = F.col(table.day)
+        recent = table.read(since=earliest, before=batch_id)
+        theirs = join_unique(recent, starts, ["respondent_id"], "inner", size=size)
+        return theirs.where(day.isNull() | (day >= F.col("since")))
+
+    return [reopened(table) for table in tables]

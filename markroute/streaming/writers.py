@@ -13,7 +13,7 @@ from concurrent.futures import Future
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from markroute.sinks.append import Destination, Load
+from markroute.sinks.destinations import Destination, Load
 from markroute.sinks.fan_out import Destinations, check_destinations, write_branches
 from markroute.sources.inline import no_rows
 
