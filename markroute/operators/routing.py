@@ -25,7 +25,8 @@ def route(rows: DataFrame, conditions: Conditions, *, unmatched: str | None = No
     chosen = F.when(F.lit(False), F.lit(None).cast("string"))
     for name, condition in conditions.items() if isinstance(conditions, Mapping) else conditions:
         chosen = chosen.when(condition, name)
-    return _settle_unmatched(rows.withColumn("route", chosen), unmatched)
+    routed = rows.withColumn("route", chosen.otherwise(unmatched))
+    return routed.where("route IS NOT NULL") if unmatched is None else routed
 
 
 def rule_claims(rules: DataFrame) -> DataFrame:
@@ -57,13 +58,8 @@ def rule_routes(rules: DataFrame, rule_set: str) -> list[str]:
 
 def route_by_rules(rows: DataFrame, rules: Lookup, on: str = "mark", *, unmatched: str | None = None) -> DataFrame:
     """Add the ``route`` and ``rule_id`` that a :func:`rule_view` gives each row; for the rest see :func:`route`."""
-    return _settle_unmatched(lookup_enrich(rows, rules, on), unmatched)
-
-
-def _settle_unmatched(rows: DataFrame, unmatched: str | None) -> DataFrame:
-    if unmatched is None:
-        return rows.where(F.col("route").isNotNull())
-    return rows.withColumn("route", F.coalesce("route", F.lit(unmatched)))
+    routed = lookup_enrich(rows, rules, on)
+    return routed.where("route IS NOT NULL") if unmatched is None else routed.fillna({"route": unmatched})
 
 
 def branch(routed: DataFrame, name: str) -> DataFrame:

@@ -69,4 +69,4 @@ def _line_logger(logger_name: str) -> Callable[[str], Column]:
                 standard_error.writelines(records.cast(pa.binary()).to_numpy(zero_copy_only=False))
         return pa.nulls(len(lines), pa.bool_())
 
-    return F.arrow_udf(log_batch, "boolean", F.ArrowUDFType.SCALAR).asNondeterministic()
+    return F.arrow_udf(log_batch, "boolean").asNondeterministic()

@@ -27,6 +27,11 @@ ROUTED_LINES = {LOW: 'The customer was "{}" :(', HIGH: 'The customer was "{}" :)
 
 # The classic destinations have the single column "mark", which holds the label and not the number.
 LABEL_ONLY = {"mark": "satisfaction"}
+ID_AND_LABEL = {"message_id": "message_id", **LABEL_ONLY}
+
+# The columns of a table that stores ID_AND_LABEL exactly once, and of one that stores each message once.
+EXACTLY_ONCE_SCHEMA = "message_id bigint, mark string, writer_id string, batch_id bigint"
+DISTINCT_SCHEMA = "message_id bigint, satisfaction string, publish_day date"
 
 Scale = Lookup | DataFrame | str
 
@@ -90,5 +95,5 @@ def grade_destinations(tables: Mapping[str, str | Destination], messages: DataFr
 
 
 def distinct_messages_destination(table: str, *extra_columns: str) -> Destination:
-    """A table of ``message_id`` and ``satisfaction``, partitioned by ``publish_day``, that stores each message once."""
+    """A table of ``DISTINCT_SCHEMA``, partitioned by ``publish_day``, that stores each message once."""
     return DistinctDestination(table, ["message_id", "satisfaction", *extra_columns, "publish_day"], day="publish_day")

@@ -34,6 +34,7 @@ from markroute.sinks.append import append_existing
 from markroute.sinks.destinations import DistinctDestination, Load
 from markroute.sinks.fan_out import check_destinations, routed_append
 
+MERGED_SCHEMA = "message_id bigint, satisfaction string, run_number int, publish_day date"
 REPLAYED_SCHEMA = "message_id bigint, payload string, mark int, satisfaction string"
 
 
@@ -87,7 +88,7 @@ def merge_time_range(
     """Insert the grades published from ``start`` up to ``end`` that the tables do not hold yet.
 
     Stored rows never change, so ranges may overlap and a stopped run can be run again. The tables have
-    ``message_id``, ``satisfaction`` and ``run_number int``, and are partitioned by ``publish_day``.
+    the ``MERGED_SCHEMA`` and are partitioned by ``publish_day``.
     """
     in_range = grades(messages.where(within(F.col("publish_time"), start, end)))
     stamped = in_range.select("message_id", "mark", "route", F.lit(run_number).alias("run_number"), publish_day())

@@ -26,7 +26,7 @@ def weekly_satisfaction(messages: DataFrame, cards: DataFrame) -> DataFrame:
 
 
 def worst_outlets(messages: DataFrame, outlets: DataFrame, places: int = 5, min_grades: int = 20) -> DataFrame:
-    """Per district, the outlets with the largest share of low grades, among those with enough grades to judge."""
+    """Per district, the outlets with the largest share of low grades, among those with enough grades to tell."""
     shares = (
         once_per_message(grades(messages), "outlet_id", "is_low")
         .groupBy("outlet_id")

@@ -12,7 +12,14 @@ from markroute.operators.routing import merge_branches
 from markroute.plans.audits import count_stored_labels
 from markroute.plans.decoding import decode_marks
 from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED
-from markroute.plans.routing import REPLAYED_SCHEMA, backfill, merge_time_range, replay_dead_letters, route_messages
+from markroute.plans.routing import (
+    MERGED_SCHEMA,
+    REPLAYED_SCHEMA,
+    backfill,
+    merge_time_range,
+    replay_dead_letters,
+    route_messages,
+)
 from markroute.plans.upkeep import relabel_tables
 from markroute.queries.dataset import Sandbox, read_table, read_tables
 from markroute.queries.shared_sql import (
@@ -87,8 +94,7 @@ def incremental_route_merge(
     """Load two tables by runs over overlapping time ranges. Each message is stored by the first run to see it."""
     messages, scale = read_tables(spark, data_dir, "grade_messages", "mark_scale")
     with Sandbox(spark) as sandbox:
-        schema = "message_id bigint, satisfaction string, run_number int, publish_day date"
-        tables = sandbox.empty_tables([LOW, HIGH], schema, partitioned_by="publish_day")
+        tables = sandbox.empty_tables([LOW, HIGH], MERGED_SCHEMA, partitioned_by="publish_day")
         for number, (start, end) in enumerate(runs, 1):
             merge_time_range(messages, scale, tables[LOW], tables[HIGH], run_number=number, start=start, end=end)
         return sandbox.read_branches(tables).select("message_id", "route", "satisfaction", "run_number")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from markroute.operators.routing import branch, rule_routes
-from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED
+from markroute.plans.grades import DISTINCT_SCHEMA, HIGH, INVALID, LOW, UNMATCHED
 from markroute.queries.dataset import Sandbox, drain, read_table, read_tables, stream_table, table_path
 from markroute.queries.shared_sql import STORED_LABELS, WINNING_RULES, WITH_MESSAGES, WORD_OF_MARK
 from markroute.sinks.destinations import Destination
@@ -53,7 +53,8 @@ def stream_route_append(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
     with Sandbox(spark) as sandbox:
         tables = {name: sandbox.table_of(read_table(spark, data_dir, name)) for name in (LOW, HIGH)}
-        start_routing(feed, scale, tables, sandbox.checkpoint).awaitTermination()
+        set_aside = Destination(sandbox.empty_table("message_id bigint, payload string"), ["message_id", "payload"])
+        start_routing(feed, scale, {**tables, INVALID: set_aside}, sandbox.checkpoint).awaitTermination()
         return sandbox.read_branches(tables)
 
 
@@ -80,8 +81,7 @@ def stream_dedup_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed so that a message is stored once, however often and however late the broker redelivers it."""
     feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
     with Sandbox(spark) as sandbox:
-        schema = "message_id bigint, satisfaction string, publish_day date"
-        tables = sandbox.empty_tables([LOW, HIGH], schema, partitioned_by="publish_day")
+        tables = sandbox.empty_tables([LOW, HIGH], DISTINCT_SCHEMA, partitioned_by="publish_day")
         start_distinct_routing(feed, scale, tables[LOW], tables[HIGH], sandbox.checkpoint).awaitTermination()
         return sandbox.read_branches(tables).select("message_id", "route", "satisfaction")
 

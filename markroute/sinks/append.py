@@ -54,10 +54,8 @@ class CatalogTable:
         )
 
     def append(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
         insert = f"INSERT INTO IDENTIFIER(:table) WITH ('{_ATTEMPT}' = '{secrets.randbits(31)}') BY NAME"
-        spark.sql(insert + " SELECT * FROM {rows}", {"table": self.name}, rows=rows)
-        spark.catalog.refreshTable(self.name)
+        rows.sparkSession.sql(insert + " SELECT * FROM {rows}", {"table": self.name}, rows=rows)
 
     def recover(self, spark: SparkSession) -> None:
         """A writer that died after committing its files may have left a new partition unknown to the catalog."""
@@ -77,12 +75,14 @@ class FolderTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> FolderTable:
         names = list_names(spark, path)
+        if not names:
+            raise DestinationError(f"The table {path} does not exist.")
         if "_spark_metadata" in names:
             raise DestinationError(f"{path} belongs to a streaming file sink, whose readers would miss appended rows.")
         try:
             schema = spark.read.parquet(path).schema
         except AnalysisException as error:
-            raise DestinationError(f"The table {path} does not exist.") from error
+            raise DestinationError(f"{path} holds no Parquet file that declares its columns.") from error
         partitioned_by, folder = [], path
         while level := [name for name in names if "=" in name]:
             partitioned_by.append(level[0].partition("=")[0])

@@ -11,6 +11,7 @@ from markroute.sources.schemas import MESSAGE_SCHEMA
 from markroute.storage import is_file
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
+MESSAGE_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, *, format: str = "parquet", **options: str) -> DataFrame:
@@ -48,3 +49,12 @@ def connector_stream(
     The connector's column ``body`` becomes the payload, and the columns in ``keep`` travel with it.
     """
     return spark.readStream.load(format=format, **options).select(*keep, F.col(body).cast("string").alias("payload"))
+
+
+def open_feed(spark: SparkSession, source: str, format: str = "parquet", **options: str) -> DataFrame:
+    """Stream messages by the reader that suits ``format``. ``source`` is a path, or a topic to subscribe to."""
+    if format == "text":
+        return text_stream(spark, source, **options)
+    if format in MESSAGE_FILE_FORMATS:
+        return message_stream(spark, source, format=format, **options)
+    return connector_stream(spark, format, subscribe=source, **options)

@@ -9,13 +9,16 @@ def is_path(table: str) -> bool:
     return "/" in table
 
 
+def refresh(spark: SparkSession, table: str) -> None:
+    """A session remembers a catalog table's files, and would miss those that other sessions have added."""
+    if not is_path(table):
+        spark.catalog.refreshTable(table)
+
+
 def table_scan(
     spark: SparkSession, table: str, *, schema: str | None = None, format: str = "parquet", **options: str
 ) -> DataFrame:
     """Read a whole table as it is now. ``schema`` and ``format`` describe the files at a path."""
+    refresh(spark, table)
     reader = spark.read.options(**options)
-    if is_path(table):
-        return reader.load(table, format=format, schema=schema)
-    # A session remembers a table's files, and would miss those that other sessions have added.
-    spark.catalog.refreshTable(table)
-    return reader.table(table)
+    return reader.load(table, format=format, schema=schema) if is_path(table) else reader.table(table)

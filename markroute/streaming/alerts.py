@@ -47,7 +47,7 @@ def _shifted(outlet_days: DataFrame, *shifts: int) -> DataFrame:
 class LowShareAlerts(LiveTable):
     """The windows in which an outlet has at least ``min_grades`` grades and ``min_low_percent`` are low.
 
-    A batch judges anew just the windows that begin on the day of one of an outlet's new grades or the day
+    A batch counts anew just the windows that begin on the day of one of an outlet's new grades or the day
     before. Late high grades can bring a window's share back down, and its alert is then withdrawn.
     """
 
@@ -79,8 +79,8 @@ class LowShareAlerts(LiveTable):
             covered = _shifted(first_days, 0, 1)
             alerts = self._alerts_among(self._seen.read(days=covered.select("day"), matching=covered))
             raised = self._alerts.read(days=first_days.select("day"), matching=first_days, before=batch_id)
-            judged_whole = join_unique(alerts, first_days, _OUTLET_DAY, "left_semi", traffic=first_days)
-            self._alerts.replace(raised, judged_whole, batch_id)
+            counted_whole = join_unique(alerts, first_days, _OUTLET_DAY, "left_semi", traffic=first_days)
+            self._alerts.replace(raised, counted_whole, batch_id)
 
     def _alerts_among(self, graded: DataFrame) -> DataFrame:
         n_grades, n_low = F.col("n_grades"), F.col("n_low")

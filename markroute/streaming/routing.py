@@ -73,8 +73,8 @@ def start_distinct_routing(
 ) -> StreamingQuery:
     """Route a feed so that a message is stored once, however often and however late it is redelivered.
 
-    The tables have ``message_id`` and ``satisfaction`` and are partitioned by ``publish_day``. They are
-    their own memory: a redelivery keeps its publish time, so a batch is checked against its own days only.
+    The tables have the ``DISTINCT_SCHEMA`` and are partitioned by ``publish_day``. They are their own
+    memory: a redelivery keeps its publish time, so a batch is checked against its own days only.
     Streaming state would have to hold every id for ever, or forget some and let late copies through.
     """
     tables = {LOW: distinct_messages_destination(low_table), HIGH: distinct_messages_destination(high_table)}

@@ -40,4 +40,4 @@ def start_segmenting(
             segmented = lookup_replace(rows, segments, "respondent_id", strict=strict, matched_as="is_match")
             destination.write(segmented, load)
 
-    return start_loads(feed.select("message_id", "respondent_id"), write, checkpoint, every)
+    return start_loads(feed.select("message_id", "respondent_id"), write, [destination.table], checkpoint, every)

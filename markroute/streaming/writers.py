@@ -7,7 +7,7 @@ job handles what has arrived and ends, which suits a scheduler. Either way it re
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from markroute.sinks.destinations import Destination, Load
 from markroute.sinks.fan_out import Destinations, check_destinations, write_branches
 from markroute.sources.inline import no_rows
+from markroute.sources.tables import refresh
+
+WriteLoad = Callable[[DataFrame, Load], None]
 
 logger = logging.getLogger(__name__)
 
@@ -26,9 +29,12 @@ def stream_writer(stream: DataFrame, checkpoint: str, every: str | None) -> Data
 
 
 def start_loads(
-    stream: DataFrame, write: Callable[[DataFrame, Load], None], checkpoint: str, every: str | None
+    stream: DataFrame, write: WriteLoad, tables: Sequence[str], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each micro-batch to ``write``, with what a destination needs to recognise a replay."""
+    """Hand each micro-batch to ``write``, with what a destination needs to recognise a replay.
+
+    A stream runs in a session of its own, so the caller's session is told whenever ``tables`` have changed.
+    """
     # The query's id is kept in its checkpoint, so it changes exactly when batch numbers start over.
     query_id: Future[str] = Future()
     is_first_of_run = True
@@ -37,6 +43,8 @@ def start_loads(
         nonlocal is_first_of_run
         write(rows, Load(query_id.result(), batch_id, may_be_retry=is_first_of_run))
         is_first_of_run = False
+        for table in tables:
+            refresh(stream.sparkSession, table)
 
     query = stream_writer(stream, checkpoint, every).foreachBatch(write_batch).start()
     query_id.set_result(str(query.id))
@@ -49,8 +57,8 @@ def start_append(
     """Append a stream to an existing table. Unlike with ``toTable``, the table's earlier rows stay readable."""
     if isinstance(destination, str):
         destination = Destination(destination, stream.columns)
-    routed = stream.selectExpr("*", "'all' AS route")
-    return start_routed_append(routed, {"all": destination}, checkpoint, every=every)
+    destination.open(stream)
+    return start_loads(stream, destination.write, [destination.table], checkpoint, every)
 
 
 def start_routed_append(
@@ -72,4 +80,4 @@ def start_routed_append(
         sizes = write_branches(prepare(rows), destinations, load)
         logger.info("Batch %d routed %s", load.batch_id, sizes)
 
-    return start_loads(stream, write, checkpoint, every)
+    return start_loads(stream, write, [destination.table for destination in destinations.values()], checkpoint, every)
