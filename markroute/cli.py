@@ -11,6 +11,7 @@ from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markroute.operators.lookup import InvalidLookupError
@@ -33,10 +34,11 @@ from markroute.streaming.decoding import start_label_decoding, start_word_decodi
 from markroute.streaming.labels import LabelsInForce
 from markroute.streaming.latest import LatestMarks
 from markroute.streaming.refresh import RefreshingLookup
-from markroute.streaming.routing import start_distinct_routing, start_routing, start_rule_routing
+from markroute.streaming.routing import route_messages_by, start_distinct_routing, start_routing, start_rule_routing
 from markroute.streaming.segments import start_segmenting
 from markroute.streaming.sessions import GradingSessions
 from markroute.streaming.streaks import LowStreaks
+from markroute.streaming.writers import start_routed_append
 
 LIVE_TABLES = {
     "counts": HourlyRouteCounts,
@@ -82,6 +84,7 @@ def route(
     exactly_once=False,
     refresh_minutes=None,
     quiet=False,
+    log_share=None,
     strict=False,
     every=None,
 ):
@@ -96,7 +99,8 @@ def route(
     labels = scale
     if refresh_minutes is not None:
         labels = RefreshingLookup(lambda: load_scale(spark, scale), timedelta(minutes=refresh_minutes))
-    return start_routing(feed, labels, tables, checkpoint, strict=strict, log=not quiet, every=every)
+    rates = dict(zip((LOW, HIGH), log_share)) if log_share else None
+    return start_routing(feed, labels, tables, checkpoint, strict=strict, log=not quiet, log_rates=rates, every=every)
 
 
 def route_distinct(spark, feed, scale, low, high, checkpoint, invalid=None, strict=False, every=None):
@@ -111,6 +115,15 @@ def fan_out(spark, feed, scale, rules, to, checkpoint, rule_set="live", every=No
     return start_rule_routing(feed, scale, rules, destinations, checkpoint, rule_set=rule_set, every=every)
 
 
+def split(spark, feed, when, to, checkpoint, every=None):
+    """Append each whole message to the table of the first condition that it meets; the rest are 'unmatched'."""
+    routed = route_messages_by(feed, [(name, F.expr(condition)) for name, condition in when])
+    destinations = {name: Destination(table, feed.columns) for name, table in to}
+    if homeless := {name for name, _ in when} - set(destinations):
+        raise DestinationError(f"The routes {sorted(homeless)} have no destination.")
+    return start_routed_append(routed, destinations, checkpoint, every=every)
+
+
 def segment(spark, feed, respondents, into, checkpoint, strict=False, every=None):
     """Append each message's segment, taken from the account register, to a table."""
     return start_segmenting(feed, table_scan(spark, respondents), into, checkpoint, strict=strict, every=every)
@@ -139,6 +152,14 @@ def export(spark, table, folder, output=None):
     _deliver(LIVE_TABLES[table](spark, folder).read(), output)
 
 
+def compact(spark, table, folder):
+    """Compact a live table whose stream is stopped, and print the folders that it no longer needs."""
+    for stored in LIVE_TABLES[table](spark, folder).tables.values():
+        stored.compact()
+        for path in stored.superseded():
+            print(path)
+
+
 def backfill(spark, marks, scale, low, high):
     """Append the labels of stored integer marks to the two destinations."""
     routing.backfill(table_scan(spark, marks), scale, low, high)
@@ -200,8 +221,8 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-STREAMING_JOBS = (decode_stream, route, route_distinct, fan_out, segment, archive, watch)
-BATCH_JOBS = (decode, backfill, merge, replay, relabel, upsert, train, score, report, export)
+STREAMING_JOBS = (decode_stream, route, route_distinct, fan_out, split, segment, archive, watch)
+BATCH_JOBS = (decode, backfill, merge, replay, relabel, upsert, train, score, report, export, compact)
 
 OPTIONS = {
     "checkpoint": {"help": "folder in which the stream saves its progress"},
@@ -215,6 +236,7 @@ OPTIONS = {
     "high": {"help": "existing table for the marks 4 and 5"},
     "into": {"help": "existing table to append to"},
     "invalid": {"help": "existing table for bodies that are no integer"},
+    "log_share": {"type": float, "nargs": 2, "metavar": ("LOW", "HIGH"), "help": "log only these shares, from 0 to 1"},
     "low": {"help": "existing table for the marks 1, 2 and 3"},
     "marks": {"help": "table with an integer column 'mark'"},
     "messages": {"help": "table of stored messages, such as the archive"},
@@ -236,6 +258,7 @@ OPTIONS = {
     "to": {"type": _pair, "nargs": "+", "metavar": "ROUTE=TABLE", "help": "the existing table of each route"},
     "unmatched": {"help": "existing table for integers off the scale"},
     "values": {"type": int, "nargs": "+", "help": "marks given literally"},
+    "when": {"type": _pair, "nargs": "+", "metavar": "ROUTE=SQL", "help": "conditions on the columns and the mark"},
 }
 
 

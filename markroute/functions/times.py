@@ -11,8 +11,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def utc_literal(moment: datetime) -> Column:
     """A constant time. One without a zone is taken to be UTC."""
@@ -40,3 +38,9 @@ def within(moment: Column, start: datetime | None, end: datetime | None) -> Colu
     """Whether a time lies from ``start`` up to, but not including, ``end``. A missing bound is open."""
     from_start = moment >= utc_literal(start) if start else F.lit(True)
     return from_start & (moment < utc_literal(end)) if end else from_start
+
+
+def day_overlaps(day: Column, start: datetime | None, end: datetime | None) -> Column:
+    """Whether any time of a day lies :func:`within` the bounds."""
+    from_start = day >= utc_literal(start).cast("date") if start else F.lit(True)
+    return from_start & (day <= utc_literal(end - timedelta.resolution).cast("date")) if end else from_start

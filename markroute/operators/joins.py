@@ -94,10 +94,17 @@ def _hot_values(values: DataFrame) -> list[int]:
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """One copy of each row whose key is not stored. Rows with equal keys must be equal throughout.
 
-    When the rows are few, their keys are sent to the stored table, which is then scanned but not shuffled.
     Each task collapses its own copies first, and the join reuses the partitioning that this leaves.
     """
-    keys, known = rows.select(key), stored.select(key)
-    if fits_broadcast(rows.sparkSession, measure(keys)):
-        known = known.join(F.broadcast(keys), key, "left_semi")
-    return rows.dropDuplicates([key]).join(known.hint("merge"), key, "left_anti").select(rows.columns)
+    return rows.dropDuplicates([key]).join(stored.select(key), key, "left_anti").select(rows.columns)
+
+
+def unseen_in_batch(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Like :func:`unseen`, for a cached batch that may be far smaller than what is stored.
+
+    If the batch's keys fit a broadcast, they are sent to the stored rows, which are then scanned but not shuffled.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(batch.sparkSession, measure(keys)):
+        stored = stored.join(F.broadcast(keys), key, "left_semi")
+    return unseen(batch, stored, key)

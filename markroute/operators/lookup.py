@@ -20,8 +20,9 @@ from markroute.operators.joins import fits_broadcast, join_unique, measure, tota
 from markroute.session import shuffle_partitions
 from markroute.storage import materialize, materialize_in_buckets
 
-# A literal map is searched entry by entry, which beats a join only while it is short.
+# A literal map travels with every task and is searched entry by entry, which beats a join only while it is short.
 MOST_INLINE_ENTRIES = 64
+_MOST_INLINE_CHARACTERS = 65_536
 
 _INLINE_TYPES = (BooleanType, IntegralType, StringType)
 _BYTES_PER_BUCKET = 512 * 2**20
@@ -37,6 +38,11 @@ class InvalidLookupError(ValueError):
 class Lookup(ABC):
     """Holds at most one set of values per key."""
 
+    @property
+    def is_large(self) -> bool:
+        """Whether attaching it shuffles the rows and reads them several times, so that they are worth caching."""
+        return False
+
     @abstractmethod
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         """Add the value columns, and a column ``_matched`` that is null on a miss."""
@@ -71,10 +77,14 @@ class StoredLookup(Lookup):
     key: str
     size: int
 
+    @property
+    def is_large(self) -> bool:
+        return not fits_broadcast(self.entries.sparkSession, self.size)
+
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         keyed = rows.withColumn(_KEY, F.col(on))
         entries = self.entries.withColumnRenamed(self.key, _KEY).withColumn(_MATCHED, F.lit(True))
-        if not (rows.isStreaming or fits_broadcast(rows.sparkSession, self.size)):
+        if self.is_large and not rows.isStreaming:
             entries = entries.join(keyed.select(_KEY).distinct(), _KEY, "left_semi")
         return join_unique(keyed, entries, [_KEY], size=self.size).drop(_KEY)
 
@@ -118,7 +128,7 @@ def lookup_view(table: DataFrame, key: str, *, problem: str | None = None) -> Lo
 
     if all(isinstance(field.dataType, _INLINE_TYPES) for field in fields):
         first_rows = flagged.take(MOST_INLINE_ENTRIES + 1)
-        if len(first_rows) <= MOST_INLINE_ENTRIES:
+        if len(first_rows) <= MOST_INLINE_ENTRIES and len(json.dumps(first_rows)) <= _MOST_INLINE_CHARACTERS:
             occurrences = Counter(row[key] for row in first_rows)
             for row in first_rows:
                 if row[_PROBLEM] or occurrences[row[key]] > 1:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markroute.operators.as_of import as_of_join
 from markroute.operators.columns import parse_keys
-from markroute.operators.joins import join_unique
+from markroute.operators.joins import join_unique, measure
 from markroute.operators.lookup import lookup_enrich, lookup_entries
 from markroute.plans.grades import Scale, load_scale, once_per_message
 from markroute.plans.upkeep import segment_versions
@@ -45,7 +45,7 @@ def label_in_outlet_wording(messages: DataFrame, outlet_scales: DataFrame, scale
         .drop("other_wording")
     )
     valid = parse_keys(messages).where("mark IS NOT NULL").select("message_id", "outlet_id", "mark")
-    worded = join_unique(valid, wordings, ["outlet_id", "mark"])
+    worded = join_unique(valid, wordings, ["outlet_id", "mark"], size=measure(entries.drop("problem")))
     source = (
         F.when(F.col("wording").isNotNull(), "outlet")
         .when(F.col("satisfaction").isNotNull(), "common")

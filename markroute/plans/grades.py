@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from markroute.operators.columns import parse_keys
 from markroute.operators.lookup import Lookup, inline_lookup, lookup_entries, lookup_view
 from markroute.operators.routing import route
-from markroute.sinks.destinations import Destination, DistinctDestination
+from markroute.operators.taps import route_log_tap, sampled_route_log_tap
+from markroute.sinks.destinations import Destination
 from markroute.sources.tables import table_scan
 
 # The branches, and the marks that belong to the two on the scale.
@@ -83,6 +84,13 @@ def publish_day() -> Column:
     return F.col("publish_time").cast("date").alias("publish_day")
 
 
+def log_grades(labelled: DataFrame, rates: Mapping[str, float] | None = None) -> DataFrame:
+    """Log the low and high rows in the wording of their branch: all of them, or each branch's share in ``rates``."""
+    if rates is None:
+        return route_log_tap(labelled, ROUTED_LINES, "satisfaction")
+    return sampled_route_log_tap(labelled, ROUTED_LINES, "satisfaction", rates, "message_id")
+
+
 def grade_destinations(tables: Mapping[str, str | Destination], messages: DataFrame) -> dict[str, Destination]:
     """Complete destinations given only by name: low and high store the label, the others the whole message."""
     if unknown := set(tables) - {LOW, HIGH, UNMATCHED, INVALID}:
@@ -92,8 +100,3 @@ def grade_destinations(tables: Mapping[str, str | Destination], messages: DataFr
         return Destination(table, LABEL_ONLY if name in (LOW, HIGH) else messages.columns)
 
     return {name: usual(name, table) if isinstance(table, str) else table for name, table in tables.items()}
-
-
-def distinct_messages_destination(table: str, *extra_columns: str) -> Destination:
-    """A table of ``DISTINCT_SCHEMA``, partitioned by ``publish_day``, that stores each message once."""
-    return DistinctDestination(table, ["message_id", "satisfaction", *extra_columns, "publish_day"], day="publish_day")

@@ -8,31 +8,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markroute.functions.integers import repair_int_text
-from markroute.functions.times import within
+from markroute.functions.times import day_overlaps, within
 from markroute.operators.columns import parse_keys
-from markroute.operators.lookup import lookup_enrich
+from markroute.operators.joins import unseen
+from markroute.operators.lookup import lookup_enrich, lookup_replace
 from markroute.operators.routing import branch, route
-from markroute.operators.taps import route_log_tap, sampled_route_log_tap
 from markroute.plans.grades import (
     HIGH,
     INVALID,
     LOW,
-    ROUTED_LINES,
     Scale,
-    distinct_messages_destination,
     grade_conditions,
     grade_destinations,
     grades,
     load_scale,
+    log_grades,
+    once_per_message,
     publish_day,
     route_marks,
 )
 from markroute.session import run_together
-from markroute.sinks.append import append_existing
-from markroute.sinks.destinations import DistinctDestination, Load
+from markroute.sinks.append import append_existing, check_separate, open_table
+from markroute.sinks.destinations import Destination, DistinctDestination, Load
 from markroute.sinks.fan_out import check_destinations, routed_append
+from markroute.sources.tables import table_scan
 
 MERGED_SCHEMA = "message_id bigint, satisfaction string, run_number int, publish_day date"
 REPLAYED_SCHEMA = "message_id bigint, payload string, mark int, satisfaction string"
@@ -56,9 +58,7 @@ def route_messages(
     if invalid_table:
         append_existing(branch(routed, INVALID).select(messages.columns), invalid_table)
     labelled = lookup_enrich(routed.where(F.col("route").isin(LOW, HIGH)).drop("problem"), labels, "mark")
-    if log_rates is None:
-        return route_log_tap(labelled, ROUTED_LINES, "satisfaction")
-    return sampled_route_log_tap(labelled, ROUTED_LINES, "satisfaction", log_rates, "message_id")
+    return log_grades(labelled, log_rates)
 
 
 def backfill(marks: DataFrame, scale: Scale, low_table: str, high_table: str) -> None:
@@ -87,26 +87,47 @@ def merge_time_range(
 ) -> None:
     """Insert the grades published from ``start`` up to ``end`` that the tables do not hold yet.
 
-    Stored rows never change, so ranges may overlap and a stopped run can be run again. The tables have
-    the ``MERGED_SCHEMA`` and are partitioned by ``publish_day``.
+    Stored rows never change, so ranges may overlap and a stopped run can be run again. The tables have the
+    ``MERGED_SCHEMA`` and are partitioned by ``publish_day``; a run reads only the days of its range. As in
+    :func:`backfill`, each branch scans the input, since a range may be far too large to cache.
     """
-    in_range = grades(messages.where(within(F.col("publish_time"), start, end)))
-    stamped = in_range.select("message_id", "mark", "route", F.lit(run_number).alias("run_number"), publish_day())
-    destinations = {
-        LOW: distinct_messages_destination(low_table, "run_number"),
-        HIGH: distinct_messages_destination(high_table, "run_number"),
-    }
-    routed_append(lookup_enrich(stamped, load_scale(messages.sparkSession, scale), "mark"), destinations)
+    spark = messages.sparkSession
+    schema = StructType.fromDDL(MERGED_SCHEMA)
+    tables = {LOW: open_table(spark, low_table, schema), HIGH: open_table(spark, high_table, schema)}
+    check_separate(tables)
+    labels = load_scale(spark, scale)
+    graded = grades(_published_within(messages, start, end)).select("route", "message_id", "mark", publish_day())
+
+    def insert(name: str) -> None:
+        tables[name].recover(spark)
+        stored = _published_within(table_scan(spark, tables[name].name), start, end)
+        new = unseen(branch(graded, name), stored, "message_id").hint("rebalance", "publish_day")
+        tables[name].append(lookup_replace(new, labels, "mark").withColumn("run_number", F.lit(run_number)))
+
+    run_together(spark, [partial(insert, name) for name in tables])
 
 
-def replay_dead_letters(messages: DataFrame, scale: Scale, tables: Mapping[str, str]) -> dict[str, int]:
+def _published_within(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:
+    """Filter on the publish time and, so that whole partitions are skipped, on the day, as far as rows have them."""
+    if "publish_time" in rows.columns:
+        rows = rows.where(within(F.col("publish_time"), start, end))
+    if "publish_day" in rows.columns:
+        rows = rows.where(day_overlaps(F.col("publish_day"), start, end))
+    return rows
+
+
+def replay_dead_letters(messages: DataFrame, scale: Scale, tables: Mapping[str, str | Destination]) -> dict[str, int]:
     """Repair the invalid bodies among ``messages`` and route those messages again.
 
-    ``tables`` names an existing table of ``REPLAYED_SCHEMA`` for each branch: low, high, unmatched, and
-    invalid for what is beyond repair. Rows keep their original body, and a second replay adds none.
+    ``tables`` gives the destination of each branch: low, high, unmatched, and invalid for what is beyond
+    repair. One given by name has the ``REPLAYED_SCHEMA``, keeps the original body, and gains nothing from
+    a second replay.
     """
-    dead = parse_keys(messages).where("mark IS NULL").select("message_id", "payload")
+    dead = once_per_message(parse_keys(messages).where("mark IS NULL"), "payload")
     repaired = parse_keys(dead.withColumn("repaired", repair_int_text(F.col("payload"))), "repaired")
     labelled = lookup_enrich(route_marks(repaired), load_scale(messages.sparkSession, scale), "mark")
     stored = ["message_id", "payload", "mark", "satisfaction"]
-    return routed_append(labelled, {name: DistinctDestination(table, stored) for name, table in tables.items()})
+    destinations = {
+        name: DistinctDestination(table, stored) if isinstance(table, str) else table for name, table in tables.items()
+    }
+    return routed_append(labelled, destinations)

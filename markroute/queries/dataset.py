@@ -28,6 +28,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_usable_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scale without any marks too wide for a message to carry, for the jobs that need not stop on those."""
+    return read_table(spark, data_dir, "mark_scale").where("try_cast(mark AS int) IS NOT NULL")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
@@ -52,6 +57,7 @@ class Sandbox:
         self.folder = scratch_path(spark, "run")
         self.checkpoint = f"{self.folder}/checkpoint"
         self._tables: list[str] = []
+        self._partitioned: set[str] = set()
 
     def __enter__(self) -> Self:
         return self
@@ -65,6 +71,8 @@ class Sandbox:
         layout = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
         location = make_folder(self.spark, f"{self.folder}/{table}")
         self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {layout} LOCATION :at", {"at": location})
+        if partitioned_by:
+            self._partitioned.add(table)
         return table
 
     def empty_tables(self, routes: Iterable[str], schema: str, partitioned_by: str | None = None) -> dict[str, str]:
@@ -78,7 +86,7 @@ class Sandbox:
     def read(self, table: str) -> DataFrame:
         rows = table_scan(self.spark, table)
         # A partitioned table asks the catalog for its files only when it is read, so it is read by its folder.
-        if "publish_day" in rows.columns:
+        if table in self._partitioned:
             return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
         return rows
 

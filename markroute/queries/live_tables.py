@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markroute.queries.dataset import read_table, stream_table
+from markroute.queries.dataset import read_table, read_usable_scale, stream_table
 from markroute.queries.shared_sql import WITH_MESSAGES
 from markroute.storage import scratch_path
 from markroute.streaming.alerts import LowShareAlerts
@@ -18,7 +18,7 @@ from markroute.streaming.streaks import LowStreaks
 def stream_route_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries sent down each branch per hour and mark, for watching the traffic as it comes."""
     counts = HourlyRouteCounts(spark, scratch_path(spark, "counts"))
-    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
+    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_usable_scale(spark, data_dir)
     counts.start(feed, scale).awaitTermination()
     return counts.read()
 
@@ -31,7 +31,7 @@ FROM routed GROUP BY ALL"""
 def stream_latest_mark_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's current grade and its label. A late or repeated message never replaces a newer one."""
     marks = LatestMarks(spark, scratch_path(spark, "marks"))
-    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
+    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_usable_scale(spark, data_dir)
     marks.start(feed, scale).awaitTermination()
     return marks.read()
 

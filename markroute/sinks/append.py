@@ -7,6 +7,7 @@ position and casts them silently.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -113,6 +114,14 @@ def open_table(spark: SparkSession, table: str, offered: StructType) -> Existing
     return found
 
 
+def check_separate(tables: Mapping[str, ExistingTable]) -> None:
+    """Refuse two branches that share a table. Written side by side, each would clear the other's unfinished files."""
+    owners: dict[str, str] = {}
+    for name, table in tables.items():
+        if (owner := owners.setdefault(table.location, name)) != name:
+            raise DestinationError(f"{owner} and {name} are both stored in {table.location}.")
+
+
 def append_existing(rows: DataFrame, table: str) -> None:
     """Append rows to an existing table, matching columns by name. Raises :class:`DestinationError` if it cannot."""
     open_table(rows.sparkSession, table, rows.schema).append(rows)

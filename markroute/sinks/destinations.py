@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markroute.operators.columns import format_rows
-from markroute.operators.joins import unseen
+from markroute.operators.joins import unseen_in_batch
 from markroute.session import shuffle_partitions
 from markroute.sinks.append import ExistingTable, open_table
 from markroute.sinks.days import list_days
@@ -98,11 +98,11 @@ class DistinctDestination(Destination):
     def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
         stored = table_scan(rows.sparkSession, self.table)
         if self.day is None:
-            return unseen(rows, stored, self.key)
+            return unseen_in_batch(rows, stored, self.key)
         days = list_days(rows.select(self.day))
         if days is not None:
             stored = stored.where(F.col(self.day).cast("string").isin(days) | F.col(self.day).isNull())
-        return unseen(rows, stored, self.key).hint("rebalance", self.day)
+        return unseen_in_batch(rows, stored, self.key).hint("rebalance", self.day)
 
 
 def _repeat(rows: DataFrame, block: int = 10_000) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markroute.session import run_together
-from markroute.sinks.append import DestinationError
+from markroute.sinks.append import check_separate
 from markroute.sinks.destinations import Destination, Load
 from markroute.storage import cached
 
@@ -19,11 +19,7 @@ Destinations = Mapping[str, Destination]
 
 def check_destinations(routed: DataFrame, destinations: Destinations) -> None:
     """Raise ``DestinationError`` if any destination is missing, does not fit, or shares its table with another."""
-    owners: dict[str, str] = {}
-    for name, destination in destinations.items():
-        owner = owners.setdefault(destination.open(routed).location, name)
-        if owner != name:
-            raise DestinationError(f"The branches {owner} and {name} both name the table {destination.table}.")
+    check_separate({name: destination.open(routed) for name, destination in destinations.items()})
 
 
 def source_columns(destinations: Destinations) -> list[str]:

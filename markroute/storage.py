@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from markroute.session import session_settings
+
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 
 
@@ -97,7 +99,9 @@ def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor storage for the length of a block. Lost parts are recomputed."""
-    rows.persist()
+    # Otherwise a cache keeps every shuffle partition, however few rows each one holds.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -20,14 +20,15 @@ SLIDE = timedelta(hours=6)
 _OUTLET_DAY = ["outlet_id", "day"]
 
 
-def count_per_window(graded: DataFrame) -> DataFrame:
-    """The grades and the low grades per outlet and sliding window of ``graded_at``.
-
-    Grades are counted per slide first, so it is the counts that are copied into the overlapping windows.
-    """
-    per_slide = graded.groupBy("outlet_id", floor_time(F.col("graded_at"), SLIDE).alias("slide")).agg(
+def count_per_slide(graded: DataFrame) -> DataFrame:
+    """The grades and the low grades per outlet and six-hour slide of ``graded_at``."""
+    return graded.groupBy(*_OUTLET_DAY, floor_time(F.col("graded_at"), SLIDE).alias("slide")).agg(
         F.count("*").alias("n_grades"), F.count_if("is_low").alias("n_low")
     )
+
+
+def count_per_window(per_slide: DataFrame) -> DataFrame:
+    """Add up the slides of each window, so it is counts and not grades that are copied where windows overlap."""
     starts = F.array(*(F.col("slide") - F.lit(step * SLIDE) for step in range(WINDOW // SLIDE)))
     # An outlet has one count per slide, so its counts can meet in one task before they are multiplied.
     return (
@@ -73,19 +74,20 @@ class LowShareAlerts(LiveTable):
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = admit_new_messages(self._seen, batch, batch_id)
         if batch_id == 0:
-            self._alerts.merge(self._alerts_among(fresh), batch_id)
+            self._alerts.merge(self._alerts_among(count_per_slide(fresh)), batch_id)
             return
         with cached(_shifted(fresh.select(_OUTLET_DAY).distinct(), -1, 0)) as first_days:
             covered = _shifted(first_days, 0, 1)
-            alerts = self._alerts_among(self._seen.read(days=covered.select("day"), matching=covered))
+            slides = count_per_slide(self._seen.read(days=covered.select("day")))
+            alerts = self._alerts_among(join_unique(slides, covered, _OUTLET_DAY, "left_semi", traffic=first_days))
             raised = self._alerts.read(days=first_days.select("day"), matching=first_days, before=batch_id)
             counted_whole = join_unique(alerts, first_days, _OUTLET_DAY, "left_semi", traffic=first_days)
             self._alerts.replace(raised, counted_whole, batch_id)
 
-    def _alerts_among(self, graded: DataFrame) -> DataFrame:
+    def _alerts_among(self, per_slide: DataFrame) -> DataFrame:
         n_grades, n_low = F.col("n_grades"), F.col("n_low")
         is_alert = (n_grades >= self._min_grades) & (100 * n_low >= self._min_low_percent * n_grades)
-        return count_per_window(graded).where(is_alert).withColumn("day", F.col("window_start").cast("date"))
+        return count_per_window(per_slide).where(is_alert).withColumn("day", F.col("window_start").cast("date"))
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("day")

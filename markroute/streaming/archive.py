@@ -15,7 +15,7 @@ def start_archive(feed: DataFrame, archive: str, checkpoint: str, *, every: str
 
     A feed arrives roughly in time order, so each task meets few days and nothing needs to be shuffled.
     """
-    dated = feed.select("*", publish_day())
+    dated = feed.withColumn("publish_day", publish_day())
     return stream_writer(dated, checkpoint, every).start(archive, format="parquet", partitionBy="publish_day")
 
 

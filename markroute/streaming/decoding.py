@@ -21,8 +21,8 @@ def start_word_decoding(
 ) -> StreamingQuery:
     """Log the built-in ``word`` for each valid message; a mark without one logs ``null``.
 
-    If ``output`` names a folder, the results are kept in its partition ``route=decoded``, and invalid
-    bodies are set aside in ``route=invalid``. With ``strict`` an invalid body stops the stream.
+    If ``output`` names a folder, the results are kept there under the ``route`` decoded, and invalid bodies
+    are set aside under the route invalid. With ``strict`` an invalid body stops the stream.
     """
     return _start_decoding(feed, word_lookup(), "word", checkpoint, output, strict, every)
 
@@ -54,4 +54,4 @@ def _start_decoding(
     sorted_out = route(parse_keys(bodies, strict=strict), {DECODED: F.col("mark").isNotNull()}, unmatched=INVALID)
     logged = route_log_tap(lookup_replace(sorted_out, lookup, "mark"), {DECODED: DECODED_LINE}, label)
     writer = stream_writer(logged, checkpoint, every)
-    return writer.start(output, format="parquet", partitionBy="route") if output else writer.start(format="noop")
+    return writer.start(output, format="parquet") if output else writer.start(format="noop")

@@ -58,7 +58,7 @@ class LabelsInForce(LiveTable):
                 self._versions.merge(versions.hint("rebalance"), batch_id)
             elif first_day := earliest_day(edits, "edited_at"):
                 self._versions.merge(edits.hint("rebalance"), batch_id)
-                stored = self._labels.read(since=first_day, before=batch_id)
+                stored = self._labels.read(since=first_day, matching=edits.select("mark").distinct(), before=batch_id)
                 to_label = to_label.unionByName(_affected(stored, edits))
             labelled = as_of_join(to_label.distinct(), self._versions.read(), "mark", "publish_time", traffic=to_label)
             self._labels.merge(labelled.select("*", publish_day()), batch_id)

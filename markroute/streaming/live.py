@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from markroute.operators.joins import unseen
+from markroute.operators.joins import unseen_in_batch
 from markroute.session import session_settings
 from markroute.sinks.merge import MergeTable
 from markroute.storage import cached
@@ -56,5 +56,5 @@ def admit_new_messages(seen: MergeTable, batch: DataFrame, batch_id: int) -> Dat
     else:
         with cached(batch) as rows:
             earlier = seen.read(days=rows.select(seen.day), before=batch_id)
-            seen.merge(unseen(rows, earlier, "message_id"), batch_id)
+            seen.merge(unseen_in_batch(rows, earlier, "message_id"), batch_id)
     return seen.merged_in(batch_id)

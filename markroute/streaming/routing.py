@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,21 @@ from pyspark.sql.streaming import StreamingQuery
 from markroute.operators.columns import parse_keys
 from markroute.operators.lookup import lookup_enrich
 from markroute.operators.routing import Conditions, route, route_by_rules, rule_view
-from markroute.operators.taps import route_log_tap
 from markroute.plans.grades import (
     HIGH,
     INVALID,
     LOW,
-    ROUTED_LINES,
     UNMATCHED,
     Scale,
-    distinct_messages_destination,
     grade_conditions,
     grade_destinations,
     load_scale,
+    log_grades,
     publish_day,
     route_marks,
 )
 from markroute.sinks.append import DestinationError
-from markroute.sinks.destinations import Destination
+from markroute.sinks.destinations import Destination, DistinctDestination
 from markroute.sinks.fan_out import Destinations, source_columns
 from markroute.storage import materialize
 from markroute.streaming.writers import start_routed_append
@@ -42,12 +41,14 @@ def start_routing(
     *,
     strict: bool = False,
     log: bool = True,
+    log_rates: Mapping[str, float] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Parse, label, split, log and store a message feed.
 
     ``tables`` gives the destinations of the branches ``low_mark`` and ``high_mark`` and, to keep the other
     messages too, of ``unmatched`` and ``invalid``. With ``strict`` an invalid body stops the stream.
+    Every low and high message is logged, unless ``log`` is off or ``log_rates`` gives each branch a share.
 
     A destination given by name gets each row at least once; low and high then store the label in their
     single column ``mark``, the others the whole message. Pass a ``Destination`` to choose the columns,
@@ -55,9 +56,16 @@ def start_routing(
 
     A scale table is read once, so its edits take effect on the next start, unless it is a ``RefreshingLookup``.
     """
-    routed = route_marks(parse_keys(feed, strict=strict))
     destinations = grade_destinations(tables, feed)
-    return _start_labelling(routed, scale, destinations, ROUTED_LINES if log else {}, checkpoint, every)
+    labels = load_scale(feed.sparkSession, scale)
+
+    def label_and_log(batch: DataFrame) -> DataFrame:
+        labelled = lookup_enrich(batch, labels, "mark")
+        return log_grades(labelled, log_rates) if log else labelled
+
+    sampled_by = [] if log_rates is None else ["message_id"]
+    routed = _only_needed(route_marks(parse_keys(feed, strict=strict)), destinations, *sampled_by)
+    return start_routed_append(routed, destinations, checkpoint, prepare=label_and_log, every=every)
 
 
 def start_distinct_routing(
@@ -77,10 +85,14 @@ def start_distinct_routing(
     memory: a redelivery keeps its publish time, so a batch is checked against its own days only.
     Streaming state would have to hold every id for ever, or forget some and let late copies through.
     """
-    tables = {LOW: distinct_messages_destination(low_table), HIGH: distinct_messages_destination(high_table)}
+    stored = ["message_id", "satisfaction", "publish_day"]
+    tables: dict[str, Destination] = {
+        LOW: DistinctDestination(low_table, stored, day="publish_day"),
+        HIGH: DistinctDestination(high_table, stored, day="publish_day"),
+    }
     if invalid_table:
         tables[INVALID] = Destination(invalid_table, feed.columns)
-    dated = feed.select("*", publish_day())
+    dated = feed.withColumn("publish_day", publish_day())
     return start_routing(dated, scale, tables, checkpoint, strict=strict, log=False, every=every)
 
 
@@ -102,27 +114,15 @@ def start_rule_routing(
     in_force = materialize(rules.where(F.col("rule_set") == rule_set), "rules")
     if homeless := in_force.where(~F.col("route").isin(*destinations)).first():
         raise DestinationError(f"The route {homeless.route!r} has no destination.")
-    routed = route_by_rules(parse_keys(feed), rule_view(in_force, rule_set))
-    return _start_labelling(routed, scale, destinations, {}, checkpoint, every)
-
-
-def _start_labelling(
-    routed: DataFrame,
-    scale: Scale,
-    destinations: Destinations,
-    lines: Mapping[str, str],
-    checkpoint: str,
-    every: str | None,
-) -> StreamingQuery:
-    labels = load_scale(routed.sparkSession, scale)
+    routed = _only_needed(route_by_rules(parse_keys(feed), rule_view(in_force, rule_set)), destinations)
+    label = partial(lookup_enrich, lookup=load_scale(feed.sparkSession, scale), on="mark")
+    return start_routed_append(routed, destinations, checkpoint, prepare=label, every=every)
 
-    def label_and_log(rows: DataFrame) -> DataFrame:
-        labelled = lookup_enrich(rows, labels, "mark")
-        return route_log_tap(labelled, lines, "satisfaction") if lines else labelled
 
-    # The optimizer cannot see into a micro-batch, so unused columns are dropped here, where the scan benefits.
-    needed = [name for name in routed.columns if name in ("mark", *source_columns(destinations))]
-    return start_routed_append(routed.select(needed), destinations, checkpoint, prepare=label_and_log, every=every)
+def _only_needed(routed: DataFrame, destinations: Destinations, *others: str) -> DataFrame:
+    """The optimizer cannot see into a micro-batch, so unused columns are dropped ahead of it, where the scan gains."""
+    needed = {"mark", *others, *source_columns(destinations)}
+    return routed.select([name for name in routed.columns if name in needed])
 
 
 def stale_first_conditions(stale_after: timedelta = timedelta(hours=24)) -> dict[str, Column]:

@@ -1,7 +1,9 @@
-"""Enriching a stream from the account register, which is too large to broadcast."""
+"""Enriching a stream from the account register, which may be far too large to broadcast."""
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -36,7 +38,7 @@ def start_segmenting(
     segments = lookup_view(respondents.select("respondent_id", "segment"), "respondent_id")
 
     def write(batch: DataFrame, load: Load) -> None:
-        with cached(batch) as rows:
+        with cached(batch) if segments.is_large else nullcontext(batch) as rows:
             segmented = lookup_replace(rows, segments, "respondent_id", strict=strict, matched_as="is_match")
             destination.write(segmented, load)
 

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from markroute.operators.joins import join_unique, measure
 from markroute.operators.slices import count_before
 from markroute.plans.grades import grades, publish_day
-from markroute.session import run_together
 from markroute.sinks.days import earliest_day
 from markroute.sinks.merge import MergeTable
 from markroute.storage import cached
@@ -79,15 +78,9 @@ class LowStreaks(LiveTable):
             seen, overnight, streaks = _reopen([self._seen, self._overnight, self._streaks], starts, batch_id)
             graded = fresh.unionByName(seen.drop("since"))
             with cached(daily_parts_of_runs(graded, overnight.where("publish_day < since").drop("since"))) as parts:
-                now_overnight = parts.where("NOT publish_day <=> ended_on")
-                now_streaks = whole_runs(parts).where(F.col("n_messages") >= self._min_length)
-                run_together(
-                    self.spark,
-                    [
-                        lambda: self._overnight.replace(overnight, now_overnight, batch_id),
-                        lambda: self._streaks.replace(streaks, now_streaks, batch_id),
-                    ],
-                )
+                self._overnight.replace(overnight, parts.where("NOT publish_day <=> ended_on"), batch_id)
+                long_runs = whole_runs(parts).where(F.col("n_messages") >= self._min_length)
+                self._streaks.replace(streaks, long_runs, batch_id)
 
     def read(self) -> DataFrame:
         return self._streaks.read().drop("ended_on")
