@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from markroute.operators.lookup import InvalidLookupError
 from markroute.plans import routing
+from markroute.plans.audits import compare_with_feed
 from markroute.plans.decoding import decode_marks
 from markroute.plans.grades import HIGH, ID_AND_LABEL, INVALID, LOW, UNMATCHED, load_scale
 from markroute.plans.risk import LowMarkModel
@@ -176,6 +177,12 @@ def replay(spark, messages, scale, low, high, unmatched, invalid):
     routing.replay_dead_letters(table_scan(spark, messages), scale, tables)
 
 
+def reconcile(spark, messages, low, high, output=None):
+    """Count the rows that two destinations with message ids have lost or doubled, against the stored feed."""
+    tables = {LOW: table_scan(spark, low), HIGH: table_scan(spark, high)}
+    _deliver(compare_with_feed(table_scan(spark, messages), tables), output)
+
+
 def relabel(spark, scale, edits, low, high, revision):
     """Restate the stored labels in the wording of the edited scale."""
     relabel_tables([low, high], table_scan(spark, scale), table_scan(spark, edits), revision=revision)
@@ -222,7 +229,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 STREAMING_JOBS = (decode_stream, route, route_distinct, fan_out, split, segment, archive, watch)
-BATCH_JOBS = (decode, backfill, merge, replay, relabel, upsert, train, score, report, export, compact)
+BATCH_JOBS = (decode, backfill, merge, replay, reconcile, relabel, upsert, train, score, report, export, compact)
 
 OPTIONS = {
     "checkpoint": {"help": "folder in which the stream saves its progress"},

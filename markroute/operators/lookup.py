@@ -43,6 +43,11 @@ class Lookup(ABC):
         """Whether attaching it shuffles the rows and reads them several times, so that they are worth caching."""
         return False
 
+    @property
+    @abstractmethod
+    def is_empty(self) -> bool:
+        """Whether every key misses."""
+
     @abstractmethod
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         """Add the value columns, and a column ``_matched`` that is null on a miss."""
@@ -55,6 +60,10 @@ class InlineLookup(Lookup):
     entries: Mapping[object, tuple]
     schema: StructType
 
+    @property
+    def is_empty(self) -> bool:
+        return not self.entries
+
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         key, values = self.schema[0], self.schema[1:]
         pairs = [{"key": k, "values": dict(zip(values.names, entry))} for k, entry in self.entries.items()]
@@ -81,6 +90,10 @@ class StoredLookup(Lookup):
     def is_large(self) -> bool:
         return not fits_broadcast(self.entries.sparkSession, self.size)
 
+    @property
+    def is_empty(self) -> bool:
+        return self.size == 0
+
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         keyed = rows.withColumn(_KEY, F.col(on))
         entries = self.entries.withColumnRenamed(self.key, _KEY).withColumn(_MATCHED, F.lit(True))
@@ -168,6 +181,8 @@ def lookup_enrich(
     column that tells a miss from an entry whose value is null.
     """
     enriched = lookup.attach(rows, on)
+    if clashes := [name for name, count in Counter(enriched.columns).items() if count > 1]:
+        raise ValueError(f"The rows already have the lookup's columns {clashes}.")
     matched = F.col(_MATCHED).isNotNull()
     if strict:
         complaint = F.format_string("The lookup has no entry for the key %s.", F.col(on))

@@ -56,12 +56,9 @@ class Slicing:
     def _narrow(self, sliced: DataFrame, stride: int) -> DataFrame:
         position, start, end = F.struct(*self.order), F.col("_from"), F.col(f"_until_{stride}")
         spans = self.limits.where(f"_number % {stride} = 0").select("_group", "_number", "_last", start, end)
-        leading = self.order[0]
         lies_in_span = [
             *(F.col(name).eqNullSafe(F.col("_group")[name]) for name in self.group),
             F.expr(f"{SLICE} = _number - _number % {16 * stride}" if stride < _STRIDES[0] else "true"),
-            # The leading column alone rules out most spans, which spares comparing whole positions.
-            F.coalesce(F.col(leading).between(start[leading], end[leading]), F.lit(True)),
             start.isNull() | (start <= position),
             end.isNull() | (position < end),
         ]

@@ -14,7 +14,7 @@ from markroute.operators.joins import join_unique
 from markroute.operators.lookup import lookup_entries
 from markroute.operators.ranking import top_per_group
 from markroute.operators.routing import merge_branches, route_by_rules, rule_claims, rule_view
-from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED, once_per_message, publish_day, route_marks
+from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED, grades, once_per_message, publish_day, route_marks
 from markroute.plans.upkeep import marks_by_label
 
 
@@ -34,6 +34,31 @@ def reconcile_deliveries(messages: DataFrame) -> DataFrame:
     )
 
 
+def compare_with_feed(messages: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per route and publish day, the rows due in the route's table, those stored, and those lost or surplus.
+
+    The tables have a ``message_id``. Each message is compared on its own, so a lost row and a doubled one do
+    not cancel out. Stored ids that the feed never sent down that route are surplus under the null day.
+    """
+    due = grades(messages).where(F.col("route").isin(*tables)).select("route", "message_id", publish_day())
+    stored = merge_branches({name: table.select("message_id") for name, table in tables.items()})
+    per_message = (
+        due.unionByName(stored, allowMissingColumns=True)
+        .groupBy("route", "message_id")
+        .agg(
+            F.max("publish_day").alias("day"),
+            F.count("publish_day").alias("due"),
+            F.count_if(F.col("publish_day").isNull()).alias("stored"),
+        )
+    )
+    return per_message.groupBy("route", F.col("day").alias("publish_day")).agg(
+        F.sum("due").alias("n_due"),
+        F.sum("stored").alias("n_stored"),
+        F.expr("sum(greatest(due - stored, 0))").alias("n_lost"),
+        F.expr("sum(greatest(stored - due, 0))").alias("n_surplus"),
+    )
+
+
 def commonest_invalid_payloads(messages: DataFrame, places: int = 10) -> DataFrame:
     """Per channel, the invalid bodies that most messages carry, to find the senders that need fixing."""
     invalid = once_per_message(parse_keys(messages).where("mark IS NULL"), "channel", "payload")

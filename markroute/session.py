@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,6 +21,9 @@ _DEFAULTS = {
 }
 _MOST_CONCURRENT_JOBS = 8
 
+# Held while a job borrows a session setting. Two that overlapped could each put back the other's value.
+SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from markroute.sources.schemas import MESSAGE_SCHEMA
 from markroute.storage import is_file
@@ -32,8 +33,8 @@ def file_stream(spark: SparkSession, path: str, schema: str, *, format: str = "p
 
 
 def message_stream(spark: SparkSession, path: str, *, format: str = "parquet", **options: str) -> DataFrame:
-    """Stream whole grade messages, one row per delivery."""
-    return file_stream(spark, path, MESSAGE_SCHEMA, format=format, **options)
+    """Stream whole grade messages, one row per delivery. The names of partition folders add no columns."""
+    return file_stream(spark, path, MESSAGE_SCHEMA, format=format, **options).to(StructType.fromDDL(MESSAGE_SCHEMA))
 
 
 def text_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from markroute.session import session_settings
+from markroute.session import SETTINGS_LOCK, session_settings
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
 
@@ -99,8 +99,9 @@ def materialize_in_buckets(rows: DataFrame, purpose: str, key: str, buckets: int
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor storage for the length of a block. Lost parts are recomputed."""
-    # Otherwise a cache keeps every shuffle partition, however few rows each one holds.
-    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    # By default a cache keeps every shuffle partition, however few rows each one holds.
+    may_coalesce = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with SETTINGS_LOCK, session_settings(rows.sparkSession, may_coalesce):
         rows.persist()
     try:
         yield rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from markroute.operators.joins import unseen_in_batch
-from markroute.session import session_settings
+from markroute.session import SETTINGS_LOCK, session_settings
 from markroute.sinks.merge import MergeTable
 from markroute.storage import cached
 from markroute.streaming.writers import stream_writer
@@ -42,7 +42,7 @@ class LiveTable(ABC):
 
     def _start_small_aggregate(self, stream: DataFrame, update: Update, every: str | None, mode: str) -> StreamingQuery:
         """Start an aggregation of few groups. Each shuffle partition would get a state store, so use few."""
-        with session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
+        with SETTINGS_LOCK, session_settings(stream.sparkSession, {"spark.sql.shuffle.partitions": "2"}):
             return self._start(stream, update, every, mode)
 
 

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from markroute.operators.lookup import Lookup
+from markroute.operators.lookup import InvalidLookupError, Lookup
 
 logger = logging.getLogger(__name__)
 
@@ -18,9 +18,10 @@ logger = logging.getLogger(__name__)
 class RefreshingLookup(Lookup):
     """Loads and validates a lookup again before the first micro-batch that starts after ``interval``.
 
-    A batch sees a single version, whose number is added as the column ``lookup_version``. If a reload fails,
-    whether the table is invalid or unreachable, the last good version stays in use until the next try and
-    ``last_error`` tells why. Only the first load has nothing to fall back on, and raises.
+    A batch sees a single version, whose number within the run is added as the column ``lookup_version``.
+    If the table is invalid, unreachable, or suddenly empty as in the middle of an overwrite, the last good
+    version stays in use until the next try and ``last_error`` tells why. Only the first load has nothing to
+    fall back on, and raises.
     """
 
     def __init__(self, load: Callable[[], Lookup], interval: timedelta, clock: Callable[[], float] = time.monotonic):
@@ -32,6 +33,14 @@ class RefreshingLookup(Lookup):
         self.version = 1
         self.last_error: Exception | None = None
 
+    @property
+    def is_large(self) -> bool:
+        return self._lookup.is_large
+
+    @property
+    def is_empty(self) -> bool:
+        return self._lookup.is_empty
+
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("A refreshing lookup is applied to each micro-batch, inside foreachBatch.")
@@ -43,6 +52,8 @@ class RefreshingLookup(Lookup):
         self._tried_at = self._clock()
         try:
             loaded = self._load()
+            if loaded.is_empty and not self.is_empty:
+                raise InvalidLookupError("The lookup has lost all its entries.")
         except Exception as error:
             self.last_error = error
             logger.warning("Keeping version %d of the lookup, as reloading it failed: %s", self.version, error)

@@ -24,6 +24,7 @@ def executor_log(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory, executor_log):
+    """Four cores, and a second attempt for a task that fails."""
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "4",
@@ -34,7 +35,7 @@ def spark(tmp_path_factory, executor_log):
         "spark.sql.session.timeZone": "America/New_York",
     }
     with standard_error_to(executor_log):
-        session = build_session("local[4]", settings)
+        session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

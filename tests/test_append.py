@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
@@ -107,6 +108,18 @@ def test_each_branch_goes_to_its_own_table(spark, table_of):
     assert [bag(table_scan(spark, table)) for table in tables.values()] == [bag("xx"), bag("y"), bag([])]
 
 
+def test_a_task_that_fails_halfway_and_is_retried_stores_its_rows_once(spark, table_of):
+    @F.udf("string")
+    def label_or_fail(number):
+        if number == 29_000 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+        return str(TaskContext.get().attemptNumber())
+
+    table = table_of([])
+    append_existing(spark.range(0, 30_000, 1, 2).withColumn("label", label_or_fail("id")), table)
+    assert bag(table_scan(spark, table)) == bag((number, str(number // 15_000)) for number in range(30_000))
+
+
 def test_one_bad_destination_stops_all_writes(spark, table_of):
     routed = frame(spark, [(1, "x", "a"), (2, "y", "b")], f"{SCHEMA}, route string")
     good = table_of([])

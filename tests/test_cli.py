@@ -1,6 +1,7 @@
 """The jobs as they are started from the command line."""
 
 import os
+import shutil
 import subprocess
 import sys
 from pathlib import Path
@@ -13,7 +14,8 @@ from markroute.cli import BATCH_JOBS, STREAMING_JOBS, build_parser, run_job
 from markroute.plans.grades import EXACTLY_ONCE_SCHEMA, HIGH, LOW
 from markroute.plans.routing import MERGED_SCHEMA
 from markroute.queries import live_tables, lookups, reports
-from tests.support import arrow_table, assert_matches_sql, bag, messages
+from markroute.sources.schemas import MESSAGE_SCHEMA
+from tests.support import START, arrow_table, assert_matches_sql, bag, frame, messages
 
 
 @pytest.fixture
@@ -76,6 +78,38 @@ def test_merge_loads_a_time_range_from_the_archive(run, sandbox, inbox, scale, t
     assert bag(sandbox.read_branches(tables).select("message_id", "run_number")) == bag([(2, 7), (3, 7)])
 
 
+def test_reconcile_does_not_let_a_lost_row_cancel_a_doubled_one(run, spark, sandbox, inbox, tmp_path):
+    inbox.deliver(messages("1", "2", "5", "x"))
+    low, high = (sandbox.table_of(frame(spark, zip(ids), "message_id bigint")) for ids in ([1, 1], [3, 2]))
+    run(f"reconcile --messages {inbox.folder} --low {low} --high {high} --output {tmp_path}/out")
+    expected = [(LOW, START.date(), 2, 2, 1, 1), (HIGH, START.date(), 1, 1, 0, 0), (HIGH, None, 0, 1, 0, 1)]
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(expected)
+
+
+def test_split_takes_its_conditions_in_order(run, sandbox, inbox):
+    tables = sandbox.empty_tables(["first", "low", "unmatched"], MESSAGE_SCHEMA)
+    inbox.deliver(messages("1", "2", "x"))
+    destinations = " ".join(f"{name}={table}" for name, table in tables.items())
+    conditions = "first=message_id=1 low=mark<4"
+    run(f"split --feed {inbox.folder} --when {conditions} --to {destinations} --checkpoint {sandbox.checkpoint}")
+    stored = sandbox.read_branches(tables).select("route", "payload")
+    assert bag(stored) == bag([("first", "1"), ("low", "2"), ("unmatched", "x")])
+
+
+def test_compact_names_folders_that_a_resumed_stream_can_do_without(run, spark, inbox, scale, tmp_path, capsys):
+    live = f"--table latest --folder {tmp_path}/live"
+    for number, mark in enumerate("1243"):
+        inbox.deliver(messages(mark, first_id=number % 3))
+        run(f"watch {live} --feed {inbox.folder} --scale {scale}")
+        run(f"compact {live}")
+        superseded = capsys.readouterr().out.split()
+        for folder in superseded:
+            shutil.rmtree(folder)
+    assert superseded
+    run(f"export {live} --output {tmp_path}/out")
+    assert bag(spark.read.parquet(f"{tmp_path}/out").select("mark")) == bag([4])
+
+
 def test_a_watched_table_can_be_exported(run, spark, odd_dir, tmp_path):
     watch = f"watch --table latest --feed {odd_dir}/grade_messages.parquet --folder {tmp_path}/live"
     with pytest.raises(SystemExit, match="needs --scale"):

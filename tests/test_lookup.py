@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from markroute.operators.lookup import (
     MOST_INLINE_ENTRIES,
     InvalidLookupError,
+    StoredLookup,
     inline_lookup,
     lookup_enrich,
     lookup_entries,
@@ -72,6 +73,17 @@ def test_a_lookup_does_not_follow_its_table(spark, sandbox, scale_of):
     assert bag(lookup_replace(marks(spark, 1, 2), lookup, "mark")) == bag(["one", None])
 
 
+def test_a_few_long_labels_are_not_compiled_into_the_plan(spark):
+    lookup = load_scale(spark, frame(spark, [(1, "x" * 100_000)], SCALE_SCHEMA))
+    assert isinstance(lookup, StoredLookup)
+    assert bag(lookup_replace(marks(spark, 1), lookup, "mark")) == bag(["x" * 100_000])
+
+
+def test_a_lookup_does_not_shadow_a_column(spark):
+    with pytest.raises(ValueError, match="already have"):
+        lookup_enrich(marks(spark, 1), inline_lookup({1: 2}, "key int, mark int"), "mark")
+
+
 def test_an_empty_lookup_misses_every_key(spark):
     for lookup in (inline_lookup({}, "mark int, word string"), load_scale(spark, frame(spark, [], SCALE_SCHEMA))):
         assert bag(lookup_replace(marks(spark, 1, None), lookup, "mark")) == bag([None, None])

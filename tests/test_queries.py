@@ -2,8 +2,10 @@
 
 import pytest
 
+from markroute.operators.lookup import InvalidLookupError
 from markroute.queries import batches, live_tables, lookups, reports, steps, streams
-from tests.support import assert_matches_sql
+from tests.odd_data import odd_tables
+from tests.support import assert_matches_sql, write_tables
 
 SQL_OF_QUERY = {
     steps.scanned_cards: steps.SCANNED_CARDS_SQL,
@@ -85,3 +87,11 @@ def test_query_matches_its_sql(spark, request, query, tables):
 @pytest.mark.parametrize("query", PLANNED_BY_SIZE)
 def test_query_matches_its_sql_when_planned_for_large_input(spark, odd_dir, as_if_large, query):
     assert_matches_sql(query(spark, odd_dir), SQL_OF_QUERY[query], odd_dir)
+
+
+def test_a_mark_too_wide_for_any_message_stops_a_load_but_not_a_report(spark, tmp_path):
+    tables = odd_tables()
+    folder = write_tables(tmp_path, tables | {"mark_scale": [*tables["mark_scale"], (2**32 + 2, "Not the mark 2")]})
+    with pytest.raises(InvalidLookupError, match="key_overflow"):
+        streams.stream_route_append(spark, folder)
+    assert_matches_sql(reports.low_branch_follow_up(spark, folder), reports.FOLLOW_UP_LIST_SQL, folder)

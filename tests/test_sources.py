@@ -56,7 +56,7 @@ def test_the_archive_holds_every_delivery_unchanged_across_restarts(spark, inbox
     archived = read_archive(spark, f"{tmp_path}/archive")
     assert bag(archived) == bag((*row, row[1].date()) for row in deliveries)
     assert (tmp_path / "archive" / "publish_day=2025-03-14").is_dir()
-    assert bag(drain(open_feed(spark, f"{tmp_path}/archive")).drop("publish_day")) == bag(deliveries)
+    assert bag(drain(open_feed(spark, f"{tmp_path}/archive"))) == bag(deliveries)
 
 
 def test_a_file_written_long_ago_is_read_when_it_arrives(spark, inbox, tmp_path):

@@ -12,6 +12,7 @@ from markroute.plans.grades import (
     HIGH,
     ID_AND_LABEL,
     INVALID,
+    LABEL_ONLY,
     LOW,
     UNMATCHED,
     load_scale,
@@ -84,6 +85,13 @@ def test_each_grade_is_logged_once_and_stored_by_its_label(spark, sandbox, inbox
     assert logged() == sorted(f'The customer was "{SCALE[mark]}" {face}' for mark, face in faces.items())
 
 
+def test_a_stream_that_logs_a_sample_stores_every_grade(sandbox, inbox, scale, tables, logged):
+    inbox.deliver(messages("1", "5"))
+    start_routing(inbox.stream(), scale, tables, sandbox.checkpoint, log_rates={LOW: 1, HIGH: 0}).awaitTermination()
+    assert bag(sandbox.read_branches(tables)) == labels(1, 5)
+    assert logged() == ['The customer was "Dissatisfied" :(']
+
+
 def test_the_other_messages_are_kept_whole_if_they_have_tables(sandbox, inbox, scale, tables):
     deliveries = messages("1", "6", "x", None)
     inbox.deliver(deliveries)
@@ -185,6 +193,12 @@ def test_replaying_dead_letters_twice_stores_them_once(spark, sandbox, scale):
     assert bag(stored) == bag([(LOW, " 2", 2), (HIGH, '"4.0"', 4), (UNMATCHED, "6\n", 6), (INVALID, "x", None)])
 
 
+def test_repaired_messages_can_join_the_usual_destinations(spark, sandbox, scale, tables):
+    destinations = {name: Destination(table, LABEL_ONLY) for name, table in tables.items()}
+    replay_dead_letters(message_frame(spark, messages(" 2", "5.0", "5") * 2), scale, destinations)
+    assert bag(sandbox.read_branches(tables)) == labels(2, 5)
+
+
 def test_an_edit_of_the_scale_waits_for_a_restart(spark, sandbox, inbox, scale, tables):
     scale_table = sandbox.table_of(spark.read.parquet(scale))
     query = start_routing(inbox.stream(), scale_table, tables, sandbox.checkpoint, log=False, every="10 milliseconds")
@@ -212,7 +226,8 @@ def test_a_refreshing_lookup_follows_good_edits_on_its_timer(spark, sandbox, inb
         (60, "(1, 'Second')", "Second", 2, False),
         (120, "(1, 'Second')", "Second", 2, False),
         (180, "(1, 'Repeated'), (1, 'key')", "Second", 2, True),
-        (240, "(1, 'Third')", "Third", 3, False),
+        (240, "(1, 'Emptied') LIMIT 0", "Second", 2, True),
+        (300, "(1, 'Third')", "Third", 3, False),
     ]
     for now, entries, label, version, is_refused in steps:
         spark.sql(f"INSERT OVERWRITE {scale_table} VALUES {entries}")

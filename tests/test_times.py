@@ -1,11 +1,11 @@
 """Time arithmetic is exact and does not depend on the session's time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from markroute.functions.times import floor_time, micros_between, within
+from markroute.functions.times import day_overlaps, floor_time, micros_between, within
 from tests.support import bag, frame
 
 SKIPPED_IN_SESSION_ZONE = datetime(2025, 3, 9, 2, 45)
@@ -41,3 +41,10 @@ def test_a_range_includes_its_start_and_not_its_end(moments):
     assert bag(moments.where(within(moments.at, bound, None))) == bag([SKIPPED_IN_SESSION_ZONE, datetime.max])
     assert moments.where(within(moments.at, None, bound)).count() == 2
     assert moments.where(within(moments.at, None, None)).count() == 4
+
+
+@pytest.mark.parametrize("end, last_day", [(datetime(2025, 3, 10), 9), (datetime(2025, 3, 10, 0, 0, 0, 1), 10)])
+def test_a_range_overlaps_the_days_that_hold_any_of_its_times(spark, end, last_day):
+    days = frame(spark, [(date(2025, 3, day),) for day in range(7, 13)], "day date")
+    overlapping = days.where(day_overlaps(days.day, datetime(2025, 3, 8, 23, 59), end))
+    assert bag(overlapping) == bag(date(2025, 3, day) for day in range(8, last_day + 1))
