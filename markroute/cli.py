@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from markroute.operators.lookup import InvalidLookupError
+from markroute.operators.columns import parse_keys
+from markroute.operators.lookup import InvalidLookupError, lookup_entries
 from markroute.plans import routing
 from markroute.plans.audits import compare_with_feed
 from markroute.plans.decoding import decode_marks
@@ -28,6 +29,7 @@ from markroute.sinks.destinations import Destination, ExactlyOnceDestination
 from markroute.sources.feeds import file_stream, open_feed
 from markroute.sources.schemas import TABLE_SCHEMAS
 from markroute.sources.tables import table_scan
+from markroute.storage import cached
 from markroute.streaming.alerts import LowShareAlerts
 from markroute.streaming.archive import start_archive
 from markroute.streaming.counts import HotKeys, HourlyRouteCounts
@@ -161,6 +163,21 @@ def compact(spark, table, folder):
             print(path)
 
 
+def parse(spark, messages, output=None, strict=False):
+    """Turn the bodies of stored messages into marks, saying why a body gives none."""
+    _deliver(parse_keys(table_scan(spark, messages), strict=strict), output)
+
+
+def entries(spark, scale, output=None, strict=False):
+    """Turn a raw scale table into lookup entries, flagging the rows that cannot be entries."""
+    _deliver(lookup_entries(table_scan(spark, scale), "mark", "satisfaction", strict=strict), output)
+
+
+def preview(spark, messages, scale, invalid=None, output=None, strict=False):
+    """Label, route and log stored messages without touching the low and high destinations."""
+    _deliver(routing.route_messages(table_scan(spark, messages), scale, strict=strict, invalid_table=invalid), output)
+
+
 def backfill(spark, marks, scale, low, high):
     """Append the labels of stored integer marks to the two destinations."""
     routing.backfill(table_scan(spark, marks), scale, low, high)
@@ -217,7 +234,10 @@ def report(spark, name, data, output=None):
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
-    else:
+        return
+    # Every row is computed although few are shown, so that a strict job checks them all.
+    with cached(rows):
+        print(f"{rows.count()} rows")
         rows.show(truncate=40)
 
 
@@ -229,7 +249,9 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 STREAMING_JOBS = (decode_stream, route, route_distinct, fan_out, split, segment, archive, watch)
-BATCH_JOBS = (decode, backfill, merge, replay, reconcile, relabel, upsert, train, score, report, export, compact)
+LOADING_JOBS = (backfill, merge, replay, relabel, upsert, train, compact)
+READING_JOBS = (decode, parse, entries, preview, reconcile, score, report, export)
+JOBS = (*STREAMING_JOBS, *LOADING_JOBS, *READING_JOBS)
 
 OPTIONS = {
     "checkpoint": {"help": "folder in which the stream saves its progress"},
@@ -250,7 +272,7 @@ OPTIONS = {
     "model": {"help": "folder of the model"},
     "name": {"choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"},
     "outlets": {"help": "table of outlets"},
-    "output": {"help": "Parquet folder for the result"},
+    "output": {"help": "Parquet folder in which to keep the result"},
     "quiet": {"action": "store_true", "help": "log no line per message"},
     "refresh_minutes": {"type": float, "help": "reload the scale this often instead of once per run"},
     "respondents": {"help": "table of accounts"},
@@ -260,7 +282,7 @@ OPTIONS = {
     "run_number": {"type": int, "help": "stored with each row that this run inserts"},
     "scale": {"help": "table from mark to satisfaction"},
     "start": {"type": datetime.fromisoformat, "help": "publish time from which to read; UTC unless it has an offset"},
-    "strict": {"action": "store_true", "help": "stop at the first bad message"},
+    "strict": {"action": "store_true", "help": "stop at the first bad row"},
     "table": {"choices": LIVE_TABLES},
     "to": {"type": _pair, "nargs": "+", "metavar": "ROUTE=TABLE", "help": "the existing table of each route"},
     "unmatched": {"help": "existing table for integers off the scale"},
@@ -275,7 +297,7 @@ def build_parser() -> argparse.ArgumentParser:
         description="Parse, enrich and route grade messages. A table is a catalog name, or a path with a slash.",
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (*STREAMING_JOBS, *BATCH_JOBS):
+    for job in JOBS:
         _add_options(commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__), job)
     return parser
 

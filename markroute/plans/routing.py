@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +70,11 @@ def backfill(marks: DataFrame, scale: Scale, low_table: str, high_table: str) ->
     routed = route(lookup_enrich(marks.select("mark"), labels, "mark"), conditions)
     destinations = grade_destinations({LOW: low_table, HIGH: high_table}, marks)
     check_destinations(routed, destinations)
-    writes = [partial(destinations[name].write, routed.where(conditions[name]), Load()) for name in destinations]
-    run_together(marks.sparkSession, writes)
+
+    def write(name: str) -> None:
+        destinations[name].write(routed.where(conditions[name]), Load())
+
+    run_together(marks.sparkSession, write, destinations)
 
 
 def merge_time_range(
@@ -104,7 +106,7 @@ def merge_time_range(
         new = unseen(branch(graded, name), stored, "message_id").hint("rebalance", "publish_day")
         tables[name].append(lookup_replace(new, labels, "mark").withColumn("run_number", F.lit(run_number)))
 
-    run_together(spark, [partial(insert, name) for name in tables])
+    run_together(spark, insert, tables)
 
 
 def _published_within(rows: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

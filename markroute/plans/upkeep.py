@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,7 @@ from markroute.operators.lookup import lookup_enrich, lookup_view
 from markroute.operators.ranking import latest_per_key
 from markroute.operators.slices import with_next
 from markroute.session import run_together
+from markroute.sinks.append import check_separate
 from markroute.sinks.merge import MergeTable
 from markroute.sinks.rewrite import check_replaceable, replace_rows
 from markroute.sources.tables import table_scan
@@ -47,9 +47,8 @@ def relabel_tables(tables: Sequence[str], scale: DataFrame, edits: DataFrame, *,
     for table in tables:
         rows = lookup_enrich(table_scan(scale.sparkSession, table), changes, "mark")
         restated[table] = rows.withColumn("mark", F.coalesce("new_label", "mark")).drop("new_label")
-        check_replaceable(restated[table], table)
-    rewrites = [partial(replace_rows, rows, table, revision=revision) for table, rows in restated.items()]
-    run_together(scale.sparkSession, rewrites)
+    check_separate({table: check_replaceable(rows, table) for table, rows in restated.items()})
+    run_together(scale.sparkSession, lambda table: replace_rows(restated[table], table, revision=revision), restated)
 
 
 class SegmentLookup:

@@ -65,12 +65,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run independent Spark actions side by side, so that one's last tasks and commit leave no core idle.
+def run_together(spark: SparkSession, action: Callable[[str], object], names: Iterable[str]) -> None:
+    """Run a Spark action for each name, side by side, so that one's last tasks and commit leave no core idle.
 
     All have ended when this returns or raises. They join the caller's job group, so stopping a stream stops them.
     """
     with ThreadPoolExecutor(_MOST_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(inheritable_thread_target(spark)(action), name) for name in names]
     for action in running:
         action.result()

@@ -58,7 +58,8 @@ class ExactlyOnceDestination(Destination):
     """Stores every row of a stream once, also when a micro-batch is replayed. Repeats in the input are kept.
 
     The table has two more columns, ``writer_id string`` and ``batch_id bigint``, from which a replay learns
-    what the failed attempt stored. ``key`` is a stored column, never null, that is equal only in copies.
+    what the failed attempt stored; partitioning by them spares a start the search of a large table.
+    ``key`` is a stored column, never null, that is equal only in copies.
     """
 
     def __init__(self, table: str, columns: StoredColumns, key: str = "message_id"):

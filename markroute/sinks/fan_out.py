@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ from markroute.storage import cached
 
 Destinations = Mapping[str, Destination]
 
+# A small branch is written by few tasks, or every batch would leave it one tiny file per input partition.
+_LEAST_ROWS_PER_TASK = 250_000
+
 
 def check_destinations(routed: DataFrame, destinations: Destinations) -> None:
     """Raise ``DestinationError`` if any destination is missing, does not fit, or shares its table with another."""
@@ -37,8 +40,12 @@ def write_branches(routed: DataFrame, destinations: Destinations, load: Load) ->
     route = F.col("route")
     with cached(routed.where(route.isin(*destinations)).select(source_columns(destinations))) as rows:
         sizes = dict(rows.groupBy("route").count().collect())
-        writes = [partial(destinations[name].write, rows.where(route == name), load) for name in sizes]
-        run_together(rows.sparkSession, writes)
+
+        def write(name: str) -> None:
+            n_tasks = math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)
+            destinations[name].write(rows.where(route == name).coalesce(n_tasks), load)
+
+        run_together(rows.sparkSession, write, sizes)
     return {name: sizes.get(name, 0) for name in destinations}
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from markroute.session import shuffle_partitions
 from markroute.sources.schemas import MESSAGE_SCHEMA
 from markroute.storage import is_file
 
-BATCH_BYTES_PER_CORE = 128 * 2**20
+BATCH_BYTES_PER_TASK = 128 * 2**20
 MESSAGE_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
 
@@ -22,7 +23,8 @@ def file_stream(spark: SparkSession, path: str, schema: str, *, format: str = "p
     """
     options = {name.lower(): value for name, value in options.items()}
     if "maxfilespertrigger" not in options:
-        options.setdefault("maxbytespertrigger", str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism))
+        n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        options.setdefault("maxbytespertrigger", str(BATCH_BYTES_PER_TASK * n_tasks))
     # Left alone, Spark skips a file that was written over a week before the newest one, however late it arrives.
     options.setdefault("maxfileage", "36500d")
     if is_file(spark, path):

@@ -8,9 +8,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import markroute
-from markroute.cli import BATCH_JOBS, STREAMING_JOBS, build_parser, run_job
+from markroute.cli import JOBS, build_parser, run_job
 from markroute.plans.grades import EXACTLY_ONCE_SCHEMA, HIGH, LOW
 from markroute.plans.routing import MERGED_SCHEMA
 from markroute.queries import live_tables, lookups, reports
@@ -45,7 +46,7 @@ def test_a_text_feed_is_routed_and_logged_by_a_process_of_its_own(tmp_path, scal
     assert bag(pq.read_table(tmp_path / "high")["mark"].to_pylist()) == bag(["earlier", "Happy", "Happy"])
 
 
-@pytest.mark.parametrize("job", [*STREAMING_JOBS, *BATCH_JOBS])
+@pytest.mark.parametrize("job", JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):
         build_parser().parse_args([job.__name__.replace("_", "-"), "--help"])
@@ -57,6 +58,21 @@ def test_decode_takes_literal_marks(run, logged):
     assert logged() == ["This is the output: null", "This is the output: two", "This is the output: two"]
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "parse --messages {0}/grade_messages.parquet",
+        "entries --scale {0}/outlet_scales.parquet",
+        "preview --messages {0}/grade_messages.parquet --scale {0}/mark_scale.parquet",
+    ],
+)
+def test_an_inspection_shows_rows_or_stops_if_strict(run, odd_dir, command, capsys):
+    run(command.format(odd_dir))
+    assert "only showing top 20 rows" in capsys.readouterr().out
+    with pytest.raises(SparkRuntimeException, match="USER_RAISED"):
+        run(command.format(odd_dir) + " --strict")
+
+
 def test_route_can_deliver_exactly_once_from_a_refreshed_scale(run, sandbox, inbox, scale):
     tables = sandbox.empty_tables([LOW, HIGH], EXACTLY_ONCE_SCHEMA)
     inbox.deliver(messages("3", "5"))
