@@ -21,7 +21,7 @@ from markroute.plans.audits import compare_with_feed
 from markroute.plans.decoding import decode_marks
 from markroute.plans.grades import HIGH, ID_AND_LABEL, INVALID, LOW, UNMATCHED, load_scale
 from markroute.plans.risk import LowMarkModel
-from markroute.plans.upkeep import SegmentLookup, relabel_tables
+from markroute.plans.upkeep import SegmentLookup, move_misrouted, relabel_tables
 from markroute.queries import estimates, lookups, reports
 from markroute.session import build_session
 from markroute.sinks.append import DestinationError
@@ -205,6 +205,11 @@ def relabel(spark, scale, edits, low, high, revision):
     relabel_tables([low, high], table_scan(spark, scale), table_scan(spark, edits), revision=revision)
 
 
+def reroute(spark, scale, low, high, revision):
+    """Move the stored rows whose label belongs to the other destination."""
+    move_misrouted(low, high, table_scan(spark, scale), revision=revision)
+
+
 def upsert(spark, folder, respondents=None, edits=None, output=None):
     """Merge the register, a load of its edits, or both into the stored segment lookup."""
     segments = SegmentLookup(spark, folder)
@@ -249,7 +254,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 STREAMING_JOBS = (decode_stream, route, route_distinct, fan_out, split, segment, archive, watch)
-LOADING_JOBS = (backfill, merge, replay, relabel, upsert, train, compact)
+LOADING_JOBS = (backfill, merge, replay, relabel, reroute, upsert, train, compact)
 READING_JOBS = (decode, parse, entries, preview, reconcile, score, report, export)
 JOBS = (*STREAMING_JOBS, *LOADING_JOBS, *READING_JOBS)
 
@@ -276,7 +281,7 @@ OPTIONS = {
     "quiet": {"action": "store_true", "help": "log no line per message"},
     "refresh_minutes": {"type": float, "help": "reload the scale this often instead of once per run"},
     "respondents": {"help": "table of accounts"},
-    "revision": {"help": "name of this rewording; tables that already have it are skipped"},
+    "revision": {"help": "name of this change; a repeat with the same name only finishes what is left"},
     "rule_set": {"help": "the set of rules to apply (default: %(default)s)"},
     "rules": {"help": "table of routing rules"},
     "run_number": {"type": int, "help": "stored with each row that this run inserts"},

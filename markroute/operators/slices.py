@@ -82,12 +82,13 @@ def plan_slices(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
 def _limits(probes: DataFrame) -> DataFrame:
     """Per slice of a hot group: its number, where it begins, and where the slice one stride further begins."""
-    in_order = Window.partitionBy("_group").orderBy("_position")
-    ranked = probes.withColumn("_rank", F.row_number().over(in_order) - 1)
+    group = Window.partitionBy("_group")
+    ranked = probes.withColumn("_rank", F.row_number().over(group.orderBy("_position")) - 1)
+    in_order = group.orderBy("_rank")
     starts = ranked.where(f"_rank % {_PROBES_PER_SLICE} = 0").select(
         "_group",
         (F.row_number().over(in_order) - 1).alias("_number"),
-        (F.count("*").over(Window.partitionBy("_group")) - 1).cast("int").alias("_last"),
+        (F.count("*").over(group) - 1).cast("int").alias("_last"),
         F.when(F.col("_rank") > 0, F.col("_position")).alias("_from"),
         *(F.lead("_position", stride).over(in_order).alias(f"_until_{stride}") for stride in _STRIDES),
     )
@@ -119,7 +120,7 @@ def count_before(rows: DataFrame, group: Sequence[str], order: Sequence[str], **
 def with_next(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
     """Add, as ``name``, the next higher value of the column ``order`` in the row's group, where it is unique.
 
-    The last row of a slice is followed by the first row of the next slice that has any.
+    The last row of a slice is followed by the first row of the next slice that has any. No group key may be null.
     """
     slicing = plan_slices(rows, group, [order])
     sliced = slicing.assign(rows)

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markroute.operators.joins import join_unique
+from markroute.operators.joins import join_unique, measure
 from markroute.plans.grades import grades, once_per_message
 from markroute.storage import cached, materialize_with_totals
 
@@ -26,12 +26,20 @@ FEATURES = ("channel", "outlet_id", "respondent_id")
 _LARGEST_LOG_ODDS = 12.0
 
 
+class Effects:
+    """The saved effects of one feature. They are measured once, as every later step joins them."""
+
+    def __init__(self, table: DataFrame):
+        self.table = table
+        self.size = measure(table)
+
+
 @dataclass(frozen=True)
 class LowMarkModel:
     """A model saved in a folder: one Parquet table of effects per feature, and the base, which is written last."""
 
     base: float
-    effects: dict[str, DataFrame]
+    effects: dict[str, Effects]
 
     @classmethod
     def train(
@@ -49,14 +57,14 @@ class LowMarkModel:
         }
         for key in FEATURES:
             evidence = _unexplained(model._with_probability(examples, examples), key)
-            model.effects[key] = _fit(evidence, key, peer_groups.get(key), ridge, f"{path}/{key}")
+            model.effects[key] = Effects(_fit(evidence, key, peer_groups.get(key), ridge, f"{path}/{key}"))
         _save(messages.sparkSession.range(0, 1, 1, 1).select(F.lit(model.base).alias("log_odds")), f"{path}/base")
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LowMarkModel:
         base = spark.read.parquet(f"{path}/base").first().log_odds
-        return cls(base, {key: spark.read.parquet(f"{path}/{key}") for key in FEATURES})
+        return cls(base, {key: Effects(spark.read.parquet(f"{path}/{key}")) for key in FEATURES})
 
     def score(self, messages: DataFrame) -> DataFrame:
         """One row per ``message_id`` with its probability ``p_low``. Null and unknown keys have no effect."""
@@ -66,7 +74,8 @@ class LowMarkModel:
     def _with_probability(self, rows: DataFrame, traffic: DataFrame) -> DataFrame:
         log_odds = F.lit(self.base)
         for key, effects in self.effects.items():
-            rows = join_unique(rows, effects.withColumnRenamed("effect", f"{key}_effect"), [key], traffic=traffic)
+            named = effects.table.withColumnRenamed("effect", f"{key}_effect")
+            rows = join_unique(rows, named, [key], size=effects.size, traffic=traffic)
             log_odds += F.zeroifnull(f"{key}_effect")
         bounded = F.least(F.greatest(log_odds, F.lit(-_LARGEST_LOG_ODDS)), F.lit(_LARGEST_LOG_ODDS))
         return rows.withColumn("p_low", 1 / (1 + F.exp(-bounded)))

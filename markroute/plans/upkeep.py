@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markroute.operators.chains import follow_links
@@ -12,10 +12,11 @@ from markroute.operators.joins import join_unique
 from markroute.operators.lookup import lookup_enrich, lookup_view
 from markroute.operators.ranking import latest_per_key
 from markroute.operators.slices import with_next
+from markroute.plans.grades import HIGH, LOW, route_marks
 from markroute.session import run_together
 from markroute.sinks.append import check_separate
 from markroute.sinks.merge import MergeTable
-from markroute.sinks.rewrite import check_replaceable, replace_rows
+from markroute.sinks.rewrite import check_replaceable, replace_rows, revision_of
 from markroute.sources.tables import table_scan
 
 # Edits take effect by their time; the order of entry only breaks ties.
@@ -51,6 +52,29 @@ def relabel_tables(tables: Sequence[str], scale: DataFrame, edits: DataFrame, *,
     run_together(scale.sparkSession, lambda table: replace_rows(restated[table], table, revision=revision), restated)
 
 
+def move_misrouted(low_table: str, high_table: str, scale: DataFrame, *, revision: str) -> None:
+    """Move the rows whose label belongs to the other branch into that branch's catalog table.
+
+    Two tables cannot switch at once, so a row is added to its new table before it leaves the old one, and
+    is never missing from both. A repeat with the same ``revision`` finishes a stopped move and doubles nothing.
+    """
+    spark = scale.sparkSession
+    homes = lookup_view(route_marks(marks_by_label(scale)).selectExpr("satisfaction", "route AS _home"), "satisfaction")
+
+    def rows_of(table: str, is_wanted: Column) -> DataFrame:
+        return lookup_enrich(table_scan(spark, table), homes, "mark").where(is_wanted).drop("_home")
+
+    is_low, is_high = (F.col("_home").eqNullSafe(name) for name in (LOW, HIGH))
+    high_rows = table_scan(spark, high_table)
+    found = {LOW: check_replaceable(high_rows, low_table), HIGH: check_replaceable(high_rows, high_table)}
+    check_separate(found)
+    if revision_of(found[HIGH]) == revision:
+        return
+    replace_rows(high_rows.unionByName(rows_of(low_table, is_high)), high_table, revision=f"{revision}_begun")
+    replace_rows(rows_of(low_table, ~is_high).unionByName(rows_of(high_table, is_low)), low_table, revision=revision)
+    replace_rows(rows_of(high_table, ~is_low), high_table, revision=revision)
+
+
 class SegmentLookup:
     """The stored lookup from respondent to segment, kept current from edits that may come late or twice.
 

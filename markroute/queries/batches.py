@@ -20,7 +20,7 @@ from markroute.plans.routing import (
     replay_dead_letters,
     route_messages,
 )
-from markroute.plans.upkeep import relabel_tables
+from markroute.plans.upkeep import move_misrouted, relabel_tables
 from markroute.queries.dataset import Sandbox, read_table, read_tables, read_usable_scale
 from markroute.queries.shared_sql import (
     ROUTE_OF_MARK,
@@ -141,3 +141,19 @@ rewordings AS (
 SELECT route, coalesce(new_label, s.mark) AS mark, count(*) AS n_rows
 FROM stored_labels s LEFT JOIN meanings ON s.mark = old_label LEFT JOIN rewordings USING (scale_mark)
 GROUP BY 1, 2"""
+
+
+def sink_move_misrouted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the rows that lie in the wrong destination to the right one, in copies, and count each stored label."""
+    with Sandbox(spark) as sandbox:
+        tables = {name: sandbox.table_of(read_table(spark, data_dir, name)) for name in (LOW, HIGH)}
+        move_misrouted(tables[LOW], tables[HIGH], read_table(spark, data_dir, "mark_scale"), revision="moved")
+        return count_stored_labels({name: sandbox.read(table) for name, table in tables.items()})
+
+
+MOVED_LABEL_COUNTS_SQL = f"""
+WITH {STORED_LABELS},
+meanings AS (SELECT satisfaction, min(mark) AS mark FROM mark_scale GROUP BY ALL),
+homes AS (SELECT satisfaction, {ROUTE_OF_MARK} AS home FROM meanings WHERE mark BETWEEN 1 AND 5)
+SELECT coalesce(home, route) AS route, mark, count(*) AS n_rows
+FROM stored_labels LEFT JOIN homes ON mark = satisfaction GROUP BY 1, 2"""

@@ -1,21 +1,30 @@
-"""Finding the day partitions that a load concerns, so that the others need not be read. Days are given as text."""
+"""Filing rows by day, and finding the days that a load concerns so that the others need not be read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MOST_LISTED_DAYS = 2000
 
 
+def filing_day(moment: Column) -> Column:
+    """The day under which to file a time from a sender's clock.
+
+    Times from before or after this century share its first or last day, so broken clocks cannot give every
+    row a partition of its own. Later times never get an earlier day.
+    """
+    return F.least(F.greatest(moment.cast("date"), F.expr("DATE '2000-01-01'")), F.expr("DATE '2099-12-31'"))
+
+
 def list_days(days: DataFrame) -> list[str | None] | None:
-    """The distinct values of a single date column, or None if they are so many that all days should be read."""
+    """The distinct values of a single date column as text, or None if they are so many that all should be read."""
     listed = days.toDF("day").distinct().select(F.col("day").cast("string")).take(_MOST_LISTED_DAYS + 1)
     return [row[0] for row in listed] if len(listed) <= _MOST_LISTED_DAYS else None
 
 
 def earliest_day(rows: DataFrame, column: str) -> str | None:
-    """The day of the earliest date or time in a column, or None if it holds none."""
+    """The day of the earliest date or time in a column as text, or None if it holds none."""
     return rows.agg(F.min(column).cast("date").cast("string")).first()[0]
 
 

@@ -21,6 +21,11 @@ def check_replaceable(rows: DataFrame, table: str) -> CatalogTable:
     return found
 
 
+def revision_of(table: CatalogTable) -> str | None:
+    """The revision under which the table's rows were last replaced."""
+    return _REVISED_LOCATION.fullmatch(table.location)["revision"]
+
+
 def replace_rows(rows: DataFrame, table: str, *, revision: str | None = None) -> None:
     """Write rows to a new folder beside the table's, then point the table at that folder.
 
@@ -31,10 +36,10 @@ def replace_rows(rows: DataFrame, table: str, *, revision: str | None = None) ->
     if revision is not None and not re.fullmatch(r"\w+", revision, re.ASCII):
         raise ValueError(f"The revision {revision!r} may hold only letters, digits and underscores.")
     found = check_replaceable(rows, table)
-    current = _REVISED_LOCATION.fullmatch(found.location)
-    if revision is not None and current["revision"] == revision:
+    if revision is not None and revision_of(found) == revision:
         return
-    location = f"{current['origin']}.rev-{revision or uuid.uuid4().hex[:8]}-{uuid.uuid4().hex[:12]}"
+    origin = _REVISED_LOCATION.fullmatch(found.location)["origin"]
+    location = f"{origin}.rev-{revision or uuid.uuid4().hex[:8]}-{uuid.uuid4().hex[:12]}"
     rows.write.save(location, format=found.format)
     spark = rows.sparkSession
     spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", {"table": table, "location": location})

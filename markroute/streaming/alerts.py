@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from markroute.functions.times import floor_time
 from markroute.operators.joins import join_unique
 from markroute.plans.grades import grades
+from markroute.sinks.days import filing_day
 from markroute.storage import cached
 from markroute.streaming.live import LiveTable, admit_new_messages
 
@@ -68,7 +69,7 @@ class LowShareAlerts(LiveTable):
 
     def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
         graded = grades(feed.dropna(subset=["outlet_id", "graded_at"]))
-        columns = ["message_id", "outlet_id", "graded_at", "is_low", F.col("graded_at").cast("date").alias("day")]
+        columns = ["message_id", "outlet_id", "graded_at", "is_low", filing_day(F.col("graded_at")).alias("day")]
         return self._start(graded.select(columns), self._update, every)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,7 +88,7 @@ class LowShareAlerts(LiveTable):
     def _alerts_among(self, per_slide: DataFrame) -> DataFrame:
         n_grades, n_low = F.col("n_grades"), F.col("n_low")
         is_alert = (n_grades >= self._min_grades) & (100 * n_low >= self._min_low_percent * n_grades)
-        return count_per_window(per_slide).where(is_alert).withColumn("day", F.col("window_start").cast("date"))
+        return count_per_window(per_slide).where(is_alert).withColumn("day", filing_day(F.col("window_start")))
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("day")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from markroute.functions.times import floor_time
 from markroute.plans.grades import grades, publish_day
+from markroute.sinks.days import filing_day
 from markroute.streaming.live import LiveTable, admit_new_messages
 
 _VISITOR = ["respondent_id", "outlet_id"]
@@ -83,13 +84,13 @@ class GradingSessions(LiveTable):
         fresh = admit_new_messages(self._seen, batch, batch_id)
         one_day = timedelta(days=1)
         reach = fresh.select(
-            (F.col("graded_at") - F.lit(one_day + self._gap)).cast("date").alias("earliest"),
-            (F.col("graded_at") + F.lit(self._gap)).cast("date").alias("latest"),
+            filing_day(F.col("graded_at") - F.lit(one_day + self._gap)).alias("earliest"),
+            filing_day(F.col("graded_at") + F.lit(self._gap)).alias("latest"),
         ).distinct()
         days = reach.select(F.explode(F.array_append(F.sequence("earliest", "latest"), F.lit(None).cast("date"))))
         reopened = self._sessions.read(days=days, matching=fresh.select(_VISITOR).distinct(), before=batch_id)
 
-        day = F.when(F.col("last_at") - F.col("first_at") <= F.lit(one_day), F.col("first_at").cast("date"))
+        day = F.when(F.col("last_at") - F.col("first_at") <= F.lit(one_day), filing_day(F.col("first_at")))
         self._sessions.replace(reopened, merge_sessions(fresh, self._gap, reopened).withColumn("day", day), batch_id)
 
     def read(self) -> DataFrame:

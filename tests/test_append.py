@@ -1,5 +1,6 @@
 """Appending to existing tables, fanning out to several, and replacing a table's rows."""
 
+import contextlib
 import shutil
 from pathlib import Path
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from markroute.plans.upkeep import relabel_tables
+from markroute.plans import upkeep
 from markroute.sinks.append import DestinationError, append_existing, open_table
 from markroute.sinks.destinations import Destination, DistinctDestination, ExactlyOnceDestination, Load
 from markroute.sinks.fan_out import routed_append
@@ -163,6 +164,21 @@ def test_relabelling_again_after_a_stop_restates_no_table_twice(spark, sandbox):
     scale = frame(spark, [(1, "bad"), (2, "poor")], "mark bigint, satisfaction string")
     edits = frame(spark, [(1, START, 1, "poor"), (2, START, 2, "fair")], TABLE_SCHEMAS["scale_edits"])
     tables = [sandbox.table_of(frame(spark, [("bad",), ("poor",), (None,)], "mark string")) for _ in range(2)]
-    relabel_tables(tables[:1], scale, edits, revision="spring")
-    relabel_tables(tables, scale, edits, revision="spring")
+    upkeep.relabel_tables(tables[:1], scale, edits, revision="spring")
+    upkeep.relabel_tables(tables, scale, edits, revision="spring")
     assert [bag(table_scan(spark, table)) for table in tables] == [bag(["poor", "fair", None])] * 2
+
+
+@pytest.mark.parametrize("finished_steps", [1, 2, 3])
+def test_a_stopped_move_loses_no_row_and_is_finished_by_a_repeat(spark, sandbox, scale, monkeypatch, finished_steps):
+    stored = [("Neutral",), ("Happy",), ("Happy",), ("No grade",), (None,)]
+    low, high = (sandbox.table_of(frame(spark, stored, "mark string")) for _ in range(2))
+    steps = iter([replace_rows] * finished_steps)
+    with monkeypatch.context() as patch, contextlib.suppress(StopIteration):
+        patch.setattr(upkeep, "replace_rows", lambda *args, **kwargs: next(steps)(*args, **kwargs))
+        upkeep.move_misrouted(low, high, spark.read.parquet(scale), revision="spring")
+    assert bag(table_scan(spark, low)) + bag(table_scan(spark, high)) >= bag(label for (label,) in stored * 2)
+
+    upkeep.move_misrouted(low, high, spark.read.parquet(scale), revision="spring")
+    assert bag(table_scan(spark, low)) == bag(["Neutral"] * 2 + ["No grade", None])
+    assert bag(table_scan(spark, high)) == bag(["Happy"] * 4 + ["No grade", None])

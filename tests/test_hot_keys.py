@@ -87,6 +87,14 @@ def test_as_of_join_finds_the_version_in_force(spark, either_size):
     assert bag(as_of_join(rows, history, "key", "at")) == bag((*row, *in_force(*row[1:])) for row in asked)
 
 
+def test_versions_reach_across_the_empty_slices_that_copies_leave(spark, as_if_large):
+    copies = spark.range(3000).selectExpr("7 AS key", "if(id < 2900, 10, id) AS at")
+    history = frame(spark, [(7, 1, 1), (7, 2950, 2)], "key int, edited_at bigint, edit_id int")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        in_force = as_of_join(copies.distinct(), history, "key", "at", traffic=copies)
+    assert bag(in_force.select("edit_id")) == bag([1] * 51 + [2] * 50)
+
+
 def test_links_are_followed_to_any_depth_and_loops_are_found(spark, either_size):
     rng = random.Random(3)
     chain = {n: n + 1 for n in range(150)}

@@ -1,7 +1,7 @@
 """A live table equals its SQL over everything delivered so far, however the feed was cut, ordered or interrupted."""
 
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -119,3 +119,16 @@ def test_late_high_grades_withdraw_an_alert(spark, inbox, tmp_path):
     raised = after(alerts, inbox, [message(n, mark, DAY - 1) for n, mark in enumerate("1111115555")])
     assert bag(raised) == bag((1, START + timedelta(hours=hour), 10, 6) for hour in (0, 6, 12, 18))
     assert bag(after(alerts, inbox, [message(10, "4", DAY)])) == bag([(1, START, 10, 6)])
+
+
+@pytest.mark.parametrize("kind", [LowShareAlerts, GradingSessions])
+def test_broken_clocks_share_partitions_and_are_still_told_apart(spark, inbox, tmp_path, kind):
+    rng = random.Random(4)
+    centres = [datetime(2000, 1, 1), datetime(2100, 1, 1)] * 20 + [datetime(1970, 1, day) for day in range(1, 30, 3)]
+    graded_at = [rng.choice(centres) + timedelta(minutes=rng.randint(-2 * DAY, 2 * DAY)) for _ in range(1000)]
+    deliveries = [(n, START, rng.choice("12345"), moment, 1, 1, None) for n, moment in enumerate(graded_at)]
+    live = kind(spark, f"{tmp_path}/live")
+    after(live, inbox, deliveries[:-5])
+    result = after(live, inbox, deliveries[-8:])
+    assert_matches_sql(result, LIVE_TABLES[kind][0], write_tables(tmp_path, {"grade_messages": deliveries}))
+    assert len({folder.name for folder in tmp_path.glob("live/*/*/day=*")}) <= 5

@@ -29,6 +29,7 @@ SQL_OF_QUERY = {
     batches.incremental_route_merge: batches.MESSAGES_BY_FIRST_RUN_SQL,
     batches.dead_letter_replay: batches.REPAIRED_MESSAGES_SQL,
     batches.sink_relabel: batches.RESTATED_LABEL_COUNTS_SQL,
+    batches.sink_move_misrouted: batches.MOVED_LABEL_COUNTS_SQL,
     lookups.lookup_enrich_chained: lookups.ENRICHED_MESSAGES_SQL,
     lookups.lookup_override_fallback: lookups.LABELS_IN_OUTLET_WORDING_SQL,
     lookups.lookup_as_of: lookups.SEGMENTS_WHEN_PUBLISHED_SQL,
