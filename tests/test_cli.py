@@ -15,7 +15,7 @@ from markroute.cli import JOBS, build_parser, run_job
 from markroute.plans.grades import EXACTLY_ONCE_SCHEMA, HIGH, LOW
 from markroute.plans.routing import MERGED_SCHEMA
 from markroute.queries import live_tables, lookups, reports
-from markroute.sources.schemas import MESSAGE_SCHEMA
+from markroute.sources.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
 from tests.support import START, arrow_table, assert_matches_sql, bag, frame, messages
 
 
@@ -126,6 +126,15 @@ def test_compact_names_folders_that_a_resumed_stream_can_do_without(run, spark,
     assert bag(spark.read.parquet(f"{tmp_path}/out").select("mark")) == bag([4])
 
 
+def test_destinations_are_filled_repaired_and_reworded(run, spark, sandbox, scale):
+    low, high = sandbox.table_of(frame(spark, [("Happy",)], "mark string")), sandbox.empty_table("mark string")
+    cards = sandbox.table_of(frame(spark, [(3,), (5,), (6,)], "mark int"))
+    edits = sandbox.table_of(frame(spark, [(1, START, 5, "Delighted")], TABLE_SCHEMAS["scale_edits"]))
+    for job in (f"backfill --marks {cards}", "reroute --revision first", f"relabel --edits {edits} --revision second"):
+        run(f"{job} --scale {scale} --low {low} --high {high}")
+    assert (bag(sandbox.read(low)), bag(sandbox.read(high))) == (bag(["Neutral"]), bag(["Delighted"] * 2))
+
+
 def test_a_watched_table_can_be_exported(run, spark, odd_dir, tmp_path):
     watch = f"watch --table latest --feed {odd_dir}/grade_messages.parquet --folder {tmp_path}/live"
     with pytest.raises(SystemExit, match="needs --scale"):
