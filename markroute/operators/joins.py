@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
+from markroute.functions.names import column_named, unused_name
 from markroute.session import broadcast_limit, rows_per_group, shuffle_partitions
 
 # In a hash table a row costs a header and an index slot, a word per column, and its text.
@@ -63,32 +66,52 @@ def join_unique(
     if rows.isStreaming:
         return rows.join(entries.hint("merge"), on, how)
 
-    n_salts = _SALTS_PER_PARTITION * shuffle_partitions(spark)
+    # Hashing spares the rows a sort, but cannot spill, so each partition of the entries must fit in memory.
+    strategy = "shuffle_hash" if fits_broadcast(spark, size // shuffle_partitions(spark)) else "merge"
+    return join_salted(rows, entries.hint(strategy), on, how, traffic=traffic)
+
+
+def join_salted(
+    rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left", *, traffic: DataFrame | None = None
+) -> DataFrame:
+    """The shuffle join of :func:`join_unique`, for entries that are known to grow with the rows.
+
+    A hot key's rows are dealt over salts in proportion to its traffic, and its entry is copied once per salt.
+    All copies together number a small multiple of the shuffle partitions.
+    """
     # Keys are hashed as the rows' types, so that a narrower or wider key column gives the same hash.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    is_hot = key_hash.isin(_hot_values((rows if traffic is None else traffic).select(key_hash)))
+    keys_by_salts = _keys_by_salts((rows if traffic is None else traffic).select(key_hash))
+    if not keys_by_salts:
+        return rows.join(entries, list(on), how)
+
+    n_salts = F.coalesce(*(F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items()), F.lit(1))
     # Numbers tell rows apart and the partition tells copies apart. Unlike a random salt, both are the same
     # when a lost task runs again.
-    numbers = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *numbers), F.lit(n_salts))
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))
-    # Hashing spares the rows a sort, but cannot spill, so each partition of the entries must fit in memory.
-    strategy = "shuffle_hash" if fits_broadcast(spark, size // shuffle_partitions(spark)) else "merge"
-    return salted.join(copied.hint(strategy), [*on, "_salt"], how).drop("_salt")
+    numbers = [column_named(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)]
+    salt = unused_name("_salt", rows, entries)
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *numbers), n_salts))
+    copied = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*on, salt], how).drop(salt)
 
 
-def _hot_values(values: DataFrame) -> list[int]:
-    """The values of a single column that would overfill a partition. This steers a shuffle, never a result.
+def _keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
+    """The values of a single column that would overfill a partition, by the number of salts that each needs.
 
-    Each holds over a quarter of an even share, so there are at most four for every partition.
+    Each holds over a quarter of an even share, so there are at most four for every partition. They come
+    from a sample, which steers a shuffle and never a result.
     """
-    spark = values.sparkSession
-    most = 4 * shuffle_partitions(spark)
-    probes = values.toDF("value").sample(min(1.0, _PROBES_PER_HOT_KEY / rows_per_group(spark)), seed=0)
-    counts = dict(probes.rollup("value").count().orderBy(F.desc("count")).take(most + 1))
-    enough = max(_PROBES_PER_HOT_KEY, counts.pop(None, 0) / most)
-    return [value for value, count in counts.items() if count >= enough]
+    spark = keys.sparkSession
+    partitions = shuffle_partitions(spark)
+    probes = keys.toDF("key").sample(min(1.0, _PROBES_PER_HOT_KEY / rows_per_group(spark)), seed=0)
+    counts = dict(probes.rollup("key").count().orderBy(F.desc("count")).take(4 * partitions + 1))
+    total = counts.pop(None, 0)
+    keys_by_salts = defaultdict(list)
+    for key, count in counts.items():
+        if count >= max(_PROBES_PER_HOT_KEY, total / (4 * partitions)):
+            # Powers of two keep the sets few, and a row finds its key's set in a few hash probes.
+            keys_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * partitions * count / total))].append(key)
+    return keys_by_salts
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
