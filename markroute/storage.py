@@ -40,6 +40,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    file_system, location = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)
