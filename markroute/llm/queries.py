@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markroute.llm.documents import whole_text, words
+from markroute.llm.exact_duplicates import exact_duplicates
+from markroute.llm.licences import fit_licence_model, scan_licences
 from markroute.llm.minhash import Similarity
 from markroute.llm.near_duplicates import near_duplicates
+from markroute.llm.packing import pack_pieces, token_pieces
+from markroute.llm.quality_classifier import document_statistics, fit_quality_model, quality_score
 from markroute.llm.quality_rules import fit_likelihood_ratio, judge_quality
+from markroute.llm.sentence_pieces import decode_ids, encode_documents
+from markroute.llm.sharding import write_shards
 from markroute.llm.substrings import remove_repeated_passages
+from markroute.llm.warc import read_warc, write_warc
+from markroute.operators.joins import join_unique
+from markroute.storage import scratch_path
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -43,3 +52,54 @@ def words_left_by_passage_removal(spark: SparkSession, data_dir: str) -> DataFra
         "n_removed",
         F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
     )
+
+
+def documents_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shards of at most 32 MiB of text, and list each stored document with its shard."""
+    folder = scratch_path(spark, "shards")
+    directory = write_shards(read_corpus_table(spark, data_dir), folder)
+    stored = spark.read.schema("doc_id bigint, text string, shard_id bigint").parquet(f"{folder}/shards")
+    sizes = stored.select("doc_id", F.octet_length(whole_text()).cast("bigint").alias("n_bytes"), "shard_id")
+    return join_unique(sizes, directory.shards, ["shard_id"]).select("doc_id", "n_bytes", *directory.shards.columns)
+
+
+def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of exact copies, white space aside."""
+    return exact_duplicates(read_corpus_table(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. The labels of a fifth of the ids are held out, to judge the model by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    statistics = document_statistics(read_corpus_table(spark, data_dir))
+    model = fit_quality_model(statistics, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    scored = statistics.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    encoded = encode_documents(read_corpus_table(spark, data_dir))
+    round_trip = F.xxhash64(decode_ids(F.col("ids"))) == F.col("text_hash")
+    n_tokens = F.size("ids").cast("bigint")
+    return encoded.select("doc_id", "n_chunks", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = token_pieces(read_corpus_table(spark, data_dir), capacity=1024, end_id=2)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=1024)
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares, and the paragraphs that do so."""
+    docs = read_corpus_table(spark, data_dir)
+    return scan_licences(docs, fit_licence_model(docs)).select("doc_id", "licence", "licences", "findings")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as a WARC archive, and list the records that reading it back finds."""
+    folder = scratch_path(spark, "warc")
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file", "offset")
