@@ -100,7 +100,7 @@ def fit_quality_model(
     moments = _normal_equations(examples, features)
     if moments is None:
         return QualityModel(features, np.zeros(n_features + 1), [0.0], [0.5])
-    inverse = np.linalg.inv(moments[:, :-1] + penalty * np.eye(n_features + 1))
+    inverse = _invert(moments[:, :-1] + penalty * np.eye(n_features + 1))
     weights = inverse @ moments[:, -1]
     return QualityModel(features, weights, *isotonic_fit(_leave_one_out_scores(examples, features, weights, inverse)))
 
@@ -143,6 +143,16 @@ def _describe(text: bytes, classes: np.ndarray) -> list[float]:
     ]
 
 
+def _invert(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan for a positive definite matrix. ``numpy.linalg.inv`` can deadlock in a process that has forked."""
+    work = np.hstack([matrix, np.eye(len(matrix))])
+    for at in range(len(matrix)):
+        pivot_row = work[at] / work[at, at]
+        work -= np.outer(work[:, at], pivot_row)
+        work[at] = pivot_row
+    return work[:, len(matrix) :]
+
+
 def _design_blocks(batches: Iterator[pa.RecordBatch], features: FourierFeatures) -> Iterator[tuple[np.ndarray, ...]]:
     for batch in batches:
         for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
