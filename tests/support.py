@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
@@ -125,3 +126,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         extra = connection.sql("FROM actual EXCEPT ALL FROM expected LIMIT 5").fetchall()
         missing = connection.sql("FROM expected EXCEPT ALL FROM actual LIMIT 5").fetchall()
     assert not extra and not missing, f"extra rows: {extra}; missing rows: {missing}"
+
+
+def runs_python(rows: DataFrame) -> bool:
+    """Whether any step of the plan hands rows to a Python worker."""
+    return bool(re.search("EvalPython|InPandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
