@@ -68,7 +68,8 @@ def fit_licence_model(
     spark, classes = docs.sparkSession, [UNKNOWN, *templates]
     wordings = [
         {"label": label, "text": text, "copies": -(-_EXAMPLES_PER_CLASS // len(texts))}
-        for label, texts in enumerate([LOOKALIKES, *templates.values()])
+        # The empty wording teaches, even without a background, that no evidence means unknown.
+        for label, texts in [(0, [""]), *enumerate([LOOKALIKES, *templates.values()])]
         for text in texts
     ]
     seeds = spark.range(1).select(F.inline(constant(wordings, "array<struct<label: int, text: string, copies: int>>")))
