@@ -20,6 +20,10 @@ from markroute.llm.warc import read_warc, write_warc
 from markroute.operators.joins import join_unique
 from markroute.storage import scratch_path
 
+_WITH_WORDS = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents)"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -35,6 +39,22 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_corpus_table(spark, data_dir), Similarity(shingle_words=4, threshold=0.8))
 
 
+NEAR_COPY_GROUPS_SQL = f"""{_WITH_WORDS},
+shingles AS (
+    SELECT DISTINCT doc_id, translate(shingle, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS shingle
+    FROM (
+        SELECT doc_id, unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
+        FROM worded WHERE len(words) > 0) AS _(doc_id, shingle)),
+sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
+common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+links AS (
+    SELECT a, b FROM common JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
+    WHERE 100 * common.n >= 80 * (x.n + y.n - common.n)),
+reached AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, coalesce(n, 0) AS n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM reached LEFT JOIN sizes USING (doc_id) GROUP BY doc_id, n"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and reads like the trusted documents."""
     docs = read_corpus_table(spark, data_dir)
@@ -54,6 +74,21 @@ def words_left_by_passage_removal(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+WORDS_LEFT_SQL = f"""{_WITH_WORDS},
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 35),
+repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1),
+covered AS (SELECT doc_id, unnest(range(place, place + 35)) AS place FROM repeated),
+kept AS (
+    SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS rest
+    FROM placed ANTI JOIN covered USING (doc_id, place) GROUP BY ALL)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n, 0) AS n_removed, sha256(coalesce(rest, '')) AS kept_sha256
+FROM worded LEFT JOIN kept USING (doc_id)"""
+
+
 def documents_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as shards of at most 32 MiB of text, and list each stored document with its shard."""
     folder = scratch_path(spark, "shards")
@@ -68,6 +103,13 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_corpus_table(spark, data_dir))
 
 
+EXACT_COPY_GROUPS_SQL = r"""
+WITH spaced AS (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS text FROM documents)
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+    sha256(text) AS text_sha256
+FROM spaced WINDOW copies AS (PARTITION BY text)"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a fifth of the ids are held out, to judge the model by."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
