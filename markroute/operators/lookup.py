@@ -10,7 +10,7 @@ import json
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class InvalidLookupError(ValueError):
 
 
 class Lookup(ABC):
-    """Holds at most one set of values per key."""
+    """Holds at most one set of values per key. Lookups loaded from equal entries are equal, at any size."""
 
     @property
     def is_large(self) -> bool:
@@ -82,9 +82,10 @@ class StoredLookup(Lookup):
     that come back, so the lookup is shuffled once per run and not once per micro-batch.
     """
 
-    entries: DataFrame
+    entries: DataFrame = field(compare=False)
     key: str
     size: int
+    checksum: int
 
     @property
     def is_large(self) -> bool:
@@ -139,7 +140,7 @@ def lookup_view(table: DataFrame, key: str, *, problem: str | None = None) -> Lo
     null_key = F.when(F.col(key).isNull(), "null_key")
     flagged = table.select(*fields.names, (F.coalesce(problem, null_key) if problem else null_key).alias(_PROBLEM))
 
-    if all(isinstance(field.dataType, _INLINE_TYPES) for field in fields):
+    if all(isinstance(column.dataType, _INLINE_TYPES) for column in fields):
         first_rows = flagged.take(MOST_INLINE_ENTRIES + 1)
         if len(first_rows) <= MOST_INLINE_ENTRIES and len(json.dumps(first_rows)) <= _MOST_INLINE_CHARACTERS:
             occurrences = Counter(row[key] for row in first_rows)
@@ -158,14 +159,19 @@ def _store(flagged: DataFrame, key: str, fields: StructType) -> Lookup:
     else:
         buckets = max(shuffle_partitions(spark), expected_size // _BYTES_PER_BUCKET)
         copy = materialize_in_buckets(flagged, "lookup", key, buckets)
+    entry_hash = F.xxhash64(*fields.names, *(F.isnull(name) for name in fields.names))
     per_key = copy.groupBy(F.col(key).alias(_KEY)).agg(
-        F.count("*").alias("rows"), F.max(_PROBLEM).alias(_PROBLEM), total_bytes(fields).alias("size")
+        F.count("*").alias("rows"),
+        F.max(_PROBLEM).alias(_PROBLEM),
+        total_bytes(fields).alias("size"),
+        F.bit_xor(entry_hash).alias("checksum"),
     )
     is_unusable = (F.col("rows") > 1) | F.col(_PROBLEM).isNotNull()
-    size, unusable = per_key.agg(F.sum("size"), F.max(F.when(is_unusable, F.struct(_KEY, _PROBLEM)))).first()
+    worst = F.max(F.when(is_unusable, F.struct(_KEY, _PROBLEM)))
+    size, checksum, unusable = per_key.agg(F.sum("size"), F.bit_xor("checksum"), worst).first()
     if unusable:
         _refuse(*unusable)
-    return StoredLookup(copy.drop(_PROBLEM), key, size or 0)
+    return StoredLookup(copy.drop(_PROBLEM), key, size or 0, checksum or 0)
 
 
 def _refuse(key: object, problem: str | None) -> None:

@@ -12,9 +12,6 @@ from markroute.operators.lookup import Lookup, lookup_enrich, lookup_view
 
 Conditions = Mapping[str, Column] | Iterable[tuple[str, Column]]
 
-# Every route is a table and a write per batch, so a rule set with more than this is a mistake.
-MOST_ROUTES = 10_000
-
 
 def route(rows: DataFrame, conditions: Conditions, *, unmatched: str | None = None) -> DataFrame:
     """Send each row down the first branch whose condition is true; a null condition is not.
@@ -50,10 +47,8 @@ def rule_view(rules: DataFrame, rule_set: str) -> Lookup:
 
 def rule_routes(rules: DataFrame, rule_set: str) -> list[str]:
     """The routes that one set of rules names, whether or not any mark can reach them."""
-    routes = rules.where(F.col("rule_set") == rule_set).select("route").distinct().take(MOST_ROUTES + 1)
-    if len(routes) > MOST_ROUTES:
-        raise ValueError(f"The rule set {rule_set!r} names more than {MOST_ROUTES} routes.")
-    return sorted(row.route for row in routes)
+    routes = rules.where(F.col("rule_set") == rule_set).select("route").distinct()
+    return sorted(row.route for row in routes.collect())
 
 
 def route_by_rules(rows: DataFrame, rules: Lookup, on: str = "mark", *, unmatched: str | None = None) -> DataFrame:

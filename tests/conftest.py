@@ -10,11 +10,12 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from markroute.operators.lookup import MOST_INLINE_ENTRIES
 from markroute.operators.taps import log_lines
 from markroute.queries.dataset import Sandbox
 from markroute.session import BROADCAST_BYTES, ROWS_PER_GROUP, build_session, session_settings
 from tests.odd_data import odd_tables
-from tests.support import SCALE, Inbox, standard_error_to, write_tables
+from tests.support import SCALE, Inbox, frame, standard_error_to, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -89,6 +90,15 @@ def either_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture(params=["inline", "broadcast", "bucketed"])
+def scale_of(request, spark):
+    """Makes a scale table of the given entries, padded so that it becomes a lookup of each kind."""
+    if request.param == "bucketed":
+        request.getfixturevalue("as_if_large")
+    padding = [] if request.param == "inline" else [(1000 + n, "unused") for n in range(MOST_INLINE_ENTRIES)]
+    return lambda *entries: frame(spark, [*padding, *entries], "mark bigint, satisfaction string")
+
+
 @pytest.fixture
 def logged(spark, executor_log):
     """A function that returns the lines that executors have logged at INFO level since the test began."""

@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from markroute.operators.lookup import (
-    MOST_INLINE_ENTRIES,
     InvalidLookupError,
     StoredLookup,
     inline_lookup,
@@ -20,15 +19,6 @@ from tests.support import bag, frame, messages
 SCALE_SCHEMA = "mark bigint, satisfaction string"
 
 
-@pytest.fixture(params=["inline", "broadcast", "bucketed"])
-def scale_of(request, spark):
-    """Makes a scale table of the given entries, padded so that it becomes a lookup of each kind."""
-    if request.param == "bucketed":
-        request.getfixturevalue("as_if_large")
-    padding = [] if request.param == "inline" else [(1000 + n, "unused") for n in range(MOST_INLINE_ENTRIES)]
-    return lambda *entries: frame(spark, [*padding, *entries], SCALE_SCHEMA)
-
-
 def marks(spark, *values):
     return frame(spark, zip(values), "mark int")
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from markroute.operators.lookup import InvalidLookupError
+from markroute.operators.routing import rule_routes
 from markroute.plans.grades import (
     DISTINCT_SCHEMA,
     EXACTLY_ONCE_SCHEMA,
@@ -213,8 +214,8 @@ def test_an_edit_of_the_scale_waits_for_a_restart(spark, sandbox, inbox, scale,
     assert bag(sandbox.read_branches(tables)) == labels(1, 5) + bag([(LOW, "Reworded"), (HIGH, None)])
 
 
-def test_a_refreshing_lookup_follows_good_edits_on_its_timer(spark, sandbox, inbox, scale):
-    scale_table = sandbox.table_of(spark.read.parquet(scale))
+def test_a_refreshing_lookup_follows_good_edits_on_its_timer(spark, sandbox, inbox, scale_of):
+    scale_table = sandbox.table_of(scale_of(*SCALE.items()))
     table = sandbox.empty_table("message_id bigint, satisfaction string, lookup_version int")
     now = 0
     lookup = RefreshingLookup(lambda: load_scale(spark, scale_table), timedelta(seconds=60), clock=lambda: now)
@@ -222,15 +223,15 @@ def test_a_refreshing_lookup_follows_good_edits_on_its_timer(spark, sandbox, inb
     query = start_routing(inbox.stream(), lookup, destinations, sandbox.checkpoint, log=False, every="10 milliseconds")
 
     steps = [
-        (59, "(1, 'Too early')", "Dissatisfied", 1, False),
-        (60, "(1, 'Second')", "Second", 2, False),
-        (120, "(1, 'Second')", "Second", 2, False),
-        (180, "(1, 'Repeated'), (1, 'key')", "Second", 2, True),
-        (240, "(1, 'Emptied') LIMIT 0", "Second", 2, True),
-        (300, "(1, 'Third')", "Third", 3, False),
+        (59, scale_of((1, "Too early")), "Dissatisfied", 1, False),
+        (60, scale_of((1, "Second")), "Second", 2, False),
+        (120, scale_of((1, "Second")), "Second", 2, False),
+        (180, scale_of((1, "Repeated"), (1, "key")), "Second", 2, True),
+        (240, scale_of().limit(0), "Second", 2, True),
+        (300, scale_of((1, "Third")), "Third", 3, False),
     ]
     for now, entries, label, version, is_refused in steps:
-        spark.sql(f"INSERT OVERWRITE {scale_table} VALUES {entries}")
+        entries.write.insertInto(scale_table, overwrite=True)
         inbox.deliver([message(now, "1")])
         query.processAllAvailable()
         assert bag(sandbox.read(table).where(f"message_id = {now}")) == bag([(now, label, version)])
@@ -266,6 +267,11 @@ def test_rules_are_fixed_for_a_run_and_every_route_needs_a_table(spark, sandbox,
     assert bag(sandbox.read_branches(tables)) == bag([("urgent", 1), ("rest", 2), ("urgent", 2)])
 
 
+def test_a_rule_set_may_name_any_number_of_routes(spark):
+    rules = spark.range(25_000).selectExpr("'live' AS rule_set", "string(id) AS route")
+    assert len(rule_routes(rules, "live")) == 25_000
+
+
 def test_segmenting_resumes_after_a_strict_stop(spark, sandbox, inbox, either_size):
     register = spark.range(100).selectExpr("id AS respondent_id", "nullif(string(id), '2') AS segment")
     table = sandbox.empty_table(SEGMENTED_SCHEMA)
