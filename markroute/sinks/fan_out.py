@@ -9,15 +9,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from markroute.functions.names import unused_name
 from markroute.session import run_together
 from markroute.sinks.append import check_separate
 from markroute.sinks.destinations import Destination, Load
-from markroute.storage import cached
+from markroute.storage import cached, scratch_path
 
 Destinations = Mapping[str, Destination]
 
 # A small branch is written by few tasks, or every batch would leave it one tiny file per input partition.
 _LEAST_ROWS_PER_TASK = 250_000
+# A branch is shuffled only if that leaves it at most a quarter as many files.
+_LEAST_GAIN = 4
+# Every branch scans the whole cache, so more branches than this are sorted out on storage instead.
+_MOST_CACHED_BRANCHES = 8
 
 
 def check_destinations(routed: DataFrame, destinations: Destinations) -> None:
@@ -32,27 +37,58 @@ def source_columns(destinations: Destinations) -> list[str]:
 
 
 def write_branches(routed: DataFrame, destinations: Destinations, load: Load) -> dict[str, int]:
-    """Write to destinations that have been checked, and return the size of each branch.
+    """Write a micro-batch to destinations that have been checked, and return the size of each branch.
 
     The rows are computed once, and before the first write: taps log once, and a strict step that fails
     leaves every table untouched. The tables are then written side by side, and each commits on its own.
     """
-    route = F.col("route")
-    with cached(routed.where(route.isin(*destinations)).select(source_columns(destinations))) as rows:
-        sizes = dict(rows.groupBy("route").count().collect())
+    write = _write_from_cache if len(destinations) <= _MOST_CACHED_BRANCHES else _write_from_storage
+    return write(_deliverable(routed, destinations), destinations, load)
+
+
+def routed_append(routed: DataFrame, destinations: Destinations) -> dict[str, int]:
+    """Append each branch of a batch of any size to the destination of its name, and return the size of each branch.
+
+    All destinations are checked before any is written. Branches without a destination are dropped.
+    """
+    check_destinations(routed, destinations)
+    return _write_from_storage(_deliverable(routed, destinations), destinations, Load(writer_id=uuid.uuid4().hex))
+
+
+def _deliverable(routed: DataFrame, destinations: Destinations) -> DataFrame:
+    return routed.where(F.col("route").isin(*destinations)).select(source_columns(destinations))
+
+
+def _write_from_cache(rows: DataFrame, destinations: Destinations, load: Load) -> dict[str, int]:
+    with cached(rows):
+        located = rows.select("route", F.spark_partition_id().alias("partition"))
+        counted = located.groupBy("route").agg(F.count("*"), F.max("partition")).collect()
+        sizes = {name: size for name, size, _ in counted}
+        n_partitions = 1 + max((last for _, _, last in counted), default=0)
+        # Coalescing narrows the scan too, so it goes by the size of the input and never by that of a branch.
+        n_readers = min(n_partitions, math.ceil(sum(sizes.values()) / _LEAST_ROWS_PER_TASK))
 
         def write(name: str) -> None:
-            n_tasks = math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)
-            destinations[name].write(rows.where(route == name).coalesce(n_tasks), load)
+            branch, n_files = rows.where(F.col("route") == name), math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)
+            is_rare = _LEAST_GAIN * n_files <= n_readers
+            destinations[name].write(branch.repartition(n_files) if is_rare else branch.coalesce(n_readers), load)
 
         run_together(rows.sparkSession, write, sizes)
     return {name: sizes.get(name, 0) for name in destinations}
 
 
-def routed_append(routed: DataFrame, destinations: Destinations) -> dict[str, int]:
-    """Append each branch of a batch to the destination of its name, and return the size of each branch.
+def _write_from_storage(rows: DataFrame, destinations: Destinations, load: Load) -> dict[str, int]:
+    """Stage the rows in a folder per branch, so that each write reads its own rows alone."""
+    spark, folder = rows.sparkSession, unused_name("_branch", rows)
+    # A route's name may be empty or too long for a folder, but its digest never is.
+    path, filed = scratch_path(spark, "branches"), rows.withColumn(folder, F.md5("route"))
+    filed.write.parquet(path, partitionBy=folder)
+    staged = spark.read.schema(filed.schema).parquet(path)
+    sizes = dict(staged.groupBy("route").count().collect())
 
-    All destinations are checked before any is written. Branches without a destination are dropped.
-    """
-    check_destinations(routed, destinations)
-    return write_branches(routed, destinations, Load(writer_id=uuid.uuid4().hex))
+    def write(name: str) -> None:
+        branch = staged.where(F.col(folder) == F.md5(F.lit(name)))
+        destinations[name].write(branch.coalesce(math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)), load)
+
+    run_together(spark, write, sizes)
+    return {name: sizes.get(name, 0) for name in destinations}

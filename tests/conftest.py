@@ -17,6 +17,9 @@ from markroute.session import BROADCAST_BYTES, ROWS_PER_GROUP, build_session, se
 from tests.odd_data import odd_tables
 from tests.support import SCALE, Inbox, frame, standard_error_to, write_tables
 
+# Tests count records in the event log, and have no use for its bulky query plans.
+PLAN_EVENTS = ["SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate"]
+
 
 @pytest.fixture(scope="session")
 def executor_log(tmp_path_factory):
@@ -32,6 +35,12 @@ def spark(tmp_path_factory, executor_log):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.includeTaskMetricsAccumulators": "false",
+        "spark.eventLog.excludedPatterns": ",".join(f"org.apache.spark.sql.execution.ui.{name}" for name in PLAN_EVENTS),
         # Times mean UTC in any session. This zone skips an hour on 2025-03-09, within the span of the data.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -131,3 +131,16 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 def runs_python(rows: DataFrame) -> bool:
     """Whether any step of the plan hands rows to a Python worker."""
     return bool(re.search("EvalPython|InPandas|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
+@contextmanager
+def records_read_by_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the list holds how many records each of its tasks read from files or a cache."""
+    context, reads = spark.sparkContext._jsc.sc(), []
+    (log,) = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    context.listenerBus().waitUntilEmpty()
+    with log.open("rb") as events:
+        events.seek(0, os.SEEK_END)
+        yield reads
+        context.listenerBus().waitUntilEmpty()
+        reads += map(int, re.findall(rb'"Input Metrics":\{"Bytes Read":\d+,"Records Read":(\d+)', events.read()))

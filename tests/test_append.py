@@ -2,6 +2,7 @@
 
 import contextlib
 import shutil
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 from markroute.plans import upkeep
 from markroute.sinks.append import DestinationError, append_existing, open_table
 from markroute.sinks.destinations import Destination, DistinctDestination, ExactlyOnceDestination, Load
-from markroute.sinks.fan_out import routed_append
+from markroute.sinks.fan_out import routed_append, write_branches
 from markroute.sinks.rewrite import replace_rows
 from markroute.sources.schemas import TABLE_SCHEMAS
 from markroute.sources.tables import table_scan
 from markroute.storage import scratch_path
-from tests.support import START, bag, frame
+from tests.support import START, bag, frame, records_read_by_tasks
 
 SCHEMA = "id bigint, label string"
 
@@ -109,6 +110,28 @@ def test_each_branch_goes_to_its_own_table(spark, table_of):
     assert [bag(table_scan(spark, table)) for table in tables.values()] == [bag("xx"), bag("y"), bag([])]
 
 
+@pytest.mark.parametrize("write", [routed_append, partial(write_branches, load=Load())], ids=["batch", "micro-batch"])
+def test_a_rare_branch_makes_few_files_and_no_task_reads_everything(spark, table_of, write):
+    routed = spark.range(0, 4_000_000, 1, 64).selectExpr("'x' AS label", "if(id % 10000 = 0, 'rare', 'usual') AS route")
+    tables = {name: table_of([], "label string") for name in ("rare", "usual")}
+    with records_read_by_tasks(spark) as reads:
+        sizes = write(routed, {name: Destination(table, ["label"]) for name, table in tables.items()})
+    assert sizes == {"rare": 400, "usual": 3_999_600}
+    assert max(reads) < sum(reads) / 6
+    assert len(list(folder_of(spark, tables["rare"]).glob("*.parquet"))) == 2
+
+
+def test_a_batch_and_many_branches_are_fanned_out_without_a_cache(spark, sandbox, monkeypatch):
+    names = ["", "a/b", "A/B", "x" * 300, *"012345"]
+    routed = frame(spark, zip(names), "route string")
+    tables = sandbox.empty_tables(names, "name string")
+    destinations = {name: Destination(table, {"name": "route"}) for name, table in tables.items()}
+    monkeypatch.setattr(type(routed), "persist", None)
+    routed_append(routed, {"": destinations[""]})
+    write_branches(routed, destinations, Load())
+    assert bag(sandbox.read_branches(tables)) == bag((name, name) for name in ["", *names])
+
+
 def test_a_task_that_fails_halfway_and_is_retried_stores_its_rows_once(spark, table_of):
     @F.udf("string")
     def label_or_fail(number):
