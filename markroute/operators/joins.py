@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 
 from markroute.functions.names import column_named, unused_name
 from markroute.session import broadcast_limit, rows_per_group, shuffle_partitions
+from markroute.storage import materialize
 
 # In a hash table a row costs a header and an index slot, a word per column, and its text.
 _ROW_BYTES = 24
@@ -43,6 +46,17 @@ def fits_broadcast(spark: SparkSession, size: int) -> bool:
     return size <= broadcast_limit(spark)
 
 
+class Traffic:
+    """An input in which several joins look for their hot keys. It is sampled once, and only if one of them needs it."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+
+    @cached_property
+    def probes(self) -> DataFrame:
+        return materialize(_probes(self._rows), "probes")
+
+
 def join_unique(
     rows: DataFrame,
     entries: DataFrame,
@@ -50,68 +64,82 @@ def join_unique(
     how: str = "left",
     *,
     size: int | None = None,
-    traffic: DataFrame | None = None,
+    traffic: DataFrame | Traffic | None = None,
 ) -> DataFrame:
     """Join rows to entries that hold each key once. ``how`` is left, inner, left_semi or left_anti.
 
     The entries are measured, unless ``size`` bounds their bytes. If they fit they are broadcast, and the
-    rows are not shuffled. Otherwise both sides are shuffled and hot keys are salted. Those are sought in
-    ``traffic``, a cheaper input with the same keys as ``rows``, if one is given. A stream cannot be
-    sampled ahead, so join a stream to large entries inside ``foreachBatch``.
+    rows are not shuffled. Otherwise this is :func:`join_salted`.
     """
-    spark, on = rows.sparkSession, list(on)
+    spark = rows.sparkSession
     size = measure(entries) if size is None else size
     if fits_broadcast(spark, size):
-        return rows.join(F.broadcast(entries), on, how)
-    if rows.isStreaming:
-        return rows.join(entries.hint("merge"), on, how)
-
+        return rows.join(F.broadcast(entries), list(on), how)
     # Hashing spares the rows a sort, but cannot spill, so each partition of the entries must fit in memory.
     strategy = "shuffle_hash" if fits_broadcast(spark, size // shuffle_partitions(spark)) else "merge"
     return join_salted(rows, entries.hint(strategy), on, how, traffic=traffic)
 
 
 def join_salted(
-    rows: DataFrame, entries: DataFrame, on: Sequence[str], how: str = "left", *, traffic: DataFrame | None = None
+    rows: DataFrame,
+    entries: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    traffic: DataFrame | Traffic | None = None,
 ) -> DataFrame:
-    """The shuffle join of :func:`join_unique`, for entries that are known to grow with the rows.
+    """A shuffle join that deals each hot key's rows over salts, in proportion to the key's share of the rows.
 
-    A hot key's rows are dealt over salts in proportion to its traffic, and its entry is copied once per salt.
-    All copies together number a small multiple of the shuffle partitions.
+    An entry is copied once per salt, and all copies together number a small multiple of the shuffle partitions.
+    Hot keys are sought in ``traffic``, if it is given: a cheaper input with all or some of the key's columns.
+
+    A stream cannot be sampled ahead, so its ``traffic`` is a stored stretch of the feed. Its null keys are always
+    dealt out, and a key that turns hot unforeseen is left to adaptive execution, which splits skewed partitions
+    in each micro-batch of a stateless stream.
     """
-    # Keys are hashed as the rows' types, so that a narrower or wider key column gives the same hash.
-    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    keys_by_salts = _keys_by_salts((rows if traffic is None else traffic).select(key_hash))
-    if not keys_by_salts:
+    n_salts = _salts_per_key(rows, on, rows if traffic is None else traffic)
+    if n_salts is None and not rows.isStreaming:
         return rows.join(entries, list(on), how)
 
-    n_salts = F.coalesce(*(F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items()), F.lit(1))
+    n_salts = F.lit(1) if n_salts is None else n_salts
+    # A null key matches nothing, so its rows may go anywhere and need no copy.
+    is_null = reduce(or_, (F.isnull(name) for name in on))
+    width = F.when(is_null, _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(n_salts)
     # Numbers tell rows apart and the partition tells copies apart. Unlike a random salt, both are the same
     # when a lost task runs again.
     numbers = [column_named(field.name) for field in rows.schema if isinstance(field.dataType, NumericType)]
     salt = unused_name("_salt", rows, entries)
-    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *numbers), n_salts))
+    salted = rows.withColumn(salt, F.pmod(F.hash(F.spark_partition_id(), *numbers), width))
     copied = entries.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*on, salt], how).drop(salt)
 
 
-def _keys_by_salts(keys: DataFrame) -> dict[int, list[int]]:
-    """The values of a single column that would overfill a partition, by the number of salts that each needs.
+def _probes(rows: DataFrame) -> DataFrame:
+    return rows.sample(min(1.0, _PROBES_PER_HOT_KEY / rows_per_group(rows.sparkSession)), seed=0)
 
-    Each holds over a quarter of an even share, so there are at most four for every partition. They come
-    from a sample, which steers a shuffle and never a result.
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str], traffic: DataFrame | Traffic) -> Column | None:
+    """How many salts a key needs, or None if no key is known to be hot. This steers a shuffle, never a result.
+
+    A hot key holds over a quarter of a partition's even share, so there are at most four for every partition.
     """
-    spark = keys.sparkSession
-    partitions = shuffle_partitions(spark)
-    probes = keys.toDF("key").sample(min(1.0, _PROBES_PER_HOT_KEY / rows_per_group(spark)), seed=0)
-    counts = dict(probes.rollup("key").count().orderBy(F.desc("count")).take(4 * partitions + 1))
+    if isinstance(traffic, DataFrame) and traffic.isStreaming:
+        return None
+    probes = traffic.probes if isinstance(traffic, Traffic) else _probes(traffic)
+    # Keys are hashed as the rows' types, so that a narrower or wider key column gives the same hash.
+    key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on if name in probes.columns))
+    partitions = shuffle_partitions(rows.sparkSession)
+    per_key = probes.select(key_hash.alias("key")).rollup("key").count()
+    counts = dict(per_key.orderBy(F.desc("count")).take(4 * partitions + 1))
     total = counts.pop(None, 0)
+
     keys_by_salts = defaultdict(list)
     for key, count in counts.items():
         if count >= max(_PROBES_PER_HOT_KEY, total / (4 * partitions)):
             # Powers of two keep the sets few, and a row finds its key's set in a few hash probes.
             keys_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * partitions * count / total))].append(key)
-    return keys_by_salts
+    choices = [F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
 
 
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

@@ -40,7 +40,7 @@ class Lookup(ABC):
 
     @property
     def is_large(self) -> bool:
-        """Whether attaching it shuffles the rows and reads them several times, so that they are worth caching."""
+        """Whether attaching it shuffles the rows, so that a micro-batch is worth caching first."""
         return False
 
     @property
@@ -49,7 +49,7 @@ class Lookup(ABC):
         """Whether every key misses."""
 
     @abstractmethod
-    def attach(self, rows: DataFrame, on: str) -> DataFrame:
+    def attach(self, rows: DataFrame, on: str, traffic: DataFrame | None = None) -> DataFrame:
         """Add the value columns, and a column ``_matched`` that is null on a miss."""
 
 
@@ -64,7 +64,7 @@ class InlineLookup(Lookup):
     def is_empty(self) -> bool:
         return not self.entries
 
-    def attach(self, rows: DataFrame, on: str) -> DataFrame:
+    def attach(self, rows: DataFrame, on: str, traffic: DataFrame | None = None) -> DataFrame:
         key, values = self.schema[0], self.schema[1:]
         pairs = [{"key": k, "values": dict(zip(values.names, entry))} for k, entry in self.entries.items()]
         pair_type = StructType().add("key", key.dataType).add("values", values)
@@ -78,8 +78,8 @@ class InlineLookup(Lookup):
 class StoredLookup(Lookup):
     """Entries on shared storage, which take ``size`` bytes in memory. They are broadcast only if that allows it.
 
-    Larger ones lie in buckets. A batch sends its distinct keys to the buckets and is joined to the entries
-    that come back, so the lookup is shuffled once per run and not once per micro-batch.
+    Larger ones lie in buckets. A cached micro-batch, which is cheap to read again, sends its distinct keys to the
+    buckets and is joined to the entries that come back, so the lookup is shuffled once per run and not per batch.
     """
 
     entries: DataFrame = field(compare=False)
@@ -95,12 +95,13 @@ class StoredLookup(Lookup):
     def is_empty(self) -> bool:
         return self.size == 0
 
-    def attach(self, rows: DataFrame, on: str) -> DataFrame:
+    def attach(self, rows: DataFrame, on: str, traffic: DataFrame | None = None) -> DataFrame:
         keyed = rows.withColumn(_KEY, F.col(on))
         entries = self.entries.withColumnRenamed(self.key, _KEY).withColumn(_MATCHED, F.lit(True))
-        if self.is_large and not rows.isStreaming:
+        if self.is_large and rows.is_cached:
             entries = entries.join(keyed.select(_KEY).distinct(), _KEY, "left_semi")
-        return join_unique(keyed, entries, [_KEY], size=self.size).drop(_KEY)
+        keys = None if traffic is None else traffic.select(F.col(on).alias(_KEY))
+        return join_unique(keyed, entries, [_KEY], size=self.size, traffic=keys).drop(_KEY)
 
 
 def inline_lookup(mapping: Mapping, schema: str) -> Lookup:
@@ -179,14 +180,21 @@ def _refuse(key: object, problem: str | None) -> None:
 
 
 def lookup_enrich(
-    rows: DataFrame, lookup: Lookup, on: str, *, strict: bool = False, matched_as: str | None = None
+    rows: DataFrame,
+    lookup: Lookup,
+    on: str,
+    *,
+    strict: bool = False,
+    matched_as: str | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Add the lookup's values for the key in column ``on``. Each row gives exactly one row.
 
     A null or unknown key gives null values; with ``strict`` it stops the job. ``matched_as`` names a
-    column that tells a miss from an entry whose value is null.
+    column that tells a miss from an entry whose value is null. If the lookup is too large to broadcast, hot keys
+    are sought in ``traffic`` in place of the rows; for a stream, give a stored stretch of its feed.
     """
-    enriched = lookup.attach(rows, on)
+    enriched = lookup.attach(rows, on, traffic)
     if clashes := [name for name, count in Counter(enriched.columns).items() if count > 1]:
         raise ValueError(f"The rows already have the lookup's columns {clashes}.")
     matched = F.col(_MATCHED).isNotNull()
@@ -199,7 +207,13 @@ def lookup_enrich(
 
 
 def lookup_replace(
-    rows: DataFrame, lookup: Lookup, on: str, *, strict: bool = False, matched_as: str | None = None
+    rows: DataFrame,
+    lookup: Lookup,
+    on: str,
+    *,
+    strict: bool = False,
+    matched_as: str | None = None,
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`lookup_enrich`, but the values take the key's place."""
-    return lookup_enrich(rows, lookup, on, strict=strict, matched_as=matched_as).drop(on)
+    return lookup_enrich(rows, lookup, on, strict=strict, matched_as=matched_as, traffic=traffic).drop(on)

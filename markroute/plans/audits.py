@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from markroute.operators.as_of import as_of_join
 from markroute.operators.columns import parse_keys
-from markroute.operators.joins import join_unique
 from markroute.operators.lookup import lookup_entries
 from markroute.operators.ranking import top_per_group
 from markroute.operators.routing import merge_branches, route_by_rules, rule_claims, rule_view
@@ -71,18 +70,13 @@ def missing_keys(messages: DataFrame, lookups: Mapping[str, DataFrame]) -> DataF
     """The keys that messages carry but a lookup lacks, with how many messages carry each, and since when.
 
     ``lookups`` maps a name to that lookup's key column, which is named as in the parsed messages.
-    Misses are rare, so redeliveries are removed from the misses alone.
+    The feed is read once and counted per key, so no hot key is left when the lookups are joined.
     """
-
-    def misses(name: str, known: DataFrame) -> DataFrame:
-        (key,) = known.columns
-        keyed = (messages if key in messages.columns else parse_keys(messages, target=key)).dropna(subset=key)
-        missed = join_unique(keyed.select("message_id", "publish_time", key), known, [key], "left_anti")
-        return missed.withColumns({"lookup_name": F.lit(name), "missing_key": F.col(key).cast("bigint")}).drop(key)
-
-    missed = reduce(DataFrame.unionByName, (misses(name, known) for name, known in lookups.items()))
-    return (
-        missed.distinct()
+    wide_keys = (F.col(known.columns[0]).cast("bigint").alias(name) for name, known in lookups.items())
+    carried = (
+        once_per_message(parse_keys(messages), "publish_time", *wide_keys)
+        .unpivot("publish_time", list(lookups), "lookup_name", "missing_key")
+        .dropna(subset="missing_key")
         .groupBy("lookup_name", "missing_key")
         .agg(
             F.count("*").alias("n_messages"),
@@ -90,6 +84,8 @@ def missing_keys(messages: DataFrame, lookups: Mapping[str, DataFrame]) -> DataF
             F.max("publish_time").alias("last_seen"),
         )
     )
+    named = (known.select(F.lit(name), "*").toDF("lookup_name", "missing_key") for name, known in lookups.items())
+    return carried.join(reduce(DataFrame.union, named), ["lookup_name", "missing_key"], "left_anti")
 
 
 def check_outlet_scales(outlet_scales: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from markroute.operators.as_of import as_of_join
 from markroute.operators.columns import parse_keys
-from markroute.operators.joins import join_unique, measure
+from markroute.operators.joins import Traffic, join_unique, measure, total_bytes
 from markroute.operators.lookup import lookup_enrich, lookup_entries
 from markroute.plans.grades import Scale, load_scale, once_per_message
 from markroute.plans.upkeep import segment_versions
@@ -16,16 +16,18 @@ from markroute.plans.upkeep import segment_versions
 def enrich_messages(messages: DataFrame, scale: Scale, outlets: DataFrame, respondents: DataFrame) -> DataFrame:
     """Each delivery with its mark and label, its outlet's district, and its respondent's segment and home district."""
     districts = outlets.select("outlet_id", "district")
+    register = respondents.select("respondent_id", "segment", "home_outlet_id")
+    districts_size, longest = districts.agg(total_bytes(districts.schema), F.max(F.octet_length("district"))).first()
+    register_size, n_accounts = register.agg(total_bytes(register.schema), F.count("*")).first()
     # Home districts are joined to the register, which is far smaller than the feed.
-    profiles = join_unique(
-        respondents.select("respondent_id", "segment", "home_outlet_id"),
-        districts.toDF("home_outlet_id", "home_district"),
-        ["home_outlet_id"],
-    ).drop("home_outlet_id")
+    homes = districts.toDF("home_outlet_id", "home_district")
+    profiles = join_unique(register, homes, ["home_outlet_id"], size=districts_size).drop("home_outlet_id")
+    profiles_size = register_size + n_accounts * (longest or 0)
 
+    traffic = Traffic(messages.select("respondent_id", "outlet_id"))
     rows = parse_keys(messages).select("message_id", "outlet_id", "respondent_id", "mark")
-    rows = join_unique(rows, profiles, ["respondent_id"], traffic=messages)
-    rows = join_unique(rows, districts, ["outlet_id"], traffic=messages)
+    rows = join_unique(rows, profiles, ["respondent_id"], size=profiles_size, traffic=traffic)
+    rows = join_unique(rows, districts, ["outlet_id"], size=districts_size, traffic=traffic)
     return lookup_enrich(rows, load_scale(messages.sparkSession, scale), "mark").select(
         "message_id", "outlet_id", "respondent_id", "mark", "satisfaction", "district", "segment", "home_district"
     )
@@ -45,7 +47,9 @@ def label_in_outlet_wording(messages: DataFrame, outlet_scales: DataFrame, scale
         .drop("other_wording")
     )
     valid = parse_keys(messages).where("mark IS NOT NULL").select("message_id", "outlet_id", "mark")
-    worded = join_unique(valid, wordings, ["outlet_id", "mark"], size=measure(entries.drop("problem")))
+    # Hot outlets are found without reading a body.
+    size, traffic = measure(entries.drop("problem")), messages.select("outlet_id")
+    worded = join_unique(valid, wordings, ["outlet_id", "mark"], size=size, traffic=traffic)
     source = (
         F.when(F.col("wording").isNotNull(), "outlet")
         .when(F.col("satisfaction").isNotNull(), "common")

@@ -41,12 +41,12 @@ class RefreshingLookup(Lookup):
     def is_empty(self) -> bool:
         return self._lookup.is_empty
 
-    def attach(self, rows: DataFrame, on: str) -> DataFrame:
+    def attach(self, rows: DataFrame, on: str, traffic: DataFrame | None = None) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("A refreshing lookup is applied to each micro-batch, inside foreachBatch.")
         if self._clock() - self._tried_at >= self._interval:
             self._reload()
-        return self._lookup.attach(rows, on).withColumn("lookup_version", F.lit(self.version))
+        return self._lookup.attach(rows, on, traffic).withColumn("lookup_version", F.lit(self.version))
 
     def _reload(self) -> None:
         self._tried_at = self._clock()

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from markroute.operators.as_of import as_of_join
 from markroute.operators.chains import follow_links
-from markroute.operators.joins import join_unique, unseen
+from markroute.operators.joins import _salts_per_key, join_unique, unseen
+from markroute.operators.lookup import lookup_enrich, lookup_view
 from markroute.operators.slices import SLICE, count_before, plan_slices, with_next
+from markroute.queries.dataset import drain
 from markroute.session import session_settings
+from markroute.sources.feeds import file_stream
 from tests.support import bag, frame
 
 
@@ -39,6 +42,37 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_join(spark, as_if_large, key, v
     assert max(per_task.values()) < 6_000
 
 
+@pytest.mark.parametrize("key, found_by", [("7", "past traffic"), ("7", "adaptive execution"), ("NULL", "nothing")])
+def test_a_large_lookup_spreads_the_hot_key_of_a_stream(spark, as_if_large, tmp_path, key, found_by):
+    rows = spark.range(0, 30_000, 1, 16).selectExpr(f"if(id % 2 = 0, {key}, id) AS key", "id AS n")
+    rows.write.parquet(f"{tmp_path}/feed")
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.files.minPartitionNum": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": str(found_by == "adaptive execution"),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with session_settings(spark, settings):
+        lookup = lookup_view(spark.range(30_000).selectExpr("id", "-id AS value"), "id")
+        feed = file_stream(spark, f"{tmp_path}/feed", "key bigint, n bigint")
+        enriched = lookup_enrich(feed, lookup, "key", traffic=rows if found_by == "past traffic" else None)
+        result = drain(enriched.withColumn("task", F.spark_partition_id()))
+    per_task = bag(result.where("value <=> -key").select("task"))
+    assert per_task.total() == 30_000
+    assert max(per_task.values()) < 6_000
+
+
+@pytest.mark.parametrize("partitions", [2_000, 20_000])
+def test_the_copies_of_hot_entries_grow_only_as_the_partitions_do(spark, as_if_large, partitions):
+    rows, entries = spark.range(50_000).selectExpr("id % 500 AS key"), spark.range(500).toDF("key")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        n_copies = entries.agg(F.sum(_salts_per_key(rows, ["key"], rows))).first()[0]
+    assert 8 * partitions <= n_copies <= 16 * partitions
+
+
 def test_unseen_rows_come_once(spark, either_size):
     rows = frame(spark, [(1, "a")] * 50 + [(2, None)] * 2 + [(3, "c")], "id bigint, label string")
     stored = frame(spark, [(3,), (3,), (4,)], "id bigint")

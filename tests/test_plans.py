@@ -12,8 +12,9 @@ from markroute.operators.lookup import lookup_enrich
 from markroute.plans.grades import grades, load_scale
 from markroute.queries import batches, lookups, reports, steps
 from markroute.queries.dataset import read_table
-from markroute.session import BROADCAST_BYTES, session_settings
+from markroute.session import BROADCAST_BYTES, ROWS_PER_GROUP, session_settings
 from markroute.storage import materialize, scratch_path
+from tests.support import records_read_by_tasks
 
 
 def plan_of(rows):
@@ -64,6 +65,24 @@ def test_a_large_lookup_is_read_by_its_buckets(spark, data_dir, without_broadcas
     assert "Bucketed: true" in plan and "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(
+    "query, n_scans",
+    [
+        (reports.lookup_miss_report, 1),
+        (lookups.lookup_enrich_chained, 2),
+        (lookups.lookup_override_fallback, 2),
+        (steps.registered_senders, 2),
+    ],
+)
+def test_large_lookups_read_the_feed_at_most_twice_and_parse_it_once(spark, data_dir, query, n_scans):
+    n_messages = read_table(spark, data_dir, "grade_messages").count()
+    with session_settings(spark, {BROADCAST_BYTES: "-1", ROWS_PER_GROUP: "500"}), records_read_by_tasks(spark) as reads:
+        result = query(spark, data_dir)
+        result.write.save(format="noop", mode="append")
+    assert reads.count(n_messages) == n_scans
+    assert plan_of(result).count("RLIKE") <= 1
+
+
 @pytest.mark.parametrize("query", [reports.invalid_payload_report, reports.worst_outlets_by_district])
 def test_top_reports_prune_each_group_before_the_shuffle(spark, data_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(query(spark, data_dir)))
