@@ -8,6 +8,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +89,7 @@ def route(
     refresh_minutes=None,
     quiet=False,
     log_share=None,
+    skip_wide_marks=False,
     strict=False,
     every=None,
 ):
@@ -99,9 +101,8 @@ def route(
             name: ExactlyOnceDestination(table, ID_AND_LABEL if name in (LOW, HIGH) else feed.columns)
             for name, table in tables.items()
         }
-    labels = scale
-    if refresh_minutes is not None:
-        labels = RefreshingLookup(lambda: load_scale(spark, scale), timedelta(minutes=refresh_minutes))
+    load = partial(load_scale, spark, scale, skip_wide_marks=skip_wide_marks)
+    labels = load() if refresh_minutes is None else RefreshingLookup(load, timedelta(minutes=refresh_minutes))
     rates = dict(zip((LOW, HIGH), log_share)) if log_share else None
     return start_routing(feed, labels, tables, checkpoint, strict=strict, log=not quiet, log_rates=rates, every=every)
 
@@ -173,9 +174,10 @@ def entries(spark, scale, output=None, strict=False):
     _deliver(lookup_entries(table_scan(spark, scale), "mark", "satisfaction", strict=strict), output)
 
 
-def preview(spark, messages, scale, invalid=None, output=None, strict=False):
+def preview(spark, messages, scale, invalid=None, output=None, skip_wide_marks=False, strict=False):
     """Label, route and log stored messages without touching the low and high destinations."""
-    _deliver(routing.route_messages(table_scan(spark, messages), scale, strict=strict, invalid_table=invalid), output)
+    labels = load_scale(spark, scale, skip_wide_marks=skip_wide_marks)
+    _deliver(routing.route_messages(table_scan(spark, messages), labels, strict=strict, invalid_table=invalid), output)
 
 
 def backfill(spark, marks, scale, low, high):
@@ -286,6 +288,7 @@ OPTIONS = {
     "rules": {"help": "table of routing rules"},
     "run_number": {"type": int, "help": "stored with each row that this run inserts"},
     "scale": {"help": "table from mark to satisfaction"},
+    "skip_wide_marks": {"action": "store_true", "help": "ignore marks of the scale beyond 32 bits instead of stopping"},
     "start": {"type": datetime.fromisoformat, "help": "publish time from which to read; UTC unless it has an offset"},
     "strict": {"action": "store_true", "help": "stop at the first bad row"},
     "table": {"choices": LIVE_TABLES},

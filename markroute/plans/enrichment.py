@@ -28,7 +28,8 @@ def enrich_messages(messages: DataFrame, scale: Scale, outlets: DataFrame, respo
     rows = parse_keys(messages).select("message_id", "outlet_id", "respondent_id", "mark")
     rows = join_unique(rows, profiles, ["respondent_id"], size=profiles_size, traffic=traffic)
     rows = join_unique(rows, districts, ["outlet_id"], size=districts_size, traffic=traffic)
-    return lookup_enrich(rows, load_scale(messages.sparkSession, scale), "mark").select(
+    labels = load_scale(messages.sparkSession, scale, skip_wide_marks=True)
+    return lookup_enrich(rows, labels, "mark").select(
         "message_id", "outlet_id", "respondent_id", "mark", "satisfaction", "district", "segment", "home_district"
     )
 
@@ -55,7 +56,8 @@ def label_in_outlet_wording(messages: DataFrame, outlet_scales: DataFrame, scale
         .when(F.col("satisfaction").isNotNull(), "common")
         .otherwise("none")
     )
-    return lookup_enrich(worded, load_scale(messages.sparkSession, scale), "mark").select(
+    labels = load_scale(messages.sparkSession, scale, skip_wide_marks=True)
+    return lookup_enrich(worded, labels, "mark").select(
         "message_id", "mark", F.coalesce("wording", "satisfaction").alias("satisfaction"), source.alias("label_source")
     )
 

@@ -41,15 +41,18 @@ def word_lookup() -> Lookup:
     return inline_lookup(WORDS, "mark int, word string")
 
 
-def load_scale(spark: SparkSession, scale: Scale) -> Lookup:
+def load_scale(spark: SparkSession, scale: Scale, *, skip_wide_marks: bool = False) -> Lookup:
     """Read a scale table once, as a lookup from ``mark`` to ``satisfaction``. A lookup is returned as it is.
 
     Raises ``InvalidLookupError`` on a null label, and on a mark that is null, repeated or wider than 32 bits.
+    No message can carry so wide a mark, so with ``skip_wide_marks`` its row is left out instead.
     """
     if isinstance(scale, Lookup):
         return scale
     table = table_scan(spark, scale) if isinstance(scale, str) else scale
     entries = lookup_entries(table, "mark", "satisfaction")
+    if skip_wide_marks:
+        entries = entries.where("problem IS DISTINCT FROM 'key_overflow'")
     labels = entries.selectExpr("entry_key AS mark", "entry_value AS satisfaction", "problem")
     return lookup_view(labels, "mark", problem="problem")
 

@@ -97,7 +97,7 @@ def merge_time_range(
     schema = StructType.fromDDL(MERGED_SCHEMA)
     tables = {LOW: open_table(spark, low_table, schema), HIGH: open_table(spark, high_table, schema)}
     check_separate(tables)
-    labels = load_scale(spark, scale)
+    labels = load_scale(spark, scale, skip_wide_marks=True)
     graded = grades(_published_within(messages, start, end)).select("route", "message_id", "mark", publish_day())
 
     def insert(name: str) -> None:
@@ -127,7 +127,8 @@ def replay_dead_letters(messages: DataFrame, scale: Scale, tables: Mapping[str,
     """
     dead = once_per_message(parse_keys(messages).where("mark IS NULL"), "payload")
     repaired = parse_keys(dead.withColumn("repaired", repair_int_text(F.col("payload"))), "repaired")
-    labelled = lookup_enrich(route_marks(repaired), load_scale(messages.sparkSession, scale), "mark")
+    labels = load_scale(messages.sparkSession, scale, skip_wide_marks=True)
+    labelled = lookup_enrich(route_marks(repaired), labels, "mark")
     stored = ["message_id", "payload", "mark", "satisfaction"]
     destinations = {
         name: DistinctDestination(table, stored) if isinstance(table, str) else table for name, table in tables.items()

@@ -46,6 +46,7 @@ def follow_up_list(messages: DataFrame, scale: Scale, respondents: DataFrame) ->
     )
     reachable = respondents.where(F.col("contact") != "").select("respondent_id", "contact")
     to_contact = per_respondent.join(reachable, "respondent_id").select("respondent_id", "contact", "n_low", "latest.*")
-    return lookup_enrich(to_contact, load_scale(messages.sparkSession, scale), "mark").select(
+    labels = load_scale(messages.sparkSession, scale, skip_wide_marks=True)
+    return lookup_enrich(to_contact, labels, "mark").select(
         "respondent_id", "contact", "n_low", "message_id", "satisfaction"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from markroute.operators.routing import merge_branches
 from markroute.plans.audits import count_stored_labels
 from markroute.plans.decoding import decode_marks
-from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED
+from markroute.plans.grades import HIGH, INVALID, LOW, UNMATCHED, load_scale
 from markroute.plans.routing import (
     MERGED_SCHEMA,
     REPLAYED_SCHEMA,
@@ -21,7 +21,7 @@ from markroute.plans.routing import (
     route_messages,
 )
 from markroute.plans.upkeep import move_misrouted, relabel_tables
-from markroute.queries.dataset import Sandbox, read_table, read_tables, read_usable_scale
+from markroute.queries.dataset import Sandbox, read_table, read_tables
 from markroute.queries.shared_sql import (
     ROUTE_OF_MARK,
     ROUTED_LINE,
@@ -63,8 +63,9 @@ SELECT message_id, mark, route, satisfaction, {ROUTED_LINE} AS line FROM routed"
 
 def sampled_route_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route every message but log only a repeatable sample of each branch; ``line`` is null on the others."""
-    messages, scale = read_table(spark, data_dir, "grade_messages"), read_usable_scale(spark, data_dir)
-    return route_messages(messages, scale, log_rates=LOG_RATES).select("message_id", "route", "line")
+    messages, scale = read_tables(spark, data_dir, "grade_messages", "mark_scale")
+    labels = load_scale(spark, scale, skip_wide_marks=True)
+    return route_messages(messages, labels, log_rates=LOG_RATES).select("message_id", "route", "line")
 
 
 def batch_route_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +93,7 @@ def incremental_route_merge(
     spark: SparkSession, data_dir: str, runs: Sequence[TimeRange] = OVERLAPPING_RUNS
 ) -> DataFrame:
     """Load two tables by runs over overlapping time ranges. Each message is stored by the first run to see it."""
-    messages, scale = read_table(spark, data_dir, "grade_messages"), read_usable_scale(spark, data_dir)
+    messages, scale = read_tables(spark, data_dir, "grade_messages", "mark_scale")
     with Sandbox(spark) as sandbox:
         tables = sandbox.empty_tables([LOW, HIGH], MERGED_SCHEMA, partitioned_by="publish_day")
         for number, (start, end) in enumerate(runs, 1):
@@ -109,7 +110,7 @@ def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give invalid bodies a second chance without their padding, quotes or zero fraction, and store the outcome."""
     with Sandbox(spark) as sandbox:
         tables = sandbox.empty_tables([LOW, HIGH, UNMATCHED, INVALID], REPLAYED_SCHEMA)
-        replay_dead_letters(read_table(spark, data_dir, "grade_messages"), read_usable_scale(spark, data_dir), tables)
+        replay_dead_letters(*read_tables(spark, data_dir, "grade_messages", "mark_scale"), tables)
         return sandbox.read_branches(tables).select("message_id", "payload", "mark", "route", "satisfaction")
 
 

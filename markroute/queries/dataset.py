@@ -28,11 +28,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_usable_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scale without any marks too wide for a message to carry, for the jobs that need not stop on those."""
-    return read_table(spark, data_dir, "mark_scale").where("try_cast(mark AS int) IS NOT NULL")
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 

@@ -15,7 +15,7 @@ from markroute.plans.enrichment import (
     segment_when_published,
 )
 from markroute.plans.upkeep import SegmentLookup, resolve_merges, segment_history
-from markroute.queries.dataset import read_table, read_tables, read_usable_scale
+from markroute.queries.dataset import read_table, read_tables
 from markroute.queries.shared_sql import WITH_MESSAGES
 from markroute.storage import scratch_path
 
@@ -23,7 +23,7 @@ from markroute.storage import scratch_path
 def lookup_enrich_chained(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to each delivery its label, its outlet's district, and its sender's segment and home district."""
     messages, outlets, respondents = read_tables(spark, data_dir, "grade_messages", "outlets", "respondents")
-    return enrich_messages(messages, read_usable_scale(spark, data_dir), outlets, respondents)
+    return enrich_messages(messages, read_table(spark, data_dir, "mark_scale"), outlets, respondents)
 
 
 ENRICHED_MESSAGES_SQL = f"""{WITH_MESSAGES}
@@ -38,7 +38,7 @@ LEFT JOIN outlets home ON r.home_outlet_id = home.outlet_id"""
 def lookup_override_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each valid delivery in its outlet's own words, or from the common scale if those are missing or clash."""
     messages, outlet_scales = read_tables(spark, data_dir, "grade_messages", "outlet_scales")
-    return label_in_outlet_wording(messages, outlet_scales, read_usable_scale(spark, data_dir))
+    return label_in_outlet_wording(messages, outlet_scales, read_table(spark, data_dir, "mark_scale"))
 
 
 LABELS_IN_OUTLET_WORDING_SQL = f"""{WITH_MESSAGES},

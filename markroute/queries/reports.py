@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markroute.plans import audits, satisfaction
 from markroute.plans.grades import HIGH, LOW
-from markroute.queries.dataset import read_table, read_tables, read_usable_scale
+from markroute.queries.dataset import read_table, read_tables
 from markroute.queries.shared_sql import ROUTE_OF_MARK, STORED_LABELS, WINNING_RULES, WITH_MESSAGES
 
 # The key by which messages refer to each lookup table.
@@ -165,7 +165,7 @@ FROM shares JOIN outlets USING (outlet_id) WHERE district IS NOT NULL QUALIFY pl
 def low_branch_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers to call back: each reachable one with a low grade, and the latest such grade."""
     messages, respondents = read_tables(spark, data_dir, "grade_messages", "respondents")
-    return satisfaction.follow_up_list(messages, read_usable_scale(spark, data_dir), respondents)
+    return satisfaction.follow_up_list(messages, read_table(spark, data_dir, "mark_scale"), respondents)
 
 
 FOLLOW_UP_LIST_SQL = f"""{WITH_MESSAGES}

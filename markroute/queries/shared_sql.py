@@ -1,6 +1,11 @@
 """The common table expressions with which the DuckDB statements of the queries begin."""
 
-from markroute.functions.integers import ASCII_EQUIVALENTS, DECIMAL_DIGITS
+import unicodedata
+
+# Each script's digits follow its zero. This is worked out apart from the parser, which the statements test.
+_ZEROS = [point for point in range(0x10000) if unicodedata.decimal(chr(point), None) == 0]
+_DIGITS = "".join(chr(zero + value) for zero in _ZEROS for value in range(10))
+_VALUES = "0123456789" * len(_ZEROS)
 
 
 def is_integer_sql(text: str) -> str:
@@ -8,7 +13,7 @@ def is_integer_sql(text: str) -> str:
 
 
 def parse_int_sql(text: str) -> str:
-    in_ascii = f"translate({text}, '{DECIMAL_DIGITS}', '{ASCII_EQUIVALENTS}')"
+    in_ascii = f"translate({text}, '{_DIGITS}', '{_VALUES}')"
     return f"""TRY_CAST(CASE
         WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN {text}
         WHEN {is_integer_sql(text)} THEN {in_ascii} END AS INTEGER)"""

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from markroute.operators.routing import branch, rule_routes
 from markroute.plans.grades import DISTINCT_SCHEMA, HIGH, INVALID, LOW, UNMATCHED
-from markroute.queries.dataset import Sandbox, drain, read_table, read_usable_scale, stream_table, table_path
+from markroute.queries.dataset import Sandbox, drain, read_table, stream_table, table_path
 from markroute.queries.shared_sql import STORED_LABELS, WINNING_RULES, WITH_MESSAGES, WORD_OF_MARK
 from markroute.sinks.destinations import Destination
 from markroute.sources.inline import no_rows
@@ -79,7 +79,7 @@ DELIVERIES_BY_ROUTE_SQL = f"{WITH_MESSAGES} SELECT route, message_id, payload, m
 
 def stream_dedup_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the feed so that a message is stored once, however often and however late the broker redelivers it."""
-    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_usable_scale(spark, data_dir)
+    feed, scale = stream_table(spark, data_dir, "grade_messages"), read_table(spark, data_dir, "mark_scale")
     with Sandbox(spark) as sandbox:
         tables = sandbox.empty_tables([LOW, HIGH], DISTINCT_SCHEMA, partitioned_by="publish_day")
         set_aside = sandbox.empty_table("message_id bigint, publish_time timestamp_ntz, payload string")
@@ -94,7 +94,7 @@ DISTINCT_ROUTED_MESSAGES_SQL = f"{WITH_MESSAGES} SELECT DISTINCT message_id, rou
 def stream_fan_out_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fan the labelled feed out to one table per route of the live rules, so branches are added without code."""
     feed = stream_table(spark, data_dir, "grade_messages")
-    scale, rules = read_usable_scale(spark, data_dir), read_table(spark, data_dir, "route_rules")
+    scale, rules = read_table(spark, data_dir, "mark_scale"), read_table(spark, data_dir, "route_rules")
     schema = "message_id bigint, satisfaction string"
     routes = rule_routes(rules, "live")
     if not routes:

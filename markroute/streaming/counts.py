@@ -28,7 +28,7 @@ class HourlyRouteCounts(LiveTable):
         )
 
     def start(self, feed: DataFrame, scale: Scale, *, every: str | None = None) -> StreamingQuery:
-        labels = load_scale(self.spark, scale)
+        labels = load_scale(self.spark, scale, skip_wide_marks=True)
 
         def update(changed: DataFrame, batch_id: int) -> None:
             self._counts.merge(lookup_enrich(changed, labels, "mark"), batch_id)

@@ -30,7 +30,7 @@ class LatestMarks(LiveTable):
         )
 
     def start(self, feed: DataFrame, scale: Scale, *, every: str | None = None) -> StreamingQuery:
-        labels = load_scale(self.spark, scale)
+        labels = load_scale(self.spark, scale, skip_wide_marks=True)
 
         def update(batch: DataFrame, batch_id: int) -> None:
             latest = latest_per_key(batch, ["respondent_id"], _ORDER)

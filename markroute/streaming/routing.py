@@ -93,7 +93,8 @@ def start_distinct_routing(
     if invalid_table:
         tables[INVALID] = Destination(invalid_table, feed.columns)
     dated = feed.withColumn("publish_day", publish_day())
-    return start_routing(dated, scale, tables, checkpoint, strict=strict, log=False, every=every)
+    labels = load_scale(feed.sparkSession, scale, skip_wide_marks=True)
+    return start_routing(dated, labels, tables, checkpoint, strict=strict, log=False, every=every)
 
 
 def start_rule_routing(
@@ -115,7 +116,7 @@ def start_rule_routing(
     if homeless := in_force.where(~F.col("route").isin(*destinations)).first():
         raise DestinationError(f"The route {homeless.route!r} has no destination.")
     routed = _only_needed(route_by_rules(parse_keys(feed), rule_view(in_force, rule_set)), destinations)
-    label = partial(lookup_enrich, lookup=load_scale(feed.sparkSession, scale), on="mark")
+    label = partial(lookup_enrich, lookup=load_scale(feed.sparkSession, scale, skip_wide_marks=True), on="mark")
     return start_routed_append(routed, destinations, checkpoint, prepare=label, every=every)
 
 

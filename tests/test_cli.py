@@ -12,11 +12,12 @@ from pyspark.errors import SparkRuntimeException
 
 import markroute
 from markroute.cli import JOBS, build_parser, run_job
+from markroute.operators.lookup import InvalidLookupError
 from markroute.plans.grades import EXACTLY_ONCE_SCHEMA, HIGH, LOW
 from markroute.plans.routing import MERGED_SCHEMA
-from markroute.queries import live_tables, lookups, reports
+from markroute.queries import batches, live_tables, lookups, reports
 from markroute.sources.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
-from tests.support import START, arrow_table, assert_matches_sql, bag, frame, messages
+from tests.support import START, arrow_table, assert_matches_sql, bag, frame, messages, write_tables
 
 
 @pytest.fixture
@@ -94,6 +95,20 @@ def test_merge_loads_a_time_range_from_the_archive(run, sandbox, inbox, scale, t
     assert bag(sandbox.read_branches(tables).select("message_id", "run_number")) == bag([(2, 7), (3, 7)])
 
 
+def test_a_query_and_its_job_treat_a_wide_mark_in_the_scale_alike(run, spark, sandbox, tmp_path):
+    folder = write_tables(tmp_path, {"grade_messages": messages("2"), "mark_scale": [(2, "Poor"), (2**32 + 2, "Wide")]})
+    inputs = f"--messages {folder}/grade_messages.parquet --scale {folder}/mark_scale.parquet"
+    tables = sandbox.empty_tables([LOW, HIGH], MERGED_SCHEMA, "publish_day")
+    run(f"merge {inputs} --low {tables[LOW]} --high {tables[HIGH]} --run-number 1")
+    queried = batches.incremental_route_merge(spark, folder)
+    assert bag(sandbox.read_branches(tables).select(queried.columns)) == bag(queried) == bag([(1, LOW, "Poor", 1)])
+
+    for preview in (lambda: run(f"preview {inputs}"), lambda: batches.batch_route_messages(spark, folder)):
+        with pytest.raises(InvalidLookupError, match="key_overflow"):
+            preview()
+    run(f"preview {inputs} --skip-wide-marks")
+
+
 def test_reconcile_does_not_let_a_lost_row_cancel_a_doubled_one(run, spark, sandbox, inbox, tmp_path):
     inbox.deliver(messages("1", "2", "5", "x"))
     low, high = (sandbox.table_of(frame(spark, zip(ids), "message_id bigint")) for ids in ([1, 1], [3, 2]))
