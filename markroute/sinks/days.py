@@ -1,11 +1,29 @@
-"""Filing rows by day, and finding the days that a load concerns so that the others need not be read."""
+"""Filing rows by day, and finding the parts of a table that a load concerns so that the rest need not be read.
+
+Days are folders. Within a day, rows are sorted by a cell number and written in small Parquet pages, and Parquet's
+page index lets a scan skip every page outside the ranges of cells that it asks for.
+"""
 
 from __future__ import annotations
 
+import heapq
+import zlib
+from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SMALL_PAGES = {"parquet.page.row.count.limit": "100"}
+# A larger load touches most pages of its days anyway, and reads those days whole.
+MOST_LOCATED_ROWS = 20_000
+
 _MOST_LISTED_DAYS = 2000
+_MOST_RANGES = 256
+_CELLS_PER_DAY = 2**24
+
+Day = str | None
 
 
 def filing_day(moment: Column) -> Column:
@@ -17,17 +35,81 @@ def filing_day(moment: Column) -> Column:
     return F.least(F.greatest(moment.cast("date"), F.expr("DATE '2000-01-01'")), F.expr("DATE '2099-12-31'"))
 
 
-def list_days(days: DataFrame) -> list[str | None] | None:
+def cell_of_key(*columns: str) -> Column:
+    """A cell that keeps together the rows of a day that agree in these integer columns."""
+    return F.pmod(F.xxhash64(*(F.col(name).cast("bigint") for name in columns)), F.lit(_CELLS_PER_DAY))
+
+
+def cell_of_time(column: str) -> Column:
+    """A cell that keeps a day's rows in the order of time."""
+    return 3600 * F.hour(column) + 60 * F.minute(column) + F.second(column)
+
+
+def address(day: str, cell: Column) -> Column:
+    """Day and cell as one number, since a filter reaches Parquet only if it leaves the partition column out."""
+    return F.crc32(F.coalesce(F.col(day).cast("string"), F.lit(""))) * _CELLS_PER_DAY + cell
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The ``days`` that a load concerns, and its ``cells`` on them. Either is None if they are too many to list."""
+
+    days: frozenset[Day] | None
+    cells: frozenset[tuple[Day, int]] | None
+    onwards: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: str, cell: Column | None, *, onwards: bool = False) -> Reach:
+        if cell is not None:
+            located = rows.select(F.col(day).cast("string"), cell).take(MOST_LOCATED_ROWS + 1)
+            if len(located) <= MOST_LOCATED_ROWS:
+                return cls(frozenset(day for day, _ in located), frozenset(map(tuple, located)), onwards)
+        days = list_days(rows.select(day))
+        return cls(None if days is None else frozenset(days), None, onwards)
+
+    def covers(self, day: Day) -> bool:
+        return self.days is None or any(self._leads_to(own, day) for own in self.days)
+
+    def holds(self, address_column: str, stored_days: set[Day]) -> Column:
+        """A filter that every row within reach passes, and that Parquet can apply to whole pages."""
+        if self.cells is None:
+            return F.lit(True)
+        firsts = {
+            own: [zlib.crc32((day or "").encode()) * _CELLS_PER_DAY for day in stored_days if self._leads_to(own, day)]
+            for own in self.days
+        }
+        return near_any(address_column, (first + cell for own, cell in self.cells for first in firsts[own]))
+
+    def _leads_to(self, own: Day, day: Day) -> bool:
+        if own == day or not self.onwards or own is None:
+            return own == day
+        return day is None or _in_calendar_order(day) > _in_calendar_order(own)
+
+
+def near_any(column: str, values: Iterable[int]) -> Column:
+    """A filter of a bounded number of ranges that holds for all the values. It leaves out their widest gaps."""
+    points = sorted(set(values))
+    if not points:
+        return F.lit(False)
+    gaps = sorted(heapq.nlargest(_MOST_RANGES - 1, pairwise(points), key=lambda gap: gap[1] - gap[0]))
+    ends = [points[0], *(end for gap in gaps for end in gap), points[-1]]
+
+    # As a search tree, the filter costs a row a few comparisons and is never deeply nested.
+    def search(ends: list[int]) -> str:
+        if len(ends) == 2:
+            return f"{column} >= {ends[0]}L AND {column} <= {ends[1]}L"
+        half = len(ends) // 4 * 2
+        return f"{column} <= {ends[half - 1]}L AND ({search(ends[:half])}) OR ({search(ends[half:])})"
+
+    return F.expr(search(ends))
+
+
+def list_days(days: DataFrame) -> list[Day] | None:
     """The distinct values of a single date column as text, or None if they are so many that all should be read."""
     listed = days.toDF("day").distinct().select(F.col("day").cast("string")).take(_MOST_LISTED_DAYS + 1)
     return [row[0] for row in listed] if len(listed) <= _MOST_LISTED_DAYS else None
 
 
-def earliest_day(rows: DataFrame, column: str) -> str | None:
-    """The day of the earliest date or time in a column as text, or None if it holds none."""
-    return rows.agg(F.min(column).cast("date").cast("string")).first()[0]
-
-
-def in_calendar_order(day: str) -> tuple[int, ...]:
+def _in_calendar_order(day: str) -> tuple[int, ...]:
     """A sort key for days. Text order fails for the years before 0 and after 9999 that a broken clock can show."""
     return tuple(map(int, day.rsplit("-", 2)))

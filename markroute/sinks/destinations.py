@@ -7,12 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from markroute.operators.columns import format_rows
 from markroute.operators.joins import unseen_in_batch
 from markroute.session import shuffle_partitions
 from markroute.sinks.append import ExistingTable, open_table
-from markroute.sinks.days import list_days
+from markroute.sinks.days import MOST_LOCATED_ROWS, list_days, near_any
 from markroute.sources.tables import table_scan
 
 StoredColumns = Mapping[str, str] | Sequence[str]
@@ -88,7 +89,8 @@ class DistinctDestination(Destination):
     """Stores each ``key`` once, however often and however late it comes, so any load can be repeated.
 
     Rows with equal keys must be equal throughout, and the table must have one writer at a time. If ``day``
-    names the table's partition column, a load is compared only with the days that it holds.
+    names the table's partition column, a load is compared only with the days that it holds. Files are sorted by
+    key, so that a small load can skip the parts of them that hold none of its keys.
     """
 
     def __init__(self, table: str, columns: StoredColumns, key: str = "message_id", day: str | None = None):
@@ -98,12 +100,16 @@ class DistinctDestination(Destination):
 
     def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
         stored = table_scan(rows.sparkSession, self.table)
+        if isinstance(rows.schema[self.key].dataType, IntegralType):
+            keys = rows.select(self.key).dropna().limit(MOST_LOCATED_ROWS + 1).toArrow()[0].to_pylist()
+            stored = stored.where(near_any(self.key, keys)) if len(keys) <= MOST_LOCATED_ROWS else stored
         if self.day is None:
-            return unseen_in_batch(rows, stored, self.key)
+            return unseen_in_batch(rows, stored, self.key).sortWithinPartitions(self.key)
         days = list_days(rows.select(self.day))
         if days is not None:
             stored = stored.where(F.col(self.day).cast("string").isin(days) | F.col(self.day).isNull())
-        return unseen_in_batch(rows, stored, self.key).hint("rebalance", self.day)
+        new = unseen_in_batch(rows, stored, self.key)
+        return new.hint("rebalance", self.day).sortWithinPartitions(self.day, self.key)
 
 
 def _repeat(rows: DataFrame, block: int = 10_000) -> DataFrame:

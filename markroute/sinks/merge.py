@@ -1,27 +1,29 @@
 """Upserts into plain Parquet.
 
 Parquet has no MERGE, and rewriting a table for each load would cost as much as the table. So each load
-writes only its changed rows, to a folder of its own that counts once Spark has marked it ``_SUCCESS``,
-and readers take the newest row of each key. A stopped load is invisible and can simply be repeated.
+writes only its changed rows, to a folder of its own, and readers take the newest row of each key. A folder
+counts once a small manifest names it, so a stopped load is invisible and can simply be repeated.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from bisect import bisect_left
+from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from markroute.operators.joins import join_unique
+from markroute.operators.joins import fits_broadcast, join_unique, measure
 from markroute.operators.ranking import latest_per_key
-from markroute.sinks.days import in_calendar_order, list_days
+from markroute.sinks.days import SMALL_PAGES, Reach, address
 from markroute.sources.inline import no_rows
-from markroute.storage import exists, list_names
+from markroute.storage import exists, list_names, read_text, write_text
 
 # This many folders of one tier are compacted into one of the next, so a reader opens only a few.
 _COMPACT_EVERY = 8
@@ -35,7 +37,27 @@ class _Folder(NamedTuple):
     first: int
     last: int
     tier: int
-    path: str
+    name: str
+
+    @classmethod
+    def named(cls, name: str) -> _Folder:
+        return cls(*map(int, _FOLDER_NAME.fullmatch(name).groups()), name)
+
+
+class _Manifest(NamedTuple):
+    """The live folders, oldest first: as they are now, and as a repeat of the latest load must see them."""
+
+    current: list[_Folder]
+    previous: list[_Folder]
+
+    @property
+    def latest(self) -> int:
+        return self.current[-1].last if self.current else -1
+
+    def before(self, load: int | None) -> list[_Folder]:
+        if load is None or load > self.latest:
+            return self.current
+        return [folder for folder in self.previous if folder.last < load]
 
 
 class MergeTable:
@@ -43,7 +65,7 @@ class MergeTable:
 
     Among rows with the same ``key``, the greatest by ``precedence`` wins, then that of the latest load.
     Without a key, rows only accumulate. ``day`` names a date column to partition by, which is then part of
-    the key.
+    the key. Within a day rows are sorted by their ``cell``, so that a reader can skip to the cells that it wants.
     """
 
     def __init__(
@@ -54,46 +76,45 @@ class MergeTable:
         key: Sequence[str] = (),
         precedence: Sequence[str] = (),
         day: str | None = None,
+        cell: Column | None = None,
     ):
         self.spark = spark
         self.path = path
         self.day = day
+        self.cell = cell
         self._key = [*key, day] if key and day else list(key)
         self._precedence = precedence
-        self._stored_schema = StructType.fromDDL(f"{schema}, _load bigint, _removed boolean")
-        self._columns = self._stored_schema.names[:-2]
+        self._stored_schema = StructType.fromDDL(f"{schema}, _load bigint, _removed boolean, _address bigint")
+        self._columns = self._stored_schema.names[:-3]
+        self._n_manifests = 0
+        self._known = _Manifest([], [])
+
+    def reach(self, rows: DataFrame, *, onwards: bool = False) -> Reach:
+        """Where this table would file these rows; ``onwards`` adds their cells of all later days and the null day."""
+        return Reach.of(rows, self.day, self.cell, onwards=onwards)
 
     def read(
-        self,
-        *,
-        days: DataFrame | None = None,
-        since: str | None = None,
-        matching: DataFrame | None = None,
-        before: int | None = None,
+        self, *, within: Reach | None = None, matching: DataFrame | None = None, before: int | None = None
     ) -> DataFrame:
         """The current rows, or those that were current ``before`` the load with that number.
 
-        Only some partitions are opened if ``days`` lists them in its single column, or if ``since`` names
-        the earliest; the null day counts as latest. ``matching`` keeps the rows that equal one of its
-        distinct rows in its columns.
+        ``within`` narrows what is read, though neighbours of the wanted rows may come along. ``matching`` keeps
+        just the rows that equal one of its distinct rows in its columns.
         """
-        folders = self._folders(before)
-        paths = [folder.path for folder in folders]
-        if since is not None:
-            first = in_calendar_order(since)
-            paths = self._partitions(paths, lambda day: day is None or in_calendar_order(day) >= first)
-        elif paths and days is not None and (listed := list_days(days)) is not None:
-            paths = self._partitions(paths, lambda day: day in listed)
-        rows = self._scan(paths)
-        if paths and matching is not None:
+        folders = self._manifest().before(before)
+        rows = self._scan(folders, within)
+        if folders and matching is not None:
             rows = join_unique(rows, matching, matching.columns, "left_semi")
-        if len(folders) > 1:
-            rows = self._newest(rows)
+        if len(folders) > 1 and self._key:
+            rows = self._overlay(folders) if within is None and matching is None else self._newest(rows)
         return rows.where("NOT _removed").select(self._columns)
 
-    def merge(self, rows: DataFrame, load: int | None = None) -> None:
-        """Insert or update rows, at most one per key. ``load`` numbers the load; by default it is the next."""
-        self._add(rows.withColumn("_removed", F.lit(False)), load)
+    def merge(self, rows: DataFrame, load: int | None = None, *, removed: Column | None = None) -> None:
+        """Insert or update rows, at most one per key, or remove the keys of those for which ``removed`` holds.
+
+        ``load`` numbers the load; by default it is the next.
+        """
+        self._add(rows.withColumn("_removed", F.lit(False) if removed is None else removed), load)
 
     def replace(self, old: DataFrame, new: DataFrame, load: int | None = None) -> None:
         """Put the rows ``new`` in the place of the stored rows ``old``, writing only the difference."""
@@ -107,73 +128,100 @@ class MergeTable:
 
     def merged_in(self, load: int) -> DataFrame:
         """The rows that the latest load, which has this number, inserted or updated."""
-        rows = self._scan([folder.path for folder in self._folders(load + 1) if folder.last == load])
+        rows = self._scan([folder for folder in self._manifest().current if folder.last == load])
         return rows.where(f"_load = {load} AND NOT _removed").select(self._columns)
 
     def compact(self) -> None:
-        """Rewrite all loads as one folder, which is then read without a shuffle."""
-        folders = self._folders()
-        if len(folders) > 1:
-            self._compact(folders)
+        """Rewrite all loads as one folder, which is then read without a join or a shuffle."""
+        manifest = self._manifest()
+        if len(manifest.current) > 1:
+            self._commit(_Manifest([self._compact(manifest.current)], manifest.previous))
 
     def superseded(self) -> list[str]:
         """The folders that neither a new reader nor a repeat of the latest load needs. Nothing here deletes them."""
-        current = self._folders()
-        if not current:
-            return []
-        latest = current[-1].last
-        needed = {*current, *self._folders(latest)}
-        return [folder.path for folder in self._all_folders() if folder.last < latest and folder not in needed]
+        manifest = self._manifest()
+        stored = map(_Folder.named, filter(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
+        unneeded = set(stored) - {*manifest.current, *manifest.previous}
+        return sorted(f"{self.path}/{folder.name}" for folder in unneeded if folder.last < manifest.latest)
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:09d}.json"
+
+    def _manifest(self) -> _Manifest:
+        """Manifests are numbered without gaps, so a doubling search finds the newest and nothing is listed."""
+
+        def is_missing(number: int) -> bool:
+            return not exists(self.spark, self._manifest_path(number))
+
+        known, step = self._n_manifests, 1
+        while not is_missing(known + step - 1):
+            step *= 2
+        if step > 1:
+            self._n_manifests = bisect_left(range(known + step), True, known + step // 2, key=is_missing)
+            listed = json.loads(read_text(self.spark, self._manifest_path(self._n_manifests - 1)))
+            self._known = _Manifest(**{state: list(map(_Folder.named, names)) for state, names in listed.items()})
+        return self._known
+
+    def _commit(self, manifest: _Manifest) -> None:
+        listed = {state: [folder.name for folder in folders] for state, folders in manifest._asdict().items()}
+        number = self._n_manifests
+        write_text(self.spark, self._manifest_path(number), json.dumps(listed))
+        self._known, self._n_manifests = manifest, number + 1
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, [*self._precedence, "_load"]) if self._key else rows
 
-    def _all_folders(self) -> list[_Folder]:
-        names = filter(None, map(_FOLDER_NAME.fullmatch, list_names(self.spark, self.path)))
-        return [_Folder(*map(int, name.groups()), f"{self.path}/{name[0]}") for name in names]
-
-    def _folders(self, before: int | None = None) -> list[_Folder]:
-        """The fewest finished folders that hold each load once, oldest first."""
-        chosen: list[_Folder] = []
-        for folder in sorted(self._all_folders(), key=lambda folder: (folder.first, -folder.last, folder.path)):
-            is_wanted = (before is None or folder.last < before) and (not chosen or folder.first > chosen[-1].last)
-            if is_wanted and exists(self.spark, f"{folder.path}/_SUCCESS"):
-                chosen.append(folder)
-        return chosen
-
-    def _partitions(self, folders: list[str], is_wanted: Callable[[str | None], bool]) -> list[str]:
-        paths = []
-        for folder in folders:
-            for name in list_names(self.spark, folder):
-                column, _, day = name.partition("=")
-                if column == self.day and is_wanted(None if day == _NULL_PARTITION else unquote(day)):
-                    paths.append(f"{folder}/{name}")
-        return paths
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _overlay(self, folders: list[_Folder]) -> DataFrame:
+        """The newest rows. While the changed keys fit a broadcast, the oldest folder's other rows just pass by."""
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        changed = changes.select([F.col(name).alias(f"_changed_{name}") for name in self._key])
+        if not fits_broadcast(self.spark, measure(changed)):
+            return self._newest(base.unionByName(changes))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self._key]
+        if self._precedence:
+            changes = changes.unionByName(base.join(F.broadcast(changed), same_key, "left_semi"))
+        return base.join(F.broadcast(changed), same_key, "left_anti").unionByName(self._newest(changes))
+
+    def _scan(self, folders: list[_Folder], within: Reach | None = None) -> DataFrame:
+        paths = [f"{self.path}/{folder.name}" for folder in folders]
+        if within is not None:
+            days = {path: day for folder in paths for path, day in self._partitions(folder) if within.covers(day)}
+            paths = list(days)
         if not paths:
             return no_rows(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*paths).drop("loads")
+        rows = self.spark.read.schema(self._stored_schema).option("basePath", self.path).parquet(*paths).drop("loads")
+        return rows if within is None else rows.where(within.holds("_address", set(days.values())))
+
+    def _partitions(self, folder: str) -> list[tuple[str, str | None]]:
+        names = (name.partition("=") for name in list_names(self.spark, folder))
+        days = (day for column, _, day in names if column == self.day)
+        return [(f"{folder}/{self.day}={day}", None if day == _NULL_PARTITION else unquote(day)) for day in days]
 
     def _add(self, changes: DataFrame, load: int | None) -> None:
-        latest = max((folder.last for folder in self._folders()), default=-1)
-        load = latest + 1 if load is None else load
-        if load < latest:
-            raise ValueError(f"{self.path} already holds load {latest} and cannot go back to load {load}.")
-        while len(recent := self._folders(load)[-_COMPACT_EVERY:]) == _COMPACT_EVERY:
-            if recent[0].tier != recent[-1].tier:
-                break
-            self._compact(recent)
-        self._write(changes.withColumn("_load", F.lit(load)), load, load, 0)
-
-    def _compact(self, folders: list[_Folder]) -> None:
-        rows = self._newest(self._scan([folder.path for folder in folders]))
+        manifest = self._manifest()
+        load = manifest.latest + 1 if load is None else load
+        if load < manifest.latest:
+            raise ValueError(f"{self.path} already holds load {manifest.latest} and cannot go back to load {load}.")
+        earlier = manifest.before(load)
+        while len(recent := earlier[-_COMPACT_EVERY:]) == _COMPACT_EVERY and recent[0].tier == recent[-1].tier:
+            earlier = [*earlier[:-_COMPACT_EVERY], self._compact(recent)]
+        place = F.lit(None) if self.cell is None else address(self.day, self.cell)
+        added = self._write(changes.withColumns({"_load": F.lit(load), "_address": place}), load, load, 0)
+        self._commit(_Manifest([*earlier, added], earlier))
+
+    def _compact(self, folders: list[_Folder]) -> _Folder:
+        rows = self._newest(self._scan(folders))
         # A removal must be remembered only while an older folder might hold the row.
         rows = rows.where("NOT _removed") if folders[0].first == 0 else rows
-        self._write(rows, folders[0].first, folders[-1].last, folders[0].tier + 1)
+        return self._write(rows, folders[0].first, folders[-1].last, folders[0].tier + 1)
 
-    def _write(self, rows: DataFrame, first: int, last: int, tier: int) -> None:
+    def _write(self, rows: DataFrame, first: int, last: int, tier: int) -> _Folder:
+        folder = _Folder.named(f"loads={first:09d}-{last:09d}-tier{tier}-{uuid.uuid4().hex[:12]}")
         rows = rows.to(self._stored_schema)
-        writer = rows.hint("rebalance", self.day).write.partitionBy(self.day) if self.day else rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/loads={first:09d}-{last:09d}-tier{tier}-{uuid.uuid4().hex[:12]}")
+        rows = rows.hint("rebalance", self.day) if self.day else rows
+        if self.cell is None:
+            writer = rows.write
+        else:
+            writer = rows.sortWithinPartitions(self.day, "_address").write.options(**SMALL_PAGES)
+        writer.parquet(f"{self.path}/{folder.name}", partitionBy=self.day)
+        return folder

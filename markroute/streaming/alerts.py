@@ -4,91 +4,88 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markroute.functions.times import floor_time
-from markroute.operators.joins import join_unique
-from markroute.plans.grades import grades
-from markroute.sinks.days import filing_day
+from markroute.plans.grades import grades, publish_day
+from markroute.sinks.days import cell_of_key, filing_day
 from markroute.storage import cached
 from markroute.streaming.live import LiveTable, admit_new_messages
 
 WINDOW = timedelta(hours=24)
 SLIDE = timedelta(hours=6)
 
-_OUTLET_DAY = ["outlet_id", "day"]
+_SLIDES_PER_WINDOW = WINDOW // SLIDE
 
 
 def count_per_slide(graded: DataFrame) -> DataFrame:
     """The grades and the low grades per outlet and six-hour slide of ``graded_at``."""
-    return graded.groupBy(*_OUTLET_DAY, floor_time(F.col("graded_at"), SLIDE).alias("slide")).agg(
+    return graded.groupBy("outlet_id", floor_time(F.col("graded_at"), SLIDE).alias("slide")).agg(
         F.count("*").alias("n_grades"), F.count_if("is_low").alias("n_low")
     )
 
 
-def count_per_window(per_slide: DataFrame) -> DataFrame:
-    """Add up the slides of each window, so it is counts and not grades that are copied where windows overlap."""
-    starts = F.array(*(F.col("slide") - F.lit(step * SLIDE) for step in range(WINDOW // SLIDE)))
-    # An outlet has one count per slide, so its counts can meet in one task before they are multiplied.
-    return (
-        per_slide.repartition("outlet_id")
-        .withColumn("window_start", F.explode(starts))
-        .groupBy("outlet_id", "window_start")
-        .agg(F.sum("n_grades").alias("n_grades"), F.sum("n_low").alias("n_low"))
-    )
+def _shifted_slides(steps: range) -> Column:
+    return F.explode(F.array(*(F.col("slide") + F.lit(step * SLIDE) for step in steps)))
 
 
-def _shifted(outlet_days: DataFrame, *shifts: int) -> DataFrame:
-    """The distinct days that lie these many days from each outlet's given ones."""
-    days = F.array(*(F.date_add("day", shift) for shift in shifts))
-    return outlet_days.select("outlet_id", F.explode(days).alias("day")).distinct()
+def _add_up(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_grades", "n_low", "n_new", "n_new_low")))
 
 
 class LowShareAlerts(LiveTable):
     """The windows in which an outlet has at least ``min_grades`` grades and ``min_low_percent`` are low.
 
-    A batch counts anew just the windows that begin on the day of one of an outlet's new grades or the day
-    before. Late high grades can bring a window's share back down, and its alert is then withdrawn.
+    Counts are stored per outlet and slide. A batch adds its own to them and judges just the windows that it
+    has changed. Late high grades can bring a window's share back down, and its alert is then withdrawn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_grades: int = 10, min_low_percent: int = 60):
         super().__init__(spark, folder)
         self._min_grades = min_grades
         self._min_low_percent = min_low_percent
-        self._seen = self._table(
-            "seen", "message_id bigint, outlet_id bigint, graded_at timestamp_ntz, is_low boolean, day date", day="day"
+        self._seen = self._seen_table("outlet_id bigint, graded_at timestamp_ntz, is_low boolean")
+        self._slides = self._table(
+            "slides",
+            "outlet_id bigint, slide timestamp_ntz, n_grades bigint, n_low bigint, day date",
+            key=["outlet_id", "slide"],
+            day="day",
+            cell=cell_of_key("outlet_id"),
         )
         self._alerts = self._table(
             "alerts",
-            "outlet_id bigint, window_start timestamp_ntz, n_grades bigint, n_low bigint, day date",
+            "outlet_id bigint, window_start timestamp_ntz, n_grades bigint, n_low bigint",
             key=["outlet_id", "window_start"],
-            day="day",
         )
 
     def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
         graded = grades(feed.dropna(subset=["outlet_id", "graded_at"]))
-        columns = ["message_id", "outlet_id", "graded_at", "is_low", filing_day(F.col("graded_at")).alias("day")]
+        columns = ["message_id", "publish_time", "outlet_id", "graded_at", "is_low", publish_day()]
         return self._start(graded.select(columns), self._update, every)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = admit_new_messages(self._seen, batch, batch_id)
-        if batch_id == 0:
-            self._alerts.merge(self._alerts_among(count_per_slide(fresh)), batch_id)
-            return
-        with cached(_shifted(fresh.select(_OUTLET_DAY).distinct(), -1, 0)) as first_days:
-            covered = _shifted(first_days, 0, 1)
-            slides = count_per_slide(self._seen.read(days=covered.select("day")))
-            alerts = self._alerts_among(join_unique(slides, covered, _OUTLET_DAY, "left_semi", traffic=first_days))
-            raised = self._alerts.read(days=first_days.select("day"), matching=first_days, before=batch_id)
-            counted_whole = join_unique(alerts, first_days, _OUTLET_DAY, "left_semi", traffic=first_days)
-            self._alerts.replace(raised, counted_whole, batch_id)
-
-    def _alerts_among(self, per_slide: DataFrame) -> DataFrame:
-        n_grades, n_low = F.col("n_grades"), F.col("n_low")
-        is_alert = (n_grades >= self._min_grades) & (100 * n_low >= self._min_low_percent * n_grades)
-        return count_per_window(per_slide).where(is_alert).withColumn("day", filing_day(F.col("window_start")))
+        fresh = count_per_slide(admit_new_messages(self._seen, batch, batch_id))
+        counts = fresh.selectExpr("*", "n_grades AS n_new", "n_low AS n_new_low")
+        if batch_id > 0:
+            counts = counts.unionByName(self._sharing_a_window(fresh, batch_id), allowMissingColumns=True)
+        with cached(_add_up(counts, "outlet_id", "slide")) as slides:
+            self._slides.merge(slides.where("n_new > 0").withColumn("day", filing_day(F.col("slide"))), batch_id)
+            # It is counts and not grades that are copied where windows overlap.
+            overlapping = slides.withColumn("window_start", _shifted_slides(range(1 - _SLIDES_PER_WINDOW, 1)))
+            windows = _add_up(overlapping, "outlet_id", "window_start").where("n_new > 0")
+            is_alert = self._is_alert(F.col("n_grades"), F.col("n_low"))
+            was_alert = self._is_alert(F.expr("n_grades - n_new"), F.expr("n_low - n_new_low"))
+            self._alerts.merge(windows.where(is_alert | was_alert), batch_id, removed=~is_alert)
+
+    def _sharing_a_window(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        around = _shifted_slides(range(1 - _SLIDES_PER_WINDOW, _SLIDES_PER_WINDOW))
+        days = fresh.withColumn("slide", around).select("outlet_id", filing_day(F.col("slide")).alias("day")).distinct()
+        return self._slides.read(within=self._slides.reach(days), matching=days, before=batch_id).drop("day")
+
+    def _is_alert(self, n_grades: Column, n_low: Column) -> Column:
+        return (n_grades >= self._min_grades) & (100 * n_low >= self._min_low_percent * n_grades)
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("day")
+        return self._alerts.read()

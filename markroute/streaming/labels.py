@@ -12,7 +12,6 @@ from markroute.operators.as_of import as_of_join
 from markroute.operators.columns import parse_keys
 from markroute.operators.joins import join_unique
 from markroute.plans.grades import publish_day
-from markroute.sinks.days import earliest_day
 from markroute.storage import cached
 from markroute.streaming.live import LiveTable
 
@@ -56,9 +55,10 @@ class LabelsInForce(LiveTable):
             if batch_id == 0:
                 versions = edits.unionByName(scale.select("mark", "satisfaction"), allowMissingColumns=True)
                 self._versions.merge(versions.hint("rebalance"), batch_id)
-            elif first_day := earliest_day(edits, "edited_at"):
+            elif not edits.isEmpty():
                 self._versions.merge(edits.hint("rebalance"), batch_id)
-                stored = self._labels.read(since=first_day, matching=edits.select("mark").distinct(), before=batch_id)
+                reach = self._labels.reach(edits.selectExpr("date(edited_at) AS publish_day"), onwards=True)
+                stored = self._labels.read(within=reach, matching=edits.select("mark").distinct(), before=batch_id)
                 to_label = to_label.unionByName(_affected(stored, edits))
             labelled = as_of_join(to_label.distinct(), self._versions.read(), "mark", "publish_time", traffic=to_label)
             self._labels.merge(labelled.select("*", publish_day()), batch_id)

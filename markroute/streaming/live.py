@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from markroute.operators.joins import unseen_in_batch
 from markroute.session import SETTINGS_LOCK, session_settings
+from markroute.sinks.days import cell_of_time
 from markroute.sinks.merge import MergeTable
 from markroute.storage import cached
 from markroute.streaming.writers import stream_writer
@@ -37,6 +38,11 @@ class LiveTable(ABC):
         self.tables[name] = MergeTable(self.spark, f"{self.folder}/{name}", schema, **layout)
         return self.tables[name]
 
+    def _seen_table(self, columns: str) -> MergeTable:
+        """The messages so far, with these further columns, in the order of the broker's clock, which is never far off."""
+        schema = f"message_id bigint, publish_time timestamp_ntz, {columns}, publish_day date"
+        return self._table("seen", schema, day="publish_day", cell=cell_of_time("publish_time"))
+
     def _start(self, stream: DataFrame, update: Update, every: str | None, mode: str = "append") -> StreamingQuery:
         return stream_writer(stream, f"{self.folder}/checkpoint", every).outputMode(mode).foreachBatch(update).start()
 
@@ -49,12 +55,12 @@ class LiveTable(ABC):
 def admit_new_messages(seen: MergeTable, batch: DataFrame, batch_id: int) -> DataFrame:
     """Add the messages of a batch that ``seen`` does not hold yet, once each, and return them.
 
-    Copies of a message fall on the same day, so only the batch's own days are searched.
+    Copies of a message fall on the same day and cell, so only those of the batch are searched.
     """
     if batch_id == 0:
         seen.merge(batch.distinct(), batch_id)
     else:
         with cached(batch) as rows:
-            earlier = seen.read(days=rows.select(seen.day), before=batch_id)
+            earlier = seen.read(within=seen.reach(rows), before=batch_id)
             seen.merge(unseen_in_batch(rows, earlier, "message_id"), batch_id)
     return seen.merged_in(batch_id)

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from markroute.functions.times import floor_time
 from markroute.plans.grades import grades, publish_day
-from markroute.sinks.days import filing_day
+from markroute.sinks.days import cell_of_key, filing_day
+from markroute.storage import cached
 from markroute.streaming.live import LiveTable, admit_new_messages
 
 _VISITOR = ["respondent_id", "outlet_id"]
+_ONE_DAY = timedelta(days=1)
 
 
 def merge_sessions(graded: DataFrame, gap: timedelta, earlier: DataFrame | None = None) -> DataFrame:
@@ -61,37 +63,37 @@ class GradingSessions(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
         self._gap = gap
-        self._seen = self._table(
-            "seen",
-            "message_id bigint, respondent_id bigint, outlet_id bigint, graded_at timestamp_ntz, mark int, "
-            "publish_day date",
-            day="publish_day",
-        )
+        self._seen = self._seen_table("respondent_id bigint, outlet_id bigint, graded_at timestamp_ntz, mark int")
         self._sessions = self._table(
             "sessions",
             "respondent_id bigint, outlet_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, "
             "n_messages bigint, final_mark int, last_message_id bigint, day date",
             key=[*_VISITOR, "first_at"],
             day="day",
+            cell=cell_of_key(*_VISITOR),
         )
 
     def start(self, feed: DataFrame, *, every: str | None = None) -> StreamingQuery:
         graded = grades(feed.dropna(subset=[*_VISITOR, "graded_at"]))
-        columns = ["message_id", *_VISITOR, "graded_at", "mark", publish_day()]
+        columns = ["message_id", "publish_time", *_VISITOR, "graded_at", "mark", publish_day()]
         return self._start(graded.select(columns), self._update, every)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = admit_new_messages(self._seen, batch, batch_id)
-        one_day = timedelta(days=1)
-        reach = fresh.select(
-            filing_day(F.col("graded_at") - F.lit(one_day + self._gap)).alias("earliest"),
-            filing_day(F.col("graded_at") + F.lit(self._gap)).alias("latest"),
-        ).distinct()
-        days = reach.select(F.explode(F.array_append(F.sequence("earliest", "latest"), F.lit(None).cast("date"))))
-        reopened = self._sessions.read(days=days, matching=fresh.select(_VISITOR).distinct(), before=batch_id)
-
-        day = F.when(F.col("last_at") - F.col("first_at") <= F.lit(one_day), filing_day(F.col("first_at")))
-        self._sessions.replace(reopened, merge_sessions(fresh, self._gap, reopened).withColumn("day", day), batch_id)
+        day = F.when(F.col("last_at") - F.col("first_at") <= F.lit(_ONE_DAY), filing_day(F.col("first_at")))
+        if batch_id == 0:
+            self._sessions.merge(merge_sessions(fresh, self._gap).withColumn("day", day), batch_id)
+            return
+        with cached(self._within_reach(fresh, batch_id)) as reopened:
+            merged = merge_sessions(fresh, self._gap, reopened)
+            self._sessions.replace(reopened, merged.withColumn("day", day), batch_id)
+
+    def _within_reach(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        earliest = filing_day(F.col("graded_at") - F.lit(_ONE_DAY + self._gap))
+        latest = filing_day(F.col("graded_at") + F.lit(self._gap))
+        days = F.explode(F.array_append(F.sequence(earliest, latest), F.lit(None).cast("date")))
+        reach = self._sessions.reach(fresh.select(*_VISITOR, days.alias("day")))
+        return self._sessions.read(within=reach, matching=fresh.select(_VISITOR).distinct(), before=batch_id)
 
     def read(self) -> DataFrame:
         return self._sessions.read().drop("last_message_id", "day")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from markroute.operators.joins import join_unique, measure
 from markroute.operators.slices import count_before
 from markroute.plans.grades import grades, publish_day
-from markroute.sinks.days import earliest_day
+from markroute.sinks.days import Reach, cell_of_key
 from markroute.sinks.merge import MergeTable
 from markroute.storage import cached
 from markroute.streaming.live import LiveTable, admit_new_messages
@@ -51,8 +53,8 @@ class LowStreaks(LiveTable):
 
     A late grade can lengthen, split or erase a streak. A batch therefore replays each of its respondents
     from the day of their earliest new grade, going on from the stored parts of the run that reached into
-    that day. Runs are filed under the day on which they ended, and open ones under the null day, so older
-    history is never read.
+    that day. Runs are filed under the day on which they ended, and open ones under the null day, and within a
+    day by respondent. So neither older history nor that of other respondents is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_length: int = 3):
@@ -62,8 +64,9 @@ class LowStreaks(LiveTable):
             "seen",
             "message_id bigint, respondent_id bigint, publish_time timestamp_ntz, is_low boolean, publish_day date",
             day="publish_day",
+            cell=cell_of_key("respondent_id"),
         )
-        layout = {"key": ["respondent_id", "first_message_id"], "day": "ended_on"}
+        layout = {"key": ["respondent_id", "first_message_id"], "day": "ended_on", "cell": cell_of_key("respondent_id")}
         self._overnight = self._table("overnight", f"{_RUN_SCHEMA}, publish_day date, ended_on date", **layout)
         self._streaks = self._table("streaks", f"{_RUN_SCHEMA}, ended_on date", **layout)
 
@@ -74,28 +77,34 @@ class LowStreaks(LiveTable):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         fresh = admit_new_messages(self._seen, batch, batch_id)
-        with cached(fresh.groupBy("respondent_id").agg(F.min("publish_day").alias("since"))) as starts:
-            seen, overnight, streaks = _reopen([self._seen, self._overnight, self._streaks], starts, batch_id)
+        with ExitStack() as stack:
+
+            def hold(rows: DataFrame) -> DataFrame:
+                return stack.enter_context(cached(rows))
+
+            starts = hold(fresh.groupBy("respondent_id").agg(F.min("publish_day").alias("since")))
+            tables = [self._seen, self._overnight, self._streaks]
+            seen, overnight, streaks = map(hold, _reopen(tables, starts, batch_id)) if batch_id else _nothing(tables)
             graded = fresh.unionByName(seen.drop("since"))
-            with cached(daily_parts_of_runs(graded, overnight.where("publish_day < since").drop("since"))) as parts:
-                self._overnight.replace(overnight, parts.where("NOT publish_day <=> ended_on"), batch_id)
-                long_runs = whole_runs(parts).where(F.col("n_messages") >= self._min_length)
-                self._streaks.replace(streaks, long_runs, batch_id)
+            parts = hold(daily_parts_of_runs(graded, overnight.where("publish_day < since").drop("since")))
+            self._overnight.replace(overnight, parts.where("NOT publish_day <=> ended_on"), batch_id)
+            self._streaks.replace(streaks, whole_runs(parts).where(F.col("n_messages") >= self._min_length), batch_id)
 
     def read(self) -> DataFrame:
         return self._streaks.read().drop("ended_on")
 
 
+def _nothing(tables: list[MergeTable]) -> list[DataFrame]:
+    return [table.read(before=0).withColumn("since", F.lit(None).cast("date")) for table in tables]
+
+
 def _reopen(tables: list[MergeTable], starts: DataFrame, batch_id: int) -> list[DataFrame]:
     """Each table's rows that are filed under no day, or on or after their respondent's day ``since``."""
-    earliest = earliest_day(starts, "since") if batch_id > 0 else None
-    if earliest is None:
-        return [table.read(before=0).withColumn("since", F.lit(None).cast("date")) for table in tables]
-    size = measure(starts)
+    size, reach = measure(starts), Reach.of(starts, "since", cell_of_key("respondent_id"), onwards=True)
 
     def reopened(table: MergeTable) -> DataFrame:
         day = F.col(table.day)
-        recent = table.read(since=earliest, before=batch_id)
+        recent = table.read(within=reach, before=batch_id)
         theirs = join_unique(recent, starts, ["respondent_id"], "inner", size=size)
         return theirs.where(day.isNull() | (day >= F.col("since")))
 

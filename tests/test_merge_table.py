@@ -3,15 +3,18 @@
 import itertools
 import random
 import shutil
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from markroute.plans.upkeep import SegmentLookup
+from markroute.session import session_settings
+from markroute.sinks import merge
+from markroute.sinks.days import cell_of_key
 from markroute.sinks.merge import MergeTable
 from markroute.sources.schemas import TABLE_SCHEMAS
-from tests.support import START, bag, frame
+from tests.support import START, bag, frame, records_read_by_tasks
 
 SCHEMA = "id bigint, label string"
 
@@ -21,7 +24,7 @@ def table(spark, tmp_path):
     return MergeTable(spark, str(tmp_path), SCHEMA, key=["id"])
 
 
-def test_a_table_follows_a_dictionary_through_many_loads(spark, table, tmp_path):
+def test_a_table_follows_a_dictionary_through_many_loads(spark, table, tmp_path, either_size):
     rng = random.Random(0)
     states = [{}]
     for _ in range(11):
@@ -32,7 +35,7 @@ def test_a_table_follows_a_dictionary_through_many_loads(spark, table, tmp_path)
     assert len(table.superseded()) == 8
     for folder in table.superseded():
         shutil.rmtree(folder)
-    assert len(list(tmp_path.iterdir())) == 4
+    assert len(list(tmp_path.glob("loads=*"))) == 4
     table.compact()
     assert bag(table.read()) == bag(states[-1].items())
     assert bag(table.read(before=10)) == bag(states[-2].items())
@@ -42,8 +45,8 @@ def test_a_stopped_load_is_invisible_and_can_be_repeated(spark, table, tmp_path)
     table.merge(frame(spark, [(1, "old")], SCHEMA))
     with pytest.raises(SparkRuntimeException, match="stopped"):
         table.merge(spark.range(100).selectExpr("id", "if(id < 99, 'new', raise_error('stopped')) AS label"))
-    table.merge(frame(spark, [(1, "written but not marked")], SCHEMA))
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    MergeTable(spark, table.path, SCHEMA, key=["id"]).merge(frame(spark, [(1, "written but not listed")], SCHEMA))
+    max(tmp_path.glob("_manifests/*.json")).unlink()
     assert bag(table.read()) == bag([(1, "old")])
 
     table.merge(frame(spark, [(1, "new")], SCHEMA))
@@ -65,12 +68,43 @@ def test_only_the_wanted_days_are_opened(spark, tmp_path):
     rows = spark.sql(f"SELECT posexplode(array({days})) AS (id, day)")
     daily.merge(rows)
 
-    listed = daily.read(days=rows.where("id IN (0, 3, 4)").select("day"))
+    listed = daily.read(within=daily.reach(rows.where("id IN (0, 3, 4)")))
     assert bag(listed.select("id")) == bag([0, 3, 4]) and len(listed.inputFiles()) == 3
-    assert bag(daily.read(since=str(date(2025, 3, 4))).select("id")) == bag([2, 3, 4])
+    assert bag(daily.read(within=daily.reach(rows.where("id = 2"), onwards=True)).select("id")) == bag([2, 3, 4])
     assert daily.read().exceptAll(rows).isEmpty()
 
 
+@pytest.mark.parametrize("n_wanted, most_read", [(10, 3_000), (1_000, 200_000), (30_000, 200_000)])
+def test_a_reader_skips_to_the_cells_that_it_wants_and_misses_no_row(spark, tmp_path, n_wanted, most_read):
+    daily = MergeTable(spark, str(tmp_path), "id bigint, day date", day="day", cell=cell_of_key("id"))
+    rows = spark.range(200_000).selectExpr("id", "if(id % 2 = 0, DATE '2025-03-03', NULL) AS day")
+    daily.merge(rows)
+    found = daily.read(within=daily.reach(rows.where(rows.id < n_wanted)))
+    with records_read_by_tasks(spark) as reads:
+        assert found.selectExpr(f"count_if(id < {n_wanted})").first()[0] == n_wanted
+    assert n_wanted <= sum(reads) <= most_read
+
+
+def test_a_load_lists_no_folders_however_many_came_before(spark, table, tmp_path, monkeypatch):
+    table.merge(frame(spark, [(1, "old")], SCHEMA))
+    for number in range(1, 3000):
+        shutil.copy(tmp_path / "_manifests" / "000000000.json", tmp_path / "_manifests" / f"{number:09d}.json")
+    probed, exists = [], merge.exists
+    monkeypatch.setattr(merge, "list_names", None)
+    monkeypatch.setattr(merge, "exists", lambda *arguments: probed.append(arguments) or exists(*arguments))
+    reopened = MergeTable(spark, table.path, SCHEMA, key=["id"])
+    reopened.merge(frame(spark, [(2, "new")], SCHEMA))
+    assert bag(reopened.read()) == bag([(1, "old"), (2, "new")])
+    assert len(probed) < 30 and (tmp_path / "_manifests" / "000003000.json").exists()
+
+
+def test_a_small_change_is_read_without_shuffling_the_rest(spark, table):
+    table.merge(spark.range(0, 1000, 1, 1).selectExpr("id", "'old' AS label"))
+    table.merge(frame(spark, [(1, "new")], SCHEMA))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(bag(table.read().selectExpr("spark_partition_id()")).values()) == [1, 999]
+
+
 @pytest.mark.parametrize("order", list(itertools.permutations(range(3))), ids=str)
 def test_the_segment_lookup_does_not_depend_on_the_order_of_its_loads(spark, tmp_path, order):
     early, late = START, START + timedelta(days=1)
