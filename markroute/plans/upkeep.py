@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,11 @@ from markroute.operators.ranking import latest_per_key
 from markroute.operators.slices import with_next
 from markroute.plans.grades import HIGH, LOW, route_marks
 from markroute.session import run_together
-from markroute.sinks.append import check_separate
+from markroute.sinks.append import CatalogTable, check_separate
 from markroute.sinks.merge import MergeTable
-from markroute.sinks.rewrite import check_replaceable, replace_rows, revision_of
+from markroute.sinks.rewrite import check_replaceable, is_applied, replace_rows
 from markroute.sources.tables import table_scan
+from markroute.storage import exists, list_names, rename
 
 # Edits take effect by their time; the order of entry only breaks ties.
 EDIT_ORDER = ("edited_at", "edit_id")
@@ -49,14 +51,16 @@ def relabel_tables(tables: Sequence[str], scale: DataFrame, edits: DataFrame, *,
         rows = lookup_enrich(table_scan(scale.sparkSession, table), changes, "mark")
         restated[table] = rows.withColumn("mark", F.coalesce("new_label", "mark")).drop("new_label")
     check_separate({table: check_replaceable(rows, table) for table, rows in restated.items()})
-    run_together(scale.sparkSession, lambda table: replace_rows(restated[table], table, revision=revision), restated)
+    step = f"relabel_{revision}"
+    run_together(scale.sparkSession, lambda table: replace_rows(restated[table], table, revision=step), restated)
 
 
 def move_misrouted(low_table: str, high_table: str, scale: DataFrame, *, revision: str) -> None:
     """Move the rows whose label belongs to the other branch into that branch's catalog table.
 
     Two tables cannot switch at once, so a row is added to its new table before it leaves the old one, and
-    is never missing from both. A repeat with the same ``revision`` finishes a stopped move and doubles nothing.
+    is never missing from both. Each table is rewritten once.
+    A repeat with the same ``revision`` finishes a stopped move and doubles nothing.
     """
     spark = scale.sparkSession
     homes = lookup_view(route_marks(marks_by_label(scale)).selectExpr("satisfaction", "route AS _home"), "satisfaction")
@@ -68,11 +72,24 @@ def move_misrouted(low_table: str, high_table: str, scale: DataFrame, *, revisio
     high_rows = table_scan(spark, high_table)
     found = {LOW: check_replaceable(high_rows, low_table), HIGH: check_replaceable(high_rows, high_table)}
     check_separate(found)
-    if revision_of(found[HIGH]) == revision:
-        return
-    replace_rows(high_rows.unionByName(rows_of(low_table, is_high)), high_table, revision=f"{revision}_begun")
-    replace_rows(rows_of(low_table, ~is_high).unionByName(rows_of(high_table, is_low)), low_table, revision=revision)
-    replace_rows(rows_of(high_table, ~is_low), high_table, revision=revision)
+    step = f"move_{revision}"
+    if not is_applied(spark, found[LOW], step):
+        _append_once(rows_of(low_table, is_high), found[HIGH], f"{found[LOW].location.rstrip('/')}.{step}")
+        stays_or_comes = rows_of(low_table, ~is_high).unionByName(rows_of(high_table, is_low))
+        replace_rows(stays_or_comes, low_table, revision=step)
+    replace_rows(rows_of(high_table, ~is_low), high_table, revision=step)
+
+
+def _append_once(rows: DataFrame, table: CatalogTable, staging: str) -> None:
+    """Stage the rows unless an earlier attempt has, and move into the table whichever files are still staged."""
+    spark = rows.sparkSession
+    if not exists(spark, staging):
+        unfinished = f"{staging}.{uuid.uuid4().hex[:12]}"
+        rows.hint("rebalance").write.save(unfinished, format=table.format)
+        rename(spark, unfinished, staging)
+    for name in list_names(spark, staging):
+        if name.startswith("part-"):
+            rename(spark, f"{staging}/{name}", f"{table.location}/{name}")
 
 
 class SegmentLookup:

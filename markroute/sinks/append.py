@@ -9,6 +9,7 @@ from __future__ import annotations
 import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import dropwhile, takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,17 @@ class CatalogTable:
     schema: StructType
     location: str
     format: str
-    is_partitioned: bool
+    partitioned_by: tuple[str, ...]
     is_bucketed: bool
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> CatalogTable:
         if not spark.catalog.tableExists(name):
             raise DestinationError(f"The table {name} does not exist.")
-        description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": name})
-        facts = {line.col_name: line.data_type for line in description.collect()}
+        description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": name}).collect()
+        facts = {line.col_name: line.data_type for line in description}
+        # The partition columns are listed once more, between a heading and a blank line.
+        section = dropwhile(lambda label: label != "# Partition Information", (line.col_name for line in description))
         if facts.get("Type", "VIEW") == "VIEW":
             raise DestinationError(f"{name} is a view, not a table.")
         return cls(
@@ -50,7 +53,7 @@ class CatalogTable:
             spark.table(name).schema,
             location=facts.get("Location", name),
             format=facts.get("Provider", "").lower(),
-            is_partitioned="# Partition Information" in facts,
+            partitioned_by=tuple(label for label in takewhile(bool, section) if not label.startswith("#")),
             is_bucketed="Num Buckets" in facts,
         )
 
@@ -60,7 +63,7 @@ class CatalogTable:
 
     def recover(self, spark: SparkSession) -> None:
         """A writer that died after committing its files may have left a new partition unknown to the catalog."""
-        if self.is_partitioned and self.format in ("parquet", "orc", "avro", "json", "csv"):
+        if self.partitioned_by and self.format in ("parquet", "orc", "avro", "json", "csv"):
             spark.catalog.recoverPartitions(self.name)
 
 

@@ -1,46 +1,117 @@
-"""Replacing the rows of a catalog table without a moment in which it is empty or half written."""
+"""Replacing the rows of a catalog table, or of some of its days, without a moment in which they are half written.
+
+New rows go to a new folder beside the table's, and the catalog is then pointed at it. Until the switch, readers
+see the previous rows, whose files also stay in place afterwards. Nothing else may write to the table meanwhile.
+"""
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from markroute.sinks.append import CatalogTable, DestinationError, open_table
+from markroute.sources.tables import table_scan
+from markroute.storage import exists, list_names, make_folder, qualified, read_text, write_text
+
+DAY = "publish_day"
 
-_REVISED_LOCATION = re.compile(r"(?P<origin>.*?)(\.rev-(?P<revision>\w+)-[0-9a-f]{12})?/?")
+_REVISED_LOCATION = re.compile(r"(?P<origin>.*?)(\.rev-[\w-]+)?/?")
 
 
-def check_replaceable(rows: DataFrame, table: str) -> CatalogTable:
-    """Raise ``DestinationError`` unless :func:`replace_rows` can put these rows into the table."""
+def check_replaceable(rows: DataFrame, table: str, *, by_day: bool = False) -> CatalogTable:
+    """Raise ``DestinationError`` unless these rows can replace the table's. ``by_day`` allows a partition per day."""
     found = open_table(rows.sparkSession, table, rows.schema)
-    is_plain = isinstance(found, CatalogTable) and not (found.is_partitioned or found.is_bucketed)
+    layouts = [(), (DAY,)] if by_day else [()]
+    is_plain = isinstance(found, CatalogTable) and found.partitioned_by in layouts and not found.is_bucketed
     if not is_plain or found.format not in ("parquet", "orc"):
-        raise DestinationError(f"{table} is not a Parquet or ORC table of the catalog without partitions or buckets.")
+        partitions = f"partitions other than {DAY}" if by_day else "partitions"
+        raise DestinationError(f"{table} is not a Parquet or ORC table of the catalog without {partitions} or buckets.")
     return found
 
 
-def revision_of(table: CatalogTable) -> str | None:
-    """The revision under which the table's rows were last replaced."""
-    return _REVISED_LOCATION.fullmatch(table.location)["revision"]
+def is_applied(spark: SparkSession, table: CatalogTable, revision: str) -> bool:
+    """Whether the table's rows have ever been replaced under this name."""
+    if not re.fullmatch(r"\w+", revision, re.ASCII):
+        raise ValueError(f"The revision {revision!r} may hold only letters, digits and underscores.")
+    return revision in _revisions(spark, table)
 
 
 def replace_rows(rows: DataFrame, table: str, *, revision: str | None = None) -> None:
-    """Write rows to a new folder beside the table's, then point the table at that folder.
+    """Switch a table without partitions to these rows at once. They may be derived from the table itself.
 
-    The rows may be derived from the table itself. Until the switch, readers see the previous rows, whose
-    files also stay in place afterwards. A table that already is at the named ``revision`` is left alone.
-    Nothing else may write to the table meanwhile.
+    A table that has been through the named ``revision`` is left alone.
     """
-    if revision is not None and not re.fullmatch(r"\w+", revision, re.ASCII):
-        raise ValueError(f"The revision {revision!r} may hold only letters, digits and underscores.")
     found = check_replaceable(rows, table)
-    if revision is not None and revision_of(found) == revision:
+    if revision is None or not is_applied(rows.sparkSession, found, revision):
+        _move_table(rows.sparkSession, found, _write_beside(rows, found), revision)
+
+
+def replace_days(rows: DataFrame, table: str, days: tuple[date, date] | None = None) -> None:
+    """Put these rows in the place of those with a ``publish_day`` from the first to the last of ``days``, or of all.
+
+    A table partitioned by day switches one day after the other, and its other days are not touched. A table
+    without partitions is written anew.
+    """
+    spark, found = rows.sparkSession, check_replaceable(rows, table, by_day=True)
+    if not found.partitioned_by:
+        in_range = F.col(DAY).between(*days).eqNullSafe(True) if days else F.lit(True)
+        replace_rows(table_scan(spark, table).where(~in_range).unionByName(rows), table)
         return
-    origin = _REVISED_LOCATION.fullmatch(found.location)["origin"]
-    location = f"{origin}.rev-{revision or uuid.uuid4().hex[:8]}-{uuid.uuid4().hex[:12]}"
-    rows.write.save(location, format=found.format)
-    spark = rows.sparkSession
-    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", {"table": table, "location": location})
-    spark.catalog.refreshTable(table)
+    location = _write_beside(rows, found)
+    if days:
+        _move_days(spark, found, location, lambda day: days[0].isoformat() <= day <= days[1].isoformat())
+    else:
+        _move_days(spark, found, location, lambda day: True)
+        _move_table(spark, found, location)
+
+
+def retired_folders(spark: SparkSession, table: str) -> list[str]:
+    """The folders that held a table's rows before a replacement, and that it no longer reads. Nothing deletes them."""
+    found = CatalogTable.open(spark, table)
+    parent, _, origin = qualified(spark, _origin(found.location)).rpartition("/")
+    read = {unquote(file).rpartition("/")[0] for file in table_scan(spark, table).inputFiles()}
+    in_use = [qualified(spark, folder) + "/" for folder in (found.location, *read)]
+    folders = (f"{parent}/{name}" for name in list_names(spark, parent) if _origin(name) == origin)
+    return [folder for folder in folders if not any(used.startswith(f"{folder}/") for used in in_use)]
+
+
+def _origin(location: str) -> str:
+    return _REVISED_LOCATION.fullmatch(location)["origin"]
+
+
+def _revisions(spark: SparkSession, table: CatalogTable) -> list[str]:
+    path = f"{table.location}/_revisions"
+    return read_text(spark, path).split() if exists(spark, path) else []
+
+
+def _write_beside(rows: DataFrame, table: CatalogTable) -> str:
+    location = f"{_origin(table.location)}.rev-{uuid.uuid4().hex[:12]}"
+    rows.write.save(location, format=table.format, partitionBy=list(table.partitioned_by))
+    return location
+
+
+def _move_table(spark: SparkSession, table: CatalogTable, location: str, revision: str | None = None) -> None:
+    # The list of revisions lies in the folder, so it switches together with the rows.
+    if revisions := [*_revisions(spark, table), *filter(None, [revision])]:
+        write_text(spark, f"{location}/_revisions", "\n".join(revisions))
+    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", {"table": table.name, "location": location})
+    spark.catalog.refreshTable(table.name)
+
+
+def _move_days(spark: SparkSession, table: CatalogTable, location: str, is_replaced: Callable[[str], bool]) -> None:
+    """A day without new rows gets an empty folder, since dropping its partition could delete its files."""
+    table.recover(spark)
+    stored = {row[0] for row in spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", {"table": table.name}).collect()}
+    written = {name for name in list_names(spark, location) if name.startswith(f"{DAY}=")}
+    for name in sorted(stored | written):
+        if is_replaced(day := unquote(name.partition("=")[2])):
+            change = f"PARTITION ({DAY} = '{day}') SET" if name in stored else f"ADD PARTITION ({DAY} = '{day}')"
+            arguments = {"table": table.name, "location": make_folder(spark, f"{location}/{name}")}
+            spark.sql(f"ALTER TABLE IDENTIFIER(:table) {change} LOCATION :location", arguments)
+    spark.catalog.refreshTable(table.name)

@@ -15,7 +15,7 @@ from markroute.plans import upkeep
 from markroute.sinks.append import DestinationError, append_existing, open_table
 from markroute.sinks.destinations import Destination, DistinctDestination, ExactlyOnceDestination, Load
 from markroute.sinks.fan_out import routed_append, write_branches
-from markroute.sinks.rewrite import replace_rows
+from markroute.sinks.rewrite import replace_rows, retired_folders
 from markroute.sources.schemas import TABLE_SCHEMAS
 from markroute.sources.tables import table_scan
 from markroute.storage import scratch_path
@@ -205,3 +205,14 @@ def test_a_stopped_move_loses_no_row_and_is_finished_by_a_repeat(spark, sandbox,
     upkeep.move_misrouted(low, high, spark.read.parquet(scale), revision="spring")
     assert bag(table_scan(spark, low)) == bag(["Neutral"] * 2 + ["No grade", None])
     assert bag(table_scan(spark, high)) == bag(["Happy"] * 4 + ["No grade", None])
+
+
+def test_a_move_and_a_relabelling_may_share_a_revision_name(spark, sandbox):
+    scale = frame(spark, [(1, "bad"), (2, "poor"), (5, "good")], "mark bigint, satisfaction string")
+    edits = frame(spark, [(1, START, 1, "poor"), (2, START, 2, "fair")], TABLE_SCHEMAS["scale_edits"])
+    low, high = (sandbox.table_of(frame(spark, [("bad",), ("good",)], "mark string")) for _ in range(2))
+    for _ in range(2):
+        upkeep.relabel_tables([low, high], scale, edits, revision="spring")
+        upkeep.move_misrouted(low, high, scale, revision="spring")
+    assert [bag(table_scan(spark, table)) for table in (low, high)] == [bag(["poor"] * 2), bag(["good"] * 2)]
+    assert [len(retired_folders(spark, table)) for table in (low, high)] == [2, 2]
