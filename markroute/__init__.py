@@ -20,7 +20,7 @@ from markroute.session import build_session
 from markroute.sinks.append import DestinationError, append_existing
 from markroute.sinks.destinations import Destination, DistinctDestination, ExactlyOnceDestination
 from markroute.sinks.fan_out import routed_append
-from markroute.sources.feeds import connector_stream, message_stream, text_stream
+from markroute.sources.feeds import RecordFields, as_messages, connector_stream, message_stream, text_stream
 from markroute.sources.inline import inline_rows
 from markroute.sources.tables import table_scan
 from markroute.streaming.writers import start_append, start_routed_append
@@ -33,7 +33,9 @@ __all__ = [
     "DistinctDestination",
     "ExactlyOnceDestination",
     "InvalidLookupError",
+    "RecordFields",
     "append_existing",
+    "as_messages",
     "as_of_join",
     "branch",
     "build_session",

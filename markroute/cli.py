@@ -7,7 +7,7 @@ import inspect
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.errors import AnalysisException, PySparkException
@@ -21,22 +21,25 @@ from markroute.plans import routing
 from markroute.plans.audits import compare_with_feed
 from markroute.plans.decoding import decode_marks
 from markroute.plans.grades import HIGH, ID_AND_LABEL, INVALID, LOW, UNMATCHED, load_scale
+from markroute.plans.repairs import erase_accounts, rebuild_days
 from markroute.plans.risk import LowMarkModel
 from markroute.plans.upkeep import SegmentLookup, move_misrouted, relabel_tables
 from markroute.queries import estimates, lookups, reports
 from markroute.session import build_session
 from markroute.sinks.append import DestinationError
 from markroute.sinks.destinations import Destination, ExactlyOnceDestination
-from markroute.sources.feeds import file_stream, open_feed
+from markroute.sinks.merge import MergeTable
+from markroute.sources.feeds import RecordFields, file_stream, open_feed
 from markroute.sources.schemas import TABLE_SCHEMAS
 from markroute.sources.tables import table_scan
 from markroute.storage import cached
 from markroute.streaming.alerts import LowShareAlerts
-from markroute.streaming.archive import start_archive
+from markroute.streaming.archive import read_archive, start_archive
 from markroute.streaming.counts import HotKeys, HourlyRouteCounts
 from markroute.streaming.decoding import start_label_decoding, start_word_decoding
 from markroute.streaming.labels import LabelsInForce
 from markroute.streaming.latest import LatestMarks
+from markroute.streaming.recoveries import LowRecoveries
 from markroute.streaming.refresh import RefreshingLookup
 from markroute.streaming.routing import route_messages_by, start_distinct_routing, start_routing, start_rule_routing
 from markroute.streaming.segments import start_segmenting
@@ -51,6 +54,7 @@ LIVE_TABLES = {
     "alerts": LowShareAlerts,
     "sessions": GradingSessions,
     "streaks": LowStreaks,
+    "recoveries": LowRecoveries,
     "hot-keys": HotKeys,
 }
 
@@ -107,9 +111,11 @@ def route(
     return start_routing(feed, labels, tables, checkpoint, strict=strict, log=not quiet, log_rates=rates, every=every)
 
 
-def route_distinct(spark, feed, scale, low, high, checkpoint, invalid=None, strict=False, every=None):
+def route_distinct(spark, feed, scale, low, high, checkpoint, keep=(), invalid=None, strict=False, every=None):
     """Route a feed so that a message is stored once, however often it is redelivered."""
-    return start_distinct_routing(feed, scale, low, high, checkpoint, invalid_table=invalid, strict=strict, every=every)
+    return start_distinct_routing(
+        feed, scale, low, high, checkpoint, keep=keep, invalid_table=invalid, strict=strict, every=every
+    )
 
 
 def fan_out(spark, feed, scale, rules, to, checkpoint, rule_set="live", every=None):
@@ -159,9 +165,7 @@ def export(spark, table, folder, output=None):
 def compact(spark, table, folder):
     """Compact a live table whose stream is stopped, and print the folders that it no longer needs."""
     for stored in LIVE_TABLES[table](spark, folder).tables.values():
-        stored.compact()
-        for path in stored.superseded():
-            print(path)
+        _compact(stored)
 
 
 def parse(spark, messages, output=None, strict=False):
@@ -196,6 +200,17 @@ def replay(spark, messages, scale, low, high, unmatched, invalid):
     routing.replay_dead_letters(table_scan(spark, messages), scale, tables)
 
 
+def rebuild(spark, archive, scale, low, high, first_day, last_day):
+    """Replace a range of days in both destinations with the archive's deliveries, routed anew."""
+    rebuild_days(read_archive(spark, archive), scale, low, high, first_day, last_day)
+
+
+def erase(spark, accounts, archive, low, high):
+    """Take some accounts' messages out of the archive and both destinations, and print the folders left to delete."""
+    for path in erase_accounts(table_scan(spark, accounts), archive, [low, high]):
+        print(path)
+
+
 def reconcile(spark, messages, low, high, output=None):
     """Count the rows that two destinations with message ids have lost or doubled, against the stored feed."""
     tables = {LOW: table_scan(spark, low), HIGH: table_scan(spark, high)}
@@ -212,13 +227,15 @@ def reroute(spark, scale, low, high, revision):
     move_misrouted(low, high, table_scan(spark, scale), revision=revision)
 
 
-def upsert(spark, folder, respondents=None, edits=None, output=None):
+def upsert(spark, folder, respondents=None, edits=None, compact=False, output=None):
     """Merge the register, a load of its edits, or both into the stored segment lookup."""
     segments = SegmentLookup(spark, folder)
     if respondents:
         segments.start_from(table_scan(spark, respondents))
     if edits:
         segments.merge_edits(table_scan(spark, edits))
+    if compact:
+        _compact(segments.table)
     if output:
         _deliver(segments.read(), output)
 
@@ -238,6 +255,12 @@ def report(spark, name, data, output=None):
     _deliver(REPORTS[name](spark, data), output)
 
 
+def _compact(table: MergeTable) -> None:
+    table.compact()
+    for path in table.superseded():
+        print(path)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -256,22 +279,28 @@ def _pair(text: str) -> tuple[str, str]:
 
 
 STREAMING_JOBS = (decode_stream, route, route_distinct, fan_out, split, segment, archive, watch)
-LOADING_JOBS = (backfill, merge, replay, relabel, reroute, upsert, train, compact)
+LOADING_JOBS = (backfill, merge, replay, rebuild, erase, relabel, reroute, upsert, train, compact)
 READING_JOBS = (decode, parse, entries, preview, reconcile, score, report, export)
 JOBS = (*STREAMING_JOBS, *LOADING_JOBS, *READING_JOBS)
 
 OPTIONS = {
+    "accounts": {"help": "table with the respondent_id of each account to erase"},
+    "archive": {"help": "the archive of the raw feed"},
     "checkpoint": {"help": "folder in which the stream saves its progress"},
+    "compact": {"action": "store_true", "help": "then compact it, and print the folders that it no longer needs"},
     "data": {"help": "folder with one NAME.parquet per grade table"},
     "edits": {"help": "table of edits"},
     "end": {"type": datetime.fromisoformat, "help": "publish time before which to stop; UTC unless it has an offset"},
     "every": {"help": "keep running at this interval, such as '30 seconds'; by default handle what has arrived"},
     "exactly_once": {"action": "store_true", "help": "the tables also have message_id, writer_id and batch_id"},
     "feed": {"help": "folder of message files or, with a connector's format, its topic"},
+    "first_day": {"type": date.fromisoformat, "help": "first publish day of the range"},
     "folder": {"help": "folder that holds the table that the job keeps"},
     "high": {"help": "existing table for the marks 4 and 5"},
     "into": {"help": "existing table to append to"},
     "invalid": {"help": "existing table for bodies that are no integer"},
+    "keep": {"nargs": "+", "metavar": "COLUMN", "help": "further columns of the feed that the tables store"},
+    "last_day": {"type": date.fromisoformat, "help": "last publish day of the range"},
     "log_share": {"type": float, "nargs": 2, "metavar": ("LOW", "HIGH"), "help": "log only these shares, from 0 to 1"},
     "low": {"help": "existing table for the marks 1, 2 and 3"},
     "marks": {"help": "table with an integer column 'mark'"},
@@ -324,13 +353,15 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if job in STREAMING_JOBS:
         command.add_argument("--feed-format", default="parquet", help="parquet, json, orc, text, or a connector")
         command.add_argument("--feed-option", **pairs, help="an option of the feed's reader")
+        command.add_argument("--feed-field", **pairs, help="where a broker's record has its body, id, time or attributes")
     command.add_argument("--conf", **pairs, help="a Spark setting")
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     arguments = {parameter.name: getattr(options, parameter.name) for parameter in _parameters(options.job)}
     if options.job in STREAMING_JOBS:
-        arguments["feed"] = open_feed(spark, options.feed, options.feed_format, **dict(options.feed_option))
+        fields = RecordFields(**dict(options.feed_field)) if options.feed_field else None
+        arguments["feed"] = open_feed(spark, options.feed, options.feed_format, fields, **dict(options.feed_option))
     started = options.job(spark, **arguments)
     if isinstance(started, StreamingQuery):
         started.awaitTermination()

@@ -11,6 +11,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+
 
 def utc_literal(moment: datetime) -> Column:
     """A constant time. One without a zone is taken to be UTC."""
@@ -19,6 +21,11 @@ def utc_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def utc_time_of(instant: Column) -> Column:
+    """What a clock in UTC shows at a ``timestamp``. A cast would go by the session's zone."""
+    return utc_literal(EPOCH) + F.unix_micros(instant) * F.lit(timedelta(microseconds=1))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """The exact number of microseconds from start to end."""
     return ((end - start).cast("decimal(20,6)") * 1_000_000).cast("bigint")

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from functools import reduce
 from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from markroute.operators.routing import merge_branches
+from markroute.plans.grades import HIGH, LOW
 from markroute.sources.feeds import file_stream
+from markroute.sources.inline import no_rows
 from markroute.sources.schemas import TABLE_SCHEMAS
 from markroute.sources.tables import table_scan
 from markroute.storage import make_folder, scratch_path
@@ -28,6 +34,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_routed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """By route, the two destinations that keep message ids."""
+    return {LOW: read_table(spark, data_dir, "routed_low"), HIGH: read_table(spark, data_dir, "routed_high")}
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
@@ -73,17 +84,26 @@ class Sandbox:
     def empty_tables(self, routes: Iterable[str], schema: str, partitioned_by: str | None = None) -> dict[str, str]:
         return {name: self.empty_table(schema, partitioned_by) for name in routes}
 
-    def table_of(self, rows: DataFrame) -> str:
+    def table_of(self, rows: DataFrame, partitioned_by: str | None = None) -> str:
         table = self._new_name()
-        rows.write.saveAsTable(table, format="parquet", path=f"{self.folder}/{table}")
+        rows.write.saveAsTable(table, format="parquet", partitionBy=partitioned_by, path=f"{self.folder}/{table}")
+        if partitioned_by:
+            self._partitioned.add(table)
         return table
 
     def read(self, table: str) -> DataFrame:
         rows = table_scan(self.spark, table)
-        # A partitioned table asks the catalog for its files only when it is read, so it is read by its folder.
-        if table in self._partitioned:
-            return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{table}")
-        return rows
+        if table not in self._partitioned:
+            return rows
+        # A partitioned table asks the catalog for its files only when it is read, so it is read by its folders.
+        partitions = defaultdict(set)
+        for file in map(unquote, rows.inputFiles()):
+            partitions[re.match(rf".*/{table}[^/]*", file)[0]].add(file.rpartition("/")[0])
+        parts = (
+            self.spark.read.schema(rows.schema).option("basePath", root).parquet(*folders)
+            for root, folders in partitions.items()
+        )
+        return reduce(DataFrame.unionByName, parts, no_rows(self.spark, rows.schema))
 
     def read_branches(self, tables: Mapping[str, str]) -> DataFrame:
         """The rows of each route's table, with the route's name in a column ``route``."""

@@ -11,6 +11,7 @@ from markroute.streaming.alerts import LowShareAlerts
 from markroute.streaming.counts import HourlyRouteCounts
 from markroute.streaming.labels import LabelsInForce
 from markroute.streaming.latest import LatestMarks
+from markroute.streaming.recoveries import LowRecoveries
 from markroute.streaming.sessions import GradingSessions
 from markroute.streaming.streaks import LowStreaks
 
@@ -108,3 +109,18 @@ numbered AS (
 SELECT respondent_id, first(message_id ORDER BY publish_time, message_id) AS first_message_id,
     last(message_id ORDER BY publish_time, message_id) AS last_message_id, count(*) AS n_messages
 FROM numbered WHERE mark <= 3 GROUP BY respondent_id, highs HAVING count(*) >= 3"""
+
+
+def stream_low_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every low grade with the same customer's first high grade within a week, to see who was won back."""
+    recoveries = LowRecoveries(spark, scratch_path(spark, "recoveries"))
+    recoveries.start(stream_table(spark, data_dir, "grade_messages")).awaitTermination()
+    return recoveries.read()
+
+
+LOW_RECOVERIES_SQL = f"""{WITH_MESSAGES}
+SELECT low.message_id, low.respondent_id, high.message_id AS recovery_id, high.publish_time AS recovered_at
+FROM grades low LEFT JOIN (FROM grades WHERE mark > 3) high ON low.respondent_id = high.respondent_id
+    AND high.publish_time > low.publish_time AND high.publish_time <= low.publish_time + INTERVAL 168 HOURS
+WHERE low.mark <= 3 AND low.respondent_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY low.message_id ORDER BY high.publish_time, high.message_id) = 1"""

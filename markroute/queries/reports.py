@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from markroute.plans import audits, satisfaction
 from markroute.plans.grades import HIGH, LOW
-from markroute.queries.dataset import read_table, read_tables
-from markroute.queries.shared_sql import ROUTE_OF_MARK, STORED_LABELS, WINNING_RULES, WITH_MESSAGES
+from markroute.queries.dataset import read_routed, read_table, read_tables
+from markroute.queries.shared_sql import ROUTE_OF_MARK, STORED_LABELS, STORED_ROWS, WINNING_RULES, WITH_MESSAGES
 
 # The key by which messages refer to each lookup table.
 LOOKUP_KEYS = {"mark_scale": "mark", "outlets": "outlet_id", "respondents": "respondent_id"}
@@ -118,6 +118,22 @@ SELECT edit_id, edited_at, mark, satisfaction, count(message_id) AS n_messages
 FROM scale_edits LEFT JOIN in_force USING (edit_id) GROUP BY ALL"""
 
 
+def sink_completeness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per branch and day the rows that the two stored destinations have lost or hold too often."""
+    return audits.compare_with_feed(read_table(spark, data_dir, "grade_messages"), read_routed(spark, data_dir))
+
+
+LOST_AND_SURPLUS_ROWS_SQL = f"""{WITH_MESSAGES}, {STORED_ROWS},
+due AS (SELECT route, message_id, publish_time::DATE AS publish_day, count(*) AS n FROM routed GROUP BY ALL),
+held AS (SELECT route, message_id, count(*) AS n FROM stored_rows GROUP BY ALL),
+compared AS (
+    SELECT route, publish_day, coalesce(due.n, 0) AS owed, coalesce(held.n, 0) AS found
+    FROM due FULL JOIN held USING (route, message_id))
+SELECT route, publish_day, sum(owed)::BIGINT AS n_due, sum(found)::BIGINT AS n_stored,
+    sum(greatest(owed - found, 0))::BIGINT AS n_lost, sum(greatest(found - owed, 0))::BIGINT AS n_surplus
+FROM compared GROUP BY ALL"""
+
+
 def sink_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the labels in both destinations back to marks, exposing null, unknown and misrouted rows."""
     tables = {name: read_table(spark, data_dir, name) for name in (LOW, HIGH)}

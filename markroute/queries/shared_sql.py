@@ -43,6 +43,9 @@ routed AS (SELECT *, {ROUTE_OF_MARK} AS route FROM labelled WHERE mark BETWEEN 1
 STORED_LABELS = """stored_labels AS (
     SELECT 'low_mark' AS route, mark FROM low_mark UNION ALL SELECT 'high_mark', mark FROM high_mark)"""
 
+STORED_ROWS = """stored_rows AS (
+    SELECT 'low_mark' AS route, * FROM routed_low UNION ALL SELECT 'high_mark', * FROM routed_high)"""
+
 WINNING_RULES = """winning_rules AS (
     SELECT rule_set, mark, route, rule_id FROM (SELECT *, unnest(marks) AS mark FROM route_rules)
     QUALIFY row_number() OVER (PARTITION BY rule_set, mark ORDER BY priority, rule_id) = 1)"""

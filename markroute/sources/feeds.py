@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from markroute.functions.times import utc_time_of
 from markroute.session import shuffle_partitions
 from markroute.sources.schemas import MESSAGE_SCHEMA
 from markroute.storage import is_file
@@ -15,6 +17,8 @@ from markroute.storage import is_file
 BATCH_BYTES_PER_TASK = 128 * 2**20
 MESSAGE_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
 
+_SENDER_COLUMNS = ("graded_at", "respondent_id", "outlet_id", "channel")
+
 
 def file_stream(spark: SparkSession, path: str, schema: str, *, format: str = "parquet", **options: str) -> DataFrame:
     """Stream the files of a folder, or a single file, with a declared schema.
@@ -44,20 +48,71 @@ def text_stream(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return file_stream(spark, path, "payload string", format="text", **options)
 
 
+@dataclass(frozen=True)
+class RecordFields:
+    """Where a broker's record keeps the parts of a message. Each is a column or an SQL expression.
+
+    ``body`` is text or UTF-8 bytes. ``id`` is an integer or its decimal text, and is the same in every delivery
+    of a message. ``time`` is when the broker accepted it. ``attributes`` is a map, or a list of key/value pairs.
+    """
+
+    body: str = "value"
+    id: str | None = None
+    time: str | None = None
+    attributes: str | None = None
+
+
+BODY_ONLY = RecordFields()
+
+
+def as_messages(records: DataFrame, fields: RecordFields, keep: Sequence[str] = ()) -> DataFrame:
+    """Turn a broker's records, a stream or a batch, into messages. The columns in ``keep`` travel along.
+
+    A message gets the columns that its ``fields`` can give. With all four it is a whole message and serves every
+    job: ``graded_at``, ``respondent_id``, ``outlet_id`` and ``channel`` are then the attributes of those names,
+    and null where one is absent or unreadable. A record without a usable id stops the job.
+    """
+    columns = {"payload": F.expr(fields.body).cast("string")}
+    if fields.id:
+        complaint = F.format_string("A record's id is no 64-bit integer: %s", F.expr(fields.id).cast("string"))
+        columns["message_id"] = F.coalesce(F.expr(fields.id).cast("string").try_cast("bigint"), F.raise_error(complaint))
+    if fields.time:
+        time = F.expr(fields.time)
+        is_instant = records.select(time).dtypes[0][1] != "timestamp_ntz"
+        columns["publish_time"] = utc_time_of(time) if is_instant else time
+    message = StructType.fromDDL(MESSAGE_SCHEMA)
+    if fields.attributes:
+        attributes = F.expr(fields.attributes)
+        pairs = F.map_entries(attributes) if records.select(attributes).dtypes[0][1].startswith("map") else attributes
+        columns |= {name: _attribute(pairs, name).try_cast(message[name].dataType) for name in _SENDER_COLUMNS}
+    return records.select(*keep, *(columns[name].alias(name) for name in message.names if name in columns))
+
+
+def _attribute(pairs: Column, name: str) -> Column:
+    """The last value under a key, as text."""
+    return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == name), F.lit(-1))["value"].cast("string")
+
+
 def connector_stream(
-    spark: SparkSession, format: str, *, body: str = "value", keep: Sequence[str] = (), **options: str
+    spark: SparkSession, format: str, fields: RecordFields = BODY_ONLY, *, keep: Sequence[str] = (), **options: str
 ) -> DataFrame:
-    """Stream from an installed connector that brings its own schema, such as a message broker's.
+    """Stream messages from an installed connector that brings its own schema; see :func:`as_messages`."""
+    return as_messages(spark.readStream.load(format=format, **options), fields, keep)
 
-    The connector's column ``body`` becomes the payload, and the columns in ``keep`` travel with it.
-    """
-    return spark.readStream.load(format=format, **options).select(*keep, F.col(body).cast("string").alias("payload"))
 
+def open_feed(
+    spark: SparkSession, source: str, format: str = "parquet", fields: RecordFields | None = None, **options: str
+) -> DataFrame:
+    """Stream messages by the reader that suits ``format``. ``source`` is a path, or a topic to subscribe to.
 
-def open_feed(spark: SparkSession, source: str, format: str = "parquet", **options: str) -> DataFrame:
-    """Stream messages by the reader that suits ``format``. ``source`` is a path, or a topic to subscribe to."""
+    Files hold messages, unless ``fields`` describes them as a broker's records. Those already there then
+    declare the schema.
+    """
     if format == "text":
         return text_stream(spark, source, **options)
-    if format in MESSAGE_FILE_FORMATS:
+    if format not in MESSAGE_FILE_FORMATS:
+        return connector_stream(spark, format, fields or BODY_ONLY, subscribe=source, **options)
+    if fields is None:
         return message_stream(spark, source, format=format, **options)
-    return connector_stream(spark, format, subscribe=source, **options)
+    schema = spark.read.load(source, format=format, **options).schema.toDDL()
+    return as_messages(file_stream(spark, source, schema, format=format, **options), fields)

@@ -12,6 +12,8 @@ TABLE_SCHEMAS = {
     "scale_edits": "edit_id bigint, edited_at timestamp_ntz, mark bigint, satisfaction string",
     "low_mark": "mark string",
     "high_mark": "mark string",
+    "routed_low": "message_id bigint, publish_day date, mark string",
+    "routed_high": "message_id bigint, publish_day date, mark string",
     "outlets": "outlet_id bigint, outlet_name string, district string, outlet_kind string",
     "outlet_scales": "outlet_id bigint, mark bigint, satisfaction string",
     "respondents": "respondent_id bigint, segment string, home_outlet_id bigint, contact string, merged_into bigint",

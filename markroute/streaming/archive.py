@@ -6,19 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from markroute.plans.grades import publish_day
+from markroute.sinks.destinations import ExactlyOnceDestination
 from markroute.sources.schemas import MESSAGE_SCHEMA
-from markroute.streaming.writers import stream_writer
+from markroute.sources.tables import is_path, table_scan
+from markroute.streaming.writers import start_append, stream_writer
 
 
 def start_archive(feed: DataFrame, archive: str, checkpoint: str, *, every: str | None = None) -> StreamingQuery:
     """Store every delivery unchanged and exactly once, in a Parquet folder partitioned by ``publish_day``.
 
     A feed arrives roughly in time order, so each task meets few days and nothing needs to be shuffled.
+
+    An archive from which accounts are to be erased must be a catalog table. If ``archive`` names one, it has
+    the columns of a message, ``publish_day``, and the ``writer_id`` and ``batch_id`` of an exactly-once destination.
     """
     dated = feed.withColumn("publish_day", publish_day())
+    if not is_path(archive):
+        return start_append(dated, ExactlyOnceDestination(archive, dated.columns), checkpoint, every=every)
     return stream_writer(dated, checkpoint, every).start(archive, format="parquet", partitionBy="publish_day")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The archived deliveries. A filter on ``publish_day`` opens only the files of those days."""
-    return spark.read.schema(f"{MESSAGE_SCHEMA}, publish_day date").parquet(archive)
+    schema = f"{MESSAGE_SCHEMA}, publish_day date"
+    return table_scan(spark, archive, schema=schema).drop("writer_id", "batch_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -75,17 +75,18 @@ def start_distinct_routing(
     high_table: str,
     checkpoint: str,
     *,
+    keep: Sequence[str] = (),
     invalid_table: str | None = None,
     strict: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Route a feed so that a message is stored once, however often and however late it is redelivered.
 
-    The tables have the ``DISTINCT_SCHEMA`` and are partitioned by ``publish_day``. They are their own
-    memory: a redelivery keeps its publish time, so a batch is checked against its own days only.
+    The tables have the ``DISTINCT_SCHEMA`` and the feed's columns in ``keep``, and are partitioned by ``publish_day``.
+    They are their own memory: a redelivery keeps its publish time, so a batch is checked against its own days only.
     Streaming state would have to hold every id for ever, or forget some and let late copies through.
     """
-    stored = ["message_id", "satisfaction", "publish_day"]
+    stored = ["message_id", "satisfaction", "publish_day", *keep]
     tables: dict[str, Destination] = {
         LOW: DistinctDestination(low_table, stored, day="publish_day"),
         HIGH: DistinctDestination(high_table, stored, day="publish_day"),

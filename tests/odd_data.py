@@ -54,6 +54,14 @@ def odd_messages(seed: int = 1, count: int = 1200) -> list[tuple]:
     return rows
 
 
+def odd_routed_rows(seed: int) -> list[tuple]:
+    """What a faulty run left: any message in any table, some repeated, under a wrong day or with an unknown id."""
+    rng = random.Random(seed)
+    stored = [(row[0], row[1].date()) for row in rng.choices(odd_messages(), k=400)]
+    stored += [(10**9, date(2025, 3, 11)), (10**9, date(2024, 1, 1)), *((n, date(2025, 3, 17)) for n, _ in stored[:30])]
+    return [(*row, rng.choice(["So-so", "", None])) for row in stored]
+
+
 def odd_tables() -> dict[str, list[tuple]]:
     rng = random.Random(2)
     # The scale lacks the mark 2, and gives 3 and 9 the same label.
@@ -89,6 +97,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         ],
         "low_mark": [(rng.choice(labels),) for _ in range(100)],
         "high_mark": [(rng.choice(labels),) for _ in range(100)],
+        "routed_low": odd_routed_rows(3),
+        "routed_high": odd_routed_rows(4),
         "outlets": [
             (n, rng.choice(["Corner", None]), "North" if n < 8 else [None, "", "north"][n % 3], rng.choice(["a", None]))
             for n in OUTLET_IDS

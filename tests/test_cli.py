@@ -13,11 +13,11 @@ from pyspark.errors import SparkRuntimeException
 import markroute
 from markroute.cli import JOBS, build_parser, run_job
 from markroute.operators.lookup import InvalidLookupError
-from markroute.plans.grades import EXACTLY_ONCE_SCHEMA, HIGH, LOW
+from markroute.plans.grades import DISTINCT_SCHEMA, EXACTLY_ONCE_SCHEMA, HIGH, LOW
 from markroute.plans.routing import MERGED_SCHEMA
 from markroute.queries import batches, live_tables, lookups, reports
 from markroute.sources.schemas import MESSAGE_SCHEMA, TABLE_SCHEMAS
-from tests.support import START, arrow_table, assert_matches_sql, bag, frame, messages, write_tables
+from tests.support import START, arrow_table, assert_matches_sql, bag, frame, message, messages, write_tables
 
 
 @pytest.fixture
@@ -84,6 +84,42 @@ def test_route_can_deliver_exactly_once_from_a_refreshed_scale(run, sandbox, inb
     assert bag(sandbox.read_branches(tables).select("message_id", "mark")) == bag([(1, "Neutral"), (2, "Happy")])
 
 
+@pytest.mark.parametrize(
+    "job, schema, layout, copies",
+    [
+        ("route-distinct", DISTINCT_SCHEMA, "publish_day", 1),
+        ("route --exactly-once --log-share 1 0", EXACTLY_ONCE_SCHEMA, None, 2),
+    ],
+    ids=["distinct", "exactly once"],
+)
+def test_a_connector_can_feed_the_jobs_that_need_an_id_and_a_time(run, sandbox, scale, job, schema, layout, copies):
+    tables = sandbox.empty_tables([LOW, HIGH], schema, layout)
+    feed = "--feed ticks --feed-format rate-micro-batch --feed-option rowsPerBatch=12"
+    fields = "--feed-field id=value%6 --feed-field body=value%6 --feed-field time=timestamp"
+    run(f"{job} {feed} {fields} --scale {scale} --low {tables[LOW]} --high {tables[HIGH]} --checkpoint {sandbox.checkpoint}")
+    expected = [(LOW, 1), (LOW, 2), (LOW, 3), (HIGH, 4), (HIGH, 5)]
+    assert bag(sandbox.read_branches(tables).select("route", "message_id")) == bag(expected * copies)
+
+
+def test_an_archive_table_serves_a_rebuild_and_an_erasure_and_then_grows_on(run, spark, sandbox, inbox, scale, capsys):
+    archive = sandbox.empty_table(f"{MESSAGE_SCHEMA}, writer_id string, batch_id bigint, publish_day date", "publish_day")
+    tables = sandbox.empty_tables([LOW, HIGH], TABLE_SCHEMAS["routed_low"], "publish_day")
+    stores = f"--archive {archive} --low {tables[LOW]} --high {tables[HIGH]}"
+    inbox.deliver([message(1, "1", respondent_id=7), message(2, "5", respondent_id=8)])
+    run(f"archive --feed {inbox.folder} --output {archive} --checkpoint {sandbox.checkpoint}")
+    run(f"rebuild {stores} --scale {scale} --first-day 2025-03-03 --last-day 2025-03-04")
+    run(f"erase {stores} --accounts {sandbox.table_of(frame(spark, [(7,)], 'respondent_id bigint'))}")
+    for folder in capsys.readouterr().out.split():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+    inbox.deliver([message(3, "2", respondent_id=9)])
+    run(f"archive --feed {inbox.folder} --output {archive} --checkpoint {sandbox.checkpoint}")
+    assert bag(sandbox.read(archive).select("message_id")) == bag([2, 3])
+    assert bag(sandbox.read_branches(tables).select("route", "message_id", "mark")) == bag([(HIGH, 2, "Happy")])
+    files = Path(sandbox.folder.removeprefix("file:")).glob("*/publish_day=*/*.parquet")
+    assert {number for file in files for number in pq.ParquetFile(file).read()["message_id"].to_pylist()} == {2, 3}
+
+
 def test_merge_loads_a_time_range_from_the_archive(run, sandbox, inbox, scale, tmp_path):
     tables = sandbox.empty_tables([LOW, HIGH], MERGED_SCHEMA, "publish_day")
     inbox.deliver(messages("1", "2", "5", "4"))
@@ -161,7 +197,8 @@ def test_a_watched_table_can_be_exported(run, spark, odd_dir, tmp_path):
 
 def test_upsert_keeps_its_lookup_between_runs(run, spark, odd_dir, tmp_path):
     run(f"upsert --folder {tmp_path}/segments --respondents {odd_dir}/respondents.parquet")
-    run(f"upsert --folder {tmp_path}/segments --edits {odd_dir}/respondent_edits.parquet --output {tmp_path}/out")
+    run(f"upsert --folder {tmp_path}/segments --edits {odd_dir}/respondent_edits.parquet")
+    run(f"upsert --folder {tmp_path}/segments --compact --output {tmp_path}/out")
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), lookups.CURRENT_SEGMENTS_SQL, odd_dir)
 
 

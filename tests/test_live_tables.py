@@ -13,10 +13,11 @@ from markroute.streaming.alerts import LowShareAlerts
 from markroute.streaming.counts import HourlyRouteCounts
 from markroute.streaming.labels import LabelsInForce
 from markroute.streaming.latest import LatestMarks
+from markroute.streaming.recoveries import LowRecoveries
 from markroute.streaming.sessions import GradingSessions
 from markroute.streaming.streaks import LowStreaks
 from tests.odd_data import odd_tables
-from tests.support import START, Inbox, assert_matches_sql, bag, message, write_tables
+from tests.support import START, Inbox, assert_matches_sql, bag, message, records_read_by_tasks, write_tables
 
 DAY = 24 * 60
 
@@ -28,6 +29,7 @@ LIVE_TABLES = {
     LowShareAlerts: (live_tables.LOW_SHARE_ALERTS_SQL, "alerts"),
     GradingSessions: (live_tables.GRADING_SESSIONS_SQL, "sessions"),
     LowStreaks: (live_tables.LOW_STREAKS_SQL, "streaks"),
+    LowRecoveries: (live_tables.LOW_RECOVERIES_SQL, "recoveries"),
 }
 
 
@@ -80,7 +82,7 @@ def test_the_table_is_right_after_every_batch_and_every_failure(spark, odd_dir,
     assert not kind(spark, f"{tmp_path}/live").read().isEmpty()
 
 
-@pytest.mark.parametrize("kind", [LowShareAlerts, GradingSessions, LowStreaks])
+@pytest.mark.parametrize("kind", [LowShareAlerts, GradingSessions, LowStreaks, LowRecoveries])
 def test_the_table_is_right_when_planned_for_large_input(spark, odd_dir, inbox, tmp_path, as_if_large, kind):
     deliveries = odd_tables()["grade_messages"]
     inbox.deliver(deliveries[::2])
@@ -114,6 +116,28 @@ def test_a_late_high_grade_splits_a_streak_that_began_weeks_ago(spark, inbox, tm
     assert bag(after(streaks, inbox, [message(6, "2", 90 * DAY)])) == bag([(1, 0, 3, 4), (1, 4, 6, 3)])
 
 
+def test_a_late_high_grade_takes_over_a_recovery_and_a_week_is_the_limit(spark, inbox, tmp_path):
+    recoveries = LowRecoveries(spark, f"{tmp_path}/live")
+    first = [message(1, "1", -1), message(2, "2", 0), message(3, "5", 7 * DAY), message(4, "1", 7 * DAY)]
+    assert dict(after(recoveries, inbox, first).select("message_id", "recovery_id").collect()) == {1: None, 2: 3, 4: None}
+    late = [message(9, "4", DAY), message(8, "4", DAY), message(7, "3", 2 * DAY)]
+    assert dict(after(recoveries, inbox, late).select("message_id", "recovery_id").collect()) == {1: 8, 2: 8, 4: None, 7: 3}
+
+
+@pytest.mark.parametrize("kind", [LowShareAlerts, GradingSessions, LowStreaks, LowRecoveries])
+def test_a_small_batch_reads_a_small_part_of_the_days_that_it_touches(spark, inbox, tmp_path, kind):
+    def grade(number, minute):
+        moment = START + timedelta(minutes=minute)
+        return (number, moment, str(number % 5 + 1), moment, number % 20_011, number % 10_007, None)
+
+    live = kind(spark, f"{tmp_path}/live")
+    after(live, inbox, [grade(number, number / 20) for number in range(40 * DAY)])
+    inbox.deliver([grade(10**6 + number, 300 * number) for number in range(10)])
+    with records_read_by_tasks(spark) as reads:
+        live.start(inbox.stream()).awaitTermination()
+    assert 10 < sum(reads) < 8_000
+
+
 def test_late_high_grades_withdraw_an_alert(spark, inbox, tmp_path):
     alerts = LowShareAlerts(spark, f"{tmp_path}/live")
     raised = after(alerts, inbox, [message(n, mark, DAY - 1) for n, mark in enumerate("1111115555")])

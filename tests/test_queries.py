@@ -3,7 +3,7 @@
 import pytest
 
 from markroute.operators.lookup import InvalidLookupError
-from markroute.queries import batches, live_tables, lookups, reports, steps, streams
+from markroute.queries import batches, live_tables, lookups, repairs, reports, steps, streams
 from tests.odd_data import odd_tables
 from tests.support import assert_matches_sql, write_tables
 
@@ -30,6 +30,8 @@ SQL_OF_QUERY = {
     batches.dead_letter_replay: batches.REPAIRED_MESSAGES_SQL,
     batches.sink_relabel: batches.RESTATED_LABEL_COUNTS_SQL,
     batches.sink_move_misrouted: batches.MOVED_LABEL_COUNTS_SQL,
+    repairs.archive_replay_route: repairs.REBUILT_DESTINATIONS_SQL,
+    repairs.respondent_erasure: repairs.ROWS_LEFT_AFTER_ERASURE_SQL,
     lookups.lookup_enrich_chained: lookups.ENRICHED_MESSAGES_SQL,
     lookups.lookup_override_fallback: lookups.LABELS_IN_OUTLET_WORDING_SQL,
     lookups.lookup_as_of: lookups.SEGMENTS_WHEN_PUBLISHED_SQL,
@@ -44,6 +46,7 @@ SQL_OF_QUERY = {
     reports.route_rule_change_impact: reports.TRAFFIC_BY_LIVE_AND_DRAFT_ROUTE_SQL,
     reports.route_rule_coverage: reports.TRAFFIC_PER_RULE_SQL,
     reports.scale_edit_impact: reports.MESSAGES_PER_SCALE_EDIT_SQL,
+    reports.sink_completeness_check: reports.LOST_AND_SURPLUS_ROWS_SQL,
     reports.sink_label_audit: reports.STORED_LABEL_VERDICTS_SQL,
     reports.outlet_satisfaction_weekly: reports.WEEKLY_SATISFACTION_SQL,
     reports.worst_outlets_by_district: reports.WORST_OUTLETS_SQL,
@@ -62,6 +65,7 @@ SQL_OF_QUERY = {
     live_tables.stream_low_share_alerts: live_tables.LOW_SHARE_ALERTS_SQL,
     live_tables.stream_grading_sessions: live_tables.GRADING_SESSIONS_SQL,
     live_tables.stream_low_streaks: live_tables.LOW_STREAKS_SQL,
+    live_tables.stream_low_recovery: live_tables.LOW_RECOVERIES_SQL,
 }
 
 # The queries whose plan changes once a lookup outgrows a broadcast or a key is hot.

@@ -2,9 +2,13 @@
 
 import json
 import os
+from datetime import datetime
+
+import pytest
+from pyspark.errors import SparkRuntimeException
 
 from markroute.queries.dataset import drain
-from markroute.sources.feeds import connector_stream, open_feed
+from markroute.sources.feeds import RecordFields, as_messages, connector_stream, open_feed
 from markroute.sources.inline import inline_rows
 from markroute.sources.tables import table_scan
 from markroute.streaming.archive import read_archive, start_archive
@@ -47,6 +51,23 @@ def test_a_connector_body_becomes_the_payload(spark):
     assert bag(drain(feed).select("payload")) == bag(["0", "1", "2"])
 
 
+def test_stored_records_of_a_broker_become_whole_messages(spark, tmp_path):
+    # A made-up record with binary headers, sent in an hour that the session's time zone has twice.
+    headers = {"outlet_id": "7", "respondent_id": "nobody", "channel": " App", "graded_at": "2025-03-09T02:30:00"}
+    pairs = ", ".join(f"named_struct('key', '{key}', 'value', binary('{value}'))" for key, value in headers.items())
+    records = spark.sql(
+        "SELECT 2 AS shard, 5L AS position, TIMESTAMP '2025-11-02 06:30:00.000001Z' AS at, binary('٣') AS value, "
+        f"array({pairs}) AS headers"
+    )
+    records.write.parquet(f"{tmp_path}/records")
+    fields = RecordFields(id="1000 * shard + position", time="at", attributes="headers")
+    expected = (2005, datetime(2025, 11, 2, 6, 30, 0, 1), "٣", datetime(2025, 3, 9, 2, 30), None, 7, " App")
+    (found,) = drain(open_feed(spark, f"{tmp_path}/records", fields=fields)).toArrow().to_pylist()
+    assert tuple(found.values()) == expected
+    with pytest.raises(SparkRuntimeException, match="no 64-bit integer"):
+        as_messages(records, RecordFields(id="'first'")).collect()
+
+
 def test_the_archive_holds_every_delivery_unchanged_across_restarts(spark, inbox, tmp_path):
     deliveries = odd_messages(count=200)
     for part in (deliveries[:150], deliveries[150:], []):
