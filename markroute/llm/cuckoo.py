@@ -6,7 +6,7 @@ import math
 import random
 from array import array
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,7 +22,8 @@ KEYS_PER_SHARD = 250_000
 _SLOTS_PER_BUCKET = 4
 _FIRST_SLOTS = 64
 _MOST_KICKS = 500
-_SHARD = pa.schema({"shard": pa.int64(), "slots": pa.binary(), "keys": pa.list_(pa.int64()), "hits": pa.list_(pa.int64())})
+_DIGESTS = pa.list_(pa.int64())
+_SHARD = pa.schema({"shard": pa.int64(), "slots": pa.binary(), "keys": _DIGESTS, "hits": _DIGESTS})
 
 
 class CuckooFilter:
@@ -112,12 +113,12 @@ class CuckooIndex:
         index = self._with_room_for(digests.count())
         arrivals = digests.select("digest").mapInArrow(_at_most_twice, "digest bigint")
         shards = settle(index._by_shard(arrivals, "keys").applyInArrow(_insert, from_arrow_schema(_SHARD)), "filters")
-        return CuckooIndex(shards, index.n_shards, self.keys_per_shard), shards.select(F.explode("hits").alias("digest"))
+        return replace(index, shards=shards), shards.select(F.explode("hits").alias("digest"))
 
     def delete(self, digests: DataFrame) -> CuckooIndex:
         leaving = digests.select("digest").distinct()
         shards = self._by_shard(leaving, "keys").applyInArrow(_delete, from_arrow_schema(_SHARD))
-        return CuckooIndex(settle(shards, "filters"), self.n_shards, self.keys_per_shard)
+        return replace(self, shards=settle(shards, "filters"))
 
     def probe(self, digests: DataFrame) -> DataFrame:
         """The distinct digests that may be live. This reads the fingerprints and not the stored keys."""
@@ -172,4 +173,5 @@ def _delete(shard: tuple[pa.Scalar], stored: pa.Table, leaving: pa.Table) -> pa.
 
 def _probe(stored: pa.Table, asked: pa.Table) -> pa.Table:
     cuckoo = _filter_in(stored)
-    return pa.table({"digest": pa.array([key for key in asked["digest"].to_numpy().tolist() if key in cuckoo], pa.int64())})
+    hits = [digest for digest in asked["digest"].to_numpy().tolist() if digest in cuckoo]
+    return pa.table({"digest": pa.array(hits, pa.int64())})

@@ -69,7 +69,7 @@ def _verdicts(texts: DataFrame) -> DataFrame:
     groups = _groups_by_content(suspects.withColumn("content", single_spaced(F.col("text"))))
     verified = settle(groups.select(F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size"), "copies")
 
-    keep_id = F.coalesce("keep_id", "doc_id")
+    keep_id, group_size = F.coalesce("keep_id", "doc_id"), F.coalesce("group_size", F.lit(1))
     return join_salted(digests, verified, ["text_sha256"]).withColumns(
-        {"keep_id": keep_id, "group_size": F.coalesce("group_size", F.lit(1)), "kept": keep_id.eqNullSafe(F.col("doc_id"))}
+        {"keep_id": keep_id, "group_size": group_size, "kept": keep_id.eqNullSafe(F.col("doc_id"))}
     )

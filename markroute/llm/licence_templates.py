@@ -4,7 +4,12 @@ from __future__ import annotations
 
 # The usual names of the licences in each family.
 NAMES = {
-    "apache": ["the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache Software License", "Apache-2.0"],
+    "apache": [
+        "the Apache License, Version 2.0",
+        "the Apache 2.0 license",
+        "the Apache Software License",
+        "Apache-2.0",
+    ],
     "bsd": ["the BSD License", "the BSD 3-Clause License", "a BSD-style license", "BSD-2-Clause", "BSD-3-Clause"],
     "cc-by": ["a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"],
     "cc-by-nc": [
@@ -15,7 +20,11 @@ NAMES = {
         "CC BY-NC-SA 4.0",
         "CC BY-NC-ND 4.0",
     ],
-    "cc-by-nd": ["a Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC BY-ND 3.0"],
+    "cc-by-nd": [
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "CC BY-ND 4.0",
+        "CC BY-ND 3.0",
+    ],
     "cc-by-sa": ["a Creative Commons Attribution-ShareAlike 4.0 International License", "CC BY-SA 4.0", "CC BY-SA 3.0"],
     "gpl": [
         "the GNU General Public License, version 2",

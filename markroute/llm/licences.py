@@ -81,7 +81,7 @@ def fit_licence_model(
     del bigrams[UNKNOWN]
 
     background = _background(docs, background_paragraphs, [pairs for family in bigrams.values() for pairs in family])
-    vocabulary = sorted(known - _common_ngrams(background))
+    vocabulary = sorted(known - _common_ngrams(background, known))
     examples = _examples(seeds, background)
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True)
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
@@ -125,7 +125,7 @@ def scan_licences(docs: DataFrame, model: LicenceModel, paragraph_break: str = "
 
     def summarise(findings: Column) -> Column:
         confirmed = F.filter(findings, lambda found: found["confirmed"])
-        ranked = F.transform(confirmed, lambda found: found.dropFields("paragraph", "family").withField("name", found["family"]))
+        ranked = F.transform(confirmed, lambda found: F.struct(found["probability"], found["family"].alias("name")))
         return F.struct(
             F.coalesce(F.array_max(ranked)["name"], F.lit(UNKNOWN)).alias("licence"),
             F.array_sort(F.array_distinct(confirmed["family"])).alias("licences"),
@@ -154,7 +154,10 @@ def _template_match(ngrams: Column, templates: Column) -> Column:
 
 
 def _log_sum_exp(logits: Column) -> Column:
-    return let(F.array_max(logits), lambda top: top + F.log(F.aggregate(logits, F.lit(0.0), lambda s, z: s + F.exp(z - top))))
+    def relative_to(top: Column) -> Column:
+        return top + F.log(F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - top)))
+
+    return let(F.array_max(logits), relative_to)
 
 
 def _background(docs: DataFrame, most: int, templates: list[list[str]]) -> DataFrame:
@@ -170,8 +173,9 @@ def _background(docs: DataFrame, most: int, templates: list[list[str]]) -> DataF
     return settle(paragraphs.where(match < MIN_TEMPLATE_MATCH), "licence-background")
 
 
-def _common_ngrams(background: DataFrame) -> set[str]:
-    counts = background.select(F.explode(F.array_distinct(_ngrams(F.col("tokens")))).alias("ngram")).groupBy("ngram").count()
+def _common_ngrams(background: DataFrame, among: set[str]) -> set[str]:
+    ngrams = background.select(F.explode(F.array_distinct(_ngrams(F.col("tokens")))).alias("ngram"))
+    counts = ngrams.where(F.col("ngram").isin(sorted(among))).groupBy("ngram").count()
     return {row.ngram for row in counts.where(F.col("count") > max(10, _COMMON_SHARE * background.count())).collect()}
 
 
@@ -201,7 +205,7 @@ def _calibrate(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
         .withColumn("temperature", F.explode(constant(_TEMPERATURES, "array<double>")))
         .withColumn("shift", F.explode(constant(_UNKNOWN_SHIFTS, "array<double>")))
     )
-    adjusted = F.transform("logits", lambda z, at: z / F.col("temperature") + F.when(at == 0, F.col("shift")).otherwise(0))
+    adjusted = F.expr("transform(logits, (logit, at) -> logit / temperature + if(at = 0, shift, 0))")
     loss = let(adjusted, lambda logits: _log_sum_exp(logits) - logits[F.col("label")])
     losses = trials.groupBy("temperature", "shift").agg(F.avg(loss).alias("loss")).collect()
     best = min(sorted(losses), key=lambda row: row.loss)

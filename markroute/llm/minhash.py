@@ -100,7 +100,8 @@ class TileLinker:
     """Links the near copies within a tile, emitting a spanning forest and never a list of pairs.
 
     A tile's rows have ``text``, ``prefix``, ``centrality`` and the ``component`` that they are known to be in.
-    Each row that ``probes`` is compared with the later rows that are ``probed``.
+    Each row that ``probes`` is compared with the later rows that are ``probed``. Only the short posting lists of its
+    prefix are merged. The long ones are skipped: whether a candidate is on them is read off its signature.
     """
 
     def __init__(self, similarity: Similarity):

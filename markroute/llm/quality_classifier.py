@@ -28,7 +28,7 @@ _BYTE_CLASSES = {
     "symbols": b"#*$%&|<>=@^_~\\{}[]",
     "line_breaks": b"\n",
 }
-STATISTICS = ("words", "word_length", "distinct_words", "commonest_word", "distinct_lines", "compressed", *_BYTE_CLASSES)
+STATISTICS = ("words", "word_length", "distinct_words", "top_word", "distinct_lines", "compressed", *_BYTE_CLASSES)
 
 _ROWS_AT_ONCE = 2048
 # Ridge scores lie around 0 and 1. For calibration they are pooled in steps of this size, within these bounds.

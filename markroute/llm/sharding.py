@@ -82,8 +82,8 @@ def plan_shards(docs: DataFrame, max_bytes: int = SHARD_BYTES) -> ShardDirectory
         largest = unfinished.agg(F.max("shard_bytes")).first()[0]
         if largest is not None:
             located = pending.withColumn("prefix", _prefix(F.col("hash"), F.lit(deepest)))
-            pending = settle(join_unique(located, unfinished.select("prefix"), ["prefix"], "left_semi"), "document-sizes")
-            shallowest = deepest + 1
+            crowded = join_unique(located, unfinished.select("prefix"), ["prefix"], "left_semi")
+            pending, shallowest = settle(crowded, "document-sizes"), deepest + 1
 
     shard_id = _shift_left(F.lit(1), F.col("depth")) + F.col("prefix")
     oversized = F.col("shard_bytes") > max_bytes

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from markroute.llm.arrays import Words, binaries, rabin_karp, ranges, text_blocks, utf8
+from markroute.llm.arrays import Words, binaries, rabin_karp, ranges, running_totals, text_blocks, utf8
 from markroute.llm.documents import attach, keyed_texts, settle
 from markroute.session import shuffle_partitions
 
@@ -59,8 +59,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("A window must hold at least one word.")
     spans = _repeated_spans(keyed_texts(docs), window)
-    per_text = spans.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
-    marked = attach(docs, settle(per_text, "repeated-spans"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
+    marked = attach(docs, settle(spans.groupBy("row_key").agg(in_order.alias("removed_spans")), "repeated-spans"))
 
     removed, touched = F.col("removed_spans"), F.col("removed_spans").isNotNull()
     # Only the texts that lose something cross into Python.
@@ -84,7 +84,8 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
             yield from _post_windows(block, window, n_buckets)
 
     # Sorted, a task that runs again after a loss forms the same blocks as its first attempt did.
-    parcels = texts.select("row_key", "text").sortWithinPartitions("row_key").mapInArrow(post, from_arrow_schema(_PARCEL))
+    in_order = texts.select("row_key", "text").sortWithinPartitions("row_key")
+    parcels = in_order.mapInArrow(post, from_arrow_schema(_PARCEL))
     repeated = parcels.groupBy("bucket").applyInArrow(_count_bucket, parcels.schema)
     return repeated.groupBy("block").applyInArrow(lambda rows: _merge_windows(rows, window), from_arrow_schema(_SPANS))
 
@@ -125,7 +126,7 @@ def _post_windows(block: pa.RecordBatch, window: int, n_buckets: int) -> Iterato
     buckets = (rabin_karp(word_hashes, places[distinct], window, _BUCKET_BASE) >> 24) % n_buckets
     sent = distinct[np.argsort(buckets)]
     used, counts = np.unique(buckets, return_counts=True)
-    bounds = np.concatenate([[0], np.cumsum(counts)])
+    bounds = running_totals(counts)
     yield _parcels(
         bucket=used,
         block=np.full(len(used), block_id),
@@ -167,4 +168,4 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         starts = np.append(words.starts, len(words.data))
         cuts = [0, *(starts[span[end]] for span in spans[row].as_py() for end in ("start", "end")), len(words.data)]
         rests[row] = b"".join(words.data[first:end].tobytes() for first, end in zip(cuts[::2], cuts[1::2], strict=True))
-    return pa.array(rests, pa.binary()).cast(pa.string())
+    return pa.array(rests, pa.binary()).view(pa.string())

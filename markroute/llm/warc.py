@@ -51,7 +51,11 @@ _RECORD = pa.schema(
 
 
 def write_warc(
-    pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, min_ranges: int = 16, date: str = "1970-01-01T00:00:00Z"
+    pages: DataFrame,
+    folder: str,
+    file_bytes: int = FILE_BYTES,
+    min_ranges: int = 16,
+    date: str = "1970-01-01T00:00:00Z",
 ) -> DataFrame:
     """Write a record, dated ``date``, for each row of ``page_id``, ``url`` and ``html``. Returns the manifest.
 
@@ -113,7 +117,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_pylist(pages, _RECORD)
 
     manifest = read_manifest(spark, folder)
-    return manifest.repartitionByRange(max(1, manifest.count()), "file").mapInArrow(read_files, from_arrow_schema(_RECORD))
+    one_file_each = manifest.repartitionByRange(max(1, manifest.count()), "file")
+    return one_file_each.mapInArrow(read_files, from_arrow_schema(_RECORD))
 
 
 def _describe(pages: DataFrame) -> DataFrame:
@@ -134,7 +139,8 @@ def _describe(pages: DataFrame) -> DataFrame:
 
 def _with_originals(pages: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Give each revisit its ``original`` and take away its payload, which then stays out of the sort."""
-    shared = catalogue.groupBy("sha256").agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    shared = catalogue.groupBy("sha256").agg(original, F.count("*").alias("n"))
     originals = settle(shared.where("n > 1").drop("n"), "originals")
     revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id")) & F.col("original").isNotNull()
     return join_unique(pages, originals, ["sha256"], traffic=catalogue).withColumns(
@@ -158,4 +164,8 @@ def _range_of(key: Column, cuts: list[str]) -> Column:
     """How many cuts are at or below the key, by binary search."""
     bounds = constant(cuts, "array<string>")
     steps = constant([2**bit for bit in reversed(range(len(cuts).bit_length()))], "array<int>")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(bounds, n + step - 1) <= key, n + step).otherwise(n))
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)

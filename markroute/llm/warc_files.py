@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -25,7 +26,7 @@ class WarcError(ValueError):
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a folder that Hadoop has qualified with a scheme."""
-    return fs.FileSystem.from_uri(quote(folder, safe=":/@[]"))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@[]"))
 
 
 def format_record(page: dict, date: str) -> bytes:

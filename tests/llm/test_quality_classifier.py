@@ -25,7 +25,8 @@ def scored(spark, data_dir):
 
 
 def test_held_out_labels_are_predicted_with_fitting_confidence(scored, data_dir):
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in scored.values())
+    assert all(row.held_out == is_held_out(row.doc_id) for row in scored.values())
+    assert all(row.predicted == (row.score >= 0.3) for row in scored.values())
     pairs = [(scored[doc_id], label) for doc_id, label in stored_rows(data_dir, "labels", "doc_id", "quality")]
     held_out = [(row, label) for row, label in pairs if row.held_out]
     for kind in (0, 1):
@@ -54,7 +55,8 @@ def test_the_summed_equations_are_those_of_all_examples(spark):
 @pytest.mark.parametrize("labels", [[], [(8, 1)], [(8, 1), (8, 0), (11, 1), (13, 0), (14, None), (None, 1), (77, 0)]])
 def test_odd_rows_and_labels_give_every_row_a_score(spark, labels):
     statistics = document_statistics(with_clashing_columns(documents(spark, odd_documents())))
-    scores = statistics.select("doc_id", quality_score(fit_quality_model(statistics, frame(spark, labels, LABELS)))).collect()
+    model = fit_quality_model(statistics, frame(spark, labels, LABELS))
+    scores = statistics.select("doc_id", quality_score(model)).collect()
     assert bag(doc_id for doc_id, _ in scores) == bag(doc_id for doc_id, _ in odd_documents())
     assert all(0 <= score <= 1 if labels else score == 0.5 for _, score in scores)
     assert dict(scores)[1] == dict(scores)[2]

@@ -29,14 +29,15 @@ def test_only_oversized_buckets_split(spark, either_size, limit):
     listed = directory.shards.select("shard_id", "shard_bytes", "shard_docs", "oversized")
     assert bag(listed) == bag((shard, size, len(expected[shard]), size > limit) for shard, size in sizes.items())
     assigned = directory.assign(docs)
-    assert bag(assigned.select("shard_id", "doc_id")) == bag((s, item[2]) for s, items in expected.items() for item in items)
+    members = ((shard, doc_id) for shard, items in expected.items() for _, _, doc_id in items)
+    assert bag(assigned.select("shard_id", "doc_id")) == bag(members)
     assert sorted(assigned.columns) == sorted(docs.columns) and not runs_python(assigned)
 
 
 def test_a_growing_corpus_only_splits_shards(spark):
     docs = documents(spark, [(n, prose(n, 50)) for n in range(300)])
     old = docs.where("doc_id < 200")
-    before, after = (dict(plan_shards(rows, 4000).assign(old).select("doc_id", "shard_id").collect()) for rows in (old, docs))
+    before, after = (dict(plan_shards(rows, 4000).assign(old).drop("text").collect()) for rows in (old, docs))
     assert all(bin(after[doc_id]).startswith(bin(shard)) for doc_id, shard in before.items())
 
 

@@ -38,7 +38,8 @@ def pages(spark, rows, partitions=3):
 def expected_records(rows):
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        last = max((other for other, _, text in rows if (text or "") == (html or "") and other is not None), default=None)
+        copies = [other for other, _, text in rows if (text or "") == (html or "") and other is not None]
+        last = max(copies, default=None)
         kind = ("response", None) if page_id == last else ("revisit", last)
         yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
 
@@ -52,7 +53,7 @@ def test_odd_pages_come_back_with_their_payloads(spark, either_size, tmp_path):
     write_warc(pages(spark, rows).withColumns({name: F.lit(1) for name in ("payload", "range", "original")}), folder)
     records = read_warc(spark, folder).collect()
     assert bag(tuple(record[name] for name in SUMMARY) for record in records) == bag(expected_records(rows))
-    payloads = {record.payload_digest: record.payload.decode() for record in records if record.record_type == "response"}
+    payloads = {r.payload_digest: r.payload.decode() for r in records if r.record_type == "response"}
     assert bag((r.page_id, payloads[r.payload_digest]) for r in records) == bag((n, html or "") for n, _, html in rows)
 
 
