@@ -6,6 +6,8 @@ last return the columns that they were given, extra ones included, and an empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from markroute.llm.packing import pack_pieces, token_pieces
 from markroute.llm.quality_rules import drop_low_quality, fit_likelihood_ratio
 from markroute.llm.queries import read_corpus_table, trusted_ids
 from markroute.llm.substrings import remove_repeated_passages
+from markroute.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +59,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet, so a loss costs one stage at most."""
+    """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next."""
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
