@@ -353,7 +353,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     if job in STREAMING_JOBS:
         command.add_argument("--feed-format", default="parquet", help="parquet, json, orc, text, or a connector")
         command.add_argument("--feed-option", **pairs, help="an option of the feed's reader")
-        command.add_argument("--feed-field", **pairs, help="where a broker's record has its body, id, time or attributes")
+        command.add_argument("--feed-field", **pairs, help="where a record has its body, id, time or attributes")
     command.add_argument("--conf", **pairs, help="a Spark setting")
 
 

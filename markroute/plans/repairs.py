@@ -62,8 +62,8 @@ def erase_accounts(accounts: DataFrame, archive_table: str, tables: Sequence[str
     if anonymous := [table for table, rows in stores.items() if "message_id" not in rows.columns]:
         raise DestinationError(f"{anonymous} cannot tell messages apart, having no message_id.")
 
-    erased = accounts.select("respondent_id").distinct()
-    theirs = join_unique(stores[archive_table].select("respondent_id", "message_id"), erased, erased.columns, "left_semi")
+    senders = stores[archive_table].select("respondent_id", "message_id")
+    theirs = join_unique(senders, accounts.select("respondent_id").distinct(), ["respondent_id"], "left_semi")
     message_ids = materialize(theirs.select("message_id").distinct(), "erased-messages")
     if size := measure(message_ids):
 

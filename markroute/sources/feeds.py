@@ -74,8 +74,9 @@ def as_messages(records: DataFrame, fields: RecordFields, keep: Sequence[str] =
     """
     columns = {"payload": F.expr(fields.body).cast("string")}
     if fields.id:
-        complaint = F.format_string("A record's id is no 64-bit integer: %s", F.expr(fields.id).cast("string"))
-        columns["message_id"] = F.coalesce(F.expr(fields.id).cast("string").try_cast("bigint"), F.raise_error(complaint))
+        id_text = F.expr(fields.id).cast("string")
+        complaint = F.format_string("A record's id is no 64-bit integer: %s", id_text)
+        columns["message_id"] = F.coalesce(id_text.try_cast("bigint"), F.raise_error(complaint))
     if fields.time:
         time = F.expr(fields.time)
         is_instant = records.select(time).dtypes[0][1] != "timestamp_ntz"

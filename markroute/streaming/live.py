@@ -39,7 +39,7 @@ class LiveTable(ABC):
         return self.tables[name]
 
     def _seen_table(self, columns: str) -> MergeTable:
-        """The messages so far, with these further columns, in the order of the broker's clock, which is never far off."""
+        """The messages so far, with these further columns, filed by the broker's clock, which is reliable."""
         schema = f"message_id bigint, publish_time timestamp_ntz, {columns}, publish_day date"
         return self._table("seen", schema, day="publish_day", cell=cell_of_time("publish_time"))
 

@@ -18,7 +18,10 @@ from tests.odd_data import odd_tables
 from tests.support import SCALE, Inbox, frame, standard_error_to, write_tables
 
 # Tests count records in the event log, and have no use for its bulky query plans.
-PLAN_EVENTS = ["SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate"]
+PLAN_EVENTS = [
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 @pytest.fixture(scope="session")
@@ -40,7 +43,7 @@ def spark(tmp_path_factory, executor_log):
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.includeTaskMetricsAccumulators": "false",
-        "spark.eventLog.excludedPatterns": ",".join(f"org.apache.spark.sql.execution.ui.{name}" for name in PLAN_EVENTS),
+        "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
         # Times mean UTC in any session. This zone skips an hour on 2025-03-09, within the span of the data.
         "spark.sql.session.timeZone": "America/New_York",
     }

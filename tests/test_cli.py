@@ -96,13 +96,15 @@ def test_a_connector_can_feed_the_jobs_that_need_an_id_and_a_time(run, sandbox,
     tables = sandbox.empty_tables([LOW, HIGH], schema, layout)
     feed = "--feed ticks --feed-format rate-micro-batch --feed-option rowsPerBatch=12"
     fields = "--feed-field id=value%6 --feed-field body=value%6 --feed-field time=timestamp"
-    run(f"{job} {feed} {fields} --scale {scale} --low {tables[LOW]} --high {tables[HIGH]} --checkpoint {sandbox.checkpoint}")
+    stores = f"--low {tables[LOW]} --high {tables[HIGH]} --checkpoint {sandbox.checkpoint}"
+    run(f"{job} {feed} {fields} --scale {scale} {stores}")
     expected = [(LOW, 1), (LOW, 2), (LOW, 3), (HIGH, 4), (HIGH, 5)]
     assert bag(sandbox.read_branches(tables).select("route", "message_id")) == bag(expected * copies)
 
 
 def test_an_archive_table_serves_a_rebuild_and_an_erasure_and_then_grows_on(run, spark, sandbox, inbox, scale, capsys):
-    archive = sandbox.empty_table(f"{MESSAGE_SCHEMA}, writer_id string, batch_id bigint, publish_day date", "publish_day")
+    schema = f"{MESSAGE_SCHEMA}, writer_id string, batch_id bigint, publish_day date"
+    archive = sandbox.empty_table(schema, "publish_day")
     tables = sandbox.empty_tables([LOW, HIGH], TABLE_SCHEMAS["routed_low"], "publish_day")
     stores = f"--archive {archive} --low {tables[LOW]} --high {tables[HIGH]}"
     inbox.deliver([message(1, "1", respondent_id=7), message(2, "5", respondent_id=8)])

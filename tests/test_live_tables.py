@@ -118,10 +118,14 @@ def test_a_late_high_grade_splits_a_streak_that_began_weeks_ago(spark, inbox, tm
 
 def test_a_late_high_grade_takes_over_a_recovery_and_a_week_is_the_limit(spark, inbox, tmp_path):
     recoveries = LowRecoveries(spark, f"{tmp_path}/live")
-    first = [message(1, "1", -1), message(2, "2", 0), message(3, "5", 7 * DAY), message(4, "1", 7 * DAY)]
-    assert dict(after(recoveries, inbox, first).select("message_id", "recovery_id").collect()) == {1: None, 2: 3, 4: None}
-    late = [message(9, "4", DAY), message(8, "4", DAY), message(7, "3", 2 * DAY)]
-    assert dict(after(recoveries, inbox, late).select("message_id", "recovery_id").collect()) == {1: 8, 2: 8, 4: None, 7: 3}
+
+    def recovered_after(*deliveries):
+        return dict(after(recoveries, inbox, deliveries).select("message_id", "recovery_id").collect())
+
+    lows = [message(1, "1", -1), message(2, "2", 0), message(4, "1", 7 * DAY)]
+    assert recovered_after(*lows, message(3, "5", 7 * DAY)) == {1: None, 2: 3, 4: None}
+    highs = [message(9, "4", DAY), message(8, "4", DAY)]
+    assert recovered_after(*highs, message(7, "3", 2 * DAY)) == {1: 8, 2: 8, 4: None, 7: 3}
 
 
 @pytest.mark.parametrize("kind", [LowShareAlerts, GradingSessions, LowStreaks, LowRecoveries])
