@@ -129,13 +129,13 @@ def _salts_per_key(rows: DataFrame, on: Sequence[str], traffic: DataFrame | Traf
     # Keys are hashed as the rows' types, so that a narrower or wider key column gives the same hash.
     key_hash = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on if name in probes.columns))
     partitions = shuffle_partitions(rows.sparkSession)
-    per_key = probes.select(key_hash.alias("key")).rollup("key").count()
+    per_key = probes.select(key_hash.alias("key")).rollup("key").count().where(F.col("count") >= _PROBES_PER_HOT_KEY)
     counts = dict(per_key.orderBy(F.desc("count")).take(4 * partitions + 1))
     total = counts.pop(None, 0)
 
     keys_by_salts = defaultdict(list)
     for key, count in counts.items():
-        if count >= max(_PROBES_PER_HOT_KEY, total / (4 * partitions)):
+        if count >= total / (4 * partitions):
             # Powers of two keep the sets few, and a row finds its key's set in a few hash probes.
             keys_by_salts[2 ** math.ceil(math.log2(_SALTS_PER_PARTITION * partitions * count / total))].append(key)
     choices = [F.when(key_hash.isin(keys), salts) for salts, keys in keys_by_salts.items()]
