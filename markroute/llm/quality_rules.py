@@ -18,7 +18,8 @@ from markroute.operators.joins import join_unique
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_LOG_RATIO = -0.5
+# Prose scores about 0, and a text that is all markup about -1. This also drops one that is half of each.
+MIN_LOG_RATIO = -0.25
 
 _SYMBOL = "[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so that markup is recognised whatever word it clings to.
