@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from markroute.llm.arrays import binaries, ranges, running_totals, text_blocks
+from markroute.llm.arrays import binaries, ranges, running_totals
 from markroute.llm.documents import keyed_texts, settle
-from markroute.llm.tokenizing import BLOCK_BYTES, encode_by_words, encode_whole, read_vocabulary
+from markroute.llm.tokenizing import Encoded, encode_by_words, encode_whole, read_vocabulary
 from markroute.session import shuffle_partitions
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -48,9 +48,8 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokeniz
     vocabulary = read_vocabulary(tokenizer_path, "byte_bpe_50k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _block_encoder(Tokenizer.from_buffer(vocabulary))
-        for block in text_blocks(batches, BLOCK_BYTES):
-            yield _cut_into_pieces(block["doc_id"], encode(block["text"]), capacity, end_id)
+        for block, ids in encode_batches(batches, Tokenizer.from_buffer(vocabulary)):
+            yield _cut_into_pieces(block["doc_id"], ids, capacity, end_id)
 
     return keyed_texts(docs).select("doc_id", "text").mapInArrow(cut, _PIECE_SCHEMA)
 
@@ -144,19 +143,28 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
         sequence += count
 
 
-def _block_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+def encode_batches(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Encoded:
     """Word by word for a plain byte-level tokenizer, where that gives the same ids; otherwise text by text."""
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_texts(texts: list[str]) -> list[list[int]]:
+        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    def encode_words(words: list[str]) -> pa.ListArray:
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
 
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     joins_words = tokenizer.normalizer or any(token.rstrip or set(token.content) & set(" \n,.") for token in added)
-    encode_block = encode_by_words if splits_words and not joins_words else encode_whole
-    return lambda texts: encode_block(texts, encode)
+    if joins_words or not splits_words:
+        return encode_whole(batches, encode_texts)
+    # The model's own cache of words would never be hit, and its memory outlives the tokenizer.
+    if hasattr(tokenizer.model, "_resize_cache"):
+        tokenizer.model._resize_cache(0)
+    return encode_by_words(batches, encode_words)
 
 
 def _cut_into_pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from sentencepiece import SentencePieceProcessor
 
-from markroute.llm.arrays import binaries, slices, text_blocks, utf8
+from markroute.llm.arrays import binaries, slices, utf8
 from markroute.llm.documents import keyed_texts, settle
 from markroute.llm.expressions import let
-from markroute.llm.tokenizing import BLOCK_BYTES, encode_by_words, read_vocabulary, word_breaks
+from markroute.llm.tokenizing import encode_by_words, read_vocabulary, word_breaks
 
 _DEFAULT_MODEL = "piece_bpe_32k.model"
 # How SentencePiece writes a blank, and what it decodes the unknown piece to.
@@ -252,8 +252,7 @@ def _trace(stretches: DataFrame, proto: bytes) -> DataFrame:
     """Replace ``text``, a stretch that begins and ends between pieces, with its ``ids``."""
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(proto)
-        for block in text_blocks(batches, BLOCK_BYTES // 4):
-            yield block.drop_columns("text").append_column("ids", encode_by_words(block["text"], model.encode))
+        for block, ids in encode_by_words(batches, PieceModel(proto).encode):
+            yield block.drop_columns("text").append_column("ids", ids)
 
     return stretches.mapInArrow(trace, f"{stretches.drop('text').schema.toDDL()}, ids array<int>")

@@ -1,21 +1,23 @@
-"""Tokenizing a block of texts at the cost of its distinct words."""
+"""Tokenizing texts at the cost of their distinct words."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from markroute.llm.arrays import binaries, utf8
+from markroute.llm.arrays import binaries, text_blocks, utf8
 
-# The larger a block, the smaller the share of its words that are new.
-BLOCK_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 4096
+# The more text shares one dictionary, the fewer of its words are new. Working arrays cover only a block of it.
+_DICTIONARY_BYTES = 32 * 2**20
+_BLOCK_BYTES = 2**20
+_WORDS_PER_CALL = 256
 
-Encoder = Callable[[list[str]], list[list[int]]]
+Encoder = Callable[[list[str]], pa.ListArray | list[list[int]]]
+Encoded = Iterator[tuple[pa.RecordBatch, pa.ListArray]]
 
 
 def read_vocabulary(path: str | None, default_name: str) -> bytes:
@@ -34,21 +36,42 @@ def word_breaks(data: np.ndarray) -> np.ndarray:
     here, last, lead = data[at], data[at - 1], data[at - 2]
     after_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     after_letter = (last >= ord("a")) & (last <= ord("z"))
-    breaks[at] = (np.isin(here, list(b" \n")) & after_visible) | (np.isin(here, list(b",.")) & after_letter)
+    is_space, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(",")) | (here == ord("."))
+    breaks[at] = (is_space & after_visible) | (is_stop & after_letter)
     return breaks
 
 
-def encode_whole(texts: pa.Array, encode: Encoder) -> pa.ListArray:
-    calls = (encode(texts[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(texts), _WORDS_PER_CALL))
-    return pa.chunked_array(calls, pa.list_(pa.int32())).combine_chunks()
+def encode_whole(batches: Iterable[pa.RecordBatch], encode: Encoder) -> Encoded:
+    """Blocks of rows, each with the ids of its ``text``."""
+    for block in text_blocks(batches, _BLOCK_BYTES):
+        yield block, _encode_each(block["text"], encode)
+
+
+def encode_by_words(batches: Iterable[pa.RecordBatch], encode: Encoder) -> Encoded:
+    """Like :func:`encode_whole`, for a tokenizer that respects :func:`word_breaks`. It sees only distinct words."""
+    for stretch in text_blocks(batches, _DICTIONARY_BYTES):
+        blocks = list(text_blocks([stretch], _BLOCK_BYTES))
+        words, firsts = _numbered_words(blocks)
+        ids_of_word, done = _encode_each(words.dictionary.cast(pa.string()), encode), 0
+        for block, first_words in zip(blocks, firsts, strict=True):
+            ids = ids_of_word.take(words.indices.slice(done, first_words[-1]))
+            done += len(ids)
+            yield block, pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
 
-def encode_by_words(texts: pa.Array, encode: Encoder) -> pa.ListArray:
-    """Each text's ids, for a tokenizer that respects :func:`word_breaks`. It sees each distinct word once."""
-    data, offsets = utf8(texts)
-    breaks = np.append(word_breaks(data), True)
-    breaks[offsets] = True
-    bounds = np.flatnonzero(breaks)
-    words = binaries(data, bounds).dictionary_encode()
-    ids = encode_whole(words.dictionary.cast(pa.large_string()), encode).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+def _numbered_words(blocks: list[pa.RecordBatch]) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """All words in one dictionary, and for each block where its texts begin among its words."""
+    words, firsts = [], []
+    for block in blocks:
+        data, offsets = utf8(block["text"])
+        breaks = np.append(word_breaks(data), True)
+        breaks[offsets] = True
+        bounds = np.flatnonzero(breaks)
+        words.append(binaries(data, bounds).cast(pa.binary()))
+        firsts.append(np.searchsorted(bounds, offsets))
+    return pa.chunked_array(words).dictionary_encode().combine_chunks(), firsts
+
+
+def _encode_each(texts: pa.Array, encode: Encoder) -> pa.ListArray:
+    calls = (encode(texts[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(texts), _WORDS_PER_CALL))
+    return pa.chunked_array(calls, pa.list_(pa.int32())).combine_chunks()

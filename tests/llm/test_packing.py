@@ -12,9 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from markroute.llm.packing import assemble_sequences, pack_pieces, plan_sequences, token_pieces
+from markroute.llm.packing import assemble_sequences, encode_batches, pack_pieces, plan_sequences, token_pieces
 from markroute.llm.queries import packed_pieces
-from markroute.llm.tokenizing import encode_by_words
 from tests.llm.corpus import documents, odd_documents, stored_rows, with_clashing_columns
 from tests.support import bag, frame
 
@@ -101,7 +100,5 @@ def test_planning_on_the_histogram_packs_as_placing_pieces_one_by_one(lengths):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from([*"as'.,1 \n\té\xa0\x85　", "<|endoftext|>"])).map("".join), min_size=1))
 def test_tokenizing_word_by_word_changes_no_id(tokenizer, texts):
-    def encode(parts):
-        return [tokenizer.encode(part, add_special_tokens=False).ids for part in parts]
-
-    assert encode_by_words(pa.array(texts), encode).to_pylist() == encode(texts)
+    ((_, ids),) = encode_batches([pa.record_batch({"text": texts})], tokenizer)
+    assert ids.to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
