@@ -47,6 +47,7 @@ class _Folder(NamedTuple):
 class _Manifest(NamedTuple):
     """The live folders, oldest first: as they are now, and as a repeat of the latest load must see them."""
 
+    number: int
     current: list[_Folder]
     previous: list[_Folder]
 
@@ -86,8 +87,7 @@ class MergeTable:
         self._precedence = precedence
         self._stored_schema = StructType.fromDDL(f"{schema}, _load bigint, _removed boolean, _address bigint")
         self._columns = self._stored_schema.names[:-3]
-        self._n_manifests = 0
-        self._known = _Manifest([], [])
+        self._known = _Manifest(-1, [], [])
 
     def reach(self, rows: DataFrame, *, onwards: bool = False) -> Reach:
         """Where this table would file these rows; ``onwards`` adds their cells of all later days and the null day."""
@@ -135,7 +135,7 @@ class MergeTable:
         """Rewrite all loads as one folder, which is then read without a join or a shuffle."""
         manifest = self._manifest()
         if len(manifest.current) > 1:
-            self._commit(_Manifest([self._compact(manifest.current)], manifest.previous))
+            self._commit(_Manifest(manifest.number + 1, [self._compact(manifest.current)], manifest.previous))
 
     def superseded(self) -> list[str]:
         """The folders that neither a new reader nor a repeat of the latest load needs. Nothing here deletes them."""
@@ -153,20 +153,20 @@ class MergeTable:
         def is_missing(number: int) -> bool:
             return not exists(self.spark, self._manifest_path(number))
 
-        known, step = self._n_manifests, 1
-        while not is_missing(known + step - 1):
+        known, step = self._known, 1
+        while not is_missing(known.number + step):
             step *= 2
         if step > 1:
-            self._n_manifests = bisect_left(range(known + step), True, known + step // 2, key=is_missing)
-            listed = json.loads(read_text(self.spark, self._manifest_path(self._n_manifests - 1)))
-            self._known = _Manifest(**{state: list(map(_Folder.named, names)) for state, names in listed.items()})
-        return self._known
+            number = bisect_left(range(known.number + step), True, known.number + step // 2, key=is_missing) - 1
+            listed = json.loads(read_text(self.spark, self._manifest_path(number)))
+            folders = {state: [_Folder.named(name) for name in names] for state, names in listed.items()}
+            known = self._known = _Manifest(number, **folders)
+        return known
 
     def _commit(self, manifest: _Manifest) -> None:
-        listed = {state: [folder.name for folder in folders] for state, folders in manifest._asdict().items()}
-        number = self._n_manifests
-        write_text(self.spark, self._manifest_path(number), json.dumps(listed))
-        self._known, self._n_manifests = manifest, number + 1
+        listed = {state: [folder.name for folder in getattr(manifest, state)] for state in ("current", "previous")}
+        write_text(self.spark, self._manifest_path(manifest.number), json.dumps(listed))
+        self._known = manifest
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self._key, [*self._precedence, "_load"]) if self._key else rows
@@ -207,7 +207,7 @@ class MergeTable:
             earlier = [*earlier[:-_COMPACT_EVERY], self._compact(recent)]
         place = F.lit(None) if self.cell is None else address(self.day, self.cell)
         added = self._write(changes.withColumns({"_load": F.lit(load), "_address": place}), load, load, 0)
-        self._commit(_Manifest([*earlier, added], earlier))
+        self._commit(_Manifest(manifest.number + 1, [*earlier, added], earlier))
 
     def _compact(self, folders: list[_Folder]) -> _Folder:
         rows = self._newest(self._scan(folders))
