@@ -13,7 +13,7 @@ from markroute.functions.names import unused_name
 from markroute.session import run_together
 from markroute.sinks.append import check_separate
 from markroute.sinks.destinations import Destination, Load
-from markroute.storage import cached, scratch_path
+from markroute.storage import cached, passing_scratch_path
 
 Destinations = Mapping[str, Destination]
 
@@ -81,14 +81,15 @@ def _write_from_storage(rows: DataFrame, destinations: Destinations, load: Load)
     """Stage the rows in a folder per branch, so that each write reads its own rows alone."""
     spark, folder = rows.sparkSession, unused_name("_branch", rows)
     # A route's name may be empty or too long for a folder, but its digest never is.
-    path, filed = scratch_path(spark, "branches"), rows.withColumn(folder, F.md5("route"))
-    filed.write.parquet(path, partitionBy=folder)
-    staged = spark.read.schema(filed.schema).parquet(path)
-    sizes = dict(staged.groupBy("route").count().collect())
+    filed = rows.withColumn(folder, F.md5("route"))
+    with passing_scratch_path(spark, "branches") as path:
+        filed.write.parquet(path, partitionBy=folder)
+        staged = spark.read.schema(filed.schema).parquet(path)
+        sizes = dict(staged.groupBy("route").count().collect())
 
-    def write(name: str) -> None:
-        branch = staged.where(F.col(folder) == F.md5(F.lit(name)))
-        destinations[name].write(branch.coalesce(math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)), load)
+        def write(name: str) -> None:
+            branch = staged.where(F.col(folder) == F.md5(F.lit(name)))
+            destinations[name].write(branch.coalesce(math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)), load)
 
-    run_together(spark, write, sizes)
+        run_together(spark, write, sizes)
     return {name: sizes.get(name, 0) for name in destinations}

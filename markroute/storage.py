@@ -90,6 +90,17 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_roots[owner]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def passing_scratch_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new :func:`scratch_path` that is removed after the block, for what a long run would otherwise pile up."""
+    path = scratch_path(spark, purpose)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch space and read them back: fixed content that outlives any executor."""
     spark = rows.sparkSession
