@@ -13,7 +13,7 @@ from markroute.llm.near_duplicates import near_duplicates
 from markroute.llm.packing import pack_pieces, token_pieces
 from markroute.llm.quality_classifier import document_statistics, fit_quality_model, quality_score
 from markroute.llm.quality_rules import fit_likelihood_ratio, judge_quality
-from markroute.llm.sentence_pieces import decode_ids, encode_documents
+from markroute.llm.sentence_pieces import encode_documents
 from markroute.llm.sharding import write_shards
 from markroute.llm.substrings import remove_repeated_passages
 from markroute.llm.warc import read_warc, write_warc
@@ -121,10 +121,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    encoded = encode_documents(read_corpus_table(spark, data_dir))
-    round_trip = F.xxhash64(decode_ids(F.col("ids"))) == F.col("text_hash")
-    n_tokens = F.size("ids").cast("bigint")
-    return encoded.select("doc_id", "n_chunks", n_tokens.alias("n_tokens"), "ids", round_trip.alias("round_trip"))
+    encoded = encode_documents(read_corpus_table(spark, data_dir), verify=True)
+    return encoded.select("doc_id", "n_chunks", F.size("ids").cast("bigint").alias("n_tokens"), "ids", "round_trip")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

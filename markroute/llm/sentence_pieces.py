@@ -22,6 +22,7 @@ from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -48,13 +49,17 @@ _MATRIX = pa.list_(pa.struct({"entry": _STATE, "exit": _STATE, "score": pa.float
 _BETWEEN_BREAKS = re.compile(r"(?<=[!-~])(?= ).*(?<=[!-~])(?= )", re.DOTALL)
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**14) -> DataFrame:
-    """A row for each input row: ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``n_chunks`` and ``ids``.
+def encode_documents(
+    docs: DataFrame, model_path: str | None = None, chunk_chars: int = 2**14, *, verify: bool = False
+) -> DataFrame:
+    """A row for each input row: ``doc_id``, ``n_chunks`` and ``ids``.
 
     The model must be a lossless BPE model: byte fallback, no normalisation, no piece across words. Texts
     of more than ``chunk_chars`` characters go through the scan, and others are a single chunk; the ids do not
-    depend on that. A null or empty text has no ids. Ids of documents may be null, repeated rows each get
-    their result, and other columns are ignored.
+    depend on that. With ``verify``, the ids are decoded again and ``round_trip`` tells whether that gave the text.
+
+    A null or empty text has no ids. Ids of documents may be null, repeated rows each get their result, and other
+    columns are ignored.
     """
     proto = read_vocabulary(model_path, _DEFAULT_MODEL)
     model = PieceModel(proto)
@@ -66,8 +71,12 @@ def encode_documents(docs: DataFrame, model_path: str | None = None, chunk_chars
     spaced = F.when(F.col("text") == "", "").otherwise(F.concat(F.lit(" "), "text"))
     texts = keyed_texts(docs).withColumn("text_hash", F.xxhash64("text")).withColumn("text", spaced)
     is_giant = F.length("text") > chunk_chars
-    whole = _trace(texts.where(~is_giant).select("doc_id", "text_hash", F.lit(1).alias("n_chunks"), "text"), proto)
-    return whole.unionByName(_encode_in_chunks(texts.where(is_giant), proto, chunk_chars, model.longest))
+    whole = _trace(texts.where(~is_giant).select("doc_id", F.lit(1).alias("n_chunks"), "text"), proto, verify)
+    chunked = _encode_in_chunks(texts.where(is_giant), proto, chunk_chars, model.longest)
+    if verify:
+        decoded = decode_ids(F.col("ids"), model_path)
+        chunked = chunked.withColumn("round_trip", F.xxhash64(decoded) == F.col("text_hash"))
+    return whole.union(chunked.select(whole.columns))
 
 
 def decode_ids(ids: Column, model_path: str | None = None) -> Column:
@@ -77,16 +86,12 @@ def decode_ids(ids: Column, model_path: str | None = None) -> Column:
     """
     spellings = PieceModel(read_vocabulary(model_path, _DEFAULT_MODEL)).spellings()
 
-    def spell(lists: pa.Array) -> pa.Array:
-        texts = []
-        for rows in slices(lists.offsets.to_numpy(), _IDS_PER_STEP):
-            data, ends = utf8(spellings.take(lists[rows].flatten()))
-            offsets = lists[rows].offsets.to_numpy()
-            spelled = binaries(data, ends[offsets - offsets[0]]).to_pylist()
-            texts.append(pa.array([text.decode(errors="replace").removeprefix(" ") for text in spelled], pa.string()))
+    def decode(lists: pa.Array) -> pa.Array:
+        steps = (_spell(lists[rows], spellings) for rows in slices(lists.offsets.to_numpy(), _IDS_PER_STEP))
+        texts = ([text.decode(errors="replace").removeprefix(" ") for text in step.to_pylist()] for step in steps)
         return pa.chunked_array(texts, pa.string()).combine_chunks()
 
-    return F.arrow_udf(spell, "string")(ids)
+    return F.arrow_udf(decode, "string")(ids)
 
 
 class PieceModel:
@@ -248,11 +253,28 @@ def _windows(text: Column, chunk_chars: int, context: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0), with_context)
 
 
-def _trace(stretches: DataFrame, proto: bytes) -> DataFrame:
-    """Replace ``text``, a stretch that begins and ends between pieces, with its ``ids``."""
+def _trace(stretches: DataFrame, proto: bytes, verify: bool = False) -> DataFrame:
+    """Replace ``text``, a stretch that begins and ends between pieces, with its ``ids``.
 
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, ids in encode_by_words(batches, PieceModel(proto).encode):
-            yield block.drop_columns("text").append_column("ids", ids)
+    Verifying them here spares each task a second Python worker and a second copy of the ids.
+    """
 
-    return stretches.mapInArrow(trace, f"{stretches.drop('text').schema.toDDL()}, ids array<int>")
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = PieceModel(proto)
+        spellings = model.spellings() if verify else None
+        for block, ids in encode_by_words(batches, model.encode):
+            traced = block.drop_columns("text").append_column("ids", ids)
+            if verify:
+                same = pc.equal(_spell(ids, spellings), block["text"].cast(pa.large_binary()))
+                traced = traced.append_column("round_trip", same)
+            yield traced
+
+    added = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
+    return stretches.mapInArrow(trace, f"{stretches.drop('text').schema.toDDL()}, {added}")
+
+
+def _spell(lists: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes of each list of ids."""
+    data, ends = utf8(spellings.take(lists.flatten()))
+    offsets = lists.offsets.to_numpy()
+    return binaries(data, ends[offsets - offsets[0]])

@@ -72,6 +72,12 @@ def test_control_unknown_and_stray_byte_pieces_decode_as_in_the_library(spark, l
     assert bag(decoded) == bag(library.decode(ids) if ids else "" for ids in lists)
 
 
+def test_verifying_finds_the_texts_that_do_not_come_back(spark):
+    rows = [(1, "a b"), (2, "a▁b"), (3, "a b" * 50), (4, "a▁b" * 50), (5, None)]
+    verified = encode_documents(documents(spark, rows), chunk_chars=40, verify=True).select("doc_id", "round_trip")
+    assert dict(verified.collect()) == {1: True, 2: False, 3: True, 4: False, 5: True}
+
+
 def test_an_empty_table_has_no_ids_and_tiny_chunks_are_refused(spark):
     assert encode_documents(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two pieces"):
