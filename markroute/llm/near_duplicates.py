@@ -104,9 +104,12 @@ def _link(members: DataFrame, linker: TileLinker, block_shingles: int) -> DataFr
     """The ``root`` of each ``node`` that is linked to a smaller one."""
 
     def links_in(tiles: DataFrame) -> DataFrame:
-        return tiles.groupBy("hub", "tile").applyInArrow(lambda tile: linker.links(tile), LINK_SCHEMA)
+        # Left alone, Spark would reuse the partitioning by hub and give all tiles of a neighbourhood to one task.
+        dealt = tiles.repartition("hub", "tile").groupBy("hub", "tile")
+        return dealt.applyInArrow(lambda tile: linker.links(tile), LINK_SCHEMA)
 
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
+    n_blocks = F.ceil(F.sum("weight") / block_shingles)
+    sizes = settle(members.groupBy("hub").agg(n_blocks.alias("n_blocks")), "neighbourhood-sizes")
     roots = connected_components(links_in(_tiles_around_hubs(join_salted(members, sizes, ["hub"]))))
     divided = sizes.where("n_blocks > 1").select("hub")
     if divided.isEmpty():
@@ -143,7 +146,7 @@ def _tiles_for_strays(members: DataFrame, roots: DataFrame, block_shingles: int)
     spread, n_stray, n_main, block = F.xxhash64("node"), F.col("n_stray"), F.col("n_main"), F.col("block")
     is_stray = F.col("component") != F.col("main")
     return (
-        join_salted(placed, layouts.where(n_stray > 0), ["hub"], "inner")
+        join_salted(placed, settle(layouts.where(n_stray > 0), "layouts"), ["hub"], "inner")
         .withColumn("block", F.when(is_stray, F.pmod(spread, n_stray)).otherwise(n_stray + F.pmod(spread, n_main)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_stray - 1 + F.when(is_stray, n_main).otherwise(0))))
         .withColumns(
