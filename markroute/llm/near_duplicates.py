@@ -24,7 +24,9 @@ BLOCK_SHINGLES = 250_000
 _USUAL = Similarity()
 
 
-def near_duplicates(docs: DataFrame, similarity: Similarity = _USUAL, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, similarity: Similarity = _USUAL, block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
     """A row for each input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links between near copies lead to, and that document is ``kept``.

@@ -36,7 +36,9 @@ class Pattern(NamedTuple):
     count: int
 
 
-def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer_path: str | None = None
+) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut what exceeds ``capacity``. Only a first piece can be shorter.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``

@@ -46,7 +46,8 @@ shingles AS (
         SELECT doc_id, unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
         FROM worded WHERE len(words) > 0) AS _(doc_id, shingle)),
 sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY ALL),
-common AS (SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT a, b FROM common JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
     WHERE 100 * common.n >= 80 * (x.n + y.n - common.n)),

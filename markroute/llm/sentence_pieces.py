@@ -115,7 +115,8 @@ class PieceModel:
 
     def encode(self, stretches: list[str]) -> list[list[int]]:
         # A line feed merges with nothing, so it takes the leading blank and leaves the stretch as it is.
-        return [ids[self._n_lead :] for ids in self.processor.encode(["\n" + text for text in stretches], num_threads=1)]
+        encoded = self.processor.encode(["\n" + text for text in stretches], num_threads=1)
+        return [ids[self._n_lead :] for ids in encoded]
 
     def spellings(self) -> pa.Array:
         def spelling(number: int, name: str) -> bytes:
@@ -210,20 +211,19 @@ def _encode_in_chunks(texts: DataFrame, proto: bytes, chunk_chars: int, context:
 
     # This shuffle deals a text's chunks over the cluster, and folds those of repeated rows into one.
     cut = texts.select("*", F.posexplode(_windows(F.col("text"), chunk_chars, context)).alias("chunk", "part"))
-    chunks = settle(
-        cut.groupBy("row_key", "doc_id", "text_hash", "chunk").agg(F.first("part").alias("part"), F.count("*").alias("n")),
-        "chunks",
-    )
-    matrices = chunks.select("row_key", "chunk", F.arrow_udf(transfer, from_arrow_type(_MATRIX))("part").alias("matrix"))
+    copies = cut.groupBy("row_key", "doc_id", "text_hash", "chunk")
+    chunks = settle(copies.agg(F.first("part").alias("part"), F.count("*").alias("n")), "chunks")
     paths = (
-        matrices.groupBy("row_key")
+        chunks.withColumn("matrix", F.arrow_udf(transfer, from_arrow_type(_MATRIX))("part"))
+        .groupBy("row_key")
         .agg(in_order("matrix").alias("matrices"))
         .select("row_key", F.arrow_udf(overhangs, "array<int>")("matrices").alias("overhangs"))
         .select("*", F.posexplode("overhangs").alias("chunk", "given"))
         .select("row_key", "chunk", "given", F.get("overhangs", F.col("chunk") + 1).alias("taken"))
     )
     # A piece that covers a cut belongs to the chunk in which it begins.
-    own_text = F.expr("substring(part.window, part.first_cut + given + 1, part.last_cut + taken - part.first_cut - given)")
+    start, end = F.expr("part.first_cut + given"), F.expr("part.last_cut + taken")
+    own_text = F.substring("part.window", start + 1, end - start)
     stretches = chunks.join(paths, ["row_key", "chunk"]).withColumn("text", own_text).drop("part", "given", "taken")
     return (
         _trace(stretches, proto)

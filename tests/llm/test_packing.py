@@ -80,7 +80,8 @@ def test_a_tokenizer_that_normalises_sees_whole_texts(spark):
 
 
 def test_other_columns_pass_through_and_unfit_lengths_are_refused(spark):
-    pieces = frame(spark, [(1, 0, 5, "a", "b", "c")], "doc_id bigint, piece int, length bigint, share string, rank string, offset string")
+    schema = "doc_id bigint, piece int, length bigint, share string, rank string, offset string"
+    pieces = frame(spark, [(1, 0, 5, "a", "b", "c")], schema)
     assert bag(pack_pieces(pieces, 8)) == {(1, 0, 5, "a", "b", 0, 0): 1}
     with pytest.raises(ValueError, match="1 to 4 tokens"):
         pack_pieces(pieces, 4)
@@ -93,7 +94,7 @@ def test_an_empty_table_has_no_pieces(spark):
 @given(st.lists(st.integers(1, 24), max_size=80))
 def test_planning_on_the_histogram_packs_as_placing_pieces_one_by_one(lengths):
     patterns = plan_sequences(Counter(lengths), 24)
-    assert bag(n for pattern in patterns for n, each in pattern.runs for _ in range(each * pattern.count)) == bag(lengths)
+    assert bag(n for _, runs, count in patterns for n, each in runs for _ in range(each * count)) == bag(lengths)
     assert bag(24 - pattern.gap for pattern in patterns for _ in range(pattern.count)) == bag(one_by_one(lengths, 24))
 
 
