@@ -20,7 +20,8 @@ SMALL_PAGES = {"parquet.page.row.count.limit": "100"}
 MOST_LOCATED_ROWS = 20_000
 
 _MOST_LISTED_DAYS = 2000
-_MOST_RANGES = 256
+# More ranges would skip more pages, but compiling the filter soon costs more than that saves.
+_MOST_RANGES = 96
 _CELLS_PER_DAY = 2**24
 
 Day = str | None
@@ -93,15 +94,8 @@ def near_any(column: str, values: Iterable[int]) -> Column:
         return F.lit(False)
     gaps = sorted(heapq.nlargest(_MOST_RANGES - 1, pairwise(points), key=lambda gap: gap[1] - gap[0]))
     ends = [points[0], *(end for gap in gaps for end in gap), points[-1]]
-
-    # As a search tree, the filter costs a row a few comparisons and is never deeply nested.
-    def search(ends: list[int]) -> str:
-        if len(ends) == 2:
-            return f"{column} >= {ends[0]}L AND {column} <= {ends[1]}L"
-        half = len(ends) // 4 * 2
-        return f"{column} <= {ends[half - 1]}L AND ({search(ends[:half])}) OR ({search(ends[half:])})"
-
-    return F.expr(search(ends))
+    ranges = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in zip(ends[::2], ends[1::2], strict=True))
+    return F.expr(" OR ".join(ranges))
 
 
 def list_days(days: DataFrame) -> list[Day] | None:
