@@ -14,7 +14,8 @@ from markroute.operators.joins import join_salted
 from markroute.session import session_settings
 from markroute.storage import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+# Java tests listed characters in one step, but each range in a step of its own.
+WORD = r"[^\x20\t\n\x0B\f\r]+"
 
 # White space that is not already one blank. Leaving single blanks unmatched makes a replacement much cheaper.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"

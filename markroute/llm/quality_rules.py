@@ -23,7 +23,8 @@ MIN_LOG_RATIO = -0.25
 
 _SYMBOL = "[#*$%&|<>]"
 # Runs of ASCII punctuation are tokens of their own, so that markup is recognised whatever word it clings to.
-_TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
+_NOT_IN_WORD = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_TOKEN = rf"[^{_NOT_IN_WORD}]+|\p{{Punct}}+"
 # Weights are whole multiples of this many nats, so that a sum does not depend on the order of its terms.
 _UNIT = 1e-4
 
@@ -38,11 +39,15 @@ class LikelihoodRatio:
         """The mean log ratio of a text's n-grams in nats; 0 if it has none."""
         weights = constant(self.weights, "array<bigint>")
 
-        def mean(buckets: Column) -> Column:
-            total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda total, bucket: total + weights[bucket])
-            return total * _UNIT / F.greatest(F.size(buckets), F.lit(1))
+        def add(total: Column, pair: Column) -> Column:
+            unigram, bigram = _buckets(pair, len(self.weights))
+            return total + weights[unigram] + weights[bigram]
 
-        return let(_ngram_buckets(text, len(self.weights)), mean)
+        def mean(tokens: Column) -> Column:
+            total = F.aggregate(_with_successors(tokens), F.lit(0).cast("bigint"), add)
+            return total * _UNIT / F.greatest(2 * F.size(tokens).cast("bigint"), F.lit(1))
+
+        return let(_tokens(text), mean)
 
 
 def fit_likelihood_ratio(
@@ -55,7 +60,12 @@ def fit_likelihood_ratio(
     """
     ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
     marked = join_unique(docs.select("doc_id", "text"), ids, ["doc_id"])
-    ngrams = marked.select("trusted", F.explode(_ngram_buckets(whole_text(), n_buckets)).alias("bucket"))
+    # Unlike lambdas, generators are compiled.
+    ngrams = (
+        marked.select("trusted", _tokens(whole_text()).alias("tokens"))
+        .select("trusted", F.explode(_with_successors(F.col("tokens"))).alias("pair"))
+        .select("trusted", F.stack(F.lit(2), *_buckets(F.col("pair"), n_buckets)).alias("bucket"))
+    )
     counts = ngrams.groupBy("bucket").agg(F.count("trusted").alias("target"), F.count("*").alias("raw")).collect()
 
     scale = sum(row.target for row in counts) / max(1, sum(row.raw for row in counts))
@@ -109,12 +119,19 @@ def _verdict(model: LikelihoodRatio, min_log_ratio: float) -> Column:
     return let(let(words(text), measure), decide)
 
 
-def _ngram_buckets(text: Column, n_buckets: int) -> Column:
-    def buckets(hashes: Column) -> Column:
-        pairs = F.transform(indexes(F.size(hashes) - 1), lambda at: F.hash(hashes[at], hashes[at + 1]))
-        return F.transform(F.concat(hashes, pairs), lambda value: F.pmod(value, F.lit(n_buckets)))
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+
+
+def _with_successors(tokens: Column) -> Column:
+    """Each ``token`` with the ``next`` one, which is null at the end of the text."""
+    return F.arrays_zip(tokens.alias("token"), F.slice(tokens, 2, F.size(tokens)).alias("next"))
+
 
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token)), buckets)
+def _buckets(pair: Column, n_buckets: int) -> list[Column]:
+    """The buckets of the unigram and of the bigram that begin at a token."""
+    hashes = (F.hash(pair["token"]), F.xxhash64(pair["token"], pair["next"]))
+    return [F.pmod(hashed, F.lit(n_buckets)).cast("int") for hashed in hashes]
 
 
 def _n_repeat_words(all_words: Column) -> Column:
