@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from markroute.llm.arrays import Words, binaries, rabin_karp, ranges, running_totals, text_blocks, utf8
 from markroute.llm.documents import attach, keyed_texts, settle
+from markroute.llm.expressions import with_fields
 from markroute.session import shuffle_partitions
 
 _BLOCK_BYTES = 4 * 2**20
@@ -66,13 +67,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     # Only the texts that lose something cross into Python.
     rest = F.arrow_udf(_cut_spans, "string")(F.when(touched, F.col("text")).otherwise(""), removed)
     n_removed = F.aggregate(removed, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-    return marked.withColumns(
-        {
-            "text": F.when(touched, rest).otherwise(F.col("text")),
-            "removed_spans": F.coalesce(removed, F.array()),
-            "n_removed": F.zeroifnull(n_removed),
-        }
+    results = F.struct(
+        F.when(touched, rest).otherwise(F.col("text")).alias("text"),
+        F.coalesce(removed, F.array()).alias("removed_spans"),
+        F.zeroifnull(n_removed).alias("n_removed"),
     )
+    return with_fields(marked, results)
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
