@@ -15,7 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markroute.llm.documents import settle, whole_text
+from markroute.llm.documents import row_key, settle, whole_text
 from markroute.llm.expressions import constant, indexes, let, with_fields
 from markroute.llm.licence_templates import LOOKALIKES, TEMPLATES
 
@@ -162,9 +162,11 @@ def _log_sum_exp(logits: Column) -> Column:
 
 def _background(docs: DataFrame, most: int, templates: list[list[str]]) -> DataFrame:
     """The ``tokens`` of one paragraph from each of some documents, without paragraphs that are notices."""
-    draw = F.xxhash64(whole_text())
-    paragraph = let(F.split(whole_text(), "\n"), lambda lines: lines[F.pmod(draw, F.size(lines))])
-    sample = docs.select(draw.alias("draw"), paragraph.alias("paragraph")).orderBy("draw").limit(most)
+    draw = F.xxhash64(row_key())
+    paragraph = let(F.split(whole_text(), "\n"), lambda lines: lines[F.pmod(F.hash(draw), F.size(lines))])
+    # Thinning comes first, or every task would send its own first rows to the one that applies the limit.
+    thinned = docs.where(F.pmod(draw, F.lit(max(1, docs.count() // (2 * most)))) == 0)
+    sample = thinned.select(draw.alias("draw"), paragraph.alias("paragraph")).distinct().orderBy("draw").limit(most)
     stored = settle(sample.repartition(_TRAINING_PARTITIONS), "licence-sample")
     paragraphs = stored.select("draw", _tokens(F.col("paragraph")).alias("tokens"))
     in_templates = constant(sorted({pair for pairs in templates for pair in pairs}), "array<string>")
