@@ -30,6 +30,15 @@ def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     return np.repeat(starts - step * totals[:-1], counts) + np.arange(0, step * totals[-1], step)
 
 
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` consecutive values, in a number of passes that is logarithmic in the width."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, without a copy, and the offsets that divide them."""
     wide = texts.type in (pa.large_string(), pa.large_binary())

@@ -2,8 +2,10 @@
 
 1. Each task hashes the windows of a block of documents. Windows that repeat within the block are settled on
    the spot, so a block sends each hash once, however hot the passage.
-2. Spark shuffles the hashes into buckets, packed at twelve bytes a window, and each bucket is counted.
-3. The places of repeated hashes return to their block, where they merge into maximal intervals.
+2. Spark shuffles the hashes into buckets by their window's anchor, the least hash among its short phrases (a
+   minimizer; Roberts and others, 2004). Equal windows share an anchor and so do most neighbours, so a row carries
+   a run of windows, however many buckets there are. The windows of a hot anchor are dealt out one by one instead.
+3. Each bucket is counted, and each document's repeated windows merge into maximal intervals.
 
 Two windows count as equal if they agree in a 64-bit hash and in an independent one that picks their bucket.
 Buckets have a fixed size, so the chance that a window is removed in error is about 1e-13 in any corpus.
@@ -11,7 +13,6 @@ Buckets have a fixed size, so the chance that a window is removed in error is ab
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from markroute.llm.arrays import Words, binaries, rabin_karp, ranges, running_totals, text_blocks, utf8
+from markroute.llm.arrays import Words, binaries, mix, rabin_karp, ranges, sliding_minima, text_blocks, utf8
 from markroute.llm.documents import attach, keyed_texts, settle
 from markroute.llm.expressions import with_fields
 from markroute.session import shuffle_partitions
@@ -30,21 +31,17 @@ from markroute.session import shuffle_partitions
 _BLOCK_BYTES = 4 * 2**20
 # A bucket takes the windows of this much text: about a million, and four million if all words have one letter.
 _BUCKET_BYTES = 8 * 2**20
+_LEAST_BUCKETS_PER_PARTITION = 4
 _WINDOW_BASE, _BUCKET_BASE = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5
 
-# A parcel holds windows of one block: their hashes, and their places among the block's words. Each block also
-# sends one parcel without hashes, which lists its documents and the places that it has settled itself.
-_PARCEL = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "block": pa.int64(),
-        "hashes": pa.binary(),
-        "places": pa.binary(),
-        "row_keys": pa.list_(pa.string()),
-        "first_words": pa.list_(pa.int64()),
-    }
-)
-_SPANS = pa.schema({"row_key": pa.string(), "start": pa.int64(), "end": pa.int64()})
+# An anchor that a sample of this density meets so often would fill about a fifth of a bucket by itself.
+_SAMPLED_BYTES_PER_BUCKET = 2**14
+_PROBES_PER_HOT_ANCHOR = 32
+_MOST_HOT_ANCHORS = 2**20
+
+# A run is consecutive windows of one text, the first of which begins at the word numbered ``start``.
+_RUN = pa.schema({"row_key": pa.string(), "start": pa.int64(), "n_windows": pa.int64()})
+_POSTED_RUN = pa.schema([*_RUN, ("bucket", pa.int64()), ("hashes", pa.binary())])
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -59,9 +56,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    spans = _repeated_spans(keyed_texts(docs), window)
-    in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    marked = attach(docs, settle(spans.groupBy("row_key").agg(in_order.alias("removed_spans")), "repeated-spans"))
+    repeated = window_runs(docs, window).groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_RUN))
+    marked = attach(docs, settle(_maximal_spans(repeated, window), "repeated-spans"))
 
     removed, touched = F.col("removed_spans"), F.col("removed_spans").isNotNull()
     # Only the texts that lose something cross into Python.
@@ -75,89 +71,121 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     return with_fields(marked, results)
 
 
-def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(shuffle_partitions(texts.sparkSession), math.ceil(total_bytes / _BUCKET_BYTES))
+def window_runs(docs: DataFrame, window: int) -> DataFrame:
+    """All windows as runs, each with the ``bucket`` that counts it and with its 64-bit ``hashes`` end to end.
+
+    A run without hashes is known to be repeated already, and only passes through its bucket.
+    """
+    texts = keyed_texts(docs).select("row_key", "text")
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    least_buckets = _LEAST_BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    n_buckets = max(least_buckets, math.ceil(total_bytes / _BUCKET_BYTES))
+    hot = _hot_anchors(texts.sample(min(1.0, n_buckets * _SAMPLED_BYTES_PER_BUCKET / total_bytes), seed=0), window)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield from _post_windows(block, window, n_buckets)
+            yield from _post_windows(block, window, n_buckets, hot)
 
     # Sorted, a task that runs again after a loss forms the same blocks as its first attempt did.
-    in_order = texts.select("row_key", "text").sortWithinPartitions("row_key")
-    parcels = in_order.mapInArrow(post, from_arrow_schema(_PARCEL))
-    repeated = parcels.groupBy("bucket").applyInArrow(_count_bucket, parcels.schema)
-    return repeated.groupBy("block").applyInArrow(lambda rows: _merge_windows(rows, window), from_arrow_schema(_SPANS))
+    runs = texts.sortWithinPartitions("row_key").mapInArrow(post, from_arrow_schema(_POSTED_RUN))
+    any_bucket = F.pmod(F.xxhash64(F.spark_partition_id(), "row_key"), F.lit(n_buckets))
+    return runs.withColumn("bucket", F.coalesce("bucket", any_bucket))
+
+
+class _Windows:
+    """The windows of several texts. Window ``i`` begins at word ``starts[i]`` of text ``owners[i]``."""
+
+    def __init__(self, texts: pa.Array, width: int):
+        words = Words(texts)
+        counts = np.maximum(words.counts - width + 1, 0)
+        self._width, self._word_hashes, self._places = width, words.hashes(), ranges(words.firsts[:-1], counts)
+        self.owners = np.repeat(np.arange(len(counts)), counts)
+        self.starts = self._places - words.firsts[self.owners]
+
+    def hashes(self, base: int) -> np.ndarray:
+        return rabin_karp(self._word_hashes, self._places, self._width, base)
+
+    def anchors(self) -> np.ndarray:
+        # Phrases of a quarter of a window seldom recur by chance, and still leave the runs long.
+        phrase = math.ceil(self._width / 4)
+        places = np.arange(len(self._word_hashes) - phrase + 1)
+        phrases = mix(rabin_karp(self._word_hashes, places, phrase, _BUCKET_BASE))
+        return sliding_minima(phrases, self._width - phrase + 1)[self._places]
+
 
+def _hot_anchors(sample: DataFrame, window: int) -> np.ndarray:
+    """The anchors that many of the sampled texts have. They steer the shuffle, never the result."""
 
-def _parcels(**columns) -> pa.RecordBatch:
-    missing = pa.nulls(len(columns["block"]))
-    return pa.record_batch({name: columns.get(name, missing) for name in _PARCEL.names}).cast(_PARCEL)
+    def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            windows = _Windows(block["text"], window)
+            anchors = windows.anchors()
+            firsts, _ = _runs(np.arange(len(anchors)), windows.owners, anchors)
+            yield pa.record_batch({"anchor": anchors[firsts].view(np.int64)})
+
+    counts = sample.select("text").mapInArrow(list_anchors, "anchor bigint").groupBy("anchor").count()
+    hottest = counts.where(F.col("count") >= _PROBES_PER_HOT_ANCHOR).orderBy(F.desc("count")).take(_MOST_HOT_ANCHORS)
+    return np.array([row.anchor for row in hottest], np.int64).view(np.uint64)
 
 
-def _unpack(column: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8(column.combine_chunks())
-    return data.view(dtype), offsets // np.dtype(dtype).itemsize
+def _runs(chosen: np.ndarray, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut rising indexes wherever one is skipped or a label changes. Returns each run's first index, and the cuts."""
+    apart = np.ones(len(chosen) + 1, bool)
+    apart[1:-1] = np.diff(chosen) > 1
+    for label in labels:
+        apart[1:-1] |= np.diff(label[chosen]) != 0
+    return chosen[apart[:-1]], np.flatnonzero(apart)
 
 
 def _find_repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of one occurrence of each hash, and the indexes of all hashes that occur twice or more."""
+    """The rising indexes of each hash's first occurrence, and those of all hashes that occur twice or more."""
     order = np.argsort(hashes)
     same_as_last = np.zeros(len(hashes) + 1, bool)
     same_as_last[1:-1] = np.diff(hashes[order]) == 0
-    return order[~same_as_last[:-1]], np.sort(order[same_as_last[:-1] | same_as_last[1:]])
+    earliest = np.minimum.reduceat(order, np.flatnonzero(~same_as_last[:-1]))
+    return np.sort(earliest), np.sort(order[same_as_last[:-1] | same_as_last[1:]])
 
 
-def _post_windows(block: pa.RecordBatch, window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
-    words, row_keys = Words(block["text"]), block["row_key"].to_pylist()
-    block_id = int.from_bytes(hashlib.sha256(" ".join(row_keys).encode()).digest()[:8], signed=True)
-    word_hashes = words.hashes()
-    places = ranges(words.firsts[:-1], np.maximum(words.counts - window + 1, 0))
-    hashes = rabin_karp(word_hashes, places, window, _WINDOW_BASE)
+def _post_windows(block: pa.RecordBatch, window: int, n_buckets: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
+    windows = _Windows(block["text"], window)
+    hashes, keys = windows.hashes(_WINDOW_BASE), windows.anchors()
+    if (is_hot := pc.is_in(keys, pa.array(hot)).to_numpy(zero_copy_only=False)).any():
+        keys = np.where(is_hot, windows.hashes(_BUCKET_BASE), keys)
+    buckets = mix(keys) % n_buckets
     distinct, repeated = _find_repeats(hashes)
-    yield _parcels(
-        bucket=[block_id % n_buckets],
-        block=[block_id],
-        places=[places[repeated].astype(np.uint32).tobytes()],
-        row_keys=[row_keys],
-        first_words=[words.firsts],
-    )
 
-    buckets = (rabin_karp(word_hashes, places[distinct], window, _BUCKET_BASE) >> 24) % n_buckets
-    sent = distinct[np.argsort(buckets)]
-    used, counts = np.unique(buckets, return_counts=True)
-    bounds = running_totals(counts)
-    yield _parcels(
-        bucket=used,
-        block=np.full(len(used), block_id),
-        hashes=binaries(hashes[sent], 8 * bounds),
-        places=binaries(places[sent].astype(np.uint32), 4 * bounds),
-    )
+    def as_rows(firsts: np.ndarray, cuts: np.ndarray, bucket: pa.Array, packed: pa.Array) -> pa.RecordBatch:
+        columns = [block["row_key"].take(windows.owners[firsts]), windows.starts[firsts], np.diff(cuts), bucket, packed]
+        return pa.record_batch(columns, _POSTED_RUN.names).cast(_POSTED_RUN)
+
+    firsts, cuts = _runs(repeated, windows.owners)
+    yield as_rows(firsts, cuts, pa.nulls(len(firsts)), pa.repeat(b"", len(firsts)))
+    firsts, cuts = _runs(distinct, windows.owners, buckets)
+    yield as_rows(firsts, cuts, pa.array(buckets[firsts]), binaries(hashes[distinct], 8 * cuts))
 
 
-def _count_bucket(parcels: pa.Table) -> pa.Table:
-    """Reduce each parcel to the places whose hash another block has sent too."""
-    listings = parcels.filter(pc.field("hashes").is_null())
-    posted = parcels.filter(pc.field("hashes").is_valid())
-    if not posted.num_rows:
-        return listings
-    places, bounds = _unpack(posted["places"], np.uint32)
-    _, repeated = _find_repeats(_unpack(posted["hashes"], np.uint64)[0])
-    bounds = np.searchsorted(repeated, bounds)
-    answers = _parcels(block=posted["block"].combine_chunks(), places=binaries(places[repeated], 4 * bounds))
-    return pa.concat_tables([listings.cast(_PARCEL), pa.table(answers.filter(np.diff(bounds) > 0))])
-
-
-def _merge_windows(parcels: pa.Table, window: int) -> pa.Table:
-    """Join a block's repeated windows wherever they overlap or touch within one document."""
-    listing = parcels.filter(pc.field("row_keys").is_valid())
-    row_keys, first_words = listing["row_keys"][0].values, listing["first_words"][0].values.to_numpy()
-    places = np.sort(_unpack(parcels["places"], np.uint32)[0]).astype(np.int64)
-    owners = np.searchsorted(first_words, places, "right") - 1
-    apart = np.ones(len(places) + 1, bool)
-    apart[1:-1] = (np.diff(places) > window) | (np.diff(owners) > 0)
-    numbers = places - first_words[owners]
-    return pa.table([row_keys.take(owners[apart[:-1]]), numbers[apart[:-1]], numbers[apart[1:]] + window], _SPANS)
+def _count_bucket(runs: pa.Table) -> pa.Table:
+    """The parts of runs whose hashes another block has sent too, and the runs that their own block has settled."""
+    packed, offsets = utf8(runs["hashes"].combine_chunks())
+    counts = np.diff(offsets) // 8
+    owners, starts = np.repeat(np.arange(len(counts)), counts), ranges(runs["start"].to_numpy(), counts)
+    _, repeated = _find_repeats(packed.view(np.uint64))
+    firsts, cuts = _runs(repeated, owners)
+    found = pa.table([runs["row_key"].take(owners[firsts]), starts[firsts], np.diff(cuts)], _RUN)
+    return pa.concat_tables([found, runs.select(_RUN.names).filter(counts == 0).cast(_RUN)])
+
+
+def _maximal_spans(runs: DataFrame, window: int) -> DataFrame:
+    """Each text's ``removed_spans``: the words of its runs, joined wherever they overlap or touch.
+
+    With starts and ends sorted apart, there is a gap just where an end lies before the next start.
+    """
+    span = F.struct("start", (F.col("start") + F.col("n_windows") + window - 1).alias("end"))
+    starts, ends = (F.sort_array(F.collect_set(span)[bound]) for bound in ("start", "end"))
+    bounds = runs.groupBy("row_key").agg(starts.alias("starts"), ends.alias("ends"))
+    opening = F.filter("starts", lambda start, at: F.coalesce(F.get("ends", at - 1) < start, F.lit(True)))
+    closing = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
+    return bounds.select("row_key", F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("removed_spans"))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

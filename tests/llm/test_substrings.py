@@ -3,13 +3,16 @@
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from markroute.llm.arrays import Words
-from markroute.llm.substrings import remove_repeated_passages
+from markroute.llm.arrays import Words, sliding_minima
+from markroute.llm.substrings import remove_repeated_passages, window_runs
+from markroute.session import session_settings
 from tests.llm.corpus import CLASHING_NAMES, documents, odd_documents, prose, split_words, with_clashing_columns
 from tests.support import bag
 
@@ -43,6 +46,24 @@ def test_a_passage_in_a_third_of_the_documents_goes_from_all_of_them(spark):
     assert bag(outcome(remove_repeated_passages(documents(spark, rows, 7), 35))) == bag(brute_force(rows, 35))
 
 
+def test_runs_stay_long_however_many_buckets_there_are(spark):
+    docs = documents(spark, [(n, prose(n, 1000)) for n in range(5)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        lengths = [run.n_windows for run in window_runs(docs, 35).collect()]
+    assert sum(lengths) == 5 * (1000 - 34) > 10 * len(lengths)
+
+
+def test_a_line_that_all_texts_have_crowds_no_bucket(spark):
+    docs = documents(spark, [(n, f"{prose(n, 20)} {prose(0, 30)} {prose(1000 + n, 20)}") for n in range(1, 400)])
+    loads = dict(window_runs(docs, 35).groupBy("bucket").agg(F.sum("n_windows")).collect()).values()
+    assert max(loads) < 1.5 * sum(loads) / len(loads)
+
+
+def test_a_long_text_loses_thousands_of_separate_passages(spark):
+    rows = [(n, " ".join(f"a{at} b{at} c{at} own{n}" for at in range(30_000))) for n in (1, 2)]
+    assert bag(outcome(remove_repeated_passages(documents(spark, rows), 3))) == bag(brute_force(rows, 3))
+
+
 def test_the_white_space_of_what_is_left_is_kept(spark):
     rows = [(1, " Title\n\na b  c\nlast\tline\n"), (2, "a b c"), (3, " a  b\n"), (4, None)]
     cleaned = remove_repeated_passages(documents(spark, rows), 3).select("doc_id", "text")
@@ -59,3 +80,9 @@ def test_words_hash_alike_just_if_they_are_equal(texts):
     words, expected = Words(pa.array(["cut off", *texts])[1:]), [word for text in texts for word in split_words(text)]
     assert list(words.counts) == [len(split_words(text)) for text in texts]
     assert len(set(zip(words.hashes(), expected))) == len(set(words.hashes())) == len(set(expected))
+
+
+@given(st.lists(st.integers(0, 9), max_size=30), st.integers(1, 12))
+def test_sliding_minima_equal_the_minimum_of_each_slice(values, width):
+    expected = [min(values[at : at + width]) for at in range(len(values) - width + 1)]
+    assert sliding_minima(np.array(values), width).tolist() == expected
