@@ -13,6 +13,8 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from markroute.llm.arrays import GOLDEN, Words, mix, rabin_karp, ranges, running_totals, text_blocks
 
@@ -56,6 +58,11 @@ class Similarity:
         """In any one order of the postings, two signatures that collide often enough do so within this many."""
         return self.coordinates - self.min_collisions + 1
 
+    def is_reached(self, common: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether sets with so large an intersection and union are near copies, in exact integer arithmetic."""
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return common * threshold.denominator >= union * threshold.numerator
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than ``width`` make one shingle."""
@@ -71,6 +78,18 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
+def shingle_rows(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace each row's ``text`` with a row for every distinct ``shingle`` of it."""
+
+    def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            sets = [shingles.view(np.int64) for shingles in shingle_sets(block["text"], similarity.shingle_words)]
+            yield block.drop_columns("text").append_column("shingle", pa.array(sets, pa.list_(pa.int64())))
+
+    sets = rows.mapInArrow(with_sets, f"{rows.drop('text').schema.toDDL()}, shingle array<bigint>")
+    return sets.withColumn("shingle", F.explode("shingle"))
+
+
 def signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray:
     """A row per set: its least hash under each permutation, with the coordinate's number in the low bits."""
     numbers = np.arange(coordinates, dtype=np.uint64)
@@ -107,7 +126,6 @@ class TileLinker:
     def __init__(self, similarity: Similarity):
         self.similarity = similarity
         self.min_collisions = similarity.min_collisions
-        self.threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def links(self, tile: pa.Table) -> pa.Table:
         # The most central document goes first. Once it has linked its copies, they skip each other.
@@ -145,8 +163,7 @@ class TileLinker:
         sizes = np.array([len(other) for other in others])
         shared = pc.is_in(np.concatenate(others), pa.array(own)).to_numpy(zero_copy_only=False)
         common = np.add.reduceat(shared, running_totals(sizes)[:-1], dtype=np.int64)
-        union = len(own) + sizes - common
-        return candidates[common * self.threshold.denominator >= union * self.threshold.numerator]
+        return candidates[self.similarity.is_reached(common, len(own) + sizes - common)]
 
 
 def _posting_lists(prefixes: list[list[int]]) -> dict[int, np.ndarray]:

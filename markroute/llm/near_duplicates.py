@@ -7,18 +7,20 @@
    document travels to a few tasks and not to one for each posting.
 4. Tasks merge the lists, skip nodes that are linked already, count collisions and confirm on the full sets.
 5. A neighbourhood too large for a task is cut into blocks that each get the hub. That links a hot group of
-   near copies in linear time. The nodes that it leaves apart from the hub then meet every block.
+   near copies in linear time.
+6. Nodes that this leaves apart meet every block, but only if counting shows that they share enough shingles with
+   other components for a link. Pages that have just a template in common do not, and are never paired.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from markroute.llm.components import connected_components
 from markroute.llm.documents import keep_once, keyed_texts, settle
-from markroute.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, Similarity, TileLinker, sketch
-from markroute.operators.joins import join_salted
+from markroute.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, Similarity, TileLinker, shingle_rows, sketch
+from markroute.operators.joins import join_salted, join_unique
 
 BLOCK_SHINGLES = 250_000
 _USUAL = Similarity()
@@ -95,11 +97,10 @@ def _neighbourhoods(nodes: DataFrame, texts: DataFrame, similarity: Similarity)
     )
     with_hubs = join_salted(postings, lists.where("length > 1"), ["posting"], "inner")
     hubs = with_hubs.groupBy("node").agg(F.collect_set("hub").alias("hubs"))
-    weights = nodes.select("node", "row_key", (F.col("n_shingles") + similarity.coordinates).alias("weight"))
-    wanted = hubs.join(prefixes, "node").join(weights, "node")
+    wanted = hubs.join(prefixes, "node").join(nodes.select("node", "row_key", "n_shingles"), "node")
     with_texts = join_salted(texts.select("row_key", "text"), wanted, ["row_key"], "inner").dropDuplicates(["row_key"])
-    members = with_texts.select(F.explode("hubs").alias("hub"), "node", "weight", "centrality", "prefix", "text")
-    return settle(members, "neighbourhoods")
+    members = with_texts.select(F.explode("hubs").alias("hub"), "node", "n_shingles", "centrality", "prefix", "text")
+    return settle(members.withColumn("weight", F.col("n_shingles") + similarity.coordinates), "neighbourhoods")
 
 
 def _link(members: DataFrame, linker: TileLinker, block_shingles: int) -> DataFrame:
@@ -110,17 +111,45 @@ def _link(members: DataFrame, linker: TileLinker, block_shingles: int) -> DataFr
         dealt = tiles.repartition("hub", "tile").groupBy("hub", "tile")
         return dealt.applyInArrow(lambda tile: linker.links(tile), LINK_SCHEMA)
 
-    n_blocks = F.ceil(F.sum("weight") / block_shingles)
+    n_blocks = F.ceil(F.sum("weight") / _block_weight(F.max("weight"), block_shingles))
     sizes = settle(members.groupBy("hub").agg(n_blocks.alias("n_blocks")), "neighbourhood-sizes")
     roots = connected_components(links_in(_tiles_around_hubs(join_salted(members, sizes, ["hub"]))))
     divided = sizes.where("n_blocks > 1").select("hub")
     if divided.isEmpty():
         return roots
-    tiles = _tiles_for_strays(join_salted(members, divided, ["hub"], "left_semi"), roots, block_shingles)
-    further = settle(links_in(tiles), "links")
+    placed = _with_component(join_unique(members, divided, ["hub"], "left_semi"), roots)
+    undecided = may_link_further(settle(placed, "large-neighbourhoods"), linker.similarity)
+    if undecided.isEmpty():
+        return roots
+    further = settle(links_in(_tiles_for_strays(undecided, block_shingles)), "links")
     return roots if further.isEmpty() else connected_components(roots.union(further))
 
 
+def may_link_further(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of neighbourhoods that could still link with one of another ``component``. No link is lost.
+
+    A pair shares no more shingles than one of the two shares with all other components together, and the partner
+    is no smaller than the neighbourhood's smallest set. That bounds the similarity from above.
+    """
+    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
+    summaries = members.groupBy("hub").agg(is_mixed, F.min("n_shingles").alias("smallest"))
+    mixed = join_unique(members, settle(summaries.where("is_mixed").drop("is_mixed"), "hubs"), ["hub"], "inner")
+
+    shingles = shingle_rows(mixed.select("hub", "node", "component", "text"), similarity)
+    spanning = shingles.groupBy("hub", "shingle").agg(is_mixed).where("is_mixed").drop("is_mixed")
+    shared = join_unique(shingles, settle(spanning, "shared-shingles"), ["hub", "shingle"], "left_semi")
+    overlaps = shared.groupBy("hub", "node").agg(F.count("*").alias("overlap"))
+
+    least_union = F.col("n_shingles") + F.greatest("smallest", "overlap") - F.col("overlap")
+    hopeful = mixed.join(overlaps, ["hub", "node"]).where(similarity.is_reached(F.col("overlap"), least_union))
+    return settle(hopeful.select(members.columns), "undecided")
+
+
+def _block_weight(heaviest: Column, block_shingles: int) -> Column:
+    """A block has room for two of its largest texts, or a giant one would be copied to blocks that stay empty."""
+    return F.greatest(2 * heaviest, F.lit(block_shingles))
+
+
 def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")).drop("root")
 
@@ -133,22 +162,22 @@ def _tiles_around_hubs(members: DataFrame) -> DataFrame:
     return tiles.withColumns({"component": F.col("node"), "probes": F.lit(True), "probed": F.lit(True)})
 
 
-def _tiles_for_strays(members: DataFrame, roots: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles_for_strays(members: DataFrame, block_shingles: int) -> DataFrame:
     """Tiles in which the strays, the nodes outside a neighbourhood's heaviest component, meet all its nodes.
 
     Strays fill the first blocks. A tile pairs a block of strays with itself or with a later block.
     """
-    placed = settle(_with_component(members, roots), "large-neighbourhoods")
-    weights = placed.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
+    weights = members.groupBy("hub", "component").agg(F.sum("weight").alias("weight"), F.max("weight").alias("most"))
+    capacity = _block_weight(F.max("most"), block_shingles)
     layouts = weights.groupBy("hub").agg(
         F.max(F.struct("weight", "component"))["component"].alias("main"),
-        F.ceil(F.max("weight") / block_shingles).alias("n_main"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("n_stray"),
+        F.ceil(F.max("weight") / capacity).alias("n_main"),
+        F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("n_stray"),
     )
     spread, n_stray, n_main, block = F.xxhash64("node"), F.col("n_stray"), F.col("n_main"), F.col("block")
     is_stray = F.col("component") != F.col("main")
     return (
-        join_salted(placed, settle(layouts.where(n_stray > 0), "layouts"), ["hub"], "inner")
+        join_salted(members, settle(layouts.where(n_stray > 0), "layouts"), ["hub"], "inner")
         .withColumn("block", F.when(is_stray, F.pmod(spread, n_stray)).otherwise(n_stray + F.pmod(spread, n_main)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_stray - 1 + F.when(is_stray, n_main).otherwise(0))))
         .withColumns(

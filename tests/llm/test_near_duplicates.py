@@ -9,7 +9,7 @@ import pytest
 
 from markroute.llm.components import connected_components
 from markroute.llm.minhash import Similarity, shingle_sets, signatures
-from markroute.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from markroute.llm.near_duplicates import drop_near_duplicates, may_link_further, near_duplicates
 from tests.llm.corpus import documents, edited, odd_documents, prose, split_words, with_clashing_columns
 from tests.support import bag, frame
 
@@ -44,6 +44,27 @@ def test_no_link_is_lost_when_a_hot_group_is_cut_into_blocks(spark, as_if_large)
     assert bag(near_duplicates(documents(spark, rows), block_shingles=3000)) == expected
 
 
+def test_pages_of_one_template_are_grouped_as_by_comparing_every_pair(spark):
+    # Pages with little text of their own link through the template. The others link only with their edited copies.
+    pages = [f"{prose(0, 200)} {prose(seed, 15 + seed % 50)}" for seed in range(1, 120)]
+    rows = list(enumerate([*pages, *(edited(page, 0, 1) for page in pages[::7])]))
+    assert bag(near_duplicates(documents(spark, rows), block_shingles=3000)) == bag(brute_force(rows, 5))
+
+
+def test_only_members_that_share_enough_with_another_component_are_compared_further(spark):
+    def member(node, component, own, n_own):
+        words = [*(f"template{n}" for n in range(80)), *(f"{own}{n}" for n in range(n_own))]
+        return 0, node, component, len(words), " ".join(words)
+
+    on_the_threshold = [member(1, 1, "a", 10), member(2, 2, "b", 10)]
+    just_below = [member(3, 3, "c", 11), member(4, 4, "d", 11)]
+    linked_already = [member(5, 5, "e", 40), member(6, 5, "e", 41)]
+    not_linked_yet = [member(7, 7, "f", 40), member(8, 8, "f", 41)]
+    schema = "hub bigint, node bigint, component bigint, n_shingles bigint, text string"
+    members = frame(spark, [*on_the_threshold, *just_below, *linked_already, *not_linked_yet], schema)
+    assert bag(may_link_further(members, Similarity(shingle_words=1)).select("node")) == bag([1, 2, 7, 8])
+
+
 def test_the_threshold_itself_links_and_links_form_chains(spark):
     words = [f"w{number}" for number in range(400)]
     chain = [(100 - step, " ".join(words[10 * step : 10 * step + 94])) for step in range(20)]
