@@ -21,9 +21,11 @@ from markroute.llm.components import connected_components
 from markroute.llm.documents import keep_once, keyed_texts, settle
 from markroute.llm.minhash import LINK_SCHEMA, SKETCH_SCHEMA, Similarity, TileLinker, shingle_rows, sketch
 from markroute.operators.joins import join_salted, join_unique
+from markroute.session import shuffle_partitions
 
 BLOCK_SHINGLES = 250_000
 _USUAL = Similarity()
+_HUB_COPIES_AT_ONCE = 1024
 
 
 def near_duplicates(
@@ -111,9 +113,12 @@ def _link(members: DataFrame, linker: TileLinker, block_shingles: int) -> DataFr
         dealt = tiles.repartition("hub", "tile").groupBy("hub", "tile")
         return dealt.applyInArrow(lambda tile: linker.links(tile), LINK_SCHEMA)
 
-    n_blocks = F.ceil(F.sum("weight") / _block_weight(F.max("weight"), block_shingles))
+    # Blocks around a hub may shrink to an eighth, so that none is much more than a partition's even share.
+    even_share = (members.agg(F.sum("weight")).first()[0] or 0) // shuffle_partitions(members.sparkSession)
+    capacity = min(block_shingles, max(even_share, block_shingles // 8))
+    n_blocks = F.ceil(F.sum("weight") / _block_weight(F.max("weight"), capacity))
     sizes = settle(members.groupBy("hub").agg(n_blocks.alias("n_blocks")), "neighbourhood-sizes")
-    roots = connected_components(links_in(_tiles_around_hubs(join_salted(members, sizes, ["hub"]))))
+    roots = connected_components(links_in(_tiles_around_hubs(join_unique(members, sizes, ["hub"]))))
     divided = sizes.where("n_blocks > 1").select("hub")
     if divided.isEmpty():
         return roots
@@ -155,10 +160,19 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _tiles_around_hubs(members: DataFrame) -> DataFrame:
-    """Each node in one block of its neighbourhood, and the hub in all of them."""
-    own_block = F.array(F.pmod(F.xxhash64("node"), "n_blocks"))
-    all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
-    tiles = members.withColumn("tile", F.explode(F.when(F.expr("node = hub"), all_blocks).otherwise(own_block)))
+    """Each node in one block of its neighbourhood, and the hub in all of them.
+
+    A hot group may have millions of blocks, so its hub is dealt to several tasks, which each make some of the copies.
+    """
+    first, last = F.col("first_tile"), F.col("n_blocks") - 1
+    hubs = (
+        members.where("node = hub")
+        .withColumn("first_tile", F.explode(F.sequence(F.lit(0), last, F.lit(_HUB_COPIES_AT_ONCE))))
+        .repartition(shuffle_partitions(members.sparkSession), "hub", first)
+        .withColumn("tile", F.explode(F.sequence(first, F.least(first + _HUB_COPIES_AT_ONCE - 1, last))))
+    )
+    others = members.where("node != hub").withColumn("tile", F.pmod(F.xxhash64("node"), "n_blocks"))
+    tiles = others.union(hubs.select(others.columns))
     return tiles.withColumns({"component": F.col("node"), "probes": F.lit(True), "probed": F.lit(True)})
 
 

@@ -32,7 +32,8 @@ def test_odd_rows_are_grouped_as_by_comparing_every_pair(spark):
     assert bag(found) == bag(brute_force(odd_documents(), 4))
 
 
-def test_no_link_is_lost_when_a_hot_group_is_cut_into_blocks(spark, as_if_large):
+def test_no_link_is_lost_when_a_hot_group_is_cut_into_blocks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("markroute.llm.near_duplicates._HUB_COPIES_AT_ONCE", 3)
     original = prose(0, 200)
     distant = [edited(original, seed, 7) for seed in range(100, 125)]
     # Each distant text has one close copy of its own, which only the comparison of all blocks can find.
