@@ -22,13 +22,25 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     empty one, and a long text is compared whole. Repeated rows each count, and get equal results. A null id
     is ``keep_id`` only if its group has no other. Other columns are ignored.
     """
-    return _verdicts(keyed_texts(docs)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    digests, _, suspects = _search(keyed_texts(docs))
+    groups = _groups_by_content(suspects).select(F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size")
+    keep_id = F.coalesce("keep_id", "doc_id")
+    return join_salted(digests, settle(groups, "copies"), ["text_sha256"]).select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "text_sha256",
+    )
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The one whole row that stays of each group of :func:`exact_duplicates`, also where ids tie or rows repeat."""
-    kept = _verdicts(keyed_texts(docs)).where("kept")
-    return keep_once(docs, kept.groupBy("text_sha256").agg(F.min("row_key").alias("row_key")))
+    digests, hits, suspects = _search(keyed_texts(docs))
+    first_row = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
+    firsts = suspects.groupBy("digest", "content").agg(first_row.alias("row_key")).select("row_key")
+    unsuspected = join_salted(digests, hits, ["digest"], "left_anti").select("row_key")
+    return keep_once(docs, settle(unsuspected.union(firsts), "survivors"))
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
@@ -60,16 +72,10 @@ def _groups_by_content(suspects: DataFrame) -> DataFrame:
     return suspects.groupBy("digest", "content").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
 
 
-def _verdicts(texts: DataFrame) -> DataFrame:
+def _search(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Index all texts. Returns each row's digest, the digests that hit, and their rows with the ``content``."""
     digests = settle(_digested(texts).drop("content"), "digests")
     _, hits = CuckooIndex.empty(texts.sparkSession).insert(digests)
-
     suspect_keys = join_salted(digests, hits, ["digest"], "left_semi").select("row_key", "digest").distinct()
     suspects = join_salted(texts, suspect_keys, ["row_key"], "inner")
-    groups = _groups_by_content(suspects.withColumn("content", single_spaced(F.col("text"))))
-    verified = settle(groups.select(F.sha2("content", 256).alias("text_sha256"), "keep_id", "group_size"), "copies")
-
-    keep_id, group_size = F.coalesce("keep_id", "doc_id"), F.coalesce("group_size", F.lit(1))
-    return join_salted(digests, verified, ["text_sha256"]).withColumns(
-        {"keep_id": keep_id, "group_size": group_size, "kept": keep_id.eqNullSafe(F.col("doc_id"))}
-    )
+    return digests, hits, suspects.withColumn("content", single_spaced(F.col("text")))

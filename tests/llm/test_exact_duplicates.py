@@ -34,7 +34,7 @@ def test_different_texts_with_one_digest_stay_apart(spark, monkeypatch):
 
 
 def test_one_whole_row_of_each_group_stays(spark):
-    rows = [(2, "a b"), (2, "a b"), (2, "a\nb"), (3, "a  b"), (None, "c"), (4, None), (5, "")]
+    rows = [(2, "a b"), (2, "a b"), (2, "a\nb"), (3, "a  b"), (None, "a b"), (None, "c"), (4, None), (5, "")]
     docs = with_clashing_columns(documents(spark, rows))
     left = exact.drop_exact_duplicates(docs)
     assert left.columns == docs.columns
