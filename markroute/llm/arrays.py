@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+# Work on less input than this leaves no memory worth releasing.
+_SIZEABLE_BYTES = 2**18
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,11 +65,32 @@ def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
         first = end
 
 
+def release_memory() -> None:
+    """Hand freed memory back. Python workers outlive their tasks, and would each keep the most they ever needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def releasing(work: Callable) -> Callable:
+    """Decorate a function of Arrow data, so that it releases its working memory after a sizeable input."""
+
+    @wraps(work)
+    def work_and_release(*inputs):
+        result = work(*inputs)
+        if sum(getattr(given, "nbytes", 0) for given in inputs) >= _SIZEABLE_BYTES:
+            release_memory()
+        return result
+
+    return work_and_release
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, which bounds a task's working arrays."""
     for batch in batches:
+        release_memory()
         for rows in slices(utf8(batch["text"])[1], block_bytes):
             yield batch[rows]
+    release_memory()
 
 
 class Words:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markroute.llm.arrays import GOLDEN, Words, mix, rabin_karp, ranges, running_totals, text_blocks
+from markroute.llm.arrays import GOLDEN, Words, mix, rabin_karp, ranges, releasing, running_totals, text_blocks
 
 SKETCH_SCHEMA = "row_key string, doc_id bigint, n_shingles bigint, set_digest binary, signature array<bigint>"
 LINK_SCHEMA = "node bigint, root bigint"
@@ -127,6 +127,7 @@ class TileLinker:
         self.similarity = similarity
         self.min_collisions = similarity.min_collisions
 
+    @releasing
     def links(self, tile: pa.Table) -> pa.Table:
         # The most central document goes first. Once it has linked its copies, they skip each other.
         tile = tile.sort_by([("probes", "descending"), ("centrality", "descending")])

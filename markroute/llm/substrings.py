@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from markroute.llm.arrays import Words, binaries, mix, rabin_karp, ranges, sliding_minima, text_blocks, utf8
+from markroute.llm.arrays import Words, binaries, mix, rabin_karp, ranges, releasing, sliding_minima, text_blocks, utf8
 from markroute.llm.documents import attach, keyed_texts, settle
 from markroute.llm.expressions import with_fields
 from markroute.session import shuffle_partitions
 
-_BLOCK_BYTES = 4 * 2**20
+_BLOCK_BYTES = 2 * 2**20
 # A bucket takes the windows of this much text: about a million, and four million if all words have one letter.
 _BUCKET_BYTES = 8 * 2**20
 _LEAST_BUCKETS_PER_PARTITION = 4
@@ -56,7 +56,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("A window must hold at least one word.")
-    repeated = window_runs(docs, window).groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_RUN))
+    buckets = window_runs(docs, window).groupBy("bucket")
+    repeated = buckets.applyInArrow(lambda runs: _count_bucket(runs), from_arrow_schema(_RUN))
     marked = attach(docs, settle(_maximal_spans(repeated, window), "repeated-spans"))
 
     removed, touched = F.col("removed_spans"), F.col("removed_spans").isNotNull()
@@ -164,6 +165,7 @@ def _post_windows(block: pa.RecordBatch, window: int, n_buckets: int, hot: np.nd
     yield as_rows(firsts, cuts, pa.array(buckets[firsts]), binaries(hashes[distinct], 8 * cuts))
 
 
+@releasing
 def _count_bucket(runs: pa.Table) -> pa.Table:
     """The parts of runs whose hashes another block has sent too, and the runs that their own block has settled."""
     packed, offsets = utf8(runs["hashes"].combine_chunks())
@@ -188,6 +190,7 @@ def _maximal_spans(runs: DataFrame, window: int) -> DataFrame:
     return bounds.select("row_key", F.arrays_zip(opening.alias("start"), closing.alias("end")).alias("removed_spans"))
 
 
+@releasing
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without its spans of words, a span taking along the white space up to the next word."""
     rests = [None] * len(texts)
