@@ -7,6 +7,8 @@ on the capacity alone. The whole corpus thus gets one packing, and each piece fi
 
 from __future__ import annotations
 
+import os
+import re
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
@@ -17,11 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from markroute.llm.arrays import binaries, ranges, running_totals
+from markroute.llm.arrays import binaries, ranges, running_totals, utf8
 from markroute.llm.documents import keyed_texts, settle
-from markroute.llm.tokenizing import Encoded, encode_by_words, encode_whole, read_vocabulary
+from markroute.llm.tokenizing import Encoded, encode_by_words, encode_whole, read_vocabulary, word_breaks
 from markroute.session import shuffle_partitions
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -147,28 +150,46 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 def encode_batches(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer) -> Encoded:
     """Word by word for a plain byte-level tokenizer, where that gives the same ids; otherwise text by text."""
+    # Spark keeps every core busy already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_texts(texts: list[str]) -> list[list[int]]:
-        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def encode_texts(texts: pa.Array) -> list[list[int]]:
+        return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
 
-    def encode_words(words: list[str]) -> pa.ListArray:
-        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32()))
-
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    joins_words = tokenizer.normalizer or any(token.rstrip or set(token.content) & set(" \n,.") for token in added)
-    if joins_words or not splits_words:
+    if not _is_plain_byte_level(tokenizer):
         return encode_whole(batches, encode_texts)
     # The model's own cache of words would never be hit, and its memory outlives the tokenizer.
     if hasattr(tokenizer.model, "_resize_cache"):
         tokenizer.model._resize_cache(0)
+    token_bytes = np.array([len(tokenizer.id_to_token(number)) for number in range(tokenizer.get_vocab_size())])
+
+    def encode_words(words: pa.Array) -> pa.ListArray:
+        # Few long strings cost less than many short ones, so words stay joined where no token can span them.
+        data, offsets = utf8(words)
+        cuts = offsets[~np.append(word_breaks(data), False)[offsets]]
+        stretches = binaries(data, cuts).cast(pa.large_string()).to_pylist()
+        (encoding,) = tokenizer.encode_batch_fast([stretches], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int32)
+        return pa.ListArray.from_arrays(np.searchsorted(running_totals(token_bytes[ids]), offsets), ids)
+
     return encode_by_words(batches, encode_words)
 
 
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether no token spans a word break, and each stands for as many bytes as its name has characters."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    splits_words = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    names_are_bare = isinstance(model, BPE) and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+    has_all_bytes = all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+    has_odd_additions = any(
+        token.lstrip or token.rstrip or token.single_word or re.search(r"[^!-~]|[,.]", token.content)
+        for token in tokenizer.get_added_tokens_decoder().values()
+    )
+    return splits_words and names_are_bare and has_all_bytes and not has_odd_additions and not tokenizer.normalizer
+
+
 def _cut_into_pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     offsets = ids.offsets.to_numpy().astype(np.int64)
     stream = np.insert(ids.values.to_numpy().view("<u4"), offsets[1:], end_id)

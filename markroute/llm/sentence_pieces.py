@@ -262,7 +262,7 @@ def _trace(stretches: DataFrame, proto: bytes, verify: bool = False) -> DataFram
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = PieceModel(proto)
         spellings = model.spellings() if verify else None
-        for block, ids in encode_by_words(batches, model.encode):
+        for block, ids in encode_by_words(batches, lambda words: model.encode(words.to_pylist())):
             traced = block.drop_columns("text").append_column("ids", ids)
             if verify:
                 same = pc.equal(_spell(ids, spellings), block["text"].cast(pa.large_binary()))

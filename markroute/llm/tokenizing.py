@@ -16,7 +16,7 @@ _DICTIONARY_BYTES = 32 * 2**20
 _BLOCK_BYTES = 2**20
 _WORDS_PER_CALL = 256
 
-Encoder = Callable[[list[str]], pa.ListArray | list[list[int]]]
+Encoder = Callable[[pa.Array], pa.ListArray | list[list[int]]]
 Encoded = Iterator[tuple[pa.RecordBatch, pa.ListArray]]
 
 
@@ -73,5 +73,5 @@ def _numbered_words(blocks: list[pa.RecordBatch]) -> tuple[pa.DictionaryArray, l
 
 
 def _encode_each(texts: pa.Array, encode: Encoder) -> pa.ListArray:
-    calls = (encode(texts[at : at + _WORDS_PER_CALL].to_pylist()) for at in range(0, len(texts), _WORDS_PER_CALL))
+    calls = (encode(texts[at : at + _WORDS_PER_CALL]) for at in range(0, len(texts), _WORDS_PER_CALL))
     return pa.chunked_array(calls, pa.list_(pa.int32())).combine_chunks()
