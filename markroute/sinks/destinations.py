Skip the search for stored copies in an empty table

Symptom: broker_feed_route went over its cached backlog five times per branch, and broadcast every message id to tables that held nothing yet.
Evidence: On 3,000,000 deliveries the plans had 10 cache scans and 10 exchanges in 28 stages, and a 134 MB broadcast whose only use was to filter an empty table.
Fix: On a first batch DistinctDestination asks whether its table is empty, and if so does not collect keys, list days or broadcast. Copies within the batch are collapsed as before, and filled tables and later batches are searched as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 858 -> 900 s, shuffle 1.35 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 5.71 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4039 -> 3960 s, shuffle 8.84 -> 8.83 GB, spill 0.00 -> 0.00 GB, read 71.13 -> 34.05 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 931 -> 869 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 12.03 -> 5.62 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -14,6 +14,7 @@ from markroute.operators.joins import unseen_in_batch
 from markroute.session import shuffle_partitions
 from markroute.sinks.append import ExistingTable, open_table
 from markroute.sinks.days import MOST_LOCATED_ROWS, list_days, near_any
+from markroute.sources.inline import no_rows
 from markroute.sources.tables import table_scan
 
 StoredColumns = Mapping[str, str] | Sequence[str]
@@ -99,17 +100,23 @@ class DistinctDestination(Destination):
         self.day = day
 
     def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
+        new = unseen_in_batch(rows, self._stored_near(rows, load), self.key)
+        if self.day is None:
+            return new.sortWithinPartitions(self.key)
+        return new.hint("rebalance", self.day).sortWithinPartitions(self.day, self.key)
+
+    def _stored_near(self, rows: DataFrame, load: Load) -> DataFrame:
+        """The part of the table that may hold copies of the rows."""
         stored = table_scan(rows.sparkSession, self.table)
+        # Asking lists all of the table's files, so a stream asks only for its first batch, the backlog.
+        if load.batch_id == 0 and stored.isEmpty():
+            return no_rows(rows.sparkSession, stored.schema)
         if isinstance(rows.schema[self.key].dataType, IntegralType):
             keys = rows.select(self.key).dropna().limit(MOST_LOCATED_ROWS + 1).toArrow()[0].to_pylist()
             stored = stored.where(near_any(self.key, keys)) if len(keys) <= MOST_LOCATED_ROWS else stored
-        if self.day is None:
-            return unseen_in_batch(rows, stored, self.key).sortWithinPartitions(self.key)
-        days = list_days(rows.select(self.day))
-        if days is not None:
+        if self.day is not None and (days := list_days(rows.select(self.day))) is not None:
             stored = stored.where(F.col(self.day).cast("string").isin(days) | F.col(self.day).isNull())
-        new = unseen_in_batch(rows, stored, self.key)
-        return new.hint("rebalance", self.day).sortWithinPartitions(self.day, self.key)
+        return stored
 
 
 def _repeat(rows: DataFrame, block: int = 10_000) -> DataFrame:

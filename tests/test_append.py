@@ -2,6 +2,7 @@
 
 import contextlib
 import shutil
+from datetime import date
 from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
@@ -18,10 +19,11 @@ from markroute.sinks.fan_out import routed_append, write_branches
 from markroute.sinks.rewrite import replace_rows, retired_folders
 from markroute.sources.schemas import TABLE_SCHEMAS
 from markroute.sources.tables import table_scan
-from markroute.storage import scratch_path
+from markroute.storage import materialize, scratch_path
 from tests.support import START, bag, frame, records_read_by_tasks
 
 SCHEMA = "id bigint, label string"
+DATED_SCHEMA = f"{SCHEMA}, day date"
 
 
 @pytest.fixture(params=["catalog", "folder"])
@@ -169,6 +171,34 @@ def test_a_distinct_destination_never_changes_a_stored_row(spark, table_of):
     assert bag(table_scan(spark, table)) == bag([(1, "first"), (2, "same"), (3, "same")])
 
 
+def test_a_first_load_is_not_searched_for_in_an_empty_table(spark, sandbox):
+    table = sandbox.empty_table(DATED_SCHEMA, "day")
+    rows = materialize(frame(spark, [(n % 50, "x", START.date()) for n in range(70)], DATED_SCHEMA).coalesce(1), "load")
+    with records_read_by_tasks(spark) as reads:
+        DistinctDestination(table, rows.columns, key="id", day="day").write(rows, Load())
+    assert sum(reads) <= 2 * 70
+    assert bag(table_scan(spark, table).select("id")) == bag(range(50))
+
+
+@pytest.mark.parametrize("day", ["day", None])
+def test_odd_rows_fare_alike_in_an_empty_and_a_filled_distinct_destination(spark, sandbox, either_size, day):
+    table = sandbox.empty_table(DATED_SCHEMA, day)
+    destinations = {"a": DistinctDestination(table, ["id", "label", "day"], key="id", day=day)}
+
+    def stored_after(values, load):
+        write_branches(frame(spark, values, DATED_SCHEMA).withColumn("route", F.lit("a")), destinations, load)
+        return bag(table_scan(spark, table).select("id", "label"))
+
+    monday, tuesday = date(2025, 3, 3), date(2025, 3, 4)
+    odd = [(1, None, monday), (2, "", None), (3, "x", monday), (3, "x", tuesday), (None, "no key", monday)] * 2
+    once = bag([(1, None), (2, ""), (3, "x"), (None, "no key")])
+    assert stored_after([], Load("w", 0)) == bag([])
+    assert stored_after(odd, Load("w", 0)) == once
+    # A null key equals no stored key, so every load stores one such row.
+    assert stored_after(odd, Load("v", 0)) == once + bag([(None, "no key")])
+    assert stored_after(odd, Load("v", 1, may_be_retry=False)) == once + bag([(None, "no key")] * 2)
+
+
 def test_a_stopped_rewrite_leaves_the_previous_rows(spark, sandbox):
     table = sandbox.table_of(spark.range(100))
     with pytest.raises(SparkRuntimeException, match="stopped"):
