@@ -25,16 +25,23 @@ def with_next_high_grade(graded: DataFrame, within: timedelta) -> DataFrame:
     With time running backwards this is an as-of join, which never pairs all of a hot account's lows and highs.
     """
     to_epoch = micros_between(F.col("publish_time"), utc_literal(EPOCH))
+    # The match itself tells these columns of a high grade, so only its others are shuffled and sorted.
+    implied = {
+        "message_id": F.bitwise_not("precedence"),
+        "respondent_id": F.col("respondent_id"),
+        "is_low": F.lit(False),
+    }
     lows = graded.where("is_low").withColumn("backwards", to_epoch - 1)
     highs = graded.where("NOT is_low").select(
         "respondent_id",
         to_epoch.alias("backwards"),
         F.bitwise_not("message_id").alias("precedence"),
-        F.struct("*").alias("recovery"),
+        F.struct(*(name for name in graded.columns if name not in implied)).alias("recovery"),
     )
     matched = as_of_join(lows, highs, "respondent_id", "backwards", valid_from="backwards", tiebreak="precedence")
     in_time = F.col("recovery.publish_time") - F.col("publish_time") <= F.lit(within)
-    return matched.select(*graded.columns, F.when(in_time, F.col("recovery")).alias("recovery"))
+    high = F.struct(*(implied.get(name, F.col("recovery")[name]).alias(name) for name in graded.columns))
+    return matched.select(*graded.columns, F.when(in_time, high).alias("recovery"))
 
 
 class LowRecoveries(LiveTable):

@@ -1,6 +1,7 @@
 """A live table equals its SQL over everything delivered so far, however the feed was cut, ordered or interrupted."""
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,15 +10,16 @@ from pyspark.errors import StreamingQueryException
 from markroute.queries import live_tables
 from markroute.queries.dataset import read_table
 from markroute.sinks.merge import MergeTable
+from markroute.storage import materialize
 from markroute.streaming.alerts import LowShareAlerts
 from markroute.streaming.counts import HourlyRouteCounts
 from markroute.streaming.labels import LabelsInForce
 from markroute.streaming.latest import LatestMarks
-from markroute.streaming.recoveries import LowRecoveries
+from markroute.streaming.recoveries import LowRecoveries, with_next_high_grade
 from markroute.streaming.sessions import GradingSessions
 from markroute.streaming.streaks import LowStreaks
 from tests.odd_data import odd_tables
-from tests.support import START, Inbox, assert_matches_sql, bag, message, records_read_by_tasks, write_tables
+from tests.support import START, Inbox, assert_matches_sql, bag, frame, message, records_read_by_tasks, write_tables
 
 DAY = 24 * 60
 
@@ -128,6 +130,30 @@ def test_a_late_high_grade_takes_over_a_recovery_and_a_week_is_the_limit(spark,
     assert recovered_after(*highs, message(7, "3", 2 * DAY)) == {1: 8, 2: 8, 4: None, 7: 3}
 
 
+def test_a_recovery_is_a_whole_row_though_its_implied_columns_are_not_shuffled(spark, either_size):
+    low, high = (1, 7, START, True, "app"), (-(2**63), 7, START + timedelta(hours=1), False, None)
+    schema = "message_id bigint, respondent_id bigint, publish_time timestamp_ntz, is_low boolean, channel string"
+    matched = with_next_high_grade(materialize(frame(spark, [low, high], schema), "grades"), timedelta(days=7))
+    plan = matched._jdf.queryExecution().optimizedPlan().toString()
+    (carried,) = re.findall(r"struct\(precedence.* AS _version", plan)
+    assert not re.search("respondent_id|is_low", carried)
+    assert bag(matched) == bag([(*low, high)])
+
+
+def test_recoveries_bear_nulls_repeated_ids_and_empty_batches(spark, inbox, tmp_path, either_size):
+    recoveries = LowRecoveries(spark, f"{tmp_path}/live")
+
+    def recovered_after(*deliveries):
+        return bag(after(recoveries, inbox, deliveries).select("message_id", "recovery_id"))
+
+    timeless = [(5, None, "1", None, 1, None, None), (6, None, "5", None, 1, None, None)]
+    ignored = [message(7, None), message(8, ""), message(9, "1", 0, None), message(10, "5", 1, None)]
+    odd = [message(1, "1"), message(2, "5"), message(3, "4", 60), message(4, "2", 60), *timeless, *ignored] * 2
+    for deliveries in (odd, []):
+        assert recovered_after(*deliveries) == bag([(1, 3), (4, None), (5, None)])
+    assert recovered_after(*odd, message(11, "5", DAY)) == bag([(1, 3), (4, 11), (5, None)])
+
+
 @pytest.mark.parametrize("kind", [LowShareAlerts, GradingSessions, LowStreaks, LowRecoveries])
 def test_a_small_batch_reads_a_small_part_of_the_days_that_it_touches(spark, inbox, tmp_path, kind):
     def grade(number, minute):
