@@ -67,14 +67,21 @@ class LowRecoveries(LiveTable):
         return self._start(graded.select(columns), self._update, every)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            # These are the very rows that get admitted, so storing them fills the cache and nothing is read back.
+            with cached(batch.distinct()) as rows:
+                admit_new_messages(self._seen, batch, batch_id)
+                self._store(with_next_high_grade(rows.drop("publish_day"), self._within), batch_id)
+            return
         fresh = admit_new_messages(self._seen, batch, batch_id)
         graded = fresh.withColumn("is_fresh", F.lit(True))
-        if batch_id > 0:
-            graded = graded.unionByName(self._around(fresh, batch_id).withColumn("is_fresh", F.lit(False)))
+        graded = graded.unionByName(self._around(fresh, batch_id).withColumn("is_fresh", F.lit(False)))
         with cached(graded.drop("publish_day")) as rows:
-            changed = with_next_high_grade(rows, self._within).where("is_fresh OR recovery.is_fresh")
-            found = {"recovery_id": F.col("recovery.message_id"), "recovered_at": F.col("recovery.publish_time")}
-            self._recoveries.merge(changed.withColumns(found), batch_id)
+            self._store(with_next_high_grade(rows, self._within).where("is_fresh OR recovery.is_fresh"), batch_id)
+
+    def _store(self, changed: DataFrame, batch_id: int) -> None:
+        found = {"recovery_id": F.col("recovery.message_id"), "recovered_at": F.col("recovery.publish_time")}
+        self._recoveries.merge(changed.withColumns(found), batch_id)
 
     def _around(self, fresh: DataFrame, batch_id: int) -> DataFrame:
         n_days = math.ceil(self._within / timedelta(days=1))

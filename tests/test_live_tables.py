@@ -140,6 +140,17 @@ def test_a_recovery_is_a_whole_row_though_its_implied_columns_are_not_shuffled(s
     assert bag(matched) == bag([(*low, high)])
 
 
+def test_recoveries_do_not_read_back_the_backlog_that_they_have_just_stored(spark, inbox, tmp_path):
+    recoveries, caches = LowRecoveries(spark, f"{tmp_path}/live"), spark.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(caches())
+    inbox.deliver([message(n, str(n % 5 + 1), n, n % 101) for n in range(5000)])
+    with records_read_by_tasks(spark) as reads:
+        recoveries.start(inbox.stream()).awaitTermination()
+    assert 5000 <= sum(reads) < 5500
+    assert set(caches()) <= cached_before
+    assert (recoveries.tables["seen"].read().count(), recoveries.read().count()) == (5000, 3000)
+
+
 def test_recoveries_bear_nulls_repeated_ids_and_empty_batches(spark, inbox, tmp_path, either_size):
     recoveries = LowRecoveries(spark, f"{tmp_path}/live")
 
