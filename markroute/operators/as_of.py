@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markroute.operators.joins import fits_broadcast, total_bytes
@@ -21,6 +21,7 @@ def as_of_join(
     valid_from: str = "edited_at",
     tiebreak: str = "edit_id",
     traffic: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Add to each row the values of the version of its key that was in force at the time ``at``.
 
@@ -30,18 +31,16 @@ def as_of_join(
 
     A small history is broadcast. A large one is sorted together with the rows, hot keys in slices.
     Those are sought in ``traffic``, a cheaper input with the same columns as ``rows``, if one is given.
+    Measuring the history scans and shuffles it, so turn ``may_broadcast`` off if it is about as large as the rows.
     """
     versions = versions.where(F.col(key).isNotNull())
-    per_key = versions.groupBy(key).agg(F.count("*").alias("_versions"), total_bytes(versions.schema).alias("_size"))
-    longest, size = per_key.agg(F.max("_versions"), F.sum("_size")).first()
-
     history = versions.select(
         F.col(key).alias("_key"),
         F.col(valid_from).alias("_time"),
         F.col(tiebreak).cast("bigint").alias("_tiebreak"),
         F.struct(*(name for name in versions.columns if name not in (key, valid_from))).alias("_version"),
     )
-    if (longest or 0) <= _MOST_VERSIONS_TO_SCAN and fits_broadcast(rows.sparkSession, size or 0):
+    if may_broadcast and _suits_broadcast(rows.sparkSession, versions, key):
         joined = _join_intervals(rows, history, key, at)
     else:
         names = {key: "_key", at: "_time"}
@@ -51,6 +50,12 @@ def as_of_join(
     return joined.select(*rows.columns, "_version.*")
 
 
+def _suits_broadcast(spark: SparkSession, versions: DataFrame, key: str) -> bool:
+    per_key = versions.groupBy(key).agg(F.count("*").alias("_versions"), total_bytes(versions.schema).alias("_size"))
+    longest, size = per_key.agg(F.max("_versions"), F.sum("_size")).first()
+    return (longest or 0) <= _MOST_VERSIONS_TO_SCAN and fits_broadcast(spark, size or 0)
+
+
 def _join_intervals(rows: DataFrame, history: DataFrame, key: str, at: str) -> DataFrame:
     in_order = Window.partitionBy("_key").orderBy("_time", "_tiebreak")
     intervals = history.withColumns(

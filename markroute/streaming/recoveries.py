@@ -19,7 +19,7 @@ from markroute.streaming.live import LiveTable, admit_new_messages
 _GRADES_SCHEMA = "message_id bigint, respondent_id bigint, publish_time timestamp_ntz, is_low boolean, publish_day date"
 
 
-def with_next_high_grade(graded: DataFrame, within: timedelta) -> DataFrame:
+def with_next_high_grade(graded: DataFrame, within: timedelta, *, may_broadcast: bool = True) -> DataFrame:
     """Each low grade with its ``recovery``: the row of the respondent's next high grade, if that comes in time.
 
     With time running backwards this is an as-of join, which never pairs all of a hot account's lows and highs.
@@ -38,7 +38,8 @@ def with_next_high_grade(graded: DataFrame, within: timedelta) -> DataFrame:
         F.bitwise_not("message_id").alias("precedence"),
         F.struct(*(name for name in graded.columns if name not in implied)).alias("recovery"),
     )
-    matched = as_of_join(lows, highs, "respondent_id", "backwards", valid_from="backwards", tiebreak="precedence")
+    order = {"valid_from": "backwards", "tiebreak": "precedence"}
+    matched = as_of_join(lows, highs, "respondent_id", "backwards", **order, may_broadcast=may_broadcast)
     in_time = F.col("recovery.publish_time") - F.col("publish_time") <= F.lit(within)
     high = F.struct(*(implied.get(name, F.col("recovery")[name]).alias(name) for name in graded.columns))
     return matched.select(*graded.columns, F.when(in_time, high).alias("recovery"))
@@ -71,7 +72,8 @@ class LowRecoveries(LiveTable):
             # These are the very rows that get admitted, so storing them fills the cache and nothing is read back.
             with cached(batch.distinct()) as rows:
                 admit_new_messages(self._seen, batch, batch_id)
-                self._store(with_next_high_grade(rows.drop("publish_day"), self._within), batch_id)
+                # A backlog's highs grow with its lows, so they are not worth measuring for a broadcast.
+                self._store(with_next_high_grade(rows.drop("publish_day"), self._within, may_broadcast=False), batch_id)
             return
         fresh = admit_new_messages(self._seen, batch, batch_id)
         graded = fresh.withColumn("is_fresh", F.lit(True))

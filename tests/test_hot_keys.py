@@ -102,7 +102,8 @@ def test_counts_and_successors_cross_the_slices(spark, either_size):
     assert bag(with_next(rows, ["key"], "at", "next")) == bag(followed)
 
 
-def test_as_of_join_finds_the_version_in_force(spark, either_size):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_as_of_join_finds_the_version_in_force(spark, either_size, may_broadcast):
     rng = random.Random(2)
     times = [*range(5, 25), None]
     versions = [(skewed_key(rng), rng.choice(times), n, rng.choice(["a", "b", None])) for n in range(150)]
@@ -118,7 +119,8 @@ def test_as_of_join_finds_the_version_in_force(spark, either_size):
 
     rows = frame(spark, asked, "id int, key int, at int")
     history = frame(spark, versions, "key bigint, edited_at int, edit_id int, value string")
-    assert bag(as_of_join(rows, history, "key", "at")) == bag((*row, *in_force(*row[1:])) for row in asked)
+    joined = as_of_join(rows, history, "key", "at", may_broadcast=may_broadcast)
+    assert bag(joined) == bag((*row, *in_force(*row[1:])) for row in asked)
 
 
 def test_versions_reach_across_the_empty_slices_that_copies_leave(spark, as_if_large):

@@ -151,6 +151,14 @@ def test_recoveries_do_not_read_back_the_backlog_that_they_have_just_stored(spar
     assert (recoveries.tables["seen"].read().count(), recoveries.read().count()) == (5000, 3000)
 
 
+def test_the_high_grades_of_a_backlog_are_not_measured_before_they_are_matched(spark, inbox, tmp_path):
+    inbox.deliver([message(n, "15"[n % 2], n) for n in range(400)])
+    with records_read_by_tasks(spark) as reads:
+        LowRecoveries(spark, f"{tmp_path}/live").start(inbox.stream()).awaitTermination()
+    # The feed, the write of what was seen, and the lows and highs once for hot keys and once for the match.
+    assert len([n for n in reads if n]) == 6
+
+
 def test_recoveries_bear_nulls_repeated_ids_and_empty_batches(spark, inbox, tmp_path, either_size):
     recoveries = LowRecoveries(spark, f"{tmp_path}/live")
 
