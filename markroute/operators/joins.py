Reuse a branch's row count in its destination

Symptom: stream_dedup_route scanned each cached branch again just to size its keys, although the fan-out had already counted the rows. With a filled table a large branch also fetched 20,001 keys only to discard them.
Evidence: On 3,000,000 deliveries sizing the keys took 2 of 6 cache scans and 4 of 19 stages.
Fix: A micro-batch tells each destination how many rows its branch has. Numeric keys are sized from that count, to the same figure as before, and keys are fetched only if the branch is small enough to use them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 449 -> 453 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 2.94 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1757 -> 1552 s, shuffle 2.95 -> 2.94 GB, spill 1.99 -> 2.05 GB, read 38.80 -> 17.20 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 415 -> 413 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 2.96 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -37,8 +37,13 @@ def total_bytes(schema: StructType) -> Column:
     return F.zeroifnull(F.sum(size))
 
 
-def measure(rows: DataFrame) -> int:
-    """The bytes that rows take in memory. File sizes are no guide, as a column may compress a thousandfold."""
+def measure(rows: DataFrame, n_rows: int | None = None) -> int:
+    """The bytes that rows take in memory. File sizes are no guide, as a column may compress a thousandfold.
+
+    Rows of numbers are all equally wide, so they are not read if ``n_rows`` says how many there are.
+    """
+    if n_rows is not None and all(isinstance(field.dataType, NumericType) for field in rows.schema):
+        return n_rows * (_ROW_BYTES + _COLUMN_BYTES * len(rows.schema))
     return rows.agg(total_bytes(rows.schema)).first()[0]
 
 
@@ -150,12 +155,13 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.dropDuplicates([key]).join(stored.select(key), key, "left_anti").select(rows.columns)
 
 
-def unseen_in_batch(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def unseen_in_batch(batch: DataFrame, stored: DataFrame, key: str, n_rows: int | None = None) -> DataFrame:
     """Like :func:`unseen`, for a cached batch that may be far smaller than what is stored.
 
     If the batch's keys fit a broadcast, they are sent to the stored rows, which are then scanned but not shuffled.
+    ``n_rows`` is the size of the batch, if it has been counted already.
     """
     keys = batch.select(key)
-    if fits_broadcast(batch.sparkSession, measure(keys)):
+    if fits_broadcast(batch.sparkSession, measure(keys, n_rows)):
         stored = stored.join(F.broadcast(keys), key, "left_semi")
     return unseen(batch, stored, key)

@@ -22,11 +22,15 @@ StoredColumns = Mapping[str, str] | Sequence[str]
 
 @dataclass(frozen=True)
 class Load:
-    """One delivery of rows to the destinations: a micro-batch, or a whole batch run."""
+    """One delivery of rows to the destinations: a micro-batch, or a whole batch run.
+
+    ``n_rows`` tells a destination how many rows its branch has, if they have been counted already.
+    """
 
     writer_id: str = ""
     batch_id: int = 0
     may_be_retry: bool = True
+    n_rows: int | None = None
 
 
 class Destination:
@@ -100,7 +104,7 @@ class DistinctDestination(Destination):
         self.day = day
 
     def _still_missing(self, rows: DataFrame, load: Load) -> DataFrame:
-        new = unseen_in_batch(rows, self._stored_near(rows, load), self.key)
+        new = unseen_in_batch(rows, self._stored_near(rows, load), self.key, load.n_rows)
         if self.day is None:
             return new.sortWithinPartitions(self.key)
         return new.hint("rebalance", self.day).sortWithinPartitions(self.day, self.key)
@@ -111,7 +115,8 @@ class DistinctDestination(Destination):
         # Asking lists all of the table's files, so a stream asks only for its first batch, the backlog.
         if load.batch_id == 0 and stored.isEmpty():
             return no_rows(rows.sparkSession, stored.schema)
-        if isinstance(rows.schema[self.key].dataType, IntegralType):
+        may_be_small = load.n_rows is None or load.n_rows <= MOST_LOCATED_ROWS
+        if may_be_small and isinstance(rows.schema[self.key].dataType, IntegralType):
             keys = rows.select(self.key).dropna().limit(MOST_LOCATED_ROWS + 1).toArrow()[0].to_pylist()
             stored = stored.where(near_any(self.key, keys)) if len(keys) <= MOST_LOCATED_ROWS else stored
         if self.day is not None and (days := list_days(rows.select(self.day))) is not None:

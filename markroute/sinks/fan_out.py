@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,8 @@ def _write_from_cache(rows: DataFrame, destinations: Destinations, load: Load) -
         def write(name: str) -> None:
             branch, n_files = rows.where(F.col("route") == name), math.ceil(sizes[name] / _LEAST_ROWS_PER_TASK)
             is_rare = _LEAST_GAIN * n_files <= n_readers
-            destinations[name].write(branch.repartition(n_files) if is_rare else branch.coalesce(n_readers), load)
+            branch = branch.repartition(n_files) if is_rare else branch.coalesce(n_readers)
+            destinations[name].write(branch, replace(load, n_rows=sizes[name]))
 
         run_together(rows.sparkSession, write, sizes)
     return {name: sizes.get(name, 0) for name in destinations}

@@ -12,8 +12,11 @@ from pyspark import TaskContext
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from markroute.operators.joins import measure
 from markroute.plans import upkeep
+from markroute.session import session_settings
 from markroute.sinks.append import DestinationError, append_existing, open_table
+from markroute.sinks.days import MOST_LOCATED_ROWS
 from markroute.sinks.destinations import Destination, DistinctDestination, ExactlyOnceDestination, Load
 from markroute.sinks.fan_out import routed_append, write_branches
 from markroute.sinks.rewrite import replace_rows, retired_folders
@@ -180,6 +183,27 @@ def test_a_first_load_is_not_searched_for_in_an_empty_table(spark, sandbox):
     assert bag(table_scan(spark, table).select("id")) == bag(range(50))
 
 
+def test_a_large_branch_is_counted_once_and_not_again_by_its_destination(spark, sandbox):
+    table = sandbox.table_of(frame(spark, [(n, "old", START.date()) for n in range(100)], DATED_SCHEMA), "day")
+    values = [(n, "new", START.date(), "a") for n in range(MOST_LOCATED_ROWS + 1)]
+    routed = materialize(frame(spark, values, f"{DATED_SCHEMA}, route string").coalesce(1), "load")
+    destination = DistinctDestination(table, ["id", "label", "day"], key="id", day="day")
+    # A scan of a cache counts one record per block, and this makes it a single block.
+    one_block = {"spark.sql.inMemoryColumnarStorage.batchSize": str(len(values))}
+    with session_settings(spark, one_block), records_read_by_tasks(spark) as reads:
+        write_branches(routed, {"a": destination}, Load("w", 1, may_be_retry=False))
+    # One scan each to count the branch, list its days, broadcast its keys and write it.
+    assert reads.count(1) == 4
+    assert bag(table_scan(spark, table).select("label")) == {"old": 100, "new": len(values) - 100}
+
+
+@pytest.mark.parametrize("column", ["id", "label"])
+def test_counted_rows_have_the_size_that_reading_them_gives(spark, column):
+    rows = frame(spark, [(1, "x" * 1000), (1, ""), (None, None)], SCHEMA).select(column)
+    assert measure(rows, n_rows=3) == measure(rows)
+    assert measure(rows.limit(0), n_rows=0) == 0
+
+
 @pytest.mark.parametrize("day", ["day", None])
 def test_odd_rows_fare_alike_in_an_empty_and_a_filled_distinct_destination(spark, sandbox, either_size, day):
     table = sandbox.empty_table(DATED_SCHEMA, day)
