@@ -134,9 +134,9 @@ def test_a_recovery_is_a_whole_row_though_its_implied_columns_are_not_shuffled(s
     low, high = (1, 7, START, True, "app"), (-(2**63), 7, START + timedelta(hours=1), False, None)
     schema = "message_id bigint, respondent_id bigint, publish_time timestamp_ntz, is_low boolean, channel string"
     matched = with_next_high_grade(materialize(frame(spark, [low, high], schema), "grades"), timedelta(days=7))
-    plan = matched._jdf.queryExecution().optimizedPlan().toString()
-    (carried,) = re.findall(r"struct\(precedence.* AS _version", plan)
-    assert not re.search("respondent_id|is_low", carried)
+    # Only the last step, which comes first in the plan, may put the whole row together.
+    _, earlier_steps = matched._jdf.queryExecution().optimizedPlan().toString().split("\n", 1)
+    assert not re.search(r"struct\([^)]*(respondent_id|is_low)", earlier_steps)
     assert bag(matched) == bag([(*low, high)])
 
 
